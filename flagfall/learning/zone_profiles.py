@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,9 +39,10 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     """Split the zones into clusters named by their least zone, with each zone's distance from its mean."""
     profiles = materialize(profiles).repartition(PROFILE_PARTITIONS, "location_id").sortWithinPartitions("location_id")
     if profiles.select("profile").distinct().count() > clusters:
-        fits = [partial(KMeans(k=clusters, seed=seed, featuresCol="profile").fit, profiles) for seed in SEEDS]
+        points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+        fits = [partial(KMeans(k=clusters, seed=seed).fit, points) for seed in SEEDS]
         best = min(run_together(profiles.sparkSession, fits), key=lambda model: round(model.summary.trainingCost, 9))
-        grouped = best.transform(profiles).withColumnRenamed("prediction", "group")
+        grouped = best.transform(points).withColumnRenamed("prediction", "group")
     else:
         grouped = profiles.withColumn("group", F.col("profile"))
 

@@ -4,25 +4,29 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flagfall.functions.clock import month_label, year_month
 from flagfall.plans.dimensions import ZONE_NAMES, hour_dimension, zone_dimension
-from flagfall.plans.facts import MOVEMENT_COLUMNS, revenue_trips, trip_facts, trip_movements
+from flagfall.plans.facts import FACT_COLUMNS, revenue_trips, trip_facts
 from flagfall.plans.staging import stage
-from flagfall.sources.feeds import FEEDS, SOURCE_FILE, Feed
-from flagfall.sources.monthly_table import Month, MonthlyTable
+from flagfall.sources.feeds import FEEDS, SOURCE_FILE, Feed, source_files
+from flagfall.sources.monthly_table import JOURNAL, Month, MonthlyTable
 from flagfall.sources.raw_table import RawTable
-from flagfall.sources.scratch import materialize, scratch_folder
+from flagfall.sources.scratch import materialize, scratch_folder, work_folder
 from flagfall.sources.storage import Folder
+from flagfall.sources.zone_list import ZONE_LIST_SCHEMA
 
+ZONE_TABLE = "dim_zones"
+HOUR_TABLE = "dim_time"
 FACT_TABLE = "fct_trips"
 REVENUE_MART = "mart_revenue"
 
 
 class TripData(ABC):
-    """Trips at every level of refinement. Ask for the narrowest level that has the columns you need."""
+    """Trips at every level of refinement: raw, staged and as facts."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -30,57 +34,69 @@ class TripData(ABC):
 
     @abstractmethod
     def raw(self, feed: Feed) -> DataFrame:
-        """A feed's rows as they were loaded."""
+        """A feed's rows as they were loaded, with every column they came with."""
 
     @abstractmethod
-    def zones(self) -> DataFrame:
-        """The zone dimension."""
-
     def staged(self, *feeds: Feed) -> DataFrame:
         """The staged rows of some feeds; of both if none is named."""
-        return stage({feed: self.raw(feed) for feed in feeds or FEEDS})
 
+    @abstractmethod
+    def zones(self) -> DataFrame:
+        """The zone dimension."""
+
+    @abstractmethod
     def hours(self) -> DataFrame:
         """The hour dimension."""
-        return hour_dimension(self.staged())
 
-    def facts(self) -> DataFrame:
-        """The fact rows."""
-        return trip_facts(self.staged(), self.zones())
-
-    def trips(self) -> DataFrame:
-        """The fact rows without zone names."""
-        return revenue_trips(self.staged())
-
-    def movements(self) -> DataFrame:
-        """The fact rows reduced to where and when each trip went."""
-        return trip_movements(self.staged())
+    @abstractmethod
+    def facts(self, *columns: str) -> DataFrame:
+        """Some columns of the fact rows; all if none is named. The fewer, the cheaper."""
 
+    @abstractmethod
     def reusable(self, facts: DataFrame) -> DataFrame:
-        """A selection of fact rows in a form that is cheap to scan more than once."""
-        return materialize(facts)
+        """A selection of :meth:`facts` in a form that is cheap to scan more than once."""
 
 
 class Extract(TripData):
     """A read-only folder of ``<table>.parquet`` inputs. Facts are derived anew by each query."""
 
-    def table(self, name: str) -> DataFrame:
-        """One of the input tables."""
-        return self.spark.read.parquet(self.folder / f"{name}.parquet")
-
-    def raw(self, feed: Feed) -> DataFrame:
-        return self.table(feed.raw_table)
+    def table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """One of the input tables. A declared schema spares Spark the job that infers one."""
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self.folder / f"{name}.parquet")
 
     def landed(self, feed: Feed) -> DataFrame:
         """Rows of the files waiting to be loaded, each with its file's name in ``_source_file``."""
         return self.table(feed.landed_table).withColumnRenamed("file_name", SOURCE_FILE)
 
-    def is_loaded(self, feed: Feed) -> Column:
-        """Whether a row's ``_source_file`` is among the feed's loaded files, of which there is one a month."""
-        return F.col(SOURCE_FILE).isin([row[0] for row in self.raw(feed).select(SOURCE_FILE).distinct().collect()])
+    def newly_landed(self, feed: Feed) -> DataFrame:
+        """The landed rows, without the new editions of files that are loaded already."""
+        loaded = source_files(self.table(feed.raw_table, feed.schema))
+        return self.landed(feed).where(~F.col(SOURCE_FILE).isin(loaded))
+
+    def revised_zones(self) -> DataFrame:
+        """The next edition of the zone dimension."""
+        return zone_dimension(self.table("taxi_zone_revision", ZONE_LIST_SCHEMA))
+
+    def raw(self, feed: Feed) -> DataFrame:
+        return self.table(feed.raw_table)
+
+    def staged(self, *feeds: Feed) -> DataFrame:
+        return stage({feed: self.table(feed.raw_table, feed.schema) for feed in feeds or FEEDS})
 
     def zones(self) -> DataFrame:
-        return zone_dimension(self.table("taxi_zone_lookup"))
+        return zone_dimension(self.table("taxi_zone_lookup", ZONE_LIST_SCHEMA))
+
+    def hours(self) -> DataFrame:
+        return hour_dimension(self.staged())
+
+    def facts(self, *columns: str) -> DataFrame:
+        if columns and set(columns).isdisjoint(ZONE_NAMES):
+            return revenue_trips(self.staged(), columns)
+        return trip_facts(self.staged(), self.zones(), columns or FACT_COLUMNS)
+
+    def reusable(self, facts: DataFrame) -> DataFrame:
+        return materialize(facts)
 
 
 class Warehouse(TripData):
@@ -95,14 +111,17 @@ class Warehouse(TripData):
 
     @cached_property
     def raw_tables(self) -> dict[Feed, RawTable]:
+        """The raw table of each feed."""
         return {feed: RawTable(self.spark, self.folder / feed.raw_table, feed) for feed in FEEDS}
 
     @cached_property
     def fact_table(self) -> MonthlyTable:
+        """The fact table, partitioned by pickup month."""
         return MonthlyTable(self.spark, self.folder / FACT_TABLE, month_label(F.col("pickup_datetime")))
 
     @cached_property
     def revenue_mart(self) -> MonthlyTable:
+        """The one mart that has months, and so can be refreshed month by month."""
         return MonthlyTable(self.spark, self.folder / REVENUE_MART, year_month(F.col("year"), F.col("month")))
 
     def table(self, name: str) -> DataFrame:
@@ -114,10 +133,17 @@ class Warehouse(TripData):
         return self.spark.read.parquet(self.folder / name)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace an unpartitioned table and return it as stored."""
+        """Replace an unpartitioned table with rows that do not come from it, and return it as stored."""
         rows.write.parquet(self.folder / name, mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(self.folder / name)
 
+    def publish_zones(self, zones: DataFrame) -> DataFrame:
+        """Replace the zone dimension, which the new rows may well come from, and return it as stored."""
+        if not self.folder.has(ZONE_TABLE):
+            return self.publish(ZONE_TABLE, zones)
+        with work_folder(self.spark) as work:
+            return self.publish(ZONE_TABLE, materialize(zones, work))
+
     def last_loads(self) -> dict[str, int]:
         """How far the raw tables have come: the latest load of each feed, by feed name."""
         return {feed.name: table.last_load() for feed, table in self.raw_tables.items()}
@@ -133,20 +159,17 @@ class Warehouse(TripData):
     def raw(self, feed: Feed) -> DataFrame:
         return self.raw_tables[feed].read()
 
+    def staged(self, *feeds: Feed) -> DataFrame:
+        return stage({feed: self.raw(feed) for feed in feeds or FEEDS})
+
     def zones(self) -> DataFrame:
-        return self.table("dim_zones")
+        return self.table(ZONE_TABLE)
 
     def hours(self) -> DataFrame:
-        return self.table("dim_time")
-
-    def facts(self) -> DataFrame:
-        return self.fact_table.read()
-
-    def trips(self) -> DataFrame:
-        return self.facts().drop(*ZONE_NAMES)
+        return self.table(HOUR_TABLE)
 
-    def movements(self) -> DataFrame:
-        return self.facts().select(*MOVEMENT_COLUMNS)
+    def facts(self, *columns: str) -> DataFrame:
+        return self.fact_table.read().selectExpr(*columns or FACT_COLUMNS)
 
     def reusable(self, facts: DataFrame) -> DataFrame:
         return facts
@@ -154,6 +177,6 @@ class Warehouse(TripData):
 
 def open_trips(spark: SparkSession, path: str) -> TripData:
     """Open a folder as a warehouse if it holds a warehouse's tables, else as an extract."""
-    folder = Folder(spark, path)
-    is_warehouse = any(folder.has(f"{name}/_journal") for name in (FACT_TABLE, *(feed.raw_table for feed in FEEDS)))
+    tables = ",".join([FACT_TABLE, *(feed.raw_table for feed in FEEDS)])
+    is_warehouse = Folder(spark, path).find(f"{{{tables}}}/{JOURNAL}")
     return Warehouse(spark, path) if is_warehouse else Extract(spark, path)

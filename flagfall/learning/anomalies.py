@@ -56,7 +56,8 @@ def anomaly_scores(trips: DataFrame, model_dir: str) -> DataFrame:
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Learn what normal trips look like and score every fact row, to find malformed or fraudulent ones."""
-    trips, model_dir = open_trips(spark, data_dir).trips(), model_location(spark, model_dir)
+    trips = open_trips(spark, data_dir).facts(*SHOWN, PEERS, "total_amount", "tip_amount", "tip_rate")
+    model_dir = model_location(spark, model_dir)
     train_anomaly_model(trips, model_dir)
     return anomaly_scores(trips, model_dir)
 

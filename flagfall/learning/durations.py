@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 
 from flagfall.datasets import open_trips
 from flagfall.functions.predicates import has
-from flagfall.learning.estimators import TRAINING_END, fit_regression, model_location, picked_up_before, predict_number
-from flagfall.learning.features import CREDIBLE_MINUTES, USUAL_MILES, credible_miles
+from flagfall.learning.estimators import (
+    TRAINING_END,
+    condensed,
+    fit_regression,
+    model_location,
+    picked_up_before,
+    predict_number,
+)
+from flagfall.learning.features import CREDIBLE_MINUTES, USUAL_MILES, credible_miles, doubling_band
 
 NUMBERS = ["log_miles", "log_miles_squared"]
 CATEGORIES = ["pu_location_id", "do_location_id", "hour_of_day", "is_weekend"]
+INPUTS = (*CATEGORIES, "trip_distance", "trip_duration_min")
 
 
 def train_duration_model(trips: DataFrame, model_dir: str) -> None:
@@ -22,7 +30,9 @@ def train_duration_model(trips: DataFrame, model_dir: str) -> None:
     """
     label = F.log(F.least("trip_duration_min", F.lit(CREDIBLE_MINUTES[1])))
     examples = _with_features(trips.where(has("trip_duration_min"))).withColumn("label", label)
-    fit_regression(examples, NUMBERS, CATEGORIES, model_dir)
+    alike = [*CATEGORIES, doubling_band(credible_miles(), steps=2).alias("miles_band")]
+    with condensed(examples, alike, averaged=[*NUMBERS, "label"]) as cells:
+        fit_regression(cells, NUMBERS, CATEGORIES, model_dir)
 
 
 def expected_durations(trips: DataFrame, model_dir: str) -> DataFrame:
@@ -37,10 +47,9 @@ def trip_duration_model(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, training_end: date = TRAINING_END
 ) -> DataFrame:
     """Learn durations from the trips before ``training_end`` and predict them for every later trip."""
-    data, model_dir = open_trips(spark, data_dir), model_location(spark, model_dir)
-    trips = data.trips().where(has("trip_duration_min"))
-    earlier = trips.where(picked_up_before(training_end)).select("trip_duration_min", "trip_distance", *CATEGORIES)
-    train_duration_model(data.reusable(earlier), model_dir)
+    trips = open_trips(spark, data_dir).facts("trip_id", "pickup_datetime", *INPUTS).where(has("trip_duration_min"))
+    model_dir = model_location(spark, model_dir)
+    train_duration_model(trips.where(picked_up_before(training_end)), model_dir)
     return expected_durations(trips.where(~picked_up_before(training_end)), model_dir)
 
 

@@ -1,9 +1,11 @@
-"""Fitting, storing and applying MLlib models in ways that read the trips only once or twice.
+"""Fitting, storing and applying MLlib models.
 
-Categories are hashed, so no list of them is ever collected, and null or unseen ones just add nothing.
+Training reads the trips once, to condense them into weighted cells; MLlib only ever sees those.
+Categories are hashed, so no list of them is collected, and null or unseen ones do no harm.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -30,17 +32,28 @@ def model_location(spark: SparkSession, model_dir: str | None) -> str:
     return model_dir or scratch_folder(spark, "model") / "model"
 
 
-def fit_regression(examples: DataFrame, numbers: Sequence[str], categories: Sequence[str], model_dir: str) -> None:
-    """Store a ridge regression of ``label``, solved from sums that are gathered in one pass."""
-    if examples.isEmpty():
+@contextmanager
+def condensed(examples: DataFrame, alike: Sequence[Column | str], averaged: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """For the length of the block, one row per group of like examples: their means and number, as ``weight``.
+
+    Every example counts, but the number of such cells does not grow with the trips.
+    """
+    means = [F.avg(name).alias(name) for name in averaged]
+    with work_folder(examples.sparkSession) as work:
+        yield materialize(examples.groupBy(*alike).agg(F.count("*").alias("weight"), *means), work)
+
+
+def fit_regression(cells: DataFrame, numbers: Sequence[str], categories: Sequence[str], model_dir: str) -> None:
+    """Store a ridge regression of ``label`` on :func:`condensed` examples."""
+    if cells.isEmpty():
         _store([_appending("CAST(NULL AS DOUBLE) AS prediction")], model_dir)
         return
     stages = [
         FeatureHasher(inputCols=categories, categoricalCols=categories, outputCol="hashed", numFeatures=512),
         VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features"),
-        LinearRegression(solver="normal", regParam=1e-3, standardization=False),
+        LinearRegression(solver="normal", weightCol="weight", regParam=1e-3, standardization=False),
     ]
-    _store(Pipeline(stages=stages).fit(examples).stages, model_dir)
+    _store(Pipeline(stages=stages).fit(cells).stages, model_dir)
 
 
 def predict_number(rows: DataFrame, model_dir: str) -> DataFrame:
@@ -49,14 +62,9 @@ def predict_number(rows: DataFrame, model_dir: str) -> DataFrame:
 
 
 def fit_classifier(examples: DataFrame, categories: Sequence[str], model_dir: str) -> None:
-    """Store a logistic regression of a ``label`` that takes a few whole values.
-
-    Equal examples are first merged into one weighted row. The optimizer then iterates over the
-    combinations of categories, whose number does not grow with the trips.
-    """
-    with work_folder(examples.sparkSession) as work:
-        cells = materialize(examples.groupBy("label", *categories).count(), work)
-        sizes = dict(cells.groupBy("label").agg(F.sum("count")).collect())
+    """Store a logistic regression of a ``label`` that takes a few whole values."""
+    with condensed(examples, ["label", *categories]) as cells:
+        sizes = dict(cells.groupBy("label").agg(F.sum("weight")).collect())
         labels = sorted(sizes)
         stages = [_appending(f"CAST(array({', '.join(map(str, labels))}) AS ARRAY<BIGINT>) AS labels")]
         if len(labels) > 1:
@@ -66,7 +74,7 @@ def fit_classifier(examples: DataFrame, categories: Sequence[str], model_dir: st
             )
             # This penalty is a standard normal prior on each weight, which fades as examples accumulate.
             regression = LogisticRegression(
-                weightCol="count", regParam=1 / sum(sizes.values()), standardization=False, maxIter=40, tol=1e-4
+                weightCol="weight", regParam=1 / sum(sizes.values()), standardization=False, maxIter=40, tol=1e-4
             )
             stages += Pipeline(stages=[hasher, regression]).fit(indexed).stages
         _store(stages, model_dir)

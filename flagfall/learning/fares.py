@@ -8,61 +8,82 @@ from pyspark.sql import functions as F
 from flagfall.datasets import open_trips
 from flagfall.functions.codes import RATE_CODES
 from flagfall.functions.predicates import has
-from flagfall.learning.estimators import TRAINING_END, fit_regression, model_location, picked_up_before, predict_number
+from flagfall.learning.estimators import (
+    TRAINING_END,
+    condensed,
+    fit_regression,
+    model_location,
+    picked_up_before,
+    predict_number,
+)
 from flagfall.learning.features import (
     MINUTES_PER_MILE,
     USUAL_MILES,
     credible_miles,
     credible_minutes,
+    doubling_band,
     known_rate_code,
     trip_size,
 )
-from flagfall.plans.facts import TRIP_KEY, trip_id
 
-INPUTS = (*TRIP_KEY, "rate_code_id", "trip_distance", "trip_duration_min")
+INPUTS = ("rate_code_id", "pu_location_id", "do_location_id", "trip_distance", "trip_duration_min")
+CATEGORIES = ["pu_hint", "do_hint"]
 
-# A fare this many times the usual one for its trip's size is an error, and is not learned from.
-WILD_FARE_FACTOR = 5
+# A fare more than this many doublings above the usual one for its trip's size is an error, not an example.
+WILD_DOUBLINGS = 2
 
 
 def train_fare_model(trips: DataFrame, model_dir: str) -> None:
     """Learn each rate's base fare and its prices per mile and per minute, and store them."""
-    price = F.col("fare_amount") / trip_size(credible_miles(), credible_minutes())
-    usual_price = trips.agg(F.percentile_approx(price, 0.5, 100)).head()[0]
-    trusted = trips.where(price <= WILD_FARE_FACTOR * usual_price if usual_price else has("fare_amount"))
-    numbers, categories = _meter_terms(), _route_terms()
-    examples = trusted.withColumns({**numbers, **categories, "label": F.col("fare_amount")})
-    fit_regression(examples, list(numbers), list(categories), model_dir)
+    examples = _with_readings(trips).withColumn("label", F.col("fare_amount")).where(has("label"))
+    price = doubling_band(F.col("label") / trip_size(F.col("miles"), F.col("minutes"))).alias("price_band")
+    sizes = [doubling_band(name, steps=4).alias(f"{name}_band") for name in ("miles", "minutes")]
+    with condensed(examples, ["rate", *CATEGORIES, *sizes, price], averaged=["miles", "minutes", "label"]) as cells:
+        usual_band = cells.agg(F.percentile("price_band", 0.5, F.col("weight"))).head()[0] or 0
+        trusted, terms = cells.where(F.col("price_band") <= usual_band + WILD_DOUBLINGS), _meter_terms()
+        fit_regression(trusted.withColumns(terms), list(terms), CATEGORIES, model_dir)
 
 
 def expected_fares(trips: DataFrame, model_dir: str) -> DataFrame:
     """Each trip's fare beside the one that the stored model expects."""
-    scored = predict_number(trips.withColumns({**_meter_terms(), **_route_terms()}), model_dir)
+    scored = predict_number(_with_readings(trips).withColumns(_meter_terms()), model_dir)
     fare = F.when(F.col("prediction") < 0, 0.0).otherwise(F.col("prediction"))
-    return scored.select(trip_id().alias("trip_id"), "fare_amount", fare.alias("predicted_fare"))
+    return scored.select("trip_id", "fare_amount", fare.alias("predicted_fare"))
 
 
 def fare_model(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, training_end: date = TRAINING_END
 ) -> DataFrame:
     """Learn fares from the trips before ``training_end`` and give every later trip an expected fare."""
-    data, model_dir = open_trips(spark, data_dir), model_location(spark, model_dir)
-    trips = data.trips().where(has("fare_amount")).select(*INPUTS)
-    train_fare_model(data.reusable(trips.where(picked_up_before(training_end))), model_dir)
-    return expected_fares(trips.where(~picked_up_before(training_end)), model_dir)
+    trips = open_trips(spark, data_dir).facts("trip_id", "pickup_datetime", "fare_amount", *INPUTS)
+    model_dir = model_location(spark, model_dir)
+    train_fare_model(trips.where(picked_up_before(training_end)), model_dir)
+    return expected_fares(trips.where(has("fare_amount") & ~picked_up_before(training_end)), model_dir)
+
+
+def _with_readings(trips: DataFrame) -> DataFrame:
+    """Add ``miles`` and ``minutes``, each estimated from the other where need be, and the ``rate``.
+
+    Without a usable rate, the zones are the only hint of an airport tariff.
+    """
+    miles = F.coalesce(credible_miles(), credible_minutes() / MINUTES_PER_MILE, F.lit(USUAL_MILES))
+    rate = known_rate_code()
+    return trips.withColumns(
+        {
+            "miles": miles,
+            "minutes": F.coalesce(credible_minutes(), miles * MINUTES_PER_MILE),
+            "rate": rate,
+            "pu_hint": F.when(rate.isNull(), F.col("pu_location_id")),
+            "do_hint": F.when(rate.isNull(), F.col("do_location_id")),
+        }
+    )
 
 
 def _meter_terms() -> dict[str, Column]:
     """Miles and minutes, once for all trips and once more for each rate, so a rare rate leans on the rest."""
-    miles = F.coalesce(credible_miles(), credible_minutes() / MINUTES_PER_MILE, F.lit(USUAL_MILES))
-    minutes = F.coalesce(credible_minutes(), miles * MINUTES_PER_MILE)
+    miles, minutes = F.col("miles"), F.col("minutes")
     terms = {"miles": miles, "minutes": minutes}
     for code in RATE_CODES:
-        applies = F.col("rate_code_id").eqNullSafe(code).cast("double")
+        applies = F.col("rate").eqNullSafe(code).cast("double")
         terms.update({f"base_{code}": applies, f"miles_{code}": applies * miles, f"minutes_{code}": applies * minutes})
     return terms
-
-
-def _route_terms() -> dict[str, Column]:
-    """The zones of trips without a usable rate, where they are the only hint of an airport tariff."""
-    return {f"{end}_hint": F.when(known_rate_code().isNull(), F.col(f"{end}_location_id")) for end in ("pu", "do")}

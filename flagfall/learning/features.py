@@ -34,6 +34,6 @@ def trip_size(miles: Column, minutes: Column) -> Column:
     return 1 + miles + minutes / MINUTES_PER_MILE
 
 
-def doubling_band(measure: Column | str) -> Column:
-    """A category for a positive measure that changes each time the measure doubles."""
-    return F.floor(F.log2(measure))
+def doubling_band(measure: Column | str, steps: int = 1) -> Column:
+    """A category for a positive measure that changes ``steps`` times while the measure doubles."""
+    return F.floor(F.log2(measure) * steps)

@@ -20,10 +20,10 @@ HALF_LIFE_DAYS = 28
 RHYTHM_PRIOR_TRIPS = 200
 
 
-def daily_pickups(movements: DataFrame, first: date, last: date) -> DataFrame:
+def daily_pickups(trips: DataFrame, first: date, last: date) -> DataFrame:
     """``trips`` per ``location_id`` and ``day``; a day without any has no row."""
     pickup = F.col("pickup_datetime")
-    days = movements.where(on_days(pickup, first, last)).groupBy("pu_location_id", pickup.cast("date"))
+    days = trips.where(on_days(pickup, first, last)).groupBy("pu_location_id", pickup.cast("date"))
     return days.count().toDF("location_id", "day", "trips")
 
 
@@ -56,10 +56,10 @@ def weekday_outlook(counts: DataFrame, zones: DataFrame, first: date, last: date
     return cells.select(*week.columns, "baseline_trips", predicted.alias("predicted_trips"))
 
 
-def backtest(movements: DataFrame, zones: DataFrame, first: date, last: date, days: int) -> DataFrame:
+def backtest(trips: DataFrame, zones: DataFrame, first: date, last: date, days: int) -> DataFrame:
     """The forecast for each zone and each of the days after ``last``, beside what then happened."""
     start, end = last + timedelta(1), last + timedelta(days)
-    counts = materialize(daily_pickups(movements, first, end))
+    counts = materialize(daily_pickups(trips, first, end))
     ahead = weekday_outlook(counts, zones, first, last).withColumn("day", F.explode(F.sequence(F.lit(start), F.lit(end))))
     compared = ahead.where(F.dayofweek("day") == F.col("weekday")).join(counts, ["location_id", "day"], "left")
     return compared.select(
@@ -76,4 +76,4 @@ def demand_forecast(
 ) -> DataFrame:
     """Forecast daily pickups in every listed zone for the four weeks that follow the history."""
     data = open_trips(spark, data_dir)
-    return backtest(data.movements(), data.zones(), *history, days)
+    return backtest(data.facts("pu_location_id", "pickup_datetime"), data.zones(), *history, days)

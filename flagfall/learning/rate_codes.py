@@ -11,6 +11,7 @@ from flagfall.learning.estimators import TRAINING_END, fit_classifier, model_loc
 from flagfall.learning.features import credible_miles, doubling_band, known_rate_code
 
 CATEGORIES = ["taxi_type", "do_location_id", "is_airport_trip", "miles_band", "whole_fare", "is_in_fives"]
+INPUTS = ("rate_code_id", "taxi_type", "do_location_id", "is_airport_trip", "trip_distance", "fare_amount")
 
 # Whole-dollar fares up to this are told apart; a flat or agreed price is one of them.
 HIGHEST_FIXED_FARE = 500
@@ -35,7 +36,8 @@ def rate_code_imputation(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, training_end: date = TRAINING_END
 ) -> DataFrame:
     """Learn from the trips with a known rate before ``training_end`` and infer the rate of all others."""
-    trips, model_dir = open_trips(spark, data_dir).trips(), model_location(spark, model_dir)
+    trips = open_trips(spark, data_dir).facts("trip_id", "pickup_datetime", *INPUTS)
+    model_dir = model_location(spark, model_dir)
     is_example = picked_up_before(training_end) & known_rate_code().isNotNull()
     train_rate_model(trips.where(is_example), model_dir)
     return inferred_rates(trips.where(~is_example.eqNullSafe(True)), model_dir)

@@ -12,7 +12,9 @@ from flagfall.functions.predicates import has
 from flagfall.learning.estimators import TRAINING_END, fit_classifier, model_location, picked_up_before, predict_class
 from flagfall.learning.features import doubling_band
 
-CATEGORIES = ["taxi_type", "pu_borough", "do_borough", "rate_code_desc", "hour_of_day", "is_weekend", "fare_band"]
+CIRCUMSTANCES = ("taxi_type", "pu_borough", "do_borough", "rate_code_desc", "hour_of_day", "is_weekend")
+CATEGORIES = [*CIRCUMSTANCES, "fare_band"]
+INPUTS = (*CIRCUMSTANCES, "fare_amount", "payment_type")
 
 
 def train_tip_model(facts: DataFrame, model_dir: str) -> None:
@@ -31,7 +33,8 @@ def tip_model(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, training_end: date = TRAINING_END
 ) -> DataFrame:
     """Learn tipping from the trips before ``training_end`` and score every later card trip."""
-    facts, model_dir = open_trips(spark, data_dir).facts(), model_location(spark, model_dir)
+    facts = open_trips(spark, data_dir).facts("trip_id", "pickup_datetime", "tip_amount", *INPUTS)
+    model_dir = model_location(spark, model_dir)
     train_tip_model(facts.where(picked_up_before(training_end)), model_dir)
     return tip_chances(facts.where(~picked_up_before(training_end)), model_dir)
 

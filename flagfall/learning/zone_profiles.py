@@ -19,9 +19,9 @@ SEEDS = (1, 2, 3, 4)
 PROFILE_PARTITIONS = 2
 
 
-def hourly_profiles(movements: DataFrame, min_trips: int = 20) -> DataFrame:
+def hourly_profiles(trips: DataFrame, min_trips: int = 20) -> DataFrame:
     """For each zone with enough trips, its ``profile`` of 24 shares by hour, and its busiest hour."""
-    hours = movements.where(has("pickup_datetime", "pu_location_id")).groupBy("pu_location_id", "hour_of_day").count()
+    hours = trips.where(has("pu_location_id", "hour_of_day")).groupBy("pu_location_id", "hour_of_day").count()
     by_hour = F.map_from_entries(F.collect_list(F.struct("hour_of_day", "count")))
     zones = hours.groupBy(F.col("pu_location_id").alias("location_id")).agg(
         F.sum("count").alias("total_trips"), by_hour.alias("by_hour")
@@ -55,7 +55,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
 
 def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four groups of zones with a similar rhythm of demand through the day."""
-    return cluster_profiles(hourly_profiles(open_trips(spark, data_dir).movements()))
+    return cluster_profiles(hourly_profiles(open_trips(spark, data_dir).facts("pu_location_id", "hour_of_day")))
 
 
 def _without_empty_clusters(grouped: DataFrame, clusters: int) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flagfall.datasets import open_trips
 from flagfall.network.links import between_listed_zones
 from flagfall.operators.joins import broadcast_if_few
+from flagfall.plans.facts import ROUTE
 from flagfall.sources.scratch import checkpoint, materialize
 
 # Sweeps that are planned as one query between two checkpoints.
@@ -20,9 +21,9 @@ MAX_PASSES = 25
 MAX_LEVELS = 10
 
 
-def operating_areas(movements: DataFrame, zones: DataFrame) -> DataFrame:
+def operating_areas(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Each connected zone's community, named by its least zone, with its trips in all and inside it."""
-    trips = between_listed_zones(movements, zones).where(F.col("origin") != F.col("destination"))
+    trips = between_listed_zones(trips, zones).where(F.col("origin") != F.col("destination"))
     pairs = trips.groupBy(F.least("origin", "destination"), F.greatest("origin", "destination")).count()
     pairs = materialize(pairs.toDF("node", "peer", "weight"))
     links = pairs.union(pairs.select("peer", "node", "weight"))
@@ -42,7 +43,7 @@ def operating_areas(movements: DataFrame, zones: DataFrame) -> DataFrame:
 def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city divided into operating areas by its trips alone."""
     data = open_trips(spark, data_dir)
-    return operating_areas(data.movements(), data.zones())
+    return operating_areas(data.facts(*ROUTE), data.zones())
 
 
 class _ModularitySearch:

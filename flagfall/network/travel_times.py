@@ -8,13 +8,14 @@ from flagfall.functions.predicates import has
 from flagfall.network.links import between_listed_zones
 from flagfall.operators.joins import broadcast_if_small
 from flagfall.operators.order_statistics import discrete_medians
+from flagfall.plans.facts import ROUTE
 from flagfall.sources.scratch import checkpoint, materialize
 
 
-def typical_links(movements: DataFrame, zones: DataFrame, min_trips: int = 3) -> DataFrame:
+def typical_links(trips: DataFrame, zones: DataFrame, min_trips: int = 3) -> DataFrame:
     """Lower median ``minutes`` from each ``origin`` to another ``destination`` with enough trips."""
     route = ["origin", "destination"]
-    timed = between_listed_zones(movements.where(has("trip_duration_min")), zones)
+    timed = between_listed_zones(trips.where(has("trip_duration_min")), zones)
     counts = timed.where(F.col("origin") != F.col("destination")).groupBy(*route, "trip_duration_min").count()
     medians = discrete_medians(counts, route, "trip_duration_min")
     return medians.where(F.col("size") >= min_trips).select(*route, F.col("lower_median").alias("minutes"))
@@ -57,4 +58,4 @@ def quickest_chains(links: DataFrame) -> DataFrame:
 def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shortest typical driving times between zones, for repositioning empty cabs."""
     data = open_trips(spark, data_dir)
-    return quickest_chains(typical_links(data.movements(), data.zones()))
+    return quickest_chains(typical_links(data.facts(*ROUTE, "trip_duration_min"), data.zones()))

@@ -9,19 +9,20 @@ from flagfall.functions.fares import or_zero, safe_ratio
 from flagfall.functions.predicates import has
 from flagfall.network.links import between_listed_zones
 from flagfall.operators.joins import broadcast_if_few
+from flagfall.plans.facts import ROUTE
 from flagfall.sources.scratch import checkpoint, materialize
 
 # Steps that are planned as one query between two checkpoints.
 STEPS_PER_PASS = 8
 
 
-def flow_ranks(movements: DataFrame, zones: DataFrame, follow: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def flow_ranks(trips: DataFrame, zones: DataFrame, follow: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each zone's trips out and in, and its weighted PageRank as ``flow_score``.
 
     With probability ``follow`` a cab takes one of the trips leaving its zone. Otherwise, and always if
     none leaves, it jumps to any zone. Iteration ends when a pass moves less than ``tolerance`` in all.
     """
-    links = materialize(between_listed_zones(movements, zones).groupBy("origin", "destination").count())
+    links = materialize(between_listed_zones(trips, zones).groupBy("origin", "destination").count())
     degrees = zones.select("location_id")
     for end, name in (("origin", "out_trips"), ("destination", "in_trips")):
         trips = links.groupBy(F.col(end).alias("location_id")).agg(F.sum("count").alias(name))
@@ -65,13 +66,13 @@ def shift_values(trips: DataFrame, zones: DataFrame, fares: int = 8) -> DataFram
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones where cabs end up in the long run."""
     data = open_trips(spark, data_dir)
-    return flow_ranks(data.movements(), data.zones())
+    return flow_ranks(data.facts(*ROUTE), data.zones())
 
 
 def start_zone_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where to start a shift of eight fares in each time slot."""
     data = open_trips(spark, data_dir)
-    return shift_values(data.trips(), data.zones())
+    return shift_values(data.facts(*ROUTE, "time_slot", "total_amount", "trip_duration_min"), data.zones())
 
 
 def _transitions(links: DataFrame, degrees: DataFrame, zone_count: int, follow: float) -> DataFrame:

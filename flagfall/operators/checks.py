@@ -12,6 +12,7 @@ from flagfall.operators.joins import look_up
 
 ERROR, WARN = "error", "warn"
 IDENTITY = ("check_name", "column_name", "severity")
+POSITION = "_check"
 
 
 @dataclass(frozen=True, eq=False)
@@ -22,10 +23,6 @@ class Check:
     column: str
     severity: str
 
-    def identity(self) -> list[Column]:
-        """The columns that name this check in a result."""
-        return [F.lit(text).alias(label) for label, text in zip(IDENTITY, (self.name, self.column, self.severity))]
-
 
 @dataclass(frozen=True, eq=False)
 class RowCheck(Check):
@@ -87,36 +84,43 @@ def failed_check_names(checks: Sequence[RowCheck]) -> Column:
 
 def violations(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
     """Each row once per check it fails, with the check's identity and the offending ``value`` as text."""
-    failures = [
-        F.when(check.fails, F.struct(*check.identity(), F.col(check.column).cast("string").alias("value")))
-        for check in checks
-    ]
-    failing = with_parents(rows, checks).where(fails_any(checks))
-    listed = failing.select(*rows.columns, F.explode(F.array(*failures)).alias("failure"))
-    return listed.where(F.isnotnull("failure")).select("failure.*", *rows.columns)
+    return _failures(rows, checks).select(*_identity(checks), "value", *rows.columns)
 
 
 def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check, passed ones included, with its number of ``failures`` and its ``status``."""
-    declared = rows.sparkSession.range(1).select(F.inline(F.array(*[F.struct(*c.identity()) for c in checks])))
-    tallies = [declared.withColumn("failures", F.lit(0).cast("bigint"))]
-    if row_checks := [check for check in checks if isinstance(check, RowCheck)]:
-        tallies.append(_row_failures(rows, row_checks))
-    tallies += [_repeated_values(rows, check) for check in checks if isinstance(check, UniqueCheck)]
-    totals = reduce(DataFrame.unionByName, tallies).groupBy(*IDENTITY).agg(F.sum("failures").alias("failures"))
+    row_checks = [check for check in checks if isinstance(check, RowCheck)]
+    unique_checks = [check for check in checks if isinstance(check, UniqueCheck)]
+    declared = rows.sparkSession.range(len(checks), numPartitions=1)
+    tallies = [declared.select(F.col("id").cast("int").alias(POSITION), F.lit(0).alias("failures"))]
+    if row_checks:
+        tallies.append(_row_tally(rows, row_checks))
+    for position, check in enumerate(unique_checks, start=len(row_checks)):
+        repeated = rows.where(F.isnotnull(check.column)).groupBy(check.column).count().where(F.col("count") > 1)
+        tallies.append(repeated.select(F.lit(position), F.lit(1)))
+
+    totals = reduce(DataFrame.union, tallies).groupBy(POSITION).agg(F.sum("failures").alias("failures"))
     status = F.when(F.col("failures") == 0, "pass").when(F.col("severity") == WARN, "warn").otherwise("fail")
-    return totals.withColumn("status", status)
+    return totals.select(*_identity(row_checks + unique_checks), "failures").withColumn("status", status)
+
+
+def _failures(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
+    failing = with_parents(rows, checks).where(fails_any(checks))
+    outcomes = F.posexplode(F.array(*[check.fails for check in checks])).alias(POSITION, "_fails")
+    value = F.elt(F.col(POSITION) + 1, *[F.col(check.column).cast("string") for check in checks])
+    return failing.select("*", outcomes).where("_fails").withColumn("value", value)
 
 
-def _row_failures(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
-    by_value = F.col("check_name").isin([check.name for check in checks if check.counts_values])
-    groups = violations(rows, checks).groupBy(*IDENTITY, F.when(by_value, F.col("value"))).count()
-    return groups.select(*IDENTITY, F.when(by_value, 1).otherwise(F.col("count")).alias("failures"))
+def _row_tally(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
+    by_value = F.col(POSITION).isin([position for position, check in enumerate(checks) if check.counts_values])
+    groups = _failures(rows, checks).groupBy(POSITION, F.when(by_value, F.col("value"))).count()
+    return groups.select(POSITION, F.when(by_value, 1).otherwise(F.col("count")))
 
 
-def _repeated_values(rows: DataFrame, check: UniqueCheck) -> DataFrame:
-    repeated = rows.where(F.isnotnull(check.column)).groupBy(check.column).count().where(F.col("count") > 1)
-    return repeated.select(*check.identity(), F.lit(1).alias("failures"))
+def _identity(checks: Sequence[Check]) -> list[Column]:
+    """The columns that name a check in a result, from its position among the checks."""
+    texts = zip(*[(check.name, check.column, check.severity) for check in checks])
+    return [F.get(F.lit(list(values)), F.col(POSITION)).alias(name) for name, values in zip(IDENTITY, texts)]
 
 
 def _parent_flag(column: str) -> str:

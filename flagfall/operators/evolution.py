@@ -63,6 +63,8 @@ def lossless_cast(value: Column, source: DataType, target: DataType) -> Column:
 
 def fit_to_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the schema's columns, in its order and types. Those the rows lack are null."""
+    if rows.schema == schema:
+        return rows
     present = fields_by_name(rows.schema)
 
     def fitted(wanted: StructField) -> Column | str:

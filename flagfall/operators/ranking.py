@@ -13,7 +13,7 @@ def first_per_group(rows: DataFrame, keys: Sequence[Column | str], order: Sequen
     task sends at most ``count`` of them into the shuffle.
     """
     numbered = rows.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col("place") <= count).withColumn("place", F.col("place").cast("bigint"))
+    return numbered.where(F.col("place") <= count)
 
 
 def share_of(column: str, within: Sequence[str] = ()) -> Column:

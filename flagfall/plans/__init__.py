@@ -1 +1,5 @@
-"""The warehouse's models as functions from DataFrames to DataFrames. Nothing here reads or writes."""
+"""The warehouse's models as functions from DataFrames to DataFrames. Nothing here reads or writes.
+
+Every operator in an expression costs PySpark some calls to the JVM, so the large expressions that
+each query needs are built once and cached. Treat what those functions return as constant.
+"""

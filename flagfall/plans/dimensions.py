@@ -1,5 +1,6 @@
 """The zone and hour dimensions, and attaching them to trips."""
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -8,13 +9,15 @@ from pyspark.sql import functions as F
 from flagfall.functions.clock import OFF_PEAK, hour_start, is_weekend, time_slot, weekday_name
 from flagfall.operators.joins import look_up
 
+# Prefixes of the columns that describe the pickup and the dropoff.
+ENDS = ("pu", "do")
 ZONE_NAMES = ("pu_borough", "pu_zone", "do_borough", "do_zone")
 
 
 def zone_dimension(zone_list: DataFrame) -> DataFrame:
     """One row per zone. Names are not unique; ``location_id`` is."""
-    zones = zone_list.toDF(*[name.lower() for name in zone_list.columns])
-    return zones.select(F.col("locationid").alias("location_id"), "borough", "zone", "service_zone")
+    zones = zone_list.select("LocationID", "Borough", "Zone", "service_zone")
+    return zones.toDF("location_id", "borough", "zone", "service_zone")
 
 
 def hour_dimension(staged: DataFrame) -> DataFrame:
@@ -42,7 +45,7 @@ def calendar_columns(name: str) -> dict[str, Column]:
     }
 
 
-def with_zone_names(rows: DataFrame, zones: DataFrame, ends: tuple[str, ...] = ("pu", "do")) -> DataFrame:
+def with_zone_names(rows: DataFrame, zones: DataFrame, ends: Sequence[str] = ENDS) -> DataFrame:
     """Add the borough and zone name of the pickup (``pu``) and dropoff (``do``); null for unlisted ids."""
     for end in ends:
         names = {"borough": f"{end}_borough", "zone": f"{end}_zone"}

@@ -1,6 +1,6 @@
 """The trip fact: one enriched row per valid, paid trip, however often vendors sent it."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -10,17 +10,21 @@ from flagfall.functions.codes import REVENUE_PAYMENT_TYPES
 from flagfall.functions.fares import safe_ratio
 from flagfall.functions.keys import amount_key, exact_amount, surrogate_key
 from flagfall.operators.ranking import first_per_group
-from flagfall.plans.dimensions import ZONE_NAMES, calendar_columns, with_zone_names
+from flagfall.plans.dimensions import ENDS, ZONE_NAMES, calendar_columns, with_zone_names
 from flagfall.plans.staging import derived_columns
 from flagfall.sources.feeds import SOURCE_FILE
 
+TIMES = ("pickup_datetime", "dropoff_datetime")
+ROUTE = ("pu_location_id", "do_location_id")
+
 # Rows are copies of one trip when they agree in its ride and, to nine decimals, in its amounts.
-RIDE = ("pickup_datetime", "dropoff_datetime", "pu_location_id", "do_location_id", "vendor_id", "taxi_type")
+RIDE = (*TIMES, *ROUTE, "vendor_id", "taxi_type")
 KEY_AMOUNTS = ("fare_amount", "total_amount")
 TRIP_KEY = (*RIDE, *KEY_AMOUNTS)
 
-# The copy from the latest file survives. Within one file, the least in these columns does, nulls last.
-TIEBREAK = (
+# The copy from the latest file survives. Within one file, the least in the other columns does, nulls last.
+SURVIVOR_ORDER = (
+    SOURCE_FILE,
     "passenger_count",
     "trip_distance",
     "rate_code_id",
@@ -40,8 +44,16 @@ RATIOS = {
     "revenue_per_passenger": ("total_amount", "passenger_count"),
 }
 
+# The derived fact columns that depend on more than the trip key, and what they are computed from.
+COMPUTED_FROM = {
+    **RATIOS,
+    "payment_type_desc": ("payment_type",),
+    "rate_code_desc": ("rate_code_id",),
+    "reporting_gap": ("total_amount", "calculated_total"),
+    "reconciliation_status": ("total_amount", "calculated_total"),
+}
+
 TIME_ATTRIBUTES = ("time_slot", "hour_of_day", "day_of_week_name", "is_weekend")
-MOVEMENT_COLUMNS = (*RIDE, *TIME_ATTRIBUTES, "trip_duration_min")
 FACT_COLUMNS = (
     "trip_id",
     *RIDE,
@@ -83,9 +95,9 @@ def trip_id() -> Column:
     return surrogate_key(*map(F.col, RIDE), *[exact_amount(F.col(name)) for name in KEY_AMOUNTS])
 
 
-def trip_keys(rows: DataFrame, *carried: Column | str) -> DataFrame:
+def trip_keys(rows: DataFrame, *carried: str) -> DataFrame:
     """Each row reduced to its trip key and the carried columns."""
-    return rows.select(*[part.alias(name) for name, part in trip_key().items()], *carried)
+    return rows.select(*RIDE, *[trip_key()[name].alias(name) for name in KEY_AMOUNTS], *carried)
 
 
 def identified(keys: DataFrame) -> DataFrame:
@@ -94,46 +106,61 @@ def identified(keys: DataFrame) -> DataFrame:
     return keys.select(trip_id().alias("trip_id"), *RIDE, *amounts)
 
 
-def survivors(rows: DataFrame, *preferred: str) -> DataFrame:
-    """The one copy of each trip that is kept. Only the columns that decide it are shuffled.
-
-    A copy in which a ``preferred`` flag is set beats all others.
-    """
-    copies = rows.select(*RIDE, *preferred, SOURCE_FILE, *TIEBREAK)
-    order = [*map(F.desc, preferred), F.desc(SOURCE_FILE), *map(F.asc_nulls_last, TIEBREAK)]
-    return first_per_group(copies, list(trip_key().values()), order, 1).drop("place")
+def survivors(rows: DataFrame, deciding: Sequence[str] = SURVIVOR_ORDER) -> DataFrame:
+    """The one copy of each trip that is kept, with the columns of its key and those that decide it."""
+    copies = rows.selectExpr(*dict.fromkeys([*TRIP_KEY, *deciding]))
+    return first_per_group(copies, list(trip_key().values()), list(map(_best_first, deciding)), 1).drop("place")
 
 
+@cache
 def precedence() -> Column:
     """A value that is greatest for the copy that :func:`survivors` keeps, to compare two copies by."""
     # Null sorts lowest in a struct, so reversing the values turns "least, nulls last" into "greatest".
     whole = ("passenger_count", "rate_code_id", "payment_type", "is_airport_trip")
-    flipped = [F.bitwise_not(F.col(name).cast("bigint")) if name in whole else -F.col(name) for name in TIEBREAK]
-    return F.struct(SOURCE_FILE, *flipped)
-
+    file, *others = SURVIVOR_ORDER
+    flipped = [F.bitwise_not(F.col(name).cast("bigint")) if name in whole else -F.col(name) for name in others]
+    return F.struct(file, *flipped)
 
-def revenue_trips(staged: DataFrame, payment_types: Collection[int] = REVENUE_PAYMENT_TYPES) -> DataFrame:
-    """The fact rows without zone names. Filtering comes first, so a bad copy never displaces a good one."""
-    kept = survivors(staged.where(earns_revenue(payment_types)))
-    return kept.withColumns(derived_columns()).withColumns(_enrichment())
 
+def revenue_trips(
+    staged: DataFrame, columns: Sequence[str], payment_types: Collection[int] = REVENUE_PAYMENT_TYPES
+) -> DataFrame:
+    """Any fact columns but the zone names. Filtering comes first, so a bad copy never displaces a good one.
 
-def trip_facts(staged: DataFrame, zones: DataFrame, payment_types: Collection[int] = REVENUE_PAYMENT_TYPES) -> DataFrame:
-    """The rows of the fact table."""
-    return with_zone_names(revenue_trips(staged, payment_types), zones).select(*FACT_COLUMNS)
+    The survivor order is followed only as far as it can affect the wanted columns, so the rest is
+    neither read nor shuffled. If they all follow from the trip key, a plain ``distinct`` will do.
+    """
+    paid = staged.where(earns_revenue(payment_types))
+    needed = {source for name in columns for source in COMPUTED_FROM.get(name, (name,))}
+    depth = max((place for place, name in enumerate(SURVIVOR_ORDER, start=1) if name in needed), default=0)
+    trips = survivors(paid, SURVIVOR_ORDER[:depth]) if depth else trip_keys(paid).distinct()
+    derived = _derived_fact_columns()
+    timed = trips.withColumn("trip_duration_min", derived["trip_duration_min"])
+    return timed.withColumns({name: derived[name] for name in columns if name in derived}).selectExpr(*columns)
+
+
+def trip_facts(
+    staged: DataFrame,
+    zones: DataFrame,
+    columns: Sequence[str] = FACT_COLUMNS,
+    payment_types: Collection[int] = REVENUE_PAYMENT_TYPES,
+) -> DataFrame:
+    """The rows of the fact table, or some of their columns."""
+    ends = [end for end in ENDS if f"{end}_borough" in columns or f"{end}_zone" in columns]
+    unnamed = [name for name in dict.fromkeys([*ROUTE, *columns]) if name not in ZONE_NAMES]
+    return with_zone_names(revenue_trips(staged, unnamed, payment_types), zones, ends).selectExpr(*columns)
 
 
-def trip_movements(staged: DataFrame) -> DataFrame:
-    """Where and when each fact trip went. All copies agree on that, so no survivor has to be chosen."""
-    described = {**derived_columns(), **_enrichment()}
-    trips = trip_keys(staged.where(earns_revenue())).distinct()
-    return trips.select(*[described[name].alias(name) if name in described else name for name in MOVEMENT_COLUMNS])
+@cache
+def _best_first(name: str) -> Column:
+    return F.desc(name) if name == SOURCE_FILE else F.asc_nulls_last(name)
 
 
 @cache
-def _enrichment() -> dict[str, Column]:
+def _derived_fact_columns() -> dict[str, Column]:
     calendar = calendar_columns("pickup_datetime")
     return {
+        **derived_columns(),
         "trip_id": trip_id(),
         **{name: calendar[name] for name in TIME_ATTRIBUTES},
         **{name: safe_ratio(*operands) for name, operands in RATIOS.items()},

@@ -54,7 +54,7 @@ def stage(raw: Mapping[Feed, DataFrame]) -> DataFrame:
     trips = combine_feeds(raw)
     for columns in (_totals(), derived_columns(), _validity()):
         trips = trips.withColumns(columns)
-    return trips.select(*STAGED_COLUMNS)
+    return trips.selectExpr(*STAGED_COLUMNS)
 
 
 def combine_feeds(raw: Mapping[Feed, DataFrame]) -> DataFrame:

@@ -8,6 +8,8 @@ from flagfall.functions.clock import MICROS_PER_SECOND, micros, weekday_name
 from flagfall.functions.fares import safe_ratio
 from flagfall.functions.predicates import has
 from flagfall.operators.joins import look_up
+from flagfall.plans.dimensions import ENDS
+from flagfall.plans.facts import ROUTE
 
 PLACE_LEVELS = ("zone", "borough")
 
@@ -17,13 +19,13 @@ TIME_LEVELS = {"minute": 1, "hour": 60, "day": 24 * 60}
 SMALL_CROWD = 5
 
 
-def crowd_sizes(movements: DataFrame, zones: DataFrame) -> DataFrame:
+def crowd_sizes(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """For each precision of place and time, how many trips look the same as few or no others."""
     levels = [(place, time) for place in PLACE_LEVELS for time in TIME_LEVELS]
     # A borough is known here by its least zone id, which keeps the shuffled rows all numbers.
     boroughs = zones.withColumn("borough_id", F.min("location_id").over(Window.partitionBy("borough")))
-    trips = movements.where(has("pickup_datetime"))
-    for end in ("pu", "do"):
+    trips = trips.where(has("pickup_datetime"))
+    for end in ENDS:
         trips = look_up(trips, f"{end}_location_id", boroughs, "location_id", {"borough_id": f"{end}_borough_id"})
     minute = F.call_function("div", micros(F.col("pickup_datetime")), F.lit(60 * MICROS_PER_SECOND))
 
@@ -52,21 +54,21 @@ def crowd_sizes(movements: DataFrame, zones: DataFrame) -> DataFrame:
         )
     )
     names = [F.struct(F.lit(place).alias("place_level"), F.lit(time).alias("time_level")) for place, time in levels]
-    listed = movements.sparkSession.range(1).select(F.posexplode(F.array(*names)).alias("level", "names"))
+    listed = trips.sparkSession.range(1).select(F.posexplode(F.array(*names)).alias("level", "names"))
     _, *counts, share = figures.columns
     return listed.join(figures, "level", "left").select("names.*", *counts, share).fillna(0, counts)
 
 
-def weekly_patterns(movements: DataFrame, min_weeks: int = 4, slot_minutes: int = 15) -> DataFrame:
+def weekly_patterns(trips: DataFrame, min_weeks: int = 4, slot_minutes: int = 15) -> DataFrame:
     """Routes taken on the same weekday at about the same time in at least ``min_weeks`` weeks."""
     pickup = F.col("pickup_datetime")
     minute = (F.hour(pickup) * 60 + F.minute(pickup)).cast("bigint")
-    route, start = ["pu_location_id", "do_location_id"], (minute - minute % slot_minutes).alias("start_minute")
-    days = movements.where(has("pickup_datetime", *route)).groupBy(*route, start, pickup.cast("date").alias("day"))
+    start = (minute - minute % slot_minutes).alias("start_minute")
+    days = trips.where(has("pickup_datetime", *ROUTE)).groupBy(*ROUTE, start, pickup.cast("date").alias("day"))
     days = days.count().withColumn("day_of_week_name", weekday_name(F.col("day")))
 
     # By now a pattern has at most one row a week, however many trips follow it.
-    pattern = [*route, "day_of_week_name", "start_minute"]
+    pattern = [*ROUTE, "day_of_week_name", "start_minute"]
     by_day = Window.partitionBy(*pattern).orderBy("day")
     starts_streak = ~F.datediff("day", F.lag("day").over(by_day)).eqNullSafe(7)
     streak_start = F.max(F.when(F.col("starts_streak"), F.col("day")))
@@ -85,9 +87,9 @@ def weekly_patterns(movements: DataFrame, min_weeks: int = 4, slot_minutes: int
 def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trips are singled out by place and time, to judge what masking achieves."""
     data = open_trips(spark, data_dir)
-    return crowd_sizes(data.movements(), data.zones())
+    return crowd_sizes(data.facts("pickup_datetime", *ROUTE), data.zones())
 
 
 def recurring_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Journeys repeated week after week, which could identify a regular rider."""
-    return weekly_patterns(open_trips(spark, data_dir).movements())
+    return weekly_patterns(open_trips(spark, data_dir).facts("pickup_datetime", *ROUTE))

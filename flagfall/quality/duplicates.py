@@ -72,4 +72,4 @@ def dq_duplicate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resubmitted trips that the fact table still counts because their clocks differ by seconds."""
-    return shifted_copies(open_trips(spark, data_dir).trips())
+    return shifted_copies(open_trips(spark, data_dir).facts(*TRIP_KEY))

@@ -23,13 +23,13 @@ from flagfall.operators.checks import (
     unique,
     violations,
 )
+from flagfall.plans.facts import ROUTE, TIMES
 from flagfall.plans.measures import file_span, row_count
 from flagfall.sources.feeds import FEEDS, SOURCE_FILE, YELLOW, Feed
 from flagfall.warehouse.models import build_fact_table
 
 REPORT_TABLE = "dq_report"
 FAILING_ROWS_TABLE = "dq_failing_rows"
-LOCATION_IDS = ("pu_location_id", "do_location_id")
 
 
 @dataclass(frozen=True)
@@ -56,12 +56,12 @@ def code_checks(feed: Feed) -> list[RowCheck]:
 
 def zone_checks(zones: DataFrame) -> list[RowCheck]:
     """Both ends of a trip are in the zone list."""
-    return [relationships(column, zones, "location_id") for column in LOCATION_IDS]
+    return [relationships(column, zones, "location_id") for column in ROUTE]
 
 
 def staging_checks(feed: Feed, zones: DataFrame) -> list[RowCheck]:
     """All checks on one staged feed."""
-    required = ("vendor_id", "pickup_datetime", "dropoff_datetime", "total_amount", *LOCATION_IDS, "is_invalid_trip")
+    required = ("vendor_id", *TIMES, "total_amount", *ROUTE, "is_invalid_trip")
     checks = [
         *map(not_null, required),
         *zone_checks(zones),
@@ -95,9 +95,9 @@ def check_staging(source: TripData, zones: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
-def check_facts(facts: DataFrame) -> DataFrame:
-    """The report of the fact table's checks."""
-    return _report(FACT_TABLE, facts, fact_checks())
+def check_all(warehouse: Warehouse, source: TripData) -> DataFrame:
+    """The report of all checks: on the staged rows of ``source`` and on the warehouse's stored facts."""
+    return check_staging(source, warehouse.zones()).unionByName(_report(FACT_TABLE, warehouse.facts(), fact_checks()))
 
 
 def store_report(warehouse: Warehouse, report: DataFrame) -> Verdict:
@@ -116,9 +116,8 @@ def dq_staging_gate(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 def dq_full_suite(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Failures per check, over the staged feeds and a fact table that is built and stored from them."""
     warehouse, source = Warehouse.create(spark, warehouse_dir), open_trips(spark, data_dir)
-    zones = source.zones()
-    build_fact_table(warehouse, source, zones)
-    return store_report(warehouse, check_staging(source, zones).unionByName(check_facts(warehouse.facts()))).report
+    build_fact_table(warehouse, source, warehouse.publish_zones(source.zones()))
+    return store_report(warehouse, check_all(warehouse, source)).report
 
 
 def dq_failing_rows(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -130,9 +129,8 @@ def dq_failing_rows(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
         "taxi_type",
         SOURCE_FILE,
         "vendor_id",
-        "pickup_datetime",
-        "dropoff_datetime",
-        *LOCATION_IDS,
+        *TIMES,
+        *ROUTE,
         "payment_type",
         "trip_type",
         "total_amount",

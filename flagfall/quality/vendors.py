@@ -1,23 +1,19 @@
-"""Audits of what vendors submit: impossible trips, totals that do not add up, and money taken back."""
+"""Audits of what vendors submit: impossible trips, totals that do not add up, and days without data."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flagfall.datasets import open_trips
+from flagfall.functions.clock import month_number
 from flagfall.functions.codes import KNOWN_VENDORS, REVENUE_PAYMENT_TYPES, payment_label
 from flagfall.functions.fares import legacy_reporting_gap, or_zero, sum_in_cents
-from flagfall.functions.keys import amount_key, exact_amount
 from flagfall.operators.ranking import share_of
-from flagfall.plans.facts import RIDE, earns_revenue
 from flagfall.plans.measures import pickup_month, row_count
 from flagfall.plans.staging import VALIDITY_RULES
-from flagfall.sources.feeds import SOURCE_FILE
+from flagfall.sources.feeds import SOURCE_FILE, file_month_number
 
 VENDOR = ("taxi_type", "vendor_id")
 
-# A reversal cancels the charges of the same ride and amount. Results list the ride in this order.
-REFUND_KEY = (*VENDOR, "pickup_datetime", "dropoff_datetime", "pu_location_id", "do_location_id")
-
 
 def invalid_reasons(staged: DataFrame) -> DataFrame:
     """Invalid rows per vendor, and how many break each rule. A row counts under every rule it breaks."""
@@ -84,37 +80,27 @@ def payments_by_month(staged: DataFrame) -> DataFrame:
     )
 
 
-def refund_amount() -> Column:
-    """Grouping key: the size of a total, whatever its sign."""
-    return amount_key(F.abs("total_amount")).alias("amount")
-
-
-def matched_refunds(staged: DataFrame) -> DataFrame:
-    """Reversals with the charges they cancel, and whether such a charge is still counted as revenue.
+def silent_spells(staged: DataFrame, min_expected_rows: int = 10) -> DataFrame:
+    """Runs of days without a row from a vendor whose usual pace would have brought several.
 
-    Both kinds are counted in one aggregation, so copies of either are never paired up.
+    Only rows dated in their file's month count, so that late rows and wrong clocks hide no gap.
     """
-    is_reversal = F.col("total_amount") < 0
-    groups = (
-        staged.where(F.col("total_amount") != 0)
-        .groupBy(*RIDE, refund_amount())
-        .agg(
-            F.count_if(is_reversal).alias("reversals"),
-            F.count_if(~is_reversal).alias("charges"),
-            F.min(F.when(is_reversal, F.col(SOURCE_FILE))).alias("reversal_file"),
-            (F.count_if(earns_revenue()) > 0).alias("is_in_revenue"),
-        )
-    )
-    status = F.when(F.col("charges") == 0, "orphan").when(F.col("charges") == F.col("reversals"), "matched")
-    return groups.where(F.col("reversals") > 0).select(
-        *REFUND_KEY,
-        exact_amount(F.col("amount")).alias("amount"),
-        "reversals",
-        "charges",
-        status.otherwise("unbalanced").alias("status"),
-        "reversal_file",
-        "is_in_revenue",
+    pickup, day = F.col("pickup_datetime"), F.col("day")
+    in_period = staged.where(month_number(pickup) == file_month_number(F.col(SOURCE_FILE)))
+    days = in_period.groupBy(*VENDOR, pickup.cast("date").alias("day")).count()
+
+    vendor = Window.partitionBy(*VENDOR)
+    next_day = F.lead(day).over(vendor.orderBy(day))
+    silent_days = (F.datediff(next_day, day) - 1).cast("bigint")
+    active_span = F.datediff(F.max(day).over(vendor), F.min(day).over(vendor)) + 1
+    spells = days.select(
+        *VENDOR,
+        F.date_add(day, 1).alias("first_day"),
+        F.date_sub(next_day, 1).alias("last_day"),
+        silent_days.alias("silent_days"),
+        (silent_days * F.sum("count").over(vendor) / active_span).alias("expected_rows"),
     )
+    return spells.where(F.col("expected_rows") >= min_expected_rows)
 
 
 def invalid_trip_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +123,6 @@ def excluded_payment_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments_by_month(open_trips(spark, data_dir).staged())
 
 
-def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Negative rows matched to their charges, to show the refunded revenue in the fact table."""
-    return matched_refunds(open_trips(spark, data_dir).staged())
+def vendor_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days for which a vendor's trips are missing, as after an outage or a file that never came."""
+    return silent_spells(open_trips(spark, data_dir).staged())

@@ -37,13 +37,13 @@ def weekday_and_hour_ranks(trips: DataFrame) -> DataFrame:
     )
 
 
-def daily_trend(movements: DataFrame, first: date, last: date) -> DataFrame:
+def daily_trend(trips: DataFrame, first: date, last: date) -> DataFrame:
     """Trips per feed and day, empty days included, with a weekly average and a flag for unusual days."""
     pickup, history_start = F.col("pickup_datetime"), first - timedelta(weeks=USUAL_WEEKS)
-    counts = movements.where(on_days(pickup, history_start, last))
+    counts = trips.where(on_days(pickup, history_start, last))
     counts = counts.groupBy("taxi_type", pickup.cast("date").alias("trip_date")).agg(total_trips())
     calendar = (
-        movements.sparkSession.range(1)
+        trips.sparkSession.range(1)
         .select(F.explode(F.lit([feed.name for feed in FEEDS])).alias("taxi_type"))
         .withColumn("trip_date", F.explode(F.sequence(F.lit(history_start), F.lit(last))))
     )
@@ -73,15 +73,16 @@ def hourly_series(hours: DataFrame, trips: DataFrame) -> DataFrame:
 
 def busiest_days_and_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips by weekday and by hour of the day, each ranked."""
-    return weekday_and_hour_ranks(open_trips(spark, data_dir).trips())
+    trips = open_trips(spark, data_dir).facts("pickup_datetime", "day_of_week_name", "hour_of_day", "total_amount")
+    return weekday_and_hour_ranks(trips)
 
 
 def daily_demand_trend(spark: SparkSession, data_dir: str, period: tuple[date, date] = TREND_PERIOD) -> DataFrame:
     """Daily trips per feed, flagging surges, slumps and days that are missing from the data."""
-    return daily_trend(open_trips(spark, data_dir).movements(), *period)
+    return daily_trend(open_trips(spark, data_dir).facts("taxi_type", "pickup_datetime"), *period)
 
 
 def hourly_demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue per clock hour, with the calendar attributes to slice them by."""
     data = open_trips(spark, data_dir)
-    return hourly_series(data.hours(), data.trips())
+    return hourly_series(data.hours(), data.facts("pickup_datetime", "total_amount"))

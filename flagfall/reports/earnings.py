@@ -1,5 +1,7 @@
 """Where and when a cab earns the most per mile."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from flagfall.operators.ranking import first_per_group, rank_from_top
 from flagfall.plans.dimensions import ZONE_NAMES
 from flagfall.plans.measures import gross_revenue, means, total_trips
 
+ZONE_AND_SLOT = ("pu_borough", "pu_zone", "time_slot")
+SHIFT = ("day_of_week_name", "time_slot")
+
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # A quantile's rank is off by at most one trip in this many.
@@ -31,39 +36,38 @@ def top_zones(facts: DataFrame, places: int = 10, min_trips: int = 10) -> DataFr
 
 def top_routes(facts: DataFrame, places: int = 3, min_trips: int = 5) -> DataFrame:
     """The best zone-to-zone routes of each weekday and time slot."""
-    shift = ["day_of_week_name", "time_slot"]
-    groups = facts.where(has("pu_zone", "do_zone", "time_slot", "revenue_per_mile")).groupBy(*shift, *ZONE_NAMES)
+    groups = facts.where(has("pu_zone", "do_zone", "time_slot", "revenue_per_mile")).groupBy(*SHIFT, *ZONE_NAMES)
     totals = groups.agg(total_trips(), *means("revenue_per_mile", "trip_duration_min"))
-    return _podium(totals, shift, list(ZONE_NAMES), places, min_trips)
+    return _podium(totals, SHIFT, ZONE_NAMES, places, min_trips)
 
 
 def revenue_per_mile_quantiles(facts: DataFrame) -> DataFrame:
     """Approximate median and upper percentiles per zone and slot, from sketches of bounded size."""
-    keys = ["pu_borough", "pu_zone", "time_slot"]
     sketch = F.percentile_approx("revenue_per_mile", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    groups = facts.where(has("revenue_per_mile")).groupBy(*keys).agg(total_trips(), sketch.alias("quantiles"))
+    groups = facts.where(has("revenue_per_mile")).groupBy(*ZONE_AND_SLOT).agg(total_trips(), sketch.alias("quantiles"))
     quantiles = [F.col("quantiles")[index].alias(name) for index, name in enumerate(QUANTILES)]
-    return groups.select(*keys, "total_trips", *quantiles)
+    return groups.select(*ZONE_AND_SLOT, "total_trips", *quantiles)
 
 
 def north_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline metric: revenue per mile by pickup borough and time slot."""
-    return ranked_borough_slots(open_trips(spark, data_dir).facts())
+    facts = open_trips(spark, data_dir).facts("pu_borough", "time_slot", "total_amount", "revenue_per_mile")
+    return ranked_borough_slots(facts)
 
 
 def best_zones_by_slot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pickup zones with the highest revenue per mile in each time slot."""
-    return top_zones(open_trips(spark, data_dir).facts())
+    return top_zones(open_trips(spark, data_dir).facts(*ZONE_AND_SLOT, "total_amount", "revenue_per_mile"))
 
 
 def best_shift_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best-paying routes for each weekday and time slot."""
-    return top_routes(open_trips(spark, data_dir).facts())
+    return top_routes(open_trips(spark, data_dir).facts(*SHIFT, *ZONE_NAMES, "revenue_per_mile", "trip_duration_min"))
 
 
 def approx_revenue_per_mile_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical revenue per mile, which trips of a few yards do not distort as they do the mean."""
-    return revenue_per_mile_quantiles(open_trips(spark, data_dir).facts())
+    return revenue_per_mile_quantiles(open_trips(spark, data_dir).facts(*ZONE_AND_SLOT, "revenue_per_mile"))
 
 
 def _comparable_mean() -> Column:
@@ -71,7 +75,7 @@ def _comparable_mean() -> Column:
     return F.round("avg_revenue_per_mile", 6)
 
 
-def _podium(totals: DataFrame, contest: list[str], names: list[str], places: int, min_trips: int) -> DataFrame:
+def _podium(totals: DataFrame, contest: Sequence[str], names: Sequence[str], places: int, min_trips: int) -> DataFrame:
     order = [_comparable_mean().desc(), *map(F.asc, names)]
     best = first_per_group(totals.where(F.col("total_trips") >= min_trips), contest, order, places)
-    return best.select(*contest, "place", *totals.columns[len(contest) :])
+    return best.select(*contest, F.col("place").cast("bigint"), *totals.columns[len(contest) :])

@@ -8,10 +8,11 @@ from flagfall.functions.clock import MICROS_PER_HOUR, MICROS_PER_SECOND, micros
 from flagfall.functions.fares import or_zero, safe_ratio
 from flagfall.functions.predicates import has
 from flagfall.operators.timelines import daily_peaks, waits_for_next
+from flagfall.plans.facts import ROUTE, TIMES
 from flagfall.plans.measures import means, total_trips
 
 
-def trip_ends(movements: DataFrame) -> DataFrame:
+def trip_ends(trips: DataFrame) -> DataFrame:
     """A row for each pickup and dropoff that has a ``location_id`` and a time ``at``, from one scan."""
     ends = [
         F.struct(F.col(zone).alias("location_id"), F.col(time).alias("at"), F.lit(is_pickup).alias("is_pickup"))
@@ -20,7 +21,7 @@ def trip_ends(movements: DataFrame) -> DataFrame:
             ("do_location_id", "dropoff_datetime", False),
         )
     ]
-    return movements.select(F.inline(F.array(*ends))).where(has("location_id", "at"))
+    return trips.select(F.inline(F.array(*ends))).where(has("location_id", "at"))
 
 
 def utilization(facts: DataFrame) -> DataFrame:
@@ -36,25 +37,25 @@ def utilization(facts: DataFrame) -> DataFrame:
     )
 
 
-def net_flow(movements: DataFrame) -> DataFrame:
+def net_flow(trips: DataFrame) -> DataFrame:
     """Dropoffs less pickups by zone and hour of the day, and their running sum through the day."""
-    hours = trip_ends(movements).groupBy("location_id", F.hour("at").cast("bigint").alias("hour_of_day"))
+    hours = trip_ends(trips).groupBy("location_id", F.hour("at").cast("bigint").alias("hour_of_day"))
     counts = hours.agg(F.count_if("is_pickup").alias("pickups"), F.count_if(~F.col("is_pickup")).alias("dropoffs"))
     inflow = F.col("dropoffs") - F.col("pickups")
     running = F.sum(inflow).over(Window.partitionBy("location_id").orderBy("hour_of_day"))
     return counts.withColumns({"net_inflow": inflow, "running_inflow": running})
 
 
-def concurrency_peaks(movements: DataFrame) -> DataFrame:
+def concurrency_peaks(trips: DataFrame) -> DataFrame:
     """The most trips of a feed under way at once on each day, and when that was first reached."""
-    timed = movements.where(has("pickup_datetime", "dropoff_datetime"))
+    timed = trips.where(has("pickup_datetime", "dropoff_datetime"))
     peaks = daily_peaks(timed, "taxi_type", "pickup_datetime", "dropoff_datetime")
     return peaks.withColumnsRenamed({"day": "trip_date", "started": "trips_started", "peak": "peak_trips"})
 
 
-def fare_waits(movements: DataFrame, max_wait_seconds: int = 3600) -> DataFrame:
+def fare_waits(trips: DataFrame, max_wait_seconds: int = 3600) -> DataFrame:
     """Time from a dropoff to the zone's next pickup, by zone and hour. Longer waits are not counted."""
-    events = trip_ends(movements).select(
+    events = trip_ends(trips).select(
         "location_id", micros(F.col("at")).alias("tick"), F.col("is_pickup").alias("is_target")
     )
     waits = waits_for_next(events, "location_id", max_wait_seconds * MICROS_PER_SECOND)
@@ -71,19 +72,20 @@ def fare_waits(movements: DataFrame, max_wait_seconds: int = 3600) -> DataFrame:
 
 def zone_hour_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip duration and trips per clock hour for each pickup zone and hour of the day."""
-    return utilization(open_trips(spark, data_dir).facts())
+    pickup = ("pu_borough", "pu_zone", "pickup_datetime", "hour_of_day")
+    return utilization(open_trips(spark, data_dir).facts(*pickup, "trip_duration_min", "revenue_per_min"))
 
 
 def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where cabs pile up or run short through the day."""
-    return net_flow(open_trips(spark, data_dir).movements())
+    return net_flow(open_trips(spark, data_dir).facts(*TIMES, *ROUTE))
 
 
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cabs each feed needed at its busiest instant of each day."""
-    return concurrency_peaks(open_trips(spark, data_dir).movements())
+    return concurrency_peaks(open_trips(spark, data_dir).facts("taxi_type", *TIMES))
 
 
 def next_fare_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long a cab waits for its next fare after a dropoff."""
-    return fare_waits(open_trips(spark, data_dir).movements())
+    return fare_waits(open_trips(spark, data_dir).facts(*TIMES, *ROUTE))

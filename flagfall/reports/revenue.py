@@ -139,12 +139,12 @@ def fee_comparison(
 
 def revenue_by_rate_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross revenue by rate type and feed, with subtotals."""
-    return rate_type_totals(open_trips(spark, data_dir).trips())
+    return rate_type_totals(open_trips(spark, data_dir).facts("taxi_type", "rate_code_desc", "total_amount"))
 
 
 def airport_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more an airport trip brings than a standard one."""
-    return airport_comparison(open_trips(spark, data_dir).trips())
+    return airport_comparison(open_trips(spark, data_dir).facts("pickup_datetime", "is_airport_trip", "total_amount"))
 
 
 def gross_revenue_with_flex(
@@ -156,7 +156,7 @@ def gross_revenue_with_flex(
 
 def revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly growth of gross revenue per borough."""
-    return borough_growth(open_trips(spark, data_dir).facts())
+    return borough_growth(open_trips(spark, data_dir).facts("pu_borough", "pickup_datetime", "total_amount"))
 
 
 def fare_component_mix(spark: SparkSession, data_dir: str) -> DataFrame:

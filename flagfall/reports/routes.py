@@ -10,11 +10,10 @@ from flagfall.functions.predicates import has
 from flagfall.operators.joins import broadcast_if_small
 from flagfall.operators.order_statistics import continuous_medians, discrete_medians
 from flagfall.operators.ranking import share_of
-from flagfall.plans.facts import TRIP_KEY, earns_revenue, trip_id
+from flagfall.plans.facts import ROUTE, TRIP_KEY, earns_revenue, trip_id
 from flagfall.plans.measures import gross_revenue, pickup_month, row_count
 from flagfall.sources.scratch import materialize
 
-ROUTE = ("pu_location_id", "do_location_id")
 COVERAGE_TABLE = "service_coverage_sketches"
 
 # A sketch keeps 2**14 hashes: counts up to there are exact, larger ones have a standard error of 0.8%.
@@ -109,13 +108,14 @@ def coverage_estimates(sketches: DataFrame) -> DataFrame:
 
 def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Origin-to-destination figures at borough level, the precision meant for analysts."""
-    return borough_flows(open_trips(spark, data_dir).facts())
+    measures = ("total_amount", "revenue_per_mile", "trip_duration_min")
+    return borough_flows(open_trips(spark, data_dir).facts("time_slot", "pu_borough", "do_borough", *measures))
 
 
 def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips whose fare is far above what the same route and rate type usually costs."""
     data = open_trips(spark, data_dir)
-    return fare_outliers(data.reusable(data.trips().select(*TRIP_KEY, "rate_code_desc", "trip_distance")))
+    return fare_outliers(data.reusable(data.facts(*TRIP_KEY, "rate_code_desc", "trip_distance")))
 
 
 def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,4 +16,4 @@ def stratified_trip_sample(spark: SparkSession, data_dir: str, one_in: int = 100
     in every run.
     """
     data = open_trips(spark, data_dir)
-    return least_hashes(data.reusable(data.facts().select(*SAMPLED_COLUMNS)), STRATUM, "trip_id", one_in)
+    return least_hashes(data.reusable(data.facts(*SAMPLED_COLUMNS)), STRATUM, "trip_id", one_in)

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -67,6 +67,11 @@ GREEN = Feed("green", "lpep_pickup_datetime", "lpep_dropoff_datetime", serves_ai
 FEEDS = (YELLOW, GREEN)
 
 
+def source_files(rows: DataFrame) -> list[str]:
+    """The distinct ``_source_file`` names of some rows. A feed has one a month."""
+    return sorted(row[SOURCE_FILE] for row in rows.select(SOURCE_FILE).distinct().collect())
+
+
 def file_month_number(file_name: Column) -> Column:
     """The month a file is named for, on the scale of ``month_number``; null if the name has none."""
     ending = F.substring(file_name, -15, 15)

@@ -2,12 +2,14 @@
 
 import random
 from collections.abc import Collection, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from flagfall.session import parallelism, run_together
 from flagfall.sources.storage import Folder, Journal, WorkFolder
 
 # ``YYYY-MM``, or None for trips without a pickup time.
@@ -15,6 +17,11 @@ Month = str | None
 
 MONTH = "pickup_month"
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+JOURNAL = "_journal"
+
+# Every task writes a file into each month that it has rows for. Up to this many tasks that is harmless.
+# Beyond it, the rows are first gathered by month, which costs a shuffle but keeps the files large.
+MAX_UNGATHERED_TASKS = 200
 
 
 def in_months(month: Column, months: Collection[Month]) -> Column:
@@ -63,9 +70,9 @@ class MonthlyTable:
         values = [name.removeprefix(f"{MONTH}=") for name in self.folder.find(f"{MONTH}=*")]
         return [None if value == NULL_FOLDER else value for value in values]
 
-    def months_of(self, rows: DataFrame) -> list[Month]:
-        """The months in which the given rows belong."""
-        return [row[MONTH] for row in rows.select(self.month).distinct().collect()]
+    def count_by_month(self, rows: DataFrame) -> dict[Month, int]:
+        """The months in which the given rows belong, with the number of rows for each."""
+        return dict(rows.groupBy(self.month).count().collect())
 
     def partitions_where(self, condition: Column) -> list[str]:
         """The partitions that hold a row meeting the condition."""
@@ -107,7 +114,7 @@ class MonthlyTable:
         self._overwrite_partitions(self._arranged(rows), emptied=partitions)
         self._journal.record(schema=rows.schema.jsonValue(), **notes)
 
-    def replace(self, rows: DataFrame, partitions: Collection[str], **notes: Any) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection[str], gather: bool = False, **notes: Any) -> None:
         """Swap partitions for new rows, which may be computed from them, all at once or not at all.
 
         Spark overwrites a partition by removing it and then moving the new one in, so a stop in
@@ -117,7 +124,7 @@ class MonthlyTable:
         self._finish_replacement()
         aside = WorkFolder(self.spark, self.folder.path, "_replacement")
         try:
-            self._writer(self._arranged(rows)).parquet(aside / "rows")
+            self._writer(self._arranged(rows, gather)).parquet(aside / "rows")
         except BaseException:
             aside.discard()
             raise
@@ -131,9 +138,13 @@ class MonthlyTable:
         self._finish_replacement()
         aside.discard()
 
-    def replace_months(self, rows: DataFrame, months: Collection[Month], **notes: Any) -> None:
+    def replace_months(self, rows: DataFrame, months: Collection[Month], gather: bool = False, **notes: Any) -> None:
         """:meth:`replace` for a table that is split by month only."""
-        self.replace(rows, [f"{MONTH}={month or NULL_FOLDER}" for month in months], **notes)
+        self.replace(rows, [f"{MONTH}={month or NULL_FOLDER}" for month in months], gather, **notes)
+
+    def compact(self, months: Collection[Month]) -> None:
+        """Rewrite months that many small appends have scattered over many files."""
+        self.replace_months(self.read(months), months, gather=True)
 
     def _stored(self) -> DataFrame:
         notes = self.notes()
@@ -162,15 +173,17 @@ class MonthlyTable:
             self._journal.record(replacement=None)
 
     def _overwrite_partitions(self, rows: DataFrame, emptied: Collection[str]) -> None:
-        for partition in emptied:
-            rows.drop(*self._partition_columns).where(F.lit(False)).write.parquet(
-                self.folder / partition, mode="overwrite"
-            )
+        if emptied:
+            nothing = rows.drop(*self._partition_columns).where(F.lit(False))
+            run_together(self.spark, [partial(nothing.write.parquet, self.folder / name, "overwrite") for name in emptied])
         self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, mode="overwrite")
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Gather each month into well-sized files. Unlike a repartition, a rebalance splits big months."""
-        return rows.select("*", self.month).hint("rebalance", MONTH)
+    def _arranged(self, rows: DataFrame, gather: bool = False) -> DataFrame:
+        dated = rows.select("*", self.month)
+        if gather or parallelism(self.spark) > MAX_UNGATHERED_TASKS:
+            # Unlike a repartition, a rebalance splits a big month over many tasks.
+            return dated.hint("rebalance", MONTH)
+        return dated
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         ordered = rows.sortWithinPartitions(*self._partition_columns, *self._cluster_by)

@@ -52,17 +52,19 @@ class RawTable:
 
     def months_of(self, rows: DataFrame) -> list[Month]:
         """The pickup months of some rows of this feed, whatever their file's schema."""
-        return self.table.months_of(fit_to_schema(rows, self.feed.schema))
+        return list(self.table.count_by_month(fit_to_schema(rows, self.feed.schema)))
 
     def append(self, parts: Sequence[DataFrame], **notes: Any) -> dict[str, int]:
         """Add rows as one load and return their count per source file.
 
         Each part has ``_source_file`` and otherwise its own schema; new columns widen the table.
+        Without any rows, a table that exists stays as it is.
         """
         load, rows = self._next_load(parts)
         added, files = _rows_per_file(rows), self.files()
-        files.update({name: files.get(name, 0) + count for name, count in added.items()})
-        self.table.fill(rows, self._folders_of(load), last_load=load, files=files, **notes)
+        if added or not self.table.exists():
+            files.update({name: files.get(name, 0) + count for name, count in added.items()})
+            self.table.fill(rows, self._folders_of(load), last_load=load, files=files, **notes)
         return added
 
     def replace_files(self, editions: DataFrame) -> None:

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,8 +14,6 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._locate().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -55,6 +54,14 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._locate(name)):
             raise FileExistsError(self / name)
 
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+
+    @cached_property
+    def _files(self):
+        return self._locate().getFileSystem(self.spark._jsc.hadoopConfiguration())
+
     def _locate(self, name: str = ""):
         return self._hadoop_path(self / name)
 

@@ -1,10 +1,11 @@
 """Trip files that arrive in a folder, read as streams."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from flagfall.sources.feeds import FEEDS, SOURCE_FILE, Feed
@@ -31,11 +32,26 @@ def read_feeds(spark: SparkSession, inbox_dir: str, files_per_batch: int | None
 
 
 def catch_up(*writers: DataStreamWriter) -> None:
-    """Run streaming jobs side by side until they have processed all that has arrived, then stop them."""
-    queries = [writer.trigger(availableNow=True).start() for writer in writers]
-    try:
+    """Run streaming queries side by side until they have processed all that has arrived."""
+    with _running(writer.trigger(availableNow=True) for writer in writers) as queries:
         for query in queries:
             query.awaitTermination()
+
+
+def follow(spark: SparkSession, *writers: DataStreamWriter) -> None:
+    """Run streaming queries side by side until one of them fails or is stopped."""
+    spark.streams.resetTerminated()
+    with _running(writers):
+        spark.streams.awaitAnyTermination()
+
+
+@contextmanager
+def _running(writers: Iterable[DataStreamWriter]) -> Iterator[list[StreamingQuery]]:
+    queries = []
+    try:
+        for writer in writers:
+            queries.append(writer.start())
+        yield queries
     finally:
         for query in queries:
             query.stop()

@@ -19,7 +19,7 @@ from flagfall.plans.dimensions import with_zone_names
 from flagfall.plans.facts import RIDE, TRIP_KEY, earns_revenue, identified, trip_keys
 from flagfall.plans.measures import gross_revenue, total_trips
 from flagfall.plans.staging import stage
-from flagfall.quality.vendors import REFUND_KEY, refund_amount
+from flagfall.quality.refunds import REFUND_KEY, is_reversal, refund_amount
 from flagfall.sources.feeds import SOURCE_FILE, file_month_number
 from flagfall.sources.monthly_table import MonthlyTable
 from flagfall.sources.scratch import materialize, work_folder
@@ -57,9 +57,9 @@ def deduplicated_trips(raw: RawStreams, output: BatchLog, checkpoint_dir: str) -
 
 def refund_alerts(raw: RawStreams, output: BatchLog, checkpoint_dir: str) -> DataStreamWriter:
     """Append one alert when a paid trip and a reversal of it have both arrived, in either order."""
-    is_reversal, arrival = F.col("total_amount") < 0, F.col("arrival")
-    rows = timely_rows(raw).where(is_reversal | (earns_revenue() & (F.col("total_amount") > 0)))
-    charged, reversed_ = F.min(F.when(~is_reversal, arrival)), F.min(F.when(is_reversal, arrival))
+    arrival = F.col("arrival")
+    rows = timely_rows(raw).where(is_reversal() | (earns_revenue() & (F.col("total_amount") > 0)))
+    charged, reversed_ = F.min(F.when(~is_reversal(), arrival)), F.min(F.when(is_reversal(), arrival))
     just_completed = charged.isNotNull() & reversed_.isNotNull() & (F.greatest(charged, reversed_) == F.max(arrival))
     pairs = rows.groupBy("event_month", *RIDE, refund_amount()).agg(just_completed.alias("just_completed"))
     alerts = pairs.where("just_completed").select(*REFUND_KEY, exact_amount(F.col("amount")).alias("amount"))
@@ -84,7 +84,7 @@ class DemandBoard:
             added = materialize(hours.groupBy(*HOUR_AND_ZONE).agg(total_trips(), gross_revenue()), work)
             if not self.table.exists():
                 self.table.overwrite(added, last_batch=batch_id)
-            elif months := self.table.months_of(added):
+            elif months := self.table.count_by_month(added):
                 both = self.table.read(months).unionByName(added).groupBy(*HOUR_AND_ZONE)
                 totals = both.agg(*[F.sum(name).alias(name) for name in ("total_trips", "gross_revenue")])
                 self.table.replace_months(totals, months, last_batch=batch_id)

@@ -10,7 +10,7 @@ from flagfall.datasets import FACT_TABLE, Extract, TripData, Warehouse
 from flagfall.functions.fares import or_zero, sum_in_cents
 from flagfall.plans.marts import MARTS
 from flagfall.plans.measures import row_count
-from flagfall.quality.suite import Verdict, check_facts, check_staging, store_report
+from flagfall.quality.suite import Verdict, check_all, store_report
 from flagfall.session import run_together
 from flagfall.warehouse.increments import merge_new_files
 from flagfall.warehouse.ingest import load_landing
@@ -26,10 +26,8 @@ from flagfall.warehouse.models import (
 
 def full_build(warehouse: Warehouse, source: TripData, zones: DataFrame) -> Verdict:
     """Build all eleven models from the raw rows of ``source``, which may be the warehouse itself."""
-    run_together(
-        warehouse.spark,
-        [partial(build_fact_table, warehouse, source, zones), partial(_build_dimensions, warehouse, source, zones)],
-    )
+    build_facts = partial(build_fact_table, warehouse, source, warehouse.publish_zones(zones))
+    run_together(warehouse.spark, [build_facts, partial(build_hour_dimension, warehouse, source)])
     return publish_and_validate(warehouse, source)
 
 
@@ -50,8 +48,9 @@ def monthly_refresh(
 
 def refresh_models(warehouse: Warehouse, zones: DataFrame, extend_facts: Callable[[Warehouse], None]) -> Verdict:
     """The monthly refresh from the point where the raw tables are current, however they were loaded."""
-    _build_dimensions(warehouse, warehouse, zones)
-    extend_facts(warehouse)
+    warehouse.publish_zones(zones)
+    build_hours = partial(build_hour_dimension, warehouse, warehouse)
+    run_together(warehouse.spark, [partial(extend_facts, warehouse), build_hours])
     return publish_and_validate(warehouse, warehouse)
 
 
@@ -59,8 +58,7 @@ def publish_and_validate(warehouse: Warehouse, source: TripData) -> Verdict:
     """Publish the views, replace the marts and store the report of all checks."""
 
     def validate() -> Verdict:
-        report = check_staging(source, warehouse.zones()).unionByName(check_facts(warehouse.facts()))
-        return store_report(warehouse, report)
+        return store_report(warehouse, check_all(warehouse, source))
 
     views = [partial(publish_view, source, name) for name in VIEWS]
     verdict, *_ = run_together(warehouse.spark, [validate, partial(build_marts, warehouse), *views])
@@ -95,10 +93,3 @@ def warehouse_full_build(spark: SparkSession, data_dir: str, warehouse_dir: str
     warehouse, extract = Warehouse.create(spark, warehouse_dir), Extract(spark, data_dir)
     full_build(warehouse, extract, extract.zones())
     return control_totals(warehouse)
-
-
-def _build_dimensions(warehouse: Warehouse, source: TripData, zones: DataFrame) -> None:
-    run_together(
-        warehouse.spark,
-        [partial(warehouse.publish, "dim_zones", zones), partial(build_hour_dimension, warehouse, source)],
-    )

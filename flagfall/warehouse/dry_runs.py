@@ -1,8 +1,9 @@
-"""What a maintenance job would do, shown on a temporary warehouse that is copied from an extract.
+"""What a maintenance job would do, shown on a temporary warehouse that is filled from an extract.
 
 Each function runs the real job on the copy and returns its outcome. The extract is only read.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 
 from flagfall.datasets import REVENUE_MART, Extract, Warehouse
 from flagfall.operators.changes import CHANGE
-from flagfall.plans.dimensions import zone_dimension
 from flagfall.plans.measures import gross_revenue, pickup_month, total_trips
 from flagfall.session import run_together
 from flagfall.sources.feeds import FEEDS, SOURCE_FILE, Feed
@@ -21,52 +21,42 @@ from flagfall.warehouse.models import build_fact_table, build_marts
 from flagfall.warehouse.repairs import rebuild_months, replace_editions, restate_zones
 
 
-def copy_raw_tables(warehouse: Warehouse, extract: Extract, feeds: tuple[Feed, ...] = FEEDS) -> None:
-    """Load the extract's raw tables into the warehouse."""
-    copies = [partial(load_rows, warehouse.raw_tables[feed], extract.raw(feed)) for feed in feeds]
-    run_together(warehouse.spark, copies)
+def temporary_warehouse(extract: Extract, *loads: Callable[[Feed], DataFrame]) -> Warehouse:
+    """A warehouse with the extract's zones and fact table, and the given rows of each feed as raw loads.
 
-
-def warehouse_before_landing(extract: Extract) -> Warehouse:
-    """A temporary warehouse with the extract's raw tables, zones and fact table."""
+    A job that never looks at the raw history needs only the newly landed rows.
+    """
     warehouse, zones = Warehouse.create(extract.spark), extract.zones()
-    run_together(
-        extract.spark,
-        [
-            partial(build_fact_table, warehouse, extract, zones),
-            partial(copy_raw_tables, warehouse, extract),
-            partial(warehouse.publish, "dim_zones", zones),
-        ],
-    )
-    warehouse.fact_table.note(merged_loads=warehouse.last_loads())
-    return warehouse
 
+    def fill_raw_table(feed: Feed) -> None:
+        for rows_of in loads:
+            load_rows(warehouse.raw_tables[feed], rows_of(feed))
 
-def warehouse_after_landing(extract: Extract) -> Warehouse:
-    """The same, with the extract's waiting files loaded but not yet merged into the fact table."""
-    warehouse = warehouse_before_landing(extract)
-    loads = [partial(load_rows, table, extract.landed(feed)) for feed, table in warehouse.raw_tables.items()]
-    run_together(extract.spark, loads)
+    models = [partial(build_fact_table, warehouse, extract, zones), partial(warehouse.publish_zones, zones)]
+    run_together(extract.spark, [*models, *[partial(fill_raw_table, feed) for feed in FEEDS]])
     return warehouse
 
 
 def fct_trips_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after merging the new trips that are later than its latest pickup."""
-    warehouse = warehouse_after_landing(Extract(spark, data_dir))
+    extract = Extract(spark, data_dir)
+    warehouse = temporary_warehouse(extract, extract.newly_landed)
     merge_after_mark(warehouse)
     return warehouse.facts()
 
 
 def fct_trips_merge_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after merging all trips of the new files, late rows and corrections included."""
-    warehouse = warehouse_after_landing(Extract(spark, data_dir))
+    extract = Extract(spark, data_dir)
+    warehouse = temporary_warehouse(extract, extract.newly_landed)
     merge_new_files(warehouse)
     return warehouse.facts()
 
 
 def mart_revenue_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue mart after the new files, with ``is_refreshed`` on the months that were recomputed."""
-    warehouse = warehouse_after_landing(Extract(spark, data_dir))
+    extract = Extract(spark, data_dir)
+    warehouse = temporary_warehouse(extract, extract.newly_landed)
     build_marts(warehouse, [REVENUE_MART])
     touched = refresh_revenue_mart(warehouse)
     mart = warehouse.revenue_mart
@@ -74,8 +64,9 @@ def mart_revenue_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_month_rebuild(spark: SparkSession, data_dir: str, first: str = "2024-11", last: str = "2025-01") -> DataFrame:
-    """Trips and revenue per feed, month and file after rebuilding a range of pickup months."""
-    warehouse = warehouse_after_landing(Extract(spark, data_dir))
+    """Trips and revenue per feed, month and file after the new files and a rebuild of some pickup months."""
+    extract = Extract(spark, data_dir)
+    warehouse = temporary_warehouse(extract, extract.raw, extract.landed)
     rebuilt = rebuild_months(warehouse, first, last)
     totals = warehouse.facts().groupBy("taxi_type", pickup_month(), SOURCE_FILE).agg(total_trips(), gross_revenue())
     return totals.withColumn("is_rebuilt", in_months(F.col("pickup_month"), rebuilt))
@@ -84,8 +75,8 @@ def fact_month_rebuild(spark: SparkSession, data_dir: str, first: str = "2024-11
 def replace_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that are inserted, updated and deleted when resent files replace their first editions."""
     extract = Extract(spark, data_dir)
-    changes = replace_editions(warehouse_before_landing(extract), {feed: extract.landed(feed) for feed in FEEDS})
-    return changes.select(
+    warehouse = temporary_warehouse(extract, extract.raw)
+    return replace_editions(warehouse, {feed: extract.landed(feed) for feed in FEEDS}).select(
         "trip_id",
         CHANGE,
         "taxi_type",
@@ -101,7 +92,6 @@ def replace_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_zone_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips whose zone or borough names change with the extract's ``taxi_zone_revision``."""
-    warehouse, extract = Warehouse.create(spark), Extract(spark, data_dir)
-    build_fact_table(warehouse, extract, warehouse.publish("dim_zones", extract.zones()))
-    return restate_zones(warehouse, zone_dimension(extract.table("taxi_zone_revision")))
+    """The trips whose zone or borough names change with the extract's next edition of the zone list."""
+    extract = Extract(spark, data_dir)
+    return restate_zones(temporary_warehouse(extract), extract.revised_zones())

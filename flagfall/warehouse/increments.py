@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flagfall.datasets import REVENUE_MART, Extract, Warehouse
 from flagfall.functions.clock import wall_clock
 from flagfall.plans import marts
-from flagfall.plans.facts import TRIP_KEY, earns_revenue, survivors, trip_id
+from flagfall.plans.facts import SURVIVOR_ORDER, TRIP_KEY, earns_revenue, survivors, trip_id
 from flagfall.plans.staging import stage
 from flagfall.sources.feeds import FEEDS, SOURCE_FILE
 from flagfall.sources.monthly_table import Month, MonthlyTable
@@ -53,7 +53,7 @@ def refresh_revenue_mart(warehouse: Warehouse) -> list[Month]:
         return mart.months()
     # The mart keeps its own progress, so a stop after the merge cannot make it miss a month.
     unseen = warehouse.staged_after(mart.notes()["merged_loads"])
-    if touched := warehouse.fact_table.months_of(unseen.where(earns_revenue())):
+    if touched := list(warehouse.fact_table.count_by_month(unseen.where(earns_revenue()))):
         rows = marts.revenue(warehouse.fact_table.read(touched))
         mart.replace_months(rows, touched, merged_loads=warehouse.last_loads())
     return touched
@@ -68,10 +68,10 @@ def trips_left_behind(stored: DataFrame, staged: DataFrame) -> DataFrame:
     pickup = F.col("pickup_datetime")
     skipped = staged.where(earns_revenue() & ~F.coalesce(pickup > mark, F.lit(False)))
     # Letting stored trips compete with the new copies does the anti-join in the deduplication's shuffle.
-    rivals = stored.select(*TRIP_KEY, F.lit(True).alias("is_stored"))
-    copies = skipped.withColumn("is_stored", F.lit(False)).unionByName(rivals, allowMissingColumns=True)
+    rivals = stored.select(*TRIP_KEY, F.lit(False).alias("is_new"))
+    copies = skipped.withColumn("is_new", F.lit(True)).unionByName(rivals, allowMissingColumns=True)
     reason = F.when(pickup.isNull(), "no_pickup").when(mark.isNull(), "no_mark").when(pickup == mark, "at_mark")
-    lost = survivors(copies, "is_stored").where(~F.col("is_stored"))
+    lost = survivors(copies, ["is_new", *SURVIVOR_ORDER]).where("is_new")
     return lost.select(
         trip_id().alias("trip_id"),
         "taxi_type",
@@ -86,7 +86,7 @@ def trips_left_behind(stored: DataFrame, staged: DataFrame) -> DataFrame:
 def high_water_mark_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips of an extract's new files that a merge after the mark would silently leave out."""
     extract = Extract(spark, data_dir)
-    new_rows = stage({feed: extract.landed(feed).where(~extract.is_loaded(feed)) for feed in FEEDS})
+    new_rows = stage({feed: extract.newly_landed(feed) for feed in FEEDS})
     return trips_left_behind(extract.staged().where(earns_revenue()), new_rows)
 
 

@@ -12,7 +12,7 @@ from flagfall.functions.fares import or_zero, sum_in_cents
 from flagfall.plans.measures import pickup_span, row_count
 from flagfall.plans.staging import combine_feeds
 from flagfall.session import run_together
-from flagfall.sources.feeds import FEEDS, SOURCE_FILE
+from flagfall.sources.feeds import FEEDS, SOURCE_FILE, Feed
 from flagfall.sources.landing import FIRST_MONTH, expected_files, published_files, read_files
 from flagfall.sources.raw_table import RawTable
 from flagfall.sources.storage import Folder
@@ -51,8 +51,13 @@ def load_files(raw: RawTable, paths: Mapping[str, str], files_per_load: int = FI
 
 def load_rows(raw: RawTable, rows: DataFrame) -> dict[str, int]:
     """Like :func:`load_files`, for whole files that come as one table with ``_source_file`` on each row."""
-    waiting = rows.where(~F.col(SOURCE_FILE).isin(list(raw.files())))
-    return {} if raw.table.exists() and waiting.isEmpty() else raw.append([waiting])
+    return raw.append([rows.where(~F.col(SOURCE_FILE).isin(list(raw.files())))])
+
+
+def landed_month(spark: SparkSession, landing_dir: str, month: str) -> dict[Feed, DataFrame]:
+    """The rows of one month's file, for each feed that has published it."""
+    landing = Folder(spark, landing_dir)
+    return {feed: rows for feed in FEEDS for rows in read_files(spark, published_files(landing, feed, month, month))}
 
 
 def load_totals(data: TripData, *keys: Column) -> DataFrame:

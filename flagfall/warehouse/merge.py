@@ -5,9 +5,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.operators.changes import CHANGE, DELETE, INSERT, upserts
-from flagfall.operators.joins import broadcast_if_few
-from flagfall.plans.facts import earns_revenue, precedence, trip_facts
+from flagfall.operators.joins import broadcast_if_few, broadcast_if_small
+from flagfall.plans.facts import earns_revenue, precedence, survivors, trip_facts, trip_id
 from flagfall.sources.monthly_table import MonthlyTable, in_months
 from flagfall.sources.scratch import materialize, work_folder
 
@@ -18,32 +17,40 @@ def merge_trips(table: MonthlyTable, staged: DataFrame, zones: DataFrame, **note
     The outcome does not depend on the order of merges, and merging the same rows again changes
     nothing. The pickup time is part of the trip id, so only the months of the new rows are read.
     """
-    incoming = trip_facts(staged, zones)
+    incoming, paid = trip_facts(staged, zones), staged.where(earns_revenue())
     if not table.exists():
         table.overwrite(incoming, **notes)
         return
-    shared_months = set(table.months_of(staged.where(earns_revenue()))) & set(table.months())
+    arrivals = table.count_by_month(paid)
+    shared_months = arrivals.keys() & table.months()
     if not shared_months:
         table.append(incoming, **notes)
         return
+    contenders = survivors(paid.where(in_months(table.month, shared_months)))
+    contests = _contests(table.read(shared_months), contenders, sum(arrivals[month] for month in shared_months))
     with work_folder(table.spark) as work:
-        changes = upserts(table.read(shared_months), incoming, "trip_id", precedence())
-        apply_changes(table, materialize(changes, work), **notes)
+        contests = materialize(contests, work)
+        rejected = broadcast_if_small(contests.where(~F.col("is_replaced")).select("trip_id"))
+        apply_changes(table, incoming.join(rejected, "trip_id", "left_anti"), contests.where("is_replaced"), **notes)
 
 
-def apply_changes(table: MonthlyTable, changes: DataFrame, **notes: Any) -> None:
-    """Apply a change set that is stored apart from the table.
+def apply_changes(table: MonthlyTable, added: DataFrame, removed: DataFrame, **notes: Any) -> None:
+    """Remove some trips, given by ``trip_id`` and pickup time, and add others. An update is both.
 
-    A month that only gains trips is appended to. One with an update or a delete is rewritten.
+    Neither set may be computed from the table. A month that loses a row is rewritten; one that only
+    gains rows is appended to.
     """
-    removes_a_row = F.col(CHANGE) != INSERT
-    removals = dict(changes.groupBy(table.month).agg(F.count_if(removes_a_row)).collect())
-    rewritten = [month for month, count in removals.items() if count]
-    added = changes.where(F.col(CHANGE) != DELETE).drop(CHANGE)
-    if rewritten:
-        gone = broadcast_if_few(changes.where(removes_a_row).select("trip_id"), sum(removals.values()))
-        kept = table.read(rewritten).join(gone, "trip_id", "left_anti")
-        table.replace_months(kept.unionByName(added.where(in_months(table.month, rewritten))), rewritten)
-    if len(rewritten) < len(removals):
-        table.append(added.where(~in_months(table.month, rewritten)))
-    table.note(**notes)
+    removals = table.count_by_month(removed)
+    is_rewritten = in_months(table.month, removals)
+    if removals:
+        gone = broadcast_if_few(removed.select("trip_id"), sum(removals.values()))
+        kept = table.read(removals).join(gone, "trip_id", "left_anti")
+        table.replace_months(kept.unionByName(added.where(is_rewritten)), removals)
+    table.append(added.where(~is_rewritten), **notes)
+
+
+def _contests(stored: DataFrame, contenders: DataFrame, at_most: int) -> DataFrame:
+    """The stored trips that were sent again, and whether each ``is_replaced`` by its new copy."""
+    bids = contenders.select(trip_id().alias("trip_id"), precedence().alias("bid"))
+    met = stored.join(broadcast_if_few(bids, at_most), "trip_id")
+    return met.select("trip_id", "pickup_datetime", (F.col("bid") > precedence()).alias("is_replaced"))

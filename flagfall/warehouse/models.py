@@ -9,7 +9,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.datasets import REVENUE_MART, TripData, Warehouse, open_trips
+from flagfall.datasets import FACT_TABLE, HOUR_TABLE, REVENUE_MART, ZONE_TABLE, TripData, Warehouse, open_trips
+from flagfall.functions.sql import register_sql_functions
 from flagfall.plans.dimensions import hour_dimension, zone_dimension
 from flagfall.plans.facts import trip_facts
 from flagfall.plans.marts import MARTS
@@ -19,7 +20,7 @@ from flagfall.sources.zone_list import read_zone_list
 
 ALL_TRIPS_VIEW = "int_trips_unioned"
 VIEWS = {**{feed.staging_model: (feed,) for feed in FEEDS}, ALL_TRIPS_VIEW: FEEDS}
-DIMENSIONS = ("dim_zones", "dim_time")
+DIMENSIONS = (ZONE_TABLE, HOUR_TABLE)
 
 
 def publish_view(source: TripData, name: str) -> DataFrame:
@@ -28,9 +29,18 @@ def publish_view(source: TripData, name: str) -> DataFrame:
     return source.spark.table(name)
 
 
+def open_for_sql(warehouse: Warehouse) -> None:
+    """Make all eleven models of a built warehouse, and the fare and time functions, available to Spark SQL."""
+    register_sql_functions(warehouse.spark)
+    for name in VIEWS:
+        publish_view(warehouse, name)
+    for name in (*DIMENSIONS, FACT_TABLE, *MARTS):
+        warehouse.table(name).createOrReplaceTempView(name)
+
+
 def load_zone_list(warehouse: Warehouse, csv_path: str) -> DataFrame:
     """Replace the zone dimension with the zones of a CSV file."""
-    return warehouse.publish("dim_zones", checked_zone_list(warehouse.spark, csv_path))
+    return warehouse.publish_zones(checked_zone_list(warehouse.spark, csv_path))
 
 
 def checked_zone_list(spark: SparkSession, csv_path: str) -> DataFrame:
@@ -43,7 +53,7 @@ def checked_zone_list(spark: SparkSession, csv_path: str) -> DataFrame:
 
 def build_hour_dimension(warehouse: Warehouse, source: TripData) -> DataFrame:
     """Replace the hour dimension."""
-    return warehouse.publish("dim_time", hour_dimension(source.staged()))
+    return warehouse.publish(HOUR_TABLE, hour_dimension(source.staged()))
 
 
 def build_fact_table(warehouse: Warehouse, source: TripData, zones: DataFrame) -> None:

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.datasets import Warehouse
-from flagfall.operators.changes import differences
+from flagfall.operators.changes import CHANGE, DELETE, INSERT, differences
 from flagfall.plans.dimensions import ZONE_NAMES, with_zone_names
 from flagfall.plans.facts import FACT_COLUMNS, trip_facts
 from flagfall.session import run_together
-from flagfall.sources.feeds import SOURCE_FILE, Feed
+from flagfall.sources.feeds import SOURCE_FILE, Feed, source_files
 from flagfall.sources.landing import month_range
 from flagfall.sources.monthly_table import Month
 from flagfall.sources.raw_table import RawTable
@@ -47,13 +47,14 @@ def replace_editions(warehouse: Warehouse, landed: Mapping[Feed, DataFrame]) ->
 
     fresh = trip_facts(warehouse.staged_in(stale), warehouse.zones())
     changes = materialize(differences(table.read(stale), fresh, "trip_id"))
-    apply_changes(table, changes, stale_months=[])
+    added, removed = changes.where(F.col(CHANGE) != DELETE).drop(CHANGE), changes.where(F.col(CHANGE) != INSERT)
+    apply_changes(table, added, removed, stale_months=[])
     return changes
 
 
 def restate_zones(warehouse: Warehouse, zones: DataFrame) -> DataFrame:
     """Adopt a new zone dimension, rename the stored trips, and return those with old and new names."""
-    table, zones = warehouse.fact_table, warehouse.publish("dim_zones", zones)
+    table, zones = warehouse.fact_table, warehouse.publish_zones(zones)
     old_names = {name: f"old_{name}" for name in ZONE_NAMES}
 
     def renamed(facts: DataFrame) -> DataFrame:
@@ -62,11 +63,11 @@ def restate_zones(warehouse: Warehouse, zones: DataFrame) -> DataFrame:
     report_columns = ["trip_id", "pu_location_id", "do_location_id", *old_names.values(), *ZONE_NAMES]
     differing = renamed(table.read()).where(F.array(*old_names.values()) != F.array(*ZONE_NAMES))
     changed = materialize(differing.select(*report_columns, "pickup_datetime"))
-    if months := table.months_of(changed):
+    if months := table.count_by_month(changed):
         table.replace_months(renamed(table.read(months)).select(*FACT_COLUMNS), months)
     return changed.select(*report_columns)
 
 
 def _months_of_both_editions(raw: RawTable, rows: DataFrame) -> set[Month]:
-    names = [row[0] for row in rows.select(SOURCE_FILE).distinct().collect()]
-    return {*raw.months_of(rows), *raw.months_of(raw.read().where(F.col(SOURCE_FILE).isin(names)))}
+    first_editions = raw.read().where(F.col(SOURCE_FILE).isin(source_files(rows)))
+    return {*raw.months_of(rows), *raw.months_of(first_editions)}

@@ -58,7 +58,8 @@ def build(spark: SparkSession, options: argparse.Namespace) -> Verdict:
     """Build every model from the raw rows, run the checks and show control totals."""
     warehouse = Warehouse.create(spark, options.warehouse)
     source = open_trips(spark, options.source) if options.source else warehouse
-    verdict = full_build(warehouse, source, checked_zone_list(spark, options.zones) if options.zones else source.zones())
+    zones = checked_zone_list(spark, options.zones) if options.zones else source.zones()
+    verdict = full_build(warehouse, source, zones)
     _show(control_totals(warehouse))
     return verdict
 

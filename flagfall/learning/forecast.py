@@ -60,7 +60,8 @@ def backtest(trips: DataFrame, zones: DataFrame, first: date, last: date, days:
     """The forecast for each zone and each of the days after ``last``, beside what then happened."""
     start, end = last + timedelta(1), last + timedelta(days)
     counts = materialize(daily_pickups(trips, first, end))
-    ahead = weekday_outlook(counts, zones, first, last).withColumn("day", F.explode(F.sequence(F.lit(start), F.lit(end))))
+    outlook = weekday_outlook(counts, zones, first, last)
+    ahead = outlook.withColumn("day", F.explode(F.sequence(F.lit(start), F.lit(end))))
     compared = ahead.where(F.dayofweek("day") == F.col("weekday")).join(counts, ["location_id", "day"], "left")
     return compared.select(
         "location_id",

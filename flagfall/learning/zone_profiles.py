@@ -64,4 +64,5 @@ def _without_empty_clusters(grouped: DataFrame, clusters: int) -> DataFrame:
     named = grouped.withColumn("cluster_id", F.min(zone).over(Window.partitionBy("group")))
     lacking = clusters - grouped.select("group").distinct().count()
     spare = named.where(zone != F.col("cluster_id")).orderBy(zone).limit(lacking).select(zone).collect()
-    return named.withColumn("cluster_id", F.when(zone.isin([row[0] for row in spare]), zone).otherwise(named.cluster_id))
+    is_split_off = zone.isin([row[0] for row in spare])
+    return named.withColumn("cluster_id", F.when(is_split_off, zone).otherwise(F.col("cluster_id")))

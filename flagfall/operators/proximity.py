@@ -27,11 +27,18 @@ def chained_clusters(points: DataFrame, keys: Sequence[str], reach: int, label:
     """
     members = materialize(_runs(points, keys, reach, label))
     joined = connected_components(_touching_runs(members, keys, reach)).withColumnRenamed("node", "run")
+    members = members.withColumn("run", _run_id("run", keys))
     runs = members.groupBy("run").count().join(joined, "run", "left")
     runs = runs.withColumn("cluster", F.coalesce("component", "run"))
     sizes = runs.groupBy("cluster").agg(F.sum("count").alias("cluster_size")).where(F.col("cluster_size") > 1)
     clustered = members.join(runs.join(sizes, "cluster"), "run")
-    return clustered.select(*points.columns, "label", F.col("cluster.label").alias("cluster_label"), "cluster_size")
+    cluster_label = F.col("cluster.start.label").alias("cluster_label")
+    return clustered.select(*points.columns, "label", cluster_label, "cluster_size")
+
+
+def _run_id(start: str, keys: Sequence[str]) -> Column:
+    """What tells a run from all others, whatever their keys. Ids sort by the run's first point."""
+    return F.struct(F.col(start).alias("start"), *keys)
 
 
 def _runs(points: DataFrame, keys: Sequence[str], reach: int, label: Column) -> DataFrame:
@@ -79,4 +86,5 @@ def _touching_runs(members: DataFrame, keys: Sequence[str], reach: int) -> DataF
     own_cell = F.min(F.when(~is_far, F.col("run"))).over(whole)
     far_cell = F.when(crosses, F.min(F.when(is_far, F.col("run"))).over(whole))
     linked = placed.withColumn("peers", F.array(own_cell, far_cell)).where(~is_far)
-    return linked.select(F.col("run").alias("node"), F.explode("peers").alias("peer"))
+    pairs = linked.withColumn("peer", F.explode("peers")).where(F.col("peer") != F.col("run"))
+    return pairs.select(_run_id("run", keys).alias("node"), _run_id("peer", keys).alias("peer"))

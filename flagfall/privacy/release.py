@@ -21,7 +21,7 @@ def generalized_counts(facts: DataFrame, min_crowd: int = SMALL_CROWD) -> DataFr
     Cells below ``min_crowd`` trips are pooled at the next level of ``detail``. What is left after the
     last level is one ``withheld`` row without place or time, so the counts add up to all trips.
     """
-    cells = facts.select(*BOROUGHS, *ROUTE, F.col("pickup_datetime").alias("period_start"), F.lit(1).alias("total_trips"))
+    cells = facts.withColumns({"period_start": F.col("pickup_datetime"), "total_trips": F.lit(1)})
     released = []
     for detail, blurred in _levels().items():
         pooled = cells.withColumns({"detail": F.lit(detail), **blurred}).groupBy(*CELL)

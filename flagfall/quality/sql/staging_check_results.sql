@@ -1,5 +1,6 @@
 -- Every staged row once per check of its feed, with whether it fails and the value that was checked.
-SELECT * EXCLUDE (result), unnest(result) FROM (
+-- A blank row per feed, which fails nothing, keeps the checks listed when the feed has no rows.
+SELECT * EXCLUDE (result), result.* EXCLUDE (fails), result.fails AND is_blank IS NULL AS fails FROM (
     SELECT *, unnest(
         [
             ('not_null', 'vendor_id', 'error', vendor_id IS NULL, NULL),
@@ -30,5 +31,7 @@ SELECT * EXCLUDE (result), unnest(result) FROM (
             do_location_id IS NOT NULL AND do_location_id NOT IN (SELECT locationid FROM taxi_zone_lookup)
                 AS do_is_orphan
         FROM $int_trips_unioned
+        UNION ALL BY NAME
+        SELECT unnest(['yellow', 'green']) AS taxi_type, true AS is_blank
     )
 )

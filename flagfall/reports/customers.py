@@ -42,8 +42,8 @@ def booking_split(staged: DataFrame, zones: DataFrame) -> DataFrame:
 
 def customer_payment_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each feed's passengers pay and tip."""
-    payment = ("taxi_type", "payment_type", "payment_type_desc")
-    return payment_split(open_trips(spark, data_dir).facts(*payment, "total_amount", "tip_rate", "revenue_per_passenger"))
+    measures = ("total_amount", "tip_rate", "revenue_per_passenger")
+    return payment_split(open_trips(spark, data_dir).facts("taxi_type", "payment_type", "payment_type_desc", *measures))
 
 
 def green_hail_vs_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -174,8 +174,10 @@ class MonthlyTable:
 
     def _overwrite_partitions(self, rows: DataFrame, emptied: Collection[str]) -> None:
         if emptied:
+            # A dynamic overwrite leaves alone the partitions that it has no rows for.
             nothing = rows.drop(*self._partition_columns).where(F.lit(False))
-            run_together(self.spark, [partial(nothing.write.parquet, self.folder / name, "overwrite") for name in emptied])
+            writes = [partial(nothing.write.parquet, self.folder / name, mode="overwrite") for name in emptied]
+            run_together(self.spark, writes)
         self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, mode="overwrite")
 
     def _arranged(self, rows: DataFrame, gather: bool = False) -> DataFrame:

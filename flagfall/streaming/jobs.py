@@ -17,7 +17,7 @@ def streaming_job(name: str, raw: RawStreams, warehouse: Warehouse) -> list[Data
     spark, output, progress = warehouse.spark, warehouse.folder / name, warehouse.folder / f"_checkpoints/{name}"
     match name:
         case "raw_tables":
-            return [raw_ingest(rows, warehouse.raw_tables[feed], f"{progress}/{feed.name}") for feed, rows in raw.items()]
+            return [raw_ingest(raw[feed], warehouse.raw_tables[feed], f"{progress}/{feed.name}") for feed in raw]
         case "fact_table":
             return [fact_upsert(raw, warehouse.zones(), warehouse.fact_table, progress)]
         case "distinct_trips":

@@ -16,6 +16,12 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(folder: str | Path, statement: str) -> list[tuple]:
+    """The rows of a statement over an extract."""
+    with connect(folder) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, folder: str | Path, statement: str) -> None:
     """The result has the statement's columns, types and rows."""
     with connect(folder) as connection:

@@ -9,6 +9,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flagfall.functions.arithmetic import whole_quotient
+
 # First and last hour of each named part of the day; all other hours are off peak.
 TIME_SLOTS = {"morning_rush": (7, 9), "evening_rush": (17, 19), "overnight": (0, 5)}
 OFF_PEAK = "off_peak"
@@ -28,7 +30,7 @@ def wall_clock(moment: date | str) -> Column:
 
 def elapsed(start: Column, end: Column, unit: str) -> Column:
     """Whole units (``"minute"``, ``"microsecond"``, ...) from start to end, truncated toward zero."""
-    return F.call_function("div", end - start, F.expr(f"INTERVAL 1 {unit}"))
+    return whole_quotient(end - start, F.expr(f"INTERVAL 1 {unit}"))
 
 
 def micros(moment: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Money on a trip record: itemized charges, their reconciliation with the total, and ratios."""
+"""Money on a trip record: itemized charges and their reconciliation with the total."""
 
 import operator
 from collections.abc import Sequence
@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flagfall.functions.arithmetic import or_zero
+
 # The itemized charges that a total is meant to consist of, in the order they are added.
 CHARGES = (
     "fare_amount",
@@ -27,11 +29,6 @@ OVERCOUNTED = "overcounted_components"
 GAP_TOLERANCE = 0.01
 
 
-def or_zero(value: Column | str) -> Column:
-    """The value, with null as 0."""
-    return F.coalesce(value, F.lit(0))
-
-
 def itemized_total(charges: Sequence[str] = CHARGES) -> Column:
     """Sum of the charge columns from left to right, nulls as 0."""
     return reduce(operator.add, map(or_zero, charges))
@@ -56,11 +53,6 @@ def reconciliation_status(gap: Column, tolerance: float = GAP_TOLERANCE) -> Colu
     return F.when(gap > tolerance, UNDERREPORTED).when(gap >= -tolerance, RECONCILED).otherwise(OVERCOUNTED)
 
 
-def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
-    """Quotient that is null, not an error, for a zero divisor."""
-    return F.try_divide(numerator, denominator)
-
-
 def sum_in_cents(amount: Column | str) -> Column:
     """Aggregate: the sum, rounded to cents once at the end."""
     return F.round(F.sum(amount), 2)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.datasets import open_trips
-from flagfall.functions.fares import or_zero, safe_ratio
+from flagfall.functions.arithmetic import or_zero, safe_ratio
 from flagfall.learning.estimators import model_location
 from flagfall.learning.features import trip_size
 from flagfall.operators.joins import broadcast_if_small

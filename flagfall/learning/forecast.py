@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flagfall.datasets import open_trips
+from flagfall.functions.arithmetic import or_zero, safe_ratio
 from flagfall.functions.clock import on_days
-from flagfall.functions.fares import or_zero, safe_ratio
 from flagfall.sources.scratch import materialize
 
 HISTORY = (date(2024, 1, 1), date(2025, 2, 28))

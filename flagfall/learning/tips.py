@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.datasets import open_trips
+from flagfall.functions.arithmetic import or_zero
 from flagfall.functions.codes import CARD
-from flagfall.functions.fares import or_zero
 from flagfall.functions.predicates import has
 from flagfall.learning.estimators import TRAINING_END, fit_classifier, model_location, picked_up_before, predict_class
 from flagfall.learning.features import doubling_band

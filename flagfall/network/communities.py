@@ -1,37 +1,24 @@
-"""Operating areas: groups of zones that exchange trips mostly among themselves.
-
-They maximize modularity by the method of Blondel et al., "Fast unfolding of communities in large
-networks" (2008), with all nodes weighing their moves at once instead of one after another.
-"""
+"""Operating areas: groups of zones that exchange trips mostly among themselves."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flagfall.datasets import open_trips
 from flagfall.network.links import between_listed_zones
-from flagfall.operators.joins import broadcast_if_few
+from flagfall.operators.modularity import find_communities, with_communities
 from flagfall.plans.facts import ROUTE
-from flagfall.sources.scratch import checkpoint, materialize
-
-# Sweeps that are planned as one query between two checkpoints.
-SWEEPS_PER_PASS = 4
-
-# Simultaneous moves could in principle undo each other forever; the search settles long before these.
-MAX_PASSES = 25
-MAX_LEVELS = 10
+from flagfall.sources.scratch import materialize
 
 
 def operating_areas(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Each connected zone's community, named by its least zone, with its trips in all and inside it."""
-    trips = between_listed_zones(trips, zones).where(F.col("origin") != F.col("destination"))
-    pairs = trips.groupBy(F.least("origin", "destination"), F.greatest("origin", "destination")).count()
+    crossing = between_listed_zones(trips, zones).where(F.col("origin") != F.col("destination"))
+    pairs = crossing.groupBy(F.least("origin", "destination"), F.greatest("origin", "destination")).count()
     pairs = materialize(pairs.toDF("node", "peer", "weight"))
     links = pairs.union(pairs.select("peer", "node", "weight"))
 
-    search = _ModularitySearch(links)
-    labels = search.run()
     inside = F.when(F.col("community") == F.col("peer_community"), F.col("weight")).otherwise(0)
-    totals = search.labelled(labels).groupBy("node", "community")
+    totals = with_communities(links, find_communities(links)).groupBy("node", "community")
     return totals.agg(F.sum("weight").alias("zone_trips"), F.sum(inside).alias("inside_trips")).select(
         F.col("node").alias("location_id"),
         F.min("node").over(Window.partitionBy("community")).alias("community_id"),
@@ -44,71 +31,3 @@ def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city divided into operating areas by its trips alone."""
     data = open_trips(spark, data_dir)
     return operating_areas(data.facts(*ROUTE), data.zones())
-
-
-class _ModularitySearch:
-    """Finds labels (``node``, ``community``) for links (``node``, ``peer``, ``weight``) listed both ways."""
-
-    def __init__(self, links: DataFrame):
-        self.links = links
-        self.node_count, self.total_weight = links.agg(F.count_distinct("node"), F.sum("weight")).head()
-
-    def run(self) -> DataFrame:
-        """Move single nodes, then whole communities, and so on until no two communities gain by merging."""
-        labels = self._settle(self.links, _singletons(self.links))
-        for _ in range(MAX_LEVELS):
-            between = self.labelled(labels).groupBy("community", "peer_community").agg(F.sum("weight"))
-            between = checkpoint(between.toDF("node", "peer", "weight"))
-            merged = self._settle(between, _singletons(between))
-            if merged.where(F.col("node") != F.col("community")).isEmpty():
-                break
-            relabelled = labels.join(self._small(merged.toDF("community", "merged")), "community")
-            labels = self._settle(self.links, relabelled.select("node", F.col("merged").alias("community")))
-        return labels
-
-    def labelled(self, labels: DataFrame) -> DataFrame:
-        """The links with the ``community`` and ``peer_community`` of their ends."""
-        peers = labels.toDF("peer", "peer_community")
-        return self.links.join(self._small(labels), "node").join(self._small(peers), "peer")
-
-    def _settle(self, links: DataFrame, labels: DataFrame) -> DataFrame:
-        """Let nodes move to the neighbouring community that suits them best until none wants to.
-
-        In each sweep a hash picks about half of the nodes to move, so that two neighbours do not keep
-        swapping places, and the same links always give the same result.
-        """
-        degrees = links.groupBy("node").agg(F.sum("weight").alias("degree"))
-        state = labels.join(degrees, "node").select("node", "community", "degree")
-        # A weightless link to itself shows each node its own community among the options.
-        options = links.where(F.col("node") != F.col("peer")).union(degrees.select("node", "node", F.lit(0)))
-        options = options.join(self._small(degrees), "node").repartition("node")
-
-        community, degree, is_home = F.col("community"), F.col("degree"), F.col("is_home")
-        volume = F.sum(degree).over(Window.partitionBy(community)).alias("volume")
-        offer = [F.sum("weight").alias("ties"), F.max(F.col("node") == F.col("peer")).alias("is_home")]
-        others = F.col("volume") - F.when(is_home, degree).otherwise(0)
-        gain = F.col("ties") - degree * (others / F.lit(self.total_weight))
-        choice = [
-            F.max_by(community, F.struct(gain, is_home, community)).alias("wanted"),
-            F.max(F.when(is_home, community)).alias("home"),
-        ]
-        is_restless = (F.col("wanted") != F.col("home")).alias("is_restless")
-
-        for sweep in range(1, MAX_PASSES * SWEEPS_PER_PASS + 1):
-            peers = state.select("node", community, volume).withColumnRenamed("node", "peer")
-            offers = options.join(self._small(peers), "peer").groupBy("node", degree, community, "volume").agg(*offer)
-            moved = F.when(F.xxhash64("node", F.lit(sweep)) > 0, F.col("wanted")).otherwise(F.col("home"))
-            chosen = offers.groupBy("node", degree).agg(*choice)
-            state = chosen.select("node", moved.alias("community"), degree, is_restless)
-            if sweep % SWEEPS_PER_PASS == 1:
-                state = checkpoint(state)
-                if state.where("is_restless").isEmpty():
-                    break
-        return state.select("node", "community")
-
-    def _small(self, per_node: DataFrame) -> DataFrame:
-        return broadcast_if_few(per_node, self.node_count)
-
-
-def _singletons(links: DataFrame) -> DataFrame:
-    return links.select("node", F.col("node").alias("community")).distinct()

@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.datasets import open_trips
+from flagfall.functions.arithmetic import whole_quotient
 from flagfall.functions.predicates import has
 from flagfall.network.links import between_listed_zones
-from flagfall.operators.joins import broadcast_if_small
+from flagfall.operators.joins import broadcast_if_few, broadcast_if_small
 from flagfall.operators.order_statistics import discrete_medians
 from flagfall.plans.facts import ROUTE
+from flagfall.session import parallelism
 from flagfall.sources.scratch import checkpoint, materialize
 
+# Steps that are planned as one query between two checkpoints.
+STEPS_PER_PASS = 3
+
 
 def typical_links(trips: DataFrame, zones: DataFrame, min_trips: int = 3) -> DataFrame:
     """Lower median ``minutes`` from each ``origin`` to another ``destination`` with enough trips."""
@@ -24,32 +29,30 @@ def typical_links(trips: DataFrame, zones: DataFrame, min_trips: int = 3) -> Dat
 def quickest_chains(links: DataFrame) -> DataFrame:
     """For each pair of zones that links connect, the least ``minutes`` and, at that time, the fewest ``legs``.
 
-    This is Bellman-Ford from all origins at once. Each pass extends only the chains that the pass
-    before improved.
+    This is Bellman-Ford from all origins at once. Each step extends only the chains that the step before
+    improved. Chains never change their origin, so the steps of a pass need no shuffle between them.
     """
     links = materialize(links)
+    link_count, origin_count = links.agg(F.count("*"), F.count_distinct("origin")).head()
     # No best chain has this many legs, so one number can order chains by minutes and then by legs.
-    leg_limit = links.select("origin").distinct().count() + 1
-    direct = links.select("origin", "destination", (F.col("minutes") * leg_limit + 1).alias("cost"), "minutes")
-    next_legs = broadcast_if_small(direct.drop("minutes").toDF("destination", "beyond", "leg_cost"))
-
-    best = direct.withColumn("improved", F.lit(True))
-    while not (frontier := best.where("improved")).isEmpty():
-        longer = frontier.join(next_legs, "destination").where(F.col("origin") != F.col("beyond"))
-        longer = longer.select("origin", "beyond", F.col("cost") + F.col("leg_cost"), F.lit(None), F.lit(None))
-        known = best.select("origin", "destination", "cost", "minutes", F.col("cost").alias("known_cost"))
-        pairs = known.union(longer).groupBy("origin", "destination")
-        best = checkpoint(
-            pairs.agg(
-                F.min("cost").alias("cost"),
-                F.min("minutes").alias("minutes"),
-                (~F.min("cost").eqNullSafe(F.min("known_cost"))).alias("improved"),
-            )
-        )
-    return best.select(
+    leg_limit = origin_count + 1
+    direct = links.withColumn("cost", F.col("minutes") * leg_limit + 1)
+    moves = broadcast_if_few(checkpoint(_moves(direct)), 3 * link_count)
+
+    cost = F.col("cost") + F.col("move_cost")
+    known_cost = F.min(F.when(F.col("move_cost") == 0, F.col("cost")))
+    cheapest = F.min(cost).alias("cost"), (~F.min(cost).eqNullSafe(known_cost)).alias("is_improved")
+    best = direct.withColumn("is_improved", F.lit(True))
+    while not best.where("is_improved").isEmpty():
+        best = best.repartition(min(origin_count, parallelism(links.sparkSession)), "origin")
+        for _ in range(STEPS_PER_PASS):
+            moved = best.join(moves, ["destination", "is_improved"]).where(F.col("origin") != F.col("reached"))
+            best = moved.groupBy("origin", "reached").agg(*cheapest).withColumnRenamed("reached", "destination")
+        best = checkpoint(best)
+    return best.join(broadcast_if_small(links), ["origin", "destination"], "left").select(
         F.col("origin").alias("from_location_id"),
         F.col("destination").alias("to_location_id"),
-        F.call_function("div", F.col("cost"), F.lit(leg_limit)).alias("minutes"),
+        whole_quotient("cost", leg_limit).alias("minutes"),
         (F.col("cost") % leg_limit).alias("legs"),
         F.col("minutes").alias("direct_minutes"),
     )
@@ -59,3 +62,11 @@ def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shortest typical driving times between zones, for repositioning empty cabs."""
     data = open_trips(spark, data_dir)
     return quickest_chains(typical_links(data.facts(*ROUTE, "trip_duration_min"), data.zones()))
+
+
+def _moves(direct: DataFrame) -> DataFrame:
+    """What a chain can do at its destination: stay for free, or take a further leg if it is improved."""
+    onward = direct.select("origin", F.lit(True), "destination", "cost")
+    ends = direct.select("destination").distinct()
+    staying = ends.select("destination", F.explode(F.lit([True, False])), "destination", F.lit(0))
+    return onward.union(staying).toDF("destination", "is_improved", "reached", "move_cost")

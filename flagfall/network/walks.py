@@ -1,11 +1,11 @@
 """Where a cab goes, and what it earns, if it always takes its next fare where it dropped the last."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flagfall.datasets import open_trips
+from flagfall.functions.arithmetic import or_zero, safe_ratio
 from flagfall.functions.clock import TIME_SLOTS
-from flagfall.functions.fares import or_zero, safe_ratio
 from flagfall.functions.predicates import has
 from flagfall.network.links import between_listed_zones
 from flagfall.operators.joins import broadcast_if_few
@@ -20,20 +20,25 @@ def flow_ranks(trips: DataFrame, zones: DataFrame, follow: float = 0.85, toleran
     """Each zone's trips out and in, and its weighted PageRank as ``flow_score``.
 
     With probability ``follow`` a cab takes one of the trips leaving its zone. Otherwise, and always if
-    none leaves, it jumps to any zone. Iteration ends when a pass moves less than ``tolerance`` in all.
+    none leaves, it jumps to any zone. Iteration ends when the scores are within ``tolerance`` in all.
     """
     links = materialize(between_listed_zones(trips, zones).groupBy("origin", "destination").count())
-    degrees = zones.select("location_id")
-    for end, name in (("origin", "out_trips"), ("destination", "in_trips")):
-        trips = links.groupBy(F.col(end).alias("location_id")).agg(F.sum("count").alias(name))
-        degrees = degrees.join(trips, "location_id", "left")
-    degrees = checkpoint(degrees.fillna(0))
-    zone_count = degrees.count()
-
-    shares = _stationary_shares(_transitions(links, degrees, zone_count, follow), zone_count + 1, tolerance)
-    in_zones = shares.where(has("origin")).withColumnRenamed("origin", "location_id")
+    ends = (
+        zones.select("location_id", F.lit(0).alias("out_trips"), F.lit(0).alias("in_trips"))
+        .union(links.select("origin", "count", F.lit(0)))
+        .union(links.select("destination", F.lit(0), "count"))
+    )
+    degrees = checkpoint(ends.groupBy("location_id").agg(*[F.sum(name).alias(name) for name in ends.columns[1:]]))
+    arrivals = F.col("in_trips") + 1
+    zone_count, all_arrivals, unused_id = degrees.agg(F.count("*"), F.sum(arrivals), F.min("location_id") - 1).head()
+
+    transitions = _transitions(links, degrees, zone_count, follow, jumping=F.lit(unused_id))
+    guess = degrees.select("location_id", arrivals / F.lit(all_arrivals)).toDF("origin", "share")
+    shares = _stationary_shares(transitions, guess, zone_count + 1, tolerance).toDF("location_id", "share")
+    in_zones = shares.where(F.col("location_id") != F.lit(unused_id))
     score = F.col("share") / in_zones.agg(F.sum("share")).scalar()
-    return degrees.join(in_zones, "location_id").select(*degrees.columns, score.alias("flow_score"))
+    scored = degrees.join(broadcast_if_few(in_zones, zone_count), "location_id")
+    return scored.select(*degrees.columns, score.alias("flow_score"))
 
 
 def shift_values(trips: DataFrame, zones: DataFrame, fares: int = 8) -> DataFrame:
@@ -75,14 +80,14 @@ def start_zone_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return shift_values(data.facts(*ROUTE, "time_slot", "total_amount", "trip_duration_min"), data.zones())
 
 
-def _transitions(links: DataFrame, degrees: DataFrame, zone_count: int, follow: float) -> DataFrame:
+def _transitions(links: DataFrame, degrees: DataFrame, zone_count: int, follow: float, jumping: Column) -> DataFrame:
     """The ``chance`` of each step from an ``origin`` to a ``destination``.
 
-    Jumps pass through one extra state, null, which takes two rows per zone instead of one per pair of
-    zones and leaves the zones' relative shares as they are. Half of what is in that state stays for
+    Jumps pass through the extra state ``jumping``, which takes two rows per zone instead of one per pair
+    of zones and leaves the zones' relative shares as they are. Half of what is in that state stays for
     another step, so that the shares cannot swing back and forth between it and the zones.
     """
-    zone, jumping = F.col("location_id"), F.lit(None).cast("bigint")
+    zone = F.col("location_id")
     chance = follow * F.col("count") / F.sum("count").over(Window.partitionBy("origin"))
     return (
         links.select("origin", "destination", chance.alias("chance"))
@@ -92,20 +97,19 @@ def _transitions(links: DataFrame, degrees: DataFrame, zone_count: int, follow:
     )
 
 
-def _stationary_shares(transitions: DataFrame, state_count: int, tolerance: float) -> DataFrame:
-    """Power iteration: the long-run ``share`` of each ``origin``."""
-    transitions = checkpoint(transitions).repartition("destination")
-    same_state = F.col("origin").eqNullSafe(F.col("state"))
+def _stationary_shares(transitions: DataFrame, shares: DataFrame, state_count: int, tolerance: float) -> DataFrame:
+    """Power iteration: the long-run ``share`` of each ``origin``, from a first guess at it."""
+    transitions = materialize(transitions.hint("rebalance")).repartition("destination")
     inflow = F.sum(F.col("chance") * F.col("share"))
-
-    shares = transitions.select(F.col("destination").alias("state")).distinct()
-    shares = shares.withColumn("share", F.lit(1 / state_count))
+    earlier_change = 0.0
     while True:
-        before = shares.toDF("origin", "before")
+        before = broadcast_if_few(shares.toDF("origin", "before"), state_count)
         for _ in range(STEPS_PER_PASS):
-            moved = transitions.join(broadcast_if_few(shares, state_count), same_state)
-            shares = moved.groupBy("destination").agg(inflow).toDF("state", "share")
+            moved = transitions.join(broadcast_if_few(shares, state_count), "origin")
+            shares = moved.groupBy("destination").agg(inflow).toDF("origin", "share")
         shares = checkpoint(shares)
-        compared = before.join(broadcast_if_few(shares, state_count), same_state)
-        if compared.agg(F.sum(F.abs(F.col("share") - F.col("before")))).head()[0] < tolerance:
-            return shares.withColumnRenamed("state", "origin")
+        change = shares.join(before, "origin").agg(F.sum(F.abs(F.col("share") - F.col("before")))).head()[0]
+        # Changes shrink geometrically, so all those to come add up to change^2 / (earlier_change - change).
+        if change < tolerance or change**2 < tolerance * (earlier_change - change):
+            return shares
+        earlier_change = change

@@ -7,7 +7,8 @@ of links never grows, and a chain of any length collapses in logarithmically man
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.sources.scratch import checkpoint
+from flagfall.operators.joins import broadcast_if_small
+from flagfall.sources.scratch import checkpoint, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,9 +26,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _least_peers(links: DataFrame, of: str) -> DataFrame:
-    # Adaptive execution can split a hot key only if both sides of a join come straight from a shuffle,
-    # which an aggregate does not unless it is stored first.
-    return checkpoint(links.groupBy("node").agg(F.min("peer")).toDF(of, "least"))
+    # Storing the aggregate lets adaptive execution split a hot key in the join. It also gives it a true
+    # size: Spark's estimate for a self-join squares with every pass, until planning alone takes hours.
+    return broadcast_if_small(materialize(links.groupBy("node").agg(F.min("peer")).toDF(of, "least")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

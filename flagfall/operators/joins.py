@@ -12,10 +12,14 @@ MAX_BROADCAST_BYTES = 16 * 2**20
 MAX_BROADCAST_ROWS = 500_000
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark can tell from a table's files that it is small enough to broadcast."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if Spark can tell from its files that it is small."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(rows) if int(str(size)) <= MAX_BROADCAST_BYTES else rows
+    """Mark a table for broadcast if it :func:`is_small`."""
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:

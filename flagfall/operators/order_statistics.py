@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flagfall.functions.arithmetic import whole_quotient
 from flagfall.operators.joins import broadcast_if_small, join_on_equal_or_null
 from flagfall.sources.scratch import materialize
 
@@ -44,7 +45,7 @@ def least_hashes(rows: DataFrame, keys: Sequence[str], digest: str, one_in: int)
     fraction = F.conv(F.substring(digest, 1, 12), 16, 10).cast("bigint") / float(16**12)
     banded = rows.withColumn("band", _log_band((fraction - 1 / one_in) * 1e9, 16))
     bands = _band_positions(banded, keys, F.count("*"))
-    bands = bands.withColumn("quota", F.call_function("div", F.col("size") + (one_in - 1), F.lit(one_in)))
+    bands = bands.withColumn("quota", whole_quotient(F.col("size") + (one_in - 1), one_in))
     cuts = bands.where((F.col("before") < F.col("quota")) & (F.col("quota") <= F.col("through"))).select(
         *keys,
         F.col("band").alias("last_band"),

@@ -1,90 +1,109 @@
-"""Clusters of points that lie close together, found without comparing points in pairs."""
+"""Clusters of points that lie close together, found without comparing points in pairs.
+
+A point has the columns ``x`` and ``y``, both non-negative whole numbers. Two points are *neighbours*
+if their keys are equal and they are at most ``reach`` apart in both coordinates.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flagfall.functions.arithmetic import whole_quotient
 from flagfall.operators.components import connected_components
+from flagfall.operators.joins import broadcast_if_small, join_on_equal_or_null
 from flagfall.sources.scratch import materialize
 
-# Length of the stretches of x that are put in order apart from each other, in units of the reach.
-STRETCH = 360
+AXES = ("x", "y")
+CELL = ("cell_x", "cell_y")
 
 # Steps to the adjacent grid cells; the other four are the same borders seen from the other side.
 DIRECTIONS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
+# Runs are looked for within squares of this many cells a side.
+SQUARE_CELLS = 1000
+
+
+def without_loners(points: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+    """Drop most of the points that have no neighbour besides their own copies. Scans the points twice.
+
+    Neighbours lie in the same or in adjacent slots of ``x``, so only a few numbers per pair of slots
+    have to be shuffled to find the slots that matter.
+    """
+    slot, width = F.shiftright(F.xxhash64(*keys), 2) + whole_quotient("x", reach), 2 * reach
+    spot = (F.col("x") % width * width + F.col("y") % width).alias("spot")
+    pairs = points.select(spot, F.explode(F.array(slot, slot + 1)).alias("upper")).groupBy("upper")
+    shared = pairs.agg((F.min("spot") != F.max("spot")).alias("is_shared")).where("is_shared")
+    slots = materialize(shared.select(F.explode(F.array(F.col("upper") - 1, "upper")).alias("_slot")))
+    return points.join(broadcast_if_small(slots), slot == F.col("_slot"), "left_semi")
+
 
 def chained_clusters(points: DataFrame, keys: Sequence[str], reach: int, label: Column) -> DataFrame:
-    """Group points that are joined by a chain of steps of at most ``reach`` in both ``x`` and ``y``.
+    """Group the points that a chain of neighbours connects.
 
-    Coordinates are non-negative whole numbers, and only points with equal keys can be joined. Returns
-    the points of clusters of two or more with their ``label``, the ``cluster_size`` and the
+    Returns the points of clusters of two or more with their ``label``, the ``cluster_size`` and the
     ``cluster_label``, which is the label of the member with the least ``x``, then ``y``.
 
-    One ordered pass discards isolated points and gathers the rest into *runs* of directly following
-    neighbours. A grid then finds the runs that touch, and a components search joins them.
+    Grid cells are ``reach`` wide, so the points of a cell are all neighbours and it can stand for them,
+    however many they are. Cells that plainly follow each other form *runs*. A components search then
+    joins the runs that touch across any other border.
     """
-    members = materialize(_runs(points, keys, reach, label))
-    joined = connected_components(_touching_runs(members, keys, reach)).withColumnRenamed("node", "run")
-    members = members.withColumn("run", _run_id("run", keys))
-    runs = members.groupBy("run").count().join(joined, "run", "left")
-    runs = runs.withColumn("cluster", F.coalesce("component", "run"))
-    sizes = runs.groupBy("cluster").agg(F.sum("count").alias("cluster_size")).where(F.col("cluster_size") > 1)
-    clustered = members.join(runs.join(sizes, "cluster"), "run")
-    cluster_label = F.col("cluster.start.label").alias("cluster_label")
-    return clustered.select(*points.columns, "label", cluster_label, "cluster_size")
-
-
-def _run_id(start: str, keys: Sequence[str]) -> Column:
-    """What tells a run from all others, whatever their keys. Ids sort by the run's first point."""
-    return F.struct(F.col(start).alias("start"), *keys)
-
-
-def _runs(points: DataFrame, keys: Sequence[str], reach: int, label: Column) -> DataFrame:
-    """Points that may have a neighbour, each with the first point of its run as ``run``."""
-    x, y, length = F.col("x"), F.col("y"), reach * STRETCH
-    stretch = Window.partitionBy("stretch", *keys).orderBy("x", "y")
-    near_previous = x - F.lag(x).over(stretch) <= reach
-    near_next = F.lead(x).over(stretch) - x <= reach
-    near_edge = (x + reach) % length <= 2 * reach
-    flagged = points.withColumn("stretch", F.call_function("div", x, F.lit(length))).withColumns(
-        {
-            "has_company": near_previous | near_next | near_edge,
-            "continues": F.coalesce(near_previous & (F.abs(y - F.lag(y).over(stretch)) <= reach), F.lit(False)),
-        }
+    cell = [*keys, *CELL]
+    grid = {f"cell_{axis}": whole_quotient(axis, reach) for axis in AXES}
+    members = materialize(points.withColumns({"label": label, **grid}))
+    cells = materialize(_cells_in_runs(members, keys, reach))
+
+    runs = broadcast_if_small(cells.select(*cell, "run"))
+    near = join_on_equal_or_null(_crossed_borders(members, keys, reach), runs.withColumnRenamed("run", "node"), cell)
+    across = near.withColumns({f"cell_{axis}": F.col(f"cell_{axis}") + F.col(f"d{axis}") for axis in AXES})
+    links = join_on_equal_or_null(across, runs.withColumnRenamed("run", "peer"), cell).select("node", "peer")
+
+    joined = cells.join(connected_components(links).withColumnRenamed("node", "run"), "run", "left")
+    clustered = joined.withColumn("cluster", F.coalesce("component", "run"))
+    clusters = clustered.groupBy("cluster").agg(
+        F.min("first")["label"].alias("cluster_label"), F.sum("count").alias("cluster_size")
     )
-    candidates = flagged.where("has_company").withColumn("label", label)
-    start = F.when(~F.col("continues"), F.struct("x", "y", "label"))
-    run = F.max(start).over(stretch.rowsBetween(Window.unboundedPreceding, 0))
-    return candidates.select(*points.columns, "label", run.alias("run"))
+    clusters = broadcast_if_small(materialize(clusters.where(F.col("cluster_size") > 1)))
+    found = join_on_equal_or_null(members, clustered.select(*cell, "cluster"), cell).join(clusters, "cluster")
+    return found.select(*points.columns, "label", "cluster_label", "cluster_size")
+
 
+def _cells_in_runs(members: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+    """Each cell with its ``count`` of points, the ``first`` of them, and the first cell of its ``run``."""
+    cells = members.groupBy(*CELL, *keys).agg(
+        F.count("*").alias("count"),
+        F.min(F.struct(*AXES, "label")).alias("first"),
+        F.max(F.struct(*AXES)).alias("last"),
+    )
+    square = Window.partitionBy(*[whole_quotient(index, SQUARE_CELLS) for index in CELL], *keys).orderBy(*CELL)
+    gap = F.greatest(*[F.abs(F.col(f"first.{axis}") - F.lag(f"last.{axis}").over(square)) for axis in AXES])
+    starts = cells.withColumn("start", F.when(gap <= reach, None).otherwise(F.struct(*CELL)))
+    run_start = F.max("start").over(square.rowsBetween(Window.unboundedPreceding, 0))
+    return starts.select(*keys, *CELL, "count", "first", F.struct(run_start.alias("start"), *keys).alias("run"))
 
-def _touching_runs(members: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
-    """Enough links between runs to connect every cluster: at most eight per point.
 
-    Grid cells are ``reach`` wide, so the points of a cell are all neighbours. Across a border, take
-    each point's offsets within its own cell, signed by the direction of the step. Then a point on the
-    near side reaches one on the far side exactly if neither of its offsets is smaller, which a
-    running minimum decides for the whole border.
+def _crossed_borders(members: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+    """The cells, and steps ``dx`` and ``dy`` from them, where a point has a neighbour on the far side.
+
+    Take each point's offsets within its own cell, signed by the direction of the step. A point on the
+    near side reaches one on the far side exactly if neither of its offsets is smaller. A running
+    minimum decides that for the whole border, over one row per offset and not per point.
     """
     sides = [
         F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(far).alias("far"))
         for dx, dy in DIRECTIONS
         for far in (0, 1)
     ]
-    placed = members.select(*keys, "x", "y", "run", F.inline(F.array(*sides)))
-    for axis in ("x", "y"):
-        position, step = F.col(axis), F.col(f"d{axis}")
-        cell = F.call_function("div", position, F.lit(reach)) - step * F.col("far")
-        placed = placed.withColumns({f"cell_{axis}": cell, f"offset_{axis}": step * (position % reach)})
-
-    border = Window.partitionBy("cell_x", "cell_y", "dx", "dy", *keys).orderBy("offset_x")
-    whole = border.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_far = F.col("far") == 1
-    crosses = F.min(F.when(is_far, F.col("offset_y"))).over(border) <= F.col("offset_y")
-    own_cell = F.min(F.when(~is_far, F.col("run"))).over(whole)
-    far_cell = F.when(crosses, F.min(F.when(is_far, F.col("run"))).over(whole))
-    linked = placed.withColumn("peers", F.array(own_cell, far_cell)).where(~is_far)
-    pairs = linked.withColumn("peer", F.explode("peers")).where(F.col("peer") != F.col("run"))
-    return pairs.select(_run_id("run", keys).alias("node"), _run_id("peer", keys).alias("peer"))
+    placed = members.select(*keys, *AXES, *CELL, F.inline(F.array(*sides)))
+    for axis in AXES:
+        step = F.col(f"d{axis}")
+        near_cell = F.col(f"cell_{axis}") - step * F.col("far")
+        placed = placed.withColumns({f"cell_{axis}": near_cell, f"offset_{axis}": step * (F.col(axis) % reach)})
+
+    border, is_far = [*CELL, "dx", "dy", *keys], F.col("far") == 1
+    offsets = placed.groupBy(*border, "offset_x").agg(
+        F.max(F.when(~is_far, F.col("offset_y"))).alias("near_y"),
+        F.min(F.when(is_far, F.col("offset_y"))).alias("far_y"),
+    )
+    crosses = F.min("far_y").over(Window.partitionBy(*border).orderBy("offset_x")) <= F.col("near_y")
+    return offsets.withColumn("crosses", crosses).where("crosses").select(*border).distinct()

@@ -7,8 +7,12 @@ other, so neither a busy key nor a much-used timestamp ends up in one task.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flagfall.functions.arithmetic import whole_quotient
 from flagfall.functions.clock import hour_start
 
+# The longer a span, the fewer events have to be seen in two spans, but the more one task has to sort.
+HORIZONS_PER_SPAN = 6
+
 
 def waits_for_next(events: DataFrame, key: str, horizon: int) -> DataFrame:
     """A forward as-of join: how long after each event the key's next target event comes.
@@ -17,9 +21,10 @@ def waits_for_next(events: DataFrame, key: str, horizon: int) -> DataFrame:
     key and tick with other events: their ``count``, and the ``wait`` in ticks for the first target
     strictly later, null if that is beyond the horizon.
     """
-    span = F.call_function("div", F.col("tick"), F.lit(horizon))
-    # A span is as long as the horizon, so a target can only serve its own span and the one before.
-    served = F.when(F.col("is_target"), F.array(span, span - 1)).otherwise(F.array(span))
+    length = HORIZONS_PER_SPAN * horizon
+    span = whole_quotient("tick", length)
+    serves_span_before = F.col("is_target") & (F.col("tick") % length < horizon)
+    served = F.when(serves_span_before, F.array(span, span - 1)).otherwise(F.array(span))
     instants = (
         events.withColumn("span", F.explode(served))
         .groupBy(key, "span", "tick")

@@ -6,8 +6,8 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.arithmetic import safe_ratio
 from flagfall.functions.codes import REVENUE_PAYMENT_TYPES
-from flagfall.functions.fares import safe_ratio
 from flagfall.functions.keys import amount_key, exact_amount, surrogate_key
 from flagfall.operators.ranking import first_per_group
 from flagfall.plans.dimensions import ENDS, ZONE_NAMES, calendar_columns, with_zone_names

@@ -6,9 +6,10 @@ from functools import cache, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.arithmetic import or_zero
 from flagfall.functions.clock import elapsed
 from flagfall.functions.codes import payment_label, rate_label, trip_type_label
-from flagfall.functions.fares import CHARGES, itemized_total, or_zero, reconciliation_status, reporting_gap
+from flagfall.functions.fares import CHARGES, itemized_total, reconciliation_status, reporting_gap
 from flagfall.operators.evolution import fit_to_schema
 from flagfall.sources.feeds import SOURCE_FILE, Feed
 

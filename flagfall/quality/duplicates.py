@@ -8,8 +8,20 @@ from flagfall.functions.clock import MICROS_PER_SECOND, micros
 from flagfall.functions.fares import CHARGES
 from flagfall.functions.predicates import has
 from flagfall.operators.joins import broadcast_if_small
-from flagfall.operators.proximity import chained_clusters
-from flagfall.plans.facts import KEY_AMOUNTS, TRIP_KEY, identified, trip_id, trip_key, trip_keys
+from flagfall.operators.proximity import chained_clusters, without_loners
+from flagfall.plans.facts import (
+    KEY_AMOUNTS,
+    RIDE,
+    ROUTE,
+    TIMES,
+    TRIP_KEY,
+    earns_revenue,
+    identified,
+    revenue_trips,
+    trip_id,
+    trip_key,
+    trip_keys,
+)
 from flagfall.plans.measures import file_span
 from flagfall.sources.feeds import SOURCE_FILE
 from flagfall.sources.scratch import materialize
@@ -26,12 +38,9 @@ def repeated_submissions(staged: DataFrame) -> DataFrame:
     """
     hashed = staged.withColumn("key_hash", F.xxhash64(*trip_key().values()))
     suspects = materialize(hashed.groupBy("key_hash").count().where(F.col("count") > 1).drop("count"))
-    content = F.struct(*STATED, *CHARGES, "total_amount").alias("content")
-    versions = (
-        hashed.join(broadcast_if_small(suspects), "key_hash", "left_semi")
-        .groupBy(*TRIP_KEY, content, SOURCE_FILE)
-        .count()
-    )
+    suspected = hashed.join(broadcast_if_small(suspects), "key_hash", "left_semi")
+    content = (*STATED, *CHARGES, "total_amount")
+    versions = suspected.groupBy(*RIDE, *content, SOURCE_FILE).count().withColumn("content", F.struct(*content))
     trips = versions.groupBy(trip_id().alias("trip_id"), "taxi_type", "vendor_id", "pickup_datetime").agg(
         F.sum("count").alias("copies"),
         F.count_distinct("content").alias("variants"),
@@ -41,17 +50,17 @@ def repeated_submissions(staged: DataFrame) -> DataFrame:
     return trips.where(F.col("copies") > 1)
 
 
-def shifted_copies(trips: DataFrame, max_shift_seconds: int = 10) -> DataFrame:
+def shifted_copies(staged: DataFrame, max_shift_seconds: int = 10) -> DataFrame:
     """Clusters of fact trips that differ only by small shifts of their clocks, chained to any length.
 
-    The earliest member names the cluster; the others are ``is_surplus``.
+    The earliest member names the cluster; the others are ``is_surplus``. Starting from staged rows
+    means that only the few trips with a possible twin have to be deduplicated.
     """
     amounts = {f"{name}_key": trip_key()[name] for name in KEY_AMOUNTS}
-    times = {"x": micros(F.col("pickup_datetime")), "y": micros(F.col("dropoff_datetime"))}
-    timed = trips.where(has("pickup_datetime", "dropoff_datetime"))
-    points = timed.select(*TRIP_KEY).withColumns({**amounts, **times})
-    alike = ["pu_location_id", "do_location_id", "vendor_id", "taxi_type", *amounts]
-    return chained_clusters(points, alike, max_shift_seconds * MICROS_PER_SECOND, trip_id()).select(
+    as_points = {**amounts, "x": micros(F.col("pickup_datetime")), "y": micros(F.col("dropoff_datetime"))}
+    alike, reach = [*ROUTE, "vendor_id", "taxi_type", *amounts], max_shift_seconds * MICROS_PER_SECOND
+    suspects = without_loners(staged.where(earns_revenue() & has(*TIMES)).withColumns(as_points), alike, reach)
+    return chained_clusters(revenue_trips(suspects, TRIP_KEY).withColumns(as_points), alike, reach, trip_id()).select(
         F.col("label").alias("trip_id"),
         F.col("cluster_label").alias("cluster_id"),
         "cluster_size",
@@ -72,4 +81,4 @@ def dq_duplicate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resubmitted trips that the fact table still counts because their clocks differ by seconds."""
-    return shifted_copies(open_trips(spark, data_dir).facts(*TRIP_KEY))
+    return shifted_copies(open_trips(spark, data_dir).staged())

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, StructType
 
 from flagfall.datasets import Extract, open_trips
+from flagfall.functions.arithmetic import or_zero
 from flagfall.functions.clock import month_number
-from flagfall.functions.fares import or_zero
 from flagfall.operators.evolution import fields_by_name, lossless_cast, quoted
 from flagfall.operators.ranking import share_of
 from flagfall.plans.facts import earns_revenue, survivors

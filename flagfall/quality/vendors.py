@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flagfall.datasets import open_trips
+from flagfall.functions.arithmetic import or_zero
 from flagfall.functions.clock import month_number
 from flagfall.functions.codes import KNOWN_VENDORS, REVENUE_PAYMENT_TYPES, payment_label
-from flagfall.functions.fares import legacy_reporting_gap, or_zero, sum_in_cents
+from flagfall.functions.fares import legacy_reporting_gap, sum_in_cents
 from flagfall.operators.ranking import share_of
 from flagfall.plans.measures import pickup_month, row_count
 from flagfall.plans.staging import VALIDITY_RULES

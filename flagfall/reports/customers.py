@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.datasets import open_trips
+from flagfall.functions.arithmetic import safe_ratio
 from flagfall.functions.clock import time_slot
-from flagfall.functions.fares import safe_ratio
 from flagfall.operators.ranking import share_of
 from flagfall.plans.dimensions import with_zone_names
 from flagfall.plans.facts import RATIOS, earns_revenue

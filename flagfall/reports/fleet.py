@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flagfall.datasets import open_trips
+from flagfall.functions.arithmetic import or_zero, safe_ratio, whole_quotient
 from flagfall.functions.clock import MICROS_PER_HOUR, MICROS_PER_SECOND, micros
-from flagfall.functions.fares import or_zero, safe_ratio
 from flagfall.functions.predicates import has
 from flagfall.operators.timelines import daily_peaks, waits_for_next
 from flagfall.plans.facts import ROUTE, TIMES
@@ -59,7 +59,7 @@ def fare_waits(trips: DataFrame, max_wait_seconds: int = 3600) -> DataFrame:
         "location_id", micros(F.col("at")).alias("tick"), F.col("is_pickup").alias("is_target")
     )
     waits = waits_for_next(events, "location_id", max_wait_seconds * MICROS_PER_SECOND)
-    hour = F.call_function("div", F.col("tick"), F.lit(MICROS_PER_HOUR)) % 24
+    hour = whole_quotient("tick", MICROS_PER_HOUR) % 24
     seconds = F.col("wait") / MICROS_PER_SECOND
     followed = F.sum(F.when(has("wait"), F.col("count")))
     return waits.groupBy("location_id", hour.alias("hour_of_day")).agg(

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flagfall.datasets import open_trips
+from flagfall.functions.arithmetic import or_zero, safe_ratio
 from flagfall.functions.clock import on_days, wall_clock
 from flagfall.functions.codes import FLEX, REVENUE_PAYMENT_TYPES
-from flagfall.functions.fares import CHARGES, or_zero, safe_ratio, sum_in_cents
+from flagfall.functions.fares import CHARGES, sum_in_cents
 from flagfall.functions.predicates import has
 from flagfall.operators.order_statistics import continuous_medians
 from flagfall.plans.dimensions import with_zone_names

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.datasets import Warehouse, open_trips
+from flagfall.functions.arithmetic import safe_ratio
 from flagfall.functions.clock import hour_start, time_slot
-from flagfall.functions.fares import safe_ratio
 from flagfall.functions.predicates import has
 from flagfall.operators.joins import broadcast_if_small
 from flagfall.operators.order_statistics import continuous_medians, discrete_medians

@@ -47,7 +47,10 @@ def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of an iterated result with a reliable checkpoint."""
+    """Cut the lineage of an iterated result with a reliable checkpoint.
+
+    Spark's estimate of its size carries over, so use :func:`materialize` for rows that are joined to themselves.
+    """
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))

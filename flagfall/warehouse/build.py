@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.datasets import FACT_TABLE, Extract, TripData, Warehouse
-from flagfall.functions.fares import or_zero, sum_in_cents
+from flagfall.functions.arithmetic import or_zero
+from flagfall.functions.fares import sum_in_cents
 from flagfall.plans.marts import MARTS
 from flagfall.plans.measures import row_count
 from flagfall.quality.suite import Verdict, check_all, store_report

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.datasets import Extract, TripData, Warehouse
-from flagfall.functions.fares import or_zero, sum_in_cents
+from flagfall.functions.arithmetic import or_zero
+from flagfall.functions.fares import sum_in_cents
 from flagfall.plans.measures import pickup_span, row_count
 from flagfall.plans.staging import combine_feeds
 from flagfall.session import run_together

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from flagfall.functions import clock, codes, fares, keys
+from flagfall.functions import arithmetic, clock, codes, fares, keys
 from flagfall.functions.sql import register_sql_functions
 from flagfall.sources.feeds import file_month_number
 from tests.builders import frame, values
@@ -64,7 +64,7 @@ def test_a_gap_of_one_cent_is_reconciled(spark):
 
 def test_a_zero_divisor_gives_null(spark):
     divisors = column_of(spark, "double", [4.0, 0.0, -0.0, None])
-    assert values(divisors, fares.safe_ratio(F.lit(1), "value")) == [0.25, None, None, None]
+    assert values(divisors, arithmetic.safe_ratio(F.lit(1), "value")) == [0.25, None, None, None]
 
 
 def test_exact_amounts_round_halves_away_from_zero_and_overflow_to_null(spark):

@@ -16,7 +16,7 @@ from flagfall.operators.changes import differences
 from flagfall.operators.components import connected_components
 from flagfall.operators.evolution import fit_to_schema, widen_schema
 from flagfall.operators.order_statistics import continuous_medians, discrete_medians, least_hashes
-from flagfall.operators.proximity import STRETCH, chained_clusters
+from flagfall.operators.proximity import SQUARE_CELLS, chained_clusters, without_loners
 from flagfall.operators.ranking import rank_from_top
 from flagfall.operators.timelines import daily_peaks, waits_for_next
 from tests.builders import frame, tuples
@@ -78,9 +78,14 @@ def test_components_of_a_long_chain_a_star_and_stray_links(spark):
     assert tuples(found) == sorted((node, min(group)) for node, group in members.items() if node != min(group))
 
 
+def test_a_chain_that_needs_many_passes_still_collapses(spark):
+    found = connected_components(spark.range(1, 5000).selectExpr("id AS node", "id - 1 AS peer"))
+    assert tuples(found.groupBy("component").count()) == [(0, 4999)]
+
+
 def test_chained_clusters_equal_those_from_comparing_all_pairs(spark):
     draw, reach = random.Random(4), 10
-    border = reach * STRETCH
+    border = reach * SQUARE_CELLS
     scattered = {(draw.choice(["a", None]), border + draw.randint(-90, 90), draw.randint(0, 180)) for _ in range(500)}
     exactly_in_reach = {("b", border + step * reach, 500 - step * reach) for step in range(-3, 4)}
     just_out_of_reach = {("c", 0, 0), ("c", reach + 1, 0), ("c", 0, reach + 1)}
@@ -101,6 +106,15 @@ def test_chained_clusters_equal_those_from_comparing_all_pairs(spark):
     assert Counter(found.select("key", "x", "y", "cluster_label", "cluster_size").collect()) == Counter(expected)
 
 
+def test_dropping_loners_keeps_every_point_with_a_neighbour(spark):
+    reach, steps = 3, range(-3, 4)
+    shifts = [(x, dx, dy) for x in range(10, 16) for dx in steps for dy in steps if dx or dy]
+    paired = [point for key, (x, dx, dy) in enumerate(shifts) for point in ((key, x, 20), (key, x + dx, 20 + dy))]
+    loners = [(None, 10, 20), (None, 10, 20), (None, 30, 20), (-1, 10, 21)]
+    kept = without_loners(frame(spark, "key int, x bigint, y bigint", paired + loners), ["key"], reach)
+    assert tuples(kept) == sorted(paired)
+
+
 def test_waits_are_strictly_forward_and_end_at_the_horizon(spark):
     draw, horizon = random.Random(5), 20
     events = [(draw.choice("aab"), draw.randrange(600), draw.random() < 0.1) for _ in range(600)]

@@ -14,17 +14,25 @@ from tests.odd_rows import TRIP_TABLES, with_odd_rows
 
 FIXED_TABLES = ("taxi_zone_lookup", "taxi_zone_revision", "landing_objects")
 
+# The tests run thousands of tiny jobs, whose time goes into compiling code and setting memory aside.
+FOR_TINY_JOBS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session tuned for many small jobs, in a time zone that would shift any carelessly handled time."""
+    """A session in a time zone that would shift any carelessly handled time."""
     settings = {
-        "spark.sql.shuffle.partitions": "4",
+        **FOR_TINY_JOBS,
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")

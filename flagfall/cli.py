@@ -17,7 +17,7 @@ from flagfall.streaming.jobs import JOB_NAMES, streaming_job
 from flagfall.warehouse import repairs
 from flagfall.warehouse.build import control_totals, full_build, monthly_refresh, publish_and_validate
 from flagfall.warehouse.increments import merge_after_mark, merge_new_files
-from flagfall.warehouse.ingest import landed_month, load_landing
+from flagfall.warehouse.ingest import import_raw_tables, landed_month, load_landing
 from flagfall.warehouse.models import checked_zone_list, open_for_sql
 
 SHOWN_ROWS = 40
@@ -35,7 +35,7 @@ ARGUMENTS = {
     "name": {"choices": REPORTS, "metavar": "name", "help": "one of the reports below"},
     "statement": {"help": "Spark SQL over the models, such as fct_trips"},
     "--zones": {"help": "CSV file of the zone list (default: keep the present one)"},
-    "--source": {"help": "take the raw rows from this extract or warehouse (default: the warehouse's own)"},
+    "--source": {"help": "first import the raw rows and zones of this extract or warehouse"},
     "--since": {"default": FIRST_MONTH, "help": "first month to load (default: %(default)s)"},
     "--as-of": {"default": f"{date.today():%Y-%m}", "help": "last month to load (default: this month)"},
     "--after-mark": {"action": "store_true", "help": "merge only trips later than the latest stored pickup"},
@@ -59,7 +59,9 @@ def build(spark: SparkSession, options: argparse.Namespace) -> Verdict:
     warehouse = Warehouse.create(spark, options.warehouse)
     source = open_trips(spark, options.source) if options.source else warehouse
     zones = checked_zone_list(spark, options.zones) if options.zones else source.zones()
-    verdict = full_build(warehouse, source, zones)
+    if options.source:
+        import_raw_tables(warehouse, source)
+    verdict = full_build(warehouse, warehouse, zones)
     _show(control_totals(warehouse))
     return verdict
 

@@ -36,7 +36,7 @@ def quickest_chains(links: DataFrame) -> DataFrame:
     link_count, origin_count = links.agg(F.count("*"), F.count_distinct("origin")).head()
     # No best chain has this many legs, so one number can order chains by minutes and then by legs.
     leg_limit = origin_count + 1
-    direct = links.withColumn("cost", F.col("minutes") * leg_limit + 1)
+    direct = links.select("origin", "destination", (F.col("minutes") * leg_limit + 1).alias("cost"))
     moves = broadcast_if_few(checkpoint(_moves(direct)), 3 * link_count)
 
     cost = F.col("cost") + F.col("move_cost")

@@ -11,7 +11,7 @@ from flagfall.functions.arithmetic import or_zero
 from flagfall.functions.clock import month_number
 from flagfall.operators.evolution import fields_by_name, lossless_cast, quoted
 from flagfall.operators.ranking import share_of
-from flagfall.plans.facts import earns_revenue, survivors
+from flagfall.plans.facts import earns_revenue, revenue_trips
 from flagfall.plans.measures import pickup_span, row_count
 from flagfall.sources.feeds import FEEDS, SOURCE_FILE, Feed, file_month_number
 
@@ -51,7 +51,7 @@ def row_funnel(staged: DataFrame) -> DataFrame:
         F.count_if("is_invalid_trip").alias("invalid_rows"),
         F.count_if(earns_revenue()).alias("paid_rows"),
     )
-    kept = survivors(staged.where(earns_revenue())).groupBy(*FILE)
+    kept = revenue_trips(staged, [*FILE, "total_amount"]).groupBy(*FILE)
     kept = kept.agg(F.count("*").alias("kept_rows"), F.sum("total_amount").alias("fact_revenue"))
     return submitted.join(kept, list(FILE), "left").select(
         *FILE,

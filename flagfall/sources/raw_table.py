@@ -72,7 +72,7 @@ class RawTable:
         load, rows = self._next_load([editions])
         counts = _rows_per_file(rows)
         is_resent = F.col(SOURCE_FILE).isin(list(counts))
-        holding = self.table.partitions_where(is_resent)
+        holding = self.table.partitions_where(is_resent & (F.col(LOAD) < load))
         kept = self.table.read_partitions(holding).where(~is_resent)
         self.table.replace(
             rows.unionByName(kept, allowMissingColumns=True),

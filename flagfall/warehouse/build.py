@@ -78,13 +78,15 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
             revenue.cast("double").alias("revenue"),
         )
 
+    names = [*DIMENSIONS, *MARTS]
+    tables = dict(zip(names, run_together(warehouse.spark, [partial(warehouse.table, name) for name in names])))
     of_trips = F.count("*"), sum_in_cents("total_amount")
     of_groups = or_zero(F.sum("total_trips")), sum_in_cents("gross_revenue")
     parts = [
         *[totals(warehouse.spark.table(name), name, "view", *of_trips) for name in VIEWS],
-        *[totals(warehouse.table(name), name, "table", F.lit(None), F.lit(None)) for name in DIMENSIONS],
+        *[totals(tables[name], name, "table", F.lit(None), F.lit(None)) for name in DIMENSIONS],
         totals(warehouse.facts(), FACT_TABLE, "incremental", *of_trips),
-        *[totals(warehouse.table(name), name, "table", *of_groups) for name in MARTS],
+        *[totals(tables[name], name, "table", *of_groups) for name in MARTS],
     ]
     return reduce(DataFrame.union, parts)
 

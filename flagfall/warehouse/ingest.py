@@ -55,6 +55,12 @@ def load_rows(raw: RawTable, rows: DataFrame) -> dict[str, int]:
     return raw.append([rows.where(~F.col(SOURCE_FILE).isin(list(raw.files())))])
 
 
+def import_raw_tables(warehouse: Warehouse, source: TripData) -> None:
+    """Load the files that an extract or another warehouse has in its raw tables and this one lacks."""
+    loads = [partial(load_rows, table, source.raw(feed)) for feed, table in warehouse.raw_tables.items()]
+    run_together(warehouse.spark, loads)
+
+
 def landed_month(spark: SparkSession, landing_dir: str, month: str) -> dict[Feed, DataFrame]:
     """The rows of one month's file, for each feed that has published it."""
     landing = Folder(spark, landing_dir)

@@ -21,6 +21,8 @@ from flagfall.warehouse.merge import apply_changes
 
 def rebuild_months(warehouse: Warehouse, first: str, last: str) -> list[str]:
     """Derive the fact table's pickup months from first through last anew, and return them."""
+    if not any(warehouse.last_loads().values()):
+        raise ValueError(f"{warehouse.folder.path} has no raw tables to rebuild from")
     months = month_range(first, last)
     warehouse.fact_table.replace_months(trip_facts(warehouse.staged_in(months), warehouse.zones()), months)
     return months

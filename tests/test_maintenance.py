@@ -133,6 +133,14 @@ def test_rebuilding_months_leaves_all_others_as_stored_despite_stops(grown):
     assert distances(grown) == [1.0, 2.1, 3.1, 4.0, 5.0, 6.0, 7.0]
 
 
+def test_months_are_not_rebuilt_from_raw_tables_that_were_never_loaded(spark, zones):
+    warehouse = Warehouse.create(spark)
+    warehouse.fact_table.overwrite(trip_facts(staged_rows(spark, HISTORY), zones))
+    with pytest.raises(ValueError, match="no raw tables"):
+        rebuild_months(warehouse, "2024-01", "2024-05")
+    assert distances(warehouse) == STORED
+
+
 @pytest.fixture
 def editions(spark):
     resent = [{**MAY, "trip_distance": 4.1}, trip("2024-05-11 08:00:00", trip_distance=6.0)]

@@ -1,6 +1,7 @@
 """Load, build, check and query a warehouse of taxi trips."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -15,6 +16,7 @@ from flagfall.sources.landing import FIRST_MONTH, month_range
 from flagfall.streaming.inbox import catch_up, follow, read_feeds
 from flagfall.streaming.jobs import JOB_NAMES, streaming_job
 from flagfall.warehouse import repairs
+from flagfall.warehouse.audit import audit_fact_table
 from flagfall.warehouse.build import control_totals, full_build, monthly_refresh, publish_and_validate
 from flagfall.warehouse.increments import merge_after_mark, merge_new_files
 from flagfall.warehouse.ingest import import_raw_tables, landed_month, load_landing
@@ -49,9 +51,7 @@ ARGUMENTS = {
 def load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the landed monthly files that the raw tables lack."""
     added = load_landing(Warehouse.create(spark, options.warehouse), options.landing, options.as_of, options.since)
-    for name, rows in sorted(added.items()):
-        print(f"{name}: {rows} rows")
-    print(f"{len(added)} files loaded")
+    print(f"{len(added)} files with {sum(added.values())} rows loaded")
 
 
 def build(spark: SparkSession, options: argparse.Namespace) -> Verdict:
@@ -81,6 +81,12 @@ def check(spark: SparkSession, options: argparse.Namespace) -> Verdict:
     return store_report(warehouse, results)
 
 
+def audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the months in which the fact table differs from a full build."""
+    months = audit_fact_table(Warehouse(spark, options.warehouse))
+    _deliver(months.where(~F.col("is_current")).orderBy("pickup_month"), options.output)
+
+
 def rebuild_months(spark: SparkSession, options: argparse.Namespace) -> Verdict:
     """Derive some pickup months of the fact table anew from the raw tables."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -135,6 +141,7 @@ COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], Verdict | None], tup
     build: ("warehouse", "--zones", "--source"),
     refresh: ("warehouse", "landing", "--zones", "--as-of", "--after-mark"),
     check: ("warehouse", "--staging-only"),
+    audit: ("warehouse", "--output"),
     rebuild_months: ("warehouse", "first", "last"),
     replace_files: ("warehouse", "landing", "month"),
     restate_zones: ("warehouse", "zones"),
@@ -148,6 +155,8 @@ COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], Verdict | None], tup
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. The exit status is 1 if it ran checks and one of them failed."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("flagfall").setLevel(logging.INFO)
     verdict = options.command(spark or build_session(), options)
     if verdict is None:
         return 0

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 16 * 2**20
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_ROWS = 250_000
 
 
 def is_small(rows: DataFrame) -> bool:

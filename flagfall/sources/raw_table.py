@@ -1,5 +1,6 @@
 """The stored raw table of a feed: every row of every loaded file, unchanged."""
 
+import logging
 from collections.abc import Collection, Sequence
 from functools import reduce
 from typing import Any
@@ -13,6 +14,8 @@ from flagfall.operators.evolution import fit_to_schema, widen_schema
 from flagfall.sources.feeds import SOURCE_FILE, Feed
 from flagfall.sources.monthly_table import MONTH, Month, MonthlyTable
 
+log = logging.getLogger(__name__)
+
 LOAD = "load_id"
 
 
@@ -65,6 +68,7 @@ class RawTable:
         if added or not self.table.exists():
             files.update({name: files.get(name, 0) + count for name, count in added.items()})
             self.table.fill(rows, self._folders_of(load), last_load=load, files=files, **notes)
+            log.info("%s: load %d added %s", self.feed.raw_table, load, added)
         return added
 
     def replace_files(self, editions: DataFrame) -> None:
@@ -80,12 +84,16 @@ class RawTable:
             last_load=load,
             files={**self.files(), **counts},
         )
+        log.info("%s: load %d replaced %s", self.feed.raw_table, load, counts)
 
     def _next_load(self, parts: Sequence[DataFrame]) -> tuple[int, DataFrame]:
         pickup = StructType([self.feed.schema[self.feed.pickup_column]])
-        schema = widen_schema(self.schema(), [*(part.schema for part in parts), pickup], declared=self.feed.schema)
+        stored = self.schema()
+        schema = widen_schema(stored, [*(part.schema for part in parts), pickup], declared=self.feed.schema)
         if taken := {MONTH, LOAD} & set(schema.names):
             raise ValueError(f"column names {sorted(taken)} are reserved for the table's folders")
+        if stored.names and (new_columns := schema.names[len(stored) :]):
+            log.info("%s: new columns %s", self.feed.raw_table, new_columns)
         load = self.last_load() + 1
         rows = reduce(DataFrame.union, [fit_to_schema(part, schema) for part in parts])
         return load, rows.withColumn(LOAD, F.lit(load))

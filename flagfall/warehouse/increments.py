@@ -5,6 +5,8 @@ and ends up equal to a full build. :func:`merge_after_mark` takes only trips lat
 stored one, so it never changes history, but it misses late rows; :func:`trips_left_behind` lists them.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from flagfall.sources.monthly_table import Month, MonthlyTable
 from flagfall.warehouse.merge import merge_trips
 from flagfall.warehouse.models import build_fact_table, build_marts
 
+log = logging.getLogger(__name__)
+
 
 def merge_new_files(warehouse: Warehouse) -> None:
     """Upsert the trips of the loads that the fact table has not seen. Builds the table if there is none."""
@@ -37,7 +41,9 @@ def merge_after_mark(warehouse: Warehouse) -> None:
     # A half-finished merge has already moved the latest pickup, so its mark is kept until it is done.
     mark = table.notes().get("open_mark") or _stored_mark(table)
     if mark is None:
+        log.warning("the fact table has no pickup time to take as the mark, so nothing is merged")
         return
+    log.info("merging trips picked up after %s", mark)
     table.note(open_mark=mark)
     loaded_months = {month for raw in warehouse.raw_tables.values() for month in raw.table.months() if month}
     recent = warehouse.staged_in([month for month in loaded_months if month >= mark[: len("YYYY-MM")]])

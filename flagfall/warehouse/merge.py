@@ -1,5 +1,6 @@
 """Merging trips into the stored fact table while rewriting as few months as possible."""
 
+import logging
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from flagfall.plans.facts import earns_revenue, precedence, survivors, trip_fact
 from flagfall.sources.monthly_table import MonthlyTable, in_months
 from flagfall.sources.scratch import materialize, work_folder
 
+log = logging.getLogger(__name__)
+
 
 def merge_trips(table: MonthlyTable, staged: DataFrame, zones: DataFrame, **notes: Any) -> None:
     """Upsert the fact rows of some staged rows; a stored trip yields only to a copy that would survive it.
@@ -22,6 +25,7 @@ def merge_trips(table: MonthlyTable, staged: DataFrame, zones: DataFrame, **note
         table.overwrite(incoming, **notes)
         return
     arrivals = table.count_by_month(paid)
+    log.info("merging paid rows by month: %s", arrivals)
     shared_months = arrivals.keys() & table.months()
     if not shared_months:
         table.append(incoming, **notes)
@@ -43,6 +47,7 @@ def apply_changes(table: MonthlyTable, added: DataFrame, removed: DataFrame, **n
     removals = table.count_by_month(removed)
     is_rewritten = in_months(table.month, removals)
     if removals:
+        log.info("rewriting months that lose or correct trips: %s", removals)
         gone = broadcast_if_few(removed.select("trip_id"), sum(removals.values()))
         kept = table.read(removals).join(gone, "trip_id", "left_anti")
         table.replace_months(kept.unionByName(added.where(is_rewritten)), removals)

@@ -4,6 +4,7 @@ The functions named after a model build just that model and what it depends on f
 ``data_dir``, and return it as published. Without ``warehouse_dir`` they use a temporary warehouse.
 """
 
+import logging
 from collections.abc import Iterable
 from functools import partial
 
@@ -18,6 +19,8 @@ from flagfall.session import run_together
 from flagfall.sources.feeds import FEEDS, GREEN, YELLOW
 from flagfall.sources.zone_list import read_zone_list
 
+log = logging.getLogger(__name__)
+
 ALL_TRIPS_VIEW = "int_trips_unioned"
 VIEWS = {**{feed.staging_model: (feed,) for feed in FEEDS}, ALL_TRIPS_VIEW: FEEDS}
 DIMENSIONS = (ZONE_TABLE, HOUR_TABLE)
@@ -58,6 +61,7 @@ def build_hour_dimension(warehouse: Warehouse, source: TripData) -> DataFrame:
 
 def build_fact_table(warehouse: Warehouse, source: TripData, zones: DataFrame) -> None:
     """Replace the fact table with the facts of all raw rows."""
+    log.info("building %s", FACT_TABLE)
     merged_loads = warehouse.last_loads() if source.folder.path == warehouse.folder.path else {}
     warehouse.fact_table.overwrite(trip_facts(source.staged(), zones), merged_loads=merged_loads)
 
@@ -124,6 +128,7 @@ def _with_fact_table(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 
 
 def _build_mart(warehouse: Warehouse, name: str) -> DataFrame:
+    log.info("building %s", name)
     rows = MARTS[name](warehouse.facts())
     if name != REVENUE_MART:
         return warehouse.publish(name, rows)

@@ -11,6 +11,7 @@ from flagfall.operators.changes import CHANGE
 from flagfall.plans import marts
 from flagfall.plans.facts import trip_facts
 from flagfall.sources.feeds import GREEN, YELLOW
+from flagfall.warehouse.audit import audit_fact_table
 from flagfall.warehouse.build import control_totals, full_build, monthly_refresh
 from flagfall.warehouse.increments import merge_after_mark, merge_new_files, refresh_revenue_mart, trips_left_behind
 from flagfall.warehouse.ingest import load_rows
@@ -133,6 +134,17 @@ def test_rebuilding_months_leaves_all_others_as_stored_despite_stops(grown):
     assert distances(grown) == [1.0, 2.1, 3.1, 4.0, 5.0, 6.0, 7.0]
 
 
+def test_the_audit_names_the_months_with_a_missing_or_outdated_trip(grown):
+    assert tuples(audit_fact_table(grown)) == [
+        (None, 1, 2, False),
+        ("2024-01", 1, 1, True),
+        ("2024-02", 1, 1, True),
+        ("2024-03", 1, 1, False),
+        ("2024-05", 1, 3, False),
+        ("2024-06", 0, 1, False),
+    ]
+
+
 def test_months_are_not_rebuilt_from_raw_tables_that_were_never_loaded(spark, zones):
     warehouse = Warehouse.create(spark)
     warehouse.fact_table.overwrite(trip_facts(staged_rows(spark, HISTORY), zones))

@@ -2,8 +2,9 @@
 
 import argparse
 import logging
+import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,22 +25,31 @@ from flagfall.warehouse.models import checked_zone_list, open_for_sql
 
 SHOWN_ROWS = 40
 
+# Exit statuses. Python itself ends with 1 after a crash, which is the only case worth a retry.
+SUCCESS, BAD_ARGUMENTS, CHECKS_FAILED = 0, 2, 3
+
+
+def month(text: str) -> str:
+    """An argument of the form ``YYYY-MM``."""
+    return f"{datetime.strptime(text, '%Y-%m'):%Y-%m}"
+
+
 ARGUMENTS = {
     "warehouse": {"help": "folder of the warehouse's tables"},
     "landing": {"help": "folder that holds raw/FEED/YYYY/MM/FEED_tripdata_YYYY-MM.parquet"},
     "inbox": {"help": "folder with a subfolder of arriving Parquet files for each feed"},
     "data": {"help": "a warehouse, or an extract of <table>.parquet files"},
     "zones": {"help": "CSV file of the zone list"},
-    "month": {"help": "YYYY-MM"},
-    "first": {"help": "first month, as YYYY-MM"},
-    "last": {"help": "last month, as YYYY-MM"},
+    "month": {"type": month, "help": "YYYY-MM"},
+    "first": {"type": month, "help": "first month, as YYYY-MM"},
+    "last": {"type": month, "help": "last month, as YYYY-MM"},
     "job": {"choices": JOB_NAMES},
     "name": {"choices": REPORTS, "metavar": "name", "help": "one of the reports below"},
     "statement": {"help": "Spark SQL over the models, such as fct_trips"},
     "--zones": {"help": "CSV file of the zone list (default: keep the present one)"},
     "--source": {"help": "first import the raw rows and zones of this extract or warehouse"},
-    "--since": {"default": FIRST_MONTH, "help": "first month to load (default: %(default)s)"},
-    "--as-of": {"default": f"{date.today():%Y-%m}", "help": "last month to load (default: this month)"},
+    "--since": {"type": month, "default": FIRST_MONTH, "help": "first month to load (default: %(default)s)"},
+    "--as-of": {"type": month, "default": f"{date.today():%Y-%m}", "help": "last month to load (default: this month)"},
     "--after-mark": {"action": "store_true", "help": "merge only trips later than the latest stored pickup"},
     "--staging-only": {"action": "store_true", "help": "leave out the checks of the fact table"},
     "--follow": {"action": "store_true", "help": "keep running instead of stopping when all files are done"},
@@ -153,16 +163,20 @@ COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], Verdict | None], tup
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit status is 1 if it ran checks and one of them failed."""
+    """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("flagfall").setLevel(logging.INFO)
-    verdict = options.command(spark or build_session(), options)
+    try:
+        verdict = options.command(spark or build_session(), options)
+    except FileNotFoundError as missing:
+        print(f"flagfall: error: {missing}", file=sys.stderr)
+        return BAD_ARGUMENTS
     if verdict is None:
-        return 0
+        return SUCCESS
     _show(verdict.report.where(F.col("status") != "pass"))
     print(f"{verdict.errors} checks failed, {verdict.warnings} warned")
-    return 0 if verdict.passed else 1
+    return SUCCESS if verdict.passed else CHECKS_FAILED
 
 
 def _parser() -> argparse.ArgumentParser:

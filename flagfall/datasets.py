@@ -163,6 +163,8 @@ class Warehouse(TripData):
         return stage({feed: self.raw(feed) for feed in feeds or FEEDS})
 
     def zones(self) -> DataFrame:
+        if not self.folder.has(ZONE_TABLE):
+            raise FileNotFoundError(f"{self.folder.path} has no zones yet: build it with a zone list first")
         return self.table(ZONE_TABLE)
 
     def hours(self) -> DataFrame:

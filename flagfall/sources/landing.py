@@ -47,6 +47,8 @@ def expected_files(feed: Feed, as_of: str, first: str = FIRST_MONTH) -> list[Mon
 
 def published_files(landing: Folder, feed: Feed, as_of: str, first: str = FIRST_MONTH) -> dict[str, str]:
     """Path by name of the expected files that have landed. Anything else in the folder is ignored."""
+    if not landing.exists():
+        raise FileNotFoundError(f"there is no landing folder at {landing.path}")
     expected = expected_files(feed, as_of, first)
     return {file.file_name: landing / file.object_path for file in expected if landing.has(file.object_path)}
 

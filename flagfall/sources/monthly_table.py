@@ -105,14 +105,11 @@ class MonthlyTable:
         )
         self._journal.record(schema=rows.schema.jsonValue(), **notes)
 
-    def fill(self, rows: DataFrame, partitions: Collection[str], **notes: Any) -> None:
-        """Write rows into partitions that hold nothing worth keeping, such as a stopped write.
-
-        Those of the listed partitions that get no rows end up empty.
-        """
-        self._finish_replacement()
-        self._overwrite_partitions(self._arranged(rows), emptied=partitions)
-        self._journal.record(schema=rows.schema.jsonValue(), **notes)
+    def truncate(self, partitions: Collection[str], like: DataFrame) -> None:
+        """Overwrite partitions with no rows, in files that have the columns of ``like``."""
+        nothing = like.drop(*self._partition_columns).limit(0)
+        writes = [partial(nothing.write.parquet, self.folder / name, mode="overwrite") for name in partitions]
+        run_together(self.spark, writes)
 
     def replace(self, rows: DataFrame, partitions: Collection[str], gather: bool = False, **notes: Any) -> None:
         """Swap partitions for new rows, which may be computed from them, all at once or not at all.
@@ -169,17 +166,11 @@ class MonthlyTable:
     def _finish_replacement(self) -> None:
         notes = self.notes()
         if replacement := notes.get("replacement"):
-            self._overwrite_partitions(self._scan(self.folder / replacement["rows"], notes), replacement["emptied"])
+            rows = self._scan(self.folder / replacement["rows"], notes)
+            self.truncate(replacement["emptied"], like=rows)
+            self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, mode="overwrite")
             self._journal.record(replacement=None)
 
-    def _overwrite_partitions(self, rows: DataFrame, emptied: Collection[str]) -> None:
-        if emptied:
-            # A dynamic overwrite leaves alone the partitions that it has no rows for.
-            nothing = rows.drop(*self._partition_columns).where(F.lit(False))
-            writes = [partial(nothing.write.parquet, self.folder / name, mode="overwrite") for name in emptied]
-            run_together(self.spark, writes)
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, mode="overwrite")
-
     def _arranged(self, rows: DataFrame, gather: bool = False) -> DataFrame:
         dated = rows.select("*", self.month)
         if gather or parallelism(self.spark) > MAX_UNGATHERED_TASKS:

@@ -24,7 +24,7 @@ class RawTable:
 
     Each write is a numbered *load* with its own folder inside every month it touches. A load counts
     only once the journal names it, so a file is in the table wholly or not at all. The next attempt
-    after a stop gets the same number and thereby overwrites whatever the stopped one left. The
+    after a stop gets the same number, and first empties the folders that the stopped one left. The
     numbers also let later jobs read just the loads they have not seen.
     """
 
@@ -67,7 +67,8 @@ class RawTable:
         added, files = _rows_per_file(rows), self.files()
         if added or not self.table.exists():
             files.update({name: files.get(name, 0) + count for name, count in added.items()})
-            self.table.fill(rows, self._folders_of(load), last_load=load, files=files, **notes)
+            self.table.truncate(self._folders_of(load), like=rows)
+            self.table.append(rows, last_load=load, files=files, **notes)
             log.info("%s: load %d added %s", self.feed.raw_table, load, added)
         return added
 

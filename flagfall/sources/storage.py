@@ -22,6 +22,10 @@ class Folder:
         """Make the folder and its parents, unless it is there."""
         self._files.mkdirs(self._locate())
 
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._files.exists(self._locate())
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of that relative name exists."""
         return self._files.exists(self._locate(name))

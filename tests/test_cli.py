@@ -3,7 +3,7 @@
 import pytest
 
 from flagfall.catalog import REPORTS
-from flagfall.cli import main
+from flagfall.cli import BAD_ARGUMENTS, CHECKS_FAILED, main
 from flagfall.datasets import Warehouse
 from flagfall.sources.feeds import GREEN
 from tests.builders import land, trip, tuples
@@ -27,8 +27,8 @@ def test_the_life_of_a_warehouse(spark, tmp_path, capsys):
     assert revenue() == [(1, "Hill", 12.0)]
 
     land(landing, "2024-02", [trip("2024-02-01 08:00:00", vendorid=None)], GREEN)
-    assert run("refresh", landing, "--as-of", "2024-02") == 1
-    assert run("check", "--staging-only") == 1
+    assert run("refresh", landing, "--as-of", "2024-02") == CHECKS_FAILED
+    assert run("check", "--staging-only") == CHECKS_FAILED
     assert "1 checks failed" in capsys.readouterr().out
 
     land(landing, "2024-02", [trip("2024-02-01 08:00:00", total_amount=20.0)], GREEN)
@@ -45,6 +45,15 @@ def test_the_life_of_a_warehouse(spark, tmp_path, capsys):
     assert "16.0" in capsys.readouterr().out
 
 
+def test_mistaken_arguments_are_named(spark, tmp_path, capsys):
+    assert main(["load", str(tmp_path), str(tmp_path / "misspelt")], spark) == BAD_ARGUMENTS
+    assert main(["build", str(tmp_path)], spark) == BAD_ARGUMENTS
+    with pytest.raises(SystemExit):
+        main(["compact", str(tmp_path), "2024-01", "2024-13"], spark)
+    complaints = capsys.readouterr().err
+    assert all(part in complaints for part in ("no landing folder", "no zones yet", "invalid month"))
+
+
 def test_help_lists_every_report(capsys):
     with pytest.raises(SystemExit):
         main(["report", "--help"])

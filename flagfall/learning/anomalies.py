@@ -33,7 +33,7 @@ def train_anomaly_model(trips: DataFrame, model_dir: str) -> None:
         return F.struct(centre.alias("centre"), spread.alias("spread"))
 
     norms = trips.groupBy(PEERS).agg(*[norm(trait).alias(f"usual_{name}") for name, trait in _traits().items()])
-    norms.write.parquet(model_dir, mode="overwrite")
+    norms.write.parquet(model_dir)
 
 
 def anomaly_scores(trips: DataFrame, model_dir: str) -> DataFrame:

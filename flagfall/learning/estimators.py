@@ -28,7 +28,7 @@ def picked_up_before(day: date) -> Column:
 
 
 def model_location(spark: SparkSession, model_dir: str | None) -> str:
-    """The given location, or a temporary one."""
+    """The given location, or a temporary one. It must be new: a stored model is never overwritten."""
     return model_dir or scratch_folder(spark, "model") / "model"
 
 
@@ -74,7 +74,7 @@ def fit_classifier(examples: DataFrame, categories: Sequence[str], model_dir: st
             )
             # This penalty is a standard normal prior on each weight, which fades as examples accumulate.
             regression = LogisticRegression(
-                weightCol="weight", regParam=1 / sum(sizes.values()), standardization=False, maxIter=40, tol=1e-4
+                weightCol="weight", regParam=1 / sum(sizes.values()), standardization=False, maxIter=20, tol=1e-4
             )
             stages += Pipeline(stages=[hasher, regression]).fit(indexed).stages
         _store(stages, model_dir)
@@ -99,4 +99,4 @@ def _appending(column: str) -> SQLTransformer:
 
 
 def _store(stages: list, model_dir: str) -> None:
-    PipelineModel(stages).write().overwrite().save(model_dir)
+    PipelineModel(stages).save(model_dir)

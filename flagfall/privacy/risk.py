@@ -85,7 +85,7 @@ def weekly_patterns(trips: DataFrame, min_weeks: int = 4, slot_minutes: int = 15
 
 
 def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many trips are singled out by place and time, to judge what masking achieves."""
+    """How many trips are singled out by place and time, to show what masking achieves."""
     data = open_trips(spark, data_dir)
     return crowd_sizes(data.facts("pickup_datetime", *ROUTE), data.zones())
 

@@ -50,7 +50,7 @@ class MonthlyTable:
         self.month = month.alias(MONTH)
         self._partition_columns = [MONTH, *split_by]
         self._cluster_by = cluster_by
-        self._journal = Journal(spark, self.folder / "_journal")
+        self._journal = Journal(spark, self.folder / JOURNAL)
 
     def exists(self) -> bool:
         """Whether a first write has been completed."""
@@ -66,9 +66,10 @@ class MonthlyTable:
         self._journal.record(**notes)
 
     def months(self) -> list[Month]:
-        """The months that have a folder, oldest first."""
-        values = [name.removeprefix(f"{MONTH}=") for name in self.folder.find(f"{MONTH}=*")]
-        return [None if value == NULL_FOLDER else value for value in values]
+        """The months that have a folder, or will once a replacement is finished; oldest first."""
+        arriving = (self.notes().get("replacement") or {}).get("filled", [])
+        folders = {*self.folder.find(f"{MONTH}=*"), *[partition.split("/")[0] for partition in arriving]}
+        return [None if name == _folder_of(None) else name.removeprefix(f"{MONTH}=") for name in sorted(folders)]
 
     def count_by_month(self, rows: DataFrame) -> dict[Month, int]:
         """The months in which the given rows belong, with the number of rows for each."""
@@ -80,16 +81,17 @@ class MonthlyTable:
         return [row[0] for row in found.select(self._partition()).collect()]
 
     def read(self, months: Collection[Month] | None = None) -> DataFrame:
-        """The stored rows; with ``months``, only those folders are scanned."""
-        rows = self._stored()
-        return (rows if months is None else rows.where(in_months(F.col(MONTH), months))).drop(MONTH)
+        """The stored rows; with ``months``, no other folder is even listed."""
+        return self._stored(months).drop(MONTH)
 
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
         """The rows of some partitions."""
         return self._stored().where(self._partition().isin(list(partitions))).drop(MONTH)
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
-        """Replace the whole table, notes included."""
+        """Replace the whole table, notes included. A folder that holds anything else is refused."""
+        if strangers := [name for name in self.folder.find("*") if not name.startswith((f"{MONTH}=", "_", "."))]:
+            raise FileExistsError(f"{self.folder.path} is not a table of months: it holds {strangers}")
         self._writer(self._arranged(rows)).option("partitionOverwriteMode", "static").parquet(
             self.folder.path, mode="overwrite"
         )
@@ -99,7 +101,7 @@ class MonthlyTable:
         """Add rows without rewriting any. A stop while Spark commits may leave some of them added."""
         self._finish_replacement()
         # With the default attempt id, this job would also commit the tasks that a killed job left.
-        attempt = random.randrange(1, 2**31)
+        attempt = random.SystemRandom().randrange(1, 2**31)
         self._writer(self._arranged(rows)).option("mapreduce.job.application.attempt.id", attempt).parquet(
             self.folder.path, mode="append"
         )
@@ -137,24 +139,29 @@ class MonthlyTable:
 
     def replace_months(self, rows: DataFrame, months: Collection[Month], gather: bool = False, **notes: Any) -> None:
         """:meth:`replace` for a table that is split by month only."""
-        self.replace(rows, [f"{MONTH}={month or NULL_FOLDER}" for month in months], gather, **notes)
+        self.replace(rows, list(map(_folder_of, months)), gather, **notes)
 
     def compact(self, months: Collection[Month]) -> None:
         """Rewrite months that many small appends have scattered over many files."""
         self.replace_months(self.read(months), months, gather=True)
 
-    def _stored(self) -> DataFrame:
+    def _stored(self, months: Collection[Month] | None = None) -> DataFrame:
         notes = self.notes()
         if "schema" not in notes:
             raise FileNotFoundError(f"no table has been written to {self.folder.path}")
-        rows = self._scan(self.folder.path, notes)
+        rows = self._scan(self.folder.path, notes, months)
         if replacement := notes.get("replacement"):
             untouched = rows.where(~self._partition().isin(replacement["filled"] + replacement["emptied"]))
-            return untouched.unionByName(self._scan(self.folder / replacement["rows"], notes))
+            return untouched.unionByName(self._scan(self.folder / replacement["rows"], notes, months))
         return rows
 
-    def _scan(self, path: str, notes: dict[str, Any]) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(notes["schema"]).add(MONTH, StringType())).parquet(path)
+    def _scan(self, path: str, notes: dict[str, Any], months: Collection[Month] | None = None) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(notes["schema"]).add(MONTH, StringType()))
+        if months is None:
+            return reader.parquet(path)
+        base = Folder(self.spark, path)
+        present = [base / name for name in sorted(set(map(_folder_of, months))) if base.has(name)]
+        return reader.option("basePath", path).parquet(*present)
 
     def _partition(self) -> Column:
         levels = [
@@ -181,3 +188,7 @@ class MonthlyTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         ordered = rows.sortWithinPartitions(*self._partition_columns, *self._cluster_by)
         return ordered.write.partitionBy(*self._partition_columns)
+
+
+def _folder_of(month: Month) -> str:
+    return f"{MONTH}={month or NULL_FOLDER}"

@@ -67,10 +67,11 @@ def test_filters_reach_the_scan_through_the_deduplication(spark, sample_extract)
 
 def test_months_and_loads_prune_folders(spark):
     raw = Warehouse.create(spark).raw_tables[YELLOW]
-    load_rows(raw, raw_rows(spark, [trip()]))
-    pruning = scan_details(raw.read(["2024-01", None]), "PartitionFilters")
-    assert "pickup_month" in pruning
-    assert "load_id" in pruning
+    load_rows(raw, raw_rows(spark, [trip(), trip("2024-02-01 08:00:00")]))
+    january = raw.read(["2024-01", None])
+    assert ["pickup_month=2024-01" in path for path in january.inputFiles()] == [True]
+    assert "load_id" in scan_details(january, "PartitionFilters")
+    assert raw.read(["2030-01"]).isEmpty()
 
 
 def test_a_dimension_too_large_to_broadcast_is_joined_all_the_same(extract):

@@ -1,5 +1,6 @@
 """Stored tables survive a stop at any point, and intermediate results stay on shared storage."""
 
+import shutil
 from types import SimpleNamespace
 from unittest import mock
 
@@ -49,8 +50,9 @@ def test_readers_see_a_stopped_replacement_wholly_or_not_at_all(table):
 def test_a_month_lost_in_the_middle_of_a_swap_is_restored_by_the_next_write(spark, table, tmp_path):
     with pytest.raises(Stopped), stop_before_journal_entry(2):
         raise_two_months_and_empty_one(table)
-    frame(spark, COLUMNS, []).write.parquet(str(tmp_path / "pickup_month=2024-01"), mode="overwrite")
-    assert tuples(table.read()) == AFTER
+    shutil.rmtree(tmp_path / "pickup_month=2024-01")
+    assert "2024-01" in table.months()
+    assert tuples(table.read()) == tuples(table.read(table.months())) == AFTER
 
     table.append(frame(spark, COLUMNS, [("2024-04", 4)]))
     assert tuples(spark.read.parquet(str(tmp_path)), "month", "amount") == [*AFTER, ("2024-04", 4)]
@@ -78,6 +80,13 @@ def test_a_session_with_many_tasks_gathers_months_as_it_writes(spark, table, tmp
     assert len(data_files(tmp_path / "pickup_month=2024-04")) == 1
 
 
+def test_a_folder_with_other_content_is_not_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        MonthlyTable(spark, str(tmp_path), F.col("month")).overwrite(frame(spark, COLUMNS, BEFORE))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_reading_a_table_that_was_never_written_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         MonthlyTable(spark, str(tmp_path), F.col("month")).read()

@@ -76,7 +76,7 @@ class Extract(TripData):
 
     def revised_zones(self) -> DataFrame:
         """The next edition of the zone dimension."""
-        return zone_dimension(self.table("taxi_zone_revision", ZONE_LIST_SCHEMA))
+        return self._zones_in("taxi_zone_revision")
 
     def raw(self, feed: Feed) -> DataFrame:
         return self.table(feed.raw_table)
@@ -85,7 +85,7 @@ class Extract(TripData):
         return stage({feed: self.table(feed.raw_table, feed.schema) for feed in feeds or FEEDS})
 
     def zones(self) -> DataFrame:
-        return zone_dimension(self.table("taxi_zone_lookup", ZONE_LIST_SCHEMA))
+        return self._zones_in("taxi_zone_lookup")
 
     def hours(self) -> DataFrame:
         return hour_dimension(self.staged())
@@ -98,6 +98,9 @@ class Extract(TripData):
     def reusable(self, facts: DataFrame) -> DataFrame:
         return materialize(facts)
 
+    def _zones_in(self, table: str) -> DataFrame:
+        return zone_dimension(self.table(table, ZONE_LIST_SCHEMA.lower()))
+
 
 class Warehouse(TripData):
     """A folder of the tables that this library maintains. Facts are read as stored."""

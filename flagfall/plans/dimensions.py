@@ -16,8 +16,8 @@ ZONE_NAMES = ("pu_borough", "pu_zone", "do_borough", "do_zone")
 
 def zone_dimension(zone_list: DataFrame) -> DataFrame:
     """One row per zone. Names are not unique; ``location_id`` is."""
-    zones = zone_list.select("LocationID", "Borough", "Zone", "service_zone")
-    return zones.toDF("location_id", "borough", "zone", "service_zone")
+    zones = zone_list.toDF(*[name.lower() for name in zone_list.columns])
+    return zones.selectExpr("locationid AS location_id", "borough", "zone", "service_zone")
 
 
 def hour_dimension(staged: DataFrame) -> DataFrame:

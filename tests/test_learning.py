@@ -20,6 +20,8 @@ from flagfall.sources.feeds import FEEDS
 from tests.builders import frame, staged_rows, trip, trip_table, tuples, values
 from tests.comparison import sql_rows
 
+PROFILE_COLUMNS = "location_id bigint, total_trips bigint, peak_hour bigint, profile array<double>"
+
 BASELINES = """
 SELECT median(fare_amount), median(trip_duration_min), mode(rate_code_id)
 FROM $fct_trips WHERE pickup_datetime < '2025-01-01'
@@ -141,10 +143,16 @@ def test_zone_clusters_are_tight_and_their_distances_exact(spark, odd_extract):
     assert (found.distance**2).sum() < 0.75 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_clusters_do_not_depend_on_the_order_of_the_profiles(spark):
+    draw = random.Random(8)
+    profiles = [(zone, 20, 0, [draw.random(), draw.random()]) for zone in range(60)]
+    first, second = (cluster_profiles(frame(spark, PROFILE_COLUMNS, rows)) for rows in (profiles, profiles[::-1]))
+    assert tuples(first, "location_id", "cluster_id") == tuples(second, "location_id", "cluster_id")
+
+
 @pytest.mark.parametrize(("zone_count", "cluster_count"), [(0, 0), (3, 3), (6, 4)])
 def test_identical_profiles_still_fill_every_cluster(spark, zone_count, cluster_count):
-    columns = "location_id bigint, total_trips bigint, peak_hour bigint, profile array<double>"
-    profiles = frame(spark, columns, [(zone, 20, 0, [1.0, 0.0]) for zone in range(zone_count)])
+    profiles = frame(spark, PROFILE_COLUMNS, [(zone, 20, 0, [1.0, 0.0]) for zone in range(zone_count)])
     assert len(set(values(cluster_profiles(profiles), "cluster_id"))) == cluster_count
 
 

@@ -4,11 +4,11 @@ Events are first counted per instant, and the axis is cut into spans that are sw
 other, so neither a busy key nor a much-used timestamp ends up in one task.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flagfall.functions.arithmetic import whole_quotient
-from flagfall.functions.clock import hour_start
+from flagfall.functions.clock import MICROS_PER_MINUTE, micros
 
 # The longer a span, the fewer events have to be seen in two spans, but the more one task has to sort.
 HORIZONS_PER_SPAN = 6
@@ -41,50 +41,49 @@ def daily_peaks(intervals: DataFrame, key: str, start: str, end: str) -> DataFra
 
     Returns the key, ``day``, the number ``started`` that day, the ``peak`` and the earliest instant
     ``peak_at`` at which it holds. Intervals from earlier days count for as long as they last.
+
+    A *stretch* of time is summed up by its ``net`` change in open intervals and the ``high`` it reaches
+    on the way. Instants are merged into minutes and those into days, so that only one row per day has
+    to be put in order across a key's whole history.
     """
-    hours = _hourly_sweeps(intervals, key, start, end)
-    # One row per hour is all that has to be put in order across a key's whole history.
-    so_far = Window.partitionBy(key).orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
-    hours = hours.withColumn("opening", F.sum("net").over(so_far) - F.col("net"))
-    days = hours.groupBy(key, F.col("hour").cast("date").alias("day")).agg(
-        F.sum("started").alias("started"),
-        F.min_by("opening", "hour").alias("opening"),
-        F.min("first_at").alias("first_at"),
-        _highest(F.col("opening") - F.col("high.negated"), F.col("high.at")),
-    )
-    midnight, high = F.col("day").cast("timestamp_ntz"), -F.col("high.negated")
-    opens_at_peak = (F.col("first_at") > midnight) & (F.col("opening") >= high)
+    instants, first_at = _instants(intervals, key, start, end), F.col("first_at")
+    minutes = _merged_stretches(instants, key, whole_quotient(micros(first_at), MICROS_PER_MINUTE))
+    days = _merged_stretches(minutes, key, first_at.cast("date"))
+    days = days.withColumn("opening", _opening(Window.partitionBy(key)))
+
+    midnight = F.col("span").cast("timestamp_ntz")
+    opens_at_peak = (F.col("first_at") > midnight) & (F.col("high") <= 0)
     return days.where(F.col("started") > 0).select(
         key,
-        "day",
+        F.col("span").alias("day"),
         "started",
-        F.when(opens_at_peak, F.col("opening")).otherwise(high).alias("peak"),
-        F.when(opens_at_peak, midnight).otherwise(F.col("high.at")).alias("peak_at"),
+        (F.col("opening") + F.when(opens_at_peak, 0).otherwise(F.col("high"))).alias("peak"),
+        F.when(opens_at_peak, midnight).otherwise(F.col("high_at")).alias("peak_at"),
     )
 
 
-def _hourly_sweeps(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
-    """Each hour's net change and highest level, counted from zero at the start of the hour."""
-    ends = [F.struct(F.col(name).alias("at"), F.lit(step).alias("step")) for name, step in ((start, 1), (end, -1))]
-    instants = (
-        intervals.select(key, F.inline(F.array(*ends)))
-        .groupBy(key, "at")
-        .agg(F.sum("step").alias("net"), F.count_if(F.col("step") > 0).alias("started"))
-        .withColumn("hour", hour_start(F.col("at")))
-    )
-    so_far = Window.partitionBy("hour", key).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        instants.withColumn("level", F.sum("net").over(so_far))
-        .groupBy("hour", key)
-        .agg(
-            F.sum("net").alias("net"),
-            F.sum("started").alias("started"),
-            F.min("at").alias("first_at"),
-            _highest(F.col("level"), F.col("at")),
-        )
+def _instants(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """The shortest stretches: the instants at which intervals start or end."""
+    steps = {start: 1, end: -1}
+    ends = [F.struct(F.col(name).alias("first_at"), F.lit(step).alias("step")) for name, step in steps.items()]
+    instants = intervals.select(key, F.inline(F.array(*ends))).groupBy(key, "first_at")
+    counted = instants.agg(F.sum("step").alias("net"), F.count_if(F.col("step") > 0).alias("started"))
+    return counted.withColumns({"high": F.col("net"), "high_at": F.col("first_at")})
+
+
+def _merged_stretches(stretches: DataFrame, key: str, span: Column) -> DataFrame:
+    """One stretch for all those in the same ``span``. Of equal highs, the earliest counts."""
+    level = _opening(Window.partitionBy("span", key)) + F.col("high")
+    placed = stretches.withColumn("span", span).withColumn("level", level)
+    return placed.groupBy("span", key).agg(
+        F.min("first_at").alias("first_at"),
+        F.sum("net").alias("net"),
+        F.sum("started").alias("started"),
+        F.max("level").alias("high"),
+        F.min(F.struct(-F.col("level"), "high_at"))["high_at"].alias("high_at"),
     )
 
 
-def _highest(level: Column, at: Column) -> Column:
-    """Aggregate: the highest level and, among equals, the earliest instant."""
-    return F.min(F.struct((-level).alias("negated"), at.alias("at"))).alias("high")
+def _opening(group: WindowSpec) -> Column:
+    """The net change over the earlier stretches of the group."""
+    return F.sum("net").over(group.orderBy("first_at").rowsBetween(Window.unboundedPreceding, 0)) - F.col("net")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flagfall.datasets import open_trips
 from flagfall.functions.arithmetic import safe_ratio, whole_quotient
-from flagfall.functions.clock import MICROS_PER_SECOND, micros, weekday_name
+from flagfall.functions.clock import MICROS_PER_MINUTE, micros, weekday_name
 from flagfall.functions.predicates import has
 from flagfall.operators.joins import look_up
 from flagfall.plans.dimensions import ENDS
@@ -27,7 +27,7 @@ def crowd_sizes(trips: DataFrame, zones: DataFrame) -> DataFrame:
     trips = trips.where(has("pickup_datetime"))
     for end in ENDS:
         trips = look_up(trips, f"{end}_location_id", boroughs, "location_id", {"borough_id": f"{end}_borough_id"})
-    minute = whole_quotient(micros(F.col("pickup_datetime")), 60 * MICROS_PER_SECOND)
+    minute = whole_quotient(micros(F.col("pickup_datetime")), MICROS_PER_MINUTE)
 
     def appearance(level: int, place: str, time: str) -> Column:
         area = "location_id" if place == "zone" else "borough_id"

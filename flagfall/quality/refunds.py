@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flagfall.datasets import open_trips
 from flagfall.functions.arithmetic import or_zero
 from flagfall.functions.keys import amount_key, exact_amount
-from flagfall.operators.joins import broadcast_if_small, is_small, join_on_equal_or_null
+from flagfall.operators.joins import broadcast_if_small, join_on_equal_or_null, narrowed_to
 from flagfall.plans.facts import RIDE, ROUTE, TIMES, earns_revenue
 from flagfall.plans.measures import pickup_month, total_trips
 from flagfall.sources.feeds import SOURCE_FILE
@@ -29,15 +29,11 @@ def is_reversal() -> Column:
 def matched_refunds(staged: DataFrame) -> DataFrame:
     """Reversals with the charges they cancel, and whether such a charge is still counted as revenue.
 
-    Both kinds are counted in one aggregation, so copies of either are never paired up. While the
-    reversed rides are few enough to broadcast, the rows of all other rides are dropped before it.
+    Both kinds are counted in one aggregation, so copies of either are never paired up.
     """
-    ride_hash = F.xxhash64(*RIDE)
-    reversed_rides = materialize(staged.where(is_reversal()).select(ride_hash.alias("reversed")).distinct())
-    if is_small(reversed_rides):
-        staged = staged.join(F.broadcast(reversed_rides), ride_hash == F.col("reversed"), "left_semi")
+    reversed_rides = narrowed_to(staged, staged.where(is_reversal()), RIDE)
     groups = (
-        staged.where(F.col("total_amount") != 0)
+        reversed_rides.where(F.col("total_amount") != 0)
         .groupBy(*RIDE, refund_amount())
         .agg(
             F.count_if(is_reversal()).alias("reversals"),

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from flagfall.datasets import REVENUE_MART, Extract, Warehouse
 from flagfall.functions.clock import wall_clock
+from flagfall.operators.joins import narrowed_to
 from flagfall.plans import marts
-from flagfall.plans.facts import SURVIVOR_ORDER, TRIP_KEY, earns_revenue, survivors, trip_id
+from flagfall.plans.facts import RIDE, SURVIVOR_ORDER, TRIP_KEY, earns_revenue, survivors, trip_id
 from flagfall.plans.staging import stage
 from flagfall.sources.feeds import FEEDS, SOURCE_FILE
 from flagfall.sources.monthly_table import Month, MonthlyTable
@@ -74,7 +75,7 @@ def trips_left_behind(stored: DataFrame, staged: DataFrame) -> DataFrame:
     pickup = F.col("pickup_datetime")
     skipped = staged.where(earns_revenue() & ~F.coalesce(pickup > mark, F.lit(False)))
     # Letting stored trips compete with the new copies does the anti-join in the deduplication's shuffle.
-    rivals = stored.select(*TRIP_KEY, F.lit(False).alias("is_new"))
+    rivals = narrowed_to(stored, skipped, RIDE).select(*TRIP_KEY, F.lit(False).alias("is_new"))
     copies = skipped.withColumn("is_new", F.lit(True)).unionByName(rivals, allowMissingColumns=True)
     reason = F.when(pickup.isNull(), "no_pickup").when(mark.isNull(), "no_mark").when(pickup == mark, "at_mark")
     lost = survivors(copies, ["is_new", *SURVIVOR_ORDER]).where("is_new")

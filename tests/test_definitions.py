@@ -1,5 +1,7 @@
 """Every job and report that has a SQL definition gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from flagfall.catalog import REPORTS
@@ -44,14 +46,35 @@ TRICKY_WHEN_EMPTY = [
 ]
 
 
+def compare_selected(request, spark, folder, test):
+    """Run the selected cases of a test side by side, since one small query leaves most cores idle."""
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, folder), folder, definition(name))
+
+    names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_extract):
+    return compare_selected(request, spark, odd_extract, test_result_matches_its_definition)
+
+
+@pytest.fixture(scope="module")
+def on_no_rows(request, spark, empty_extract):
+    return compare_selected(request, spark, empty_extract, test_result_without_trips_matches_its_definition)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_result_matches_its_definition(spark, odd_extract, name):
-    assert_matches_sql(QUERIES[name](spark, odd_extract), odd_extract, definition(name))
+def test_result_matches_its_definition(on_odd_rows, name):
+    on_odd_rows[name].result()
 
 
 @pytest.mark.parametrize("name", TRICKY_WHEN_EMPTY)
-def test_result_without_trips_matches_its_definition(spark, empty_extract, name):
-    assert_matches_sql(QUERIES[name](spark, empty_extract), empty_extract, definition(name))
+def test_result_without_trips_matches_its_definition(on_no_rows, name):
+    on_no_rows[name].result()
 
 
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)

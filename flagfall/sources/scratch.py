@@ -1,7 +1,7 @@
 """Intermediate results, kept on shared storage so that losing an executor loses nothing."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,8 @@ from flagfall.sources.storage import Folder, WorkFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -46,6 +48,13 @@ def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     return folder.spark.read.schema(rows.schema).parquet(folder / "rows")
 
 
+@contextmanager
+def work_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like :func:`materialize` whose tables are removed at the end of the block."""
+    with work_folder(spark) as work:
+        yield lambda rows: materialize(rows, WorkFolder(spark, work.path, "table"))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of an iterated result with a reliable checkpoint.
 

@@ -18,6 +18,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The location with its file system spelled out, for readers that do not know Spark's default one."""
+        return self._files.makeQualified(self._locate()).toUri().toASCIIString()
+
     def create(self) -> None:
         """Make the folder and its parents, unless it is there."""
         self._files.mkdirs(self._locate())
@@ -48,11 +53,15 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
+        """Write a new small UTF-8 file."""
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
         """Write a new small file, which appears whole or not at all."""
         draft = self._locate(f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._locate(name)):

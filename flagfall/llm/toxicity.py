@@ -37,8 +37,9 @@ class ToxicityModel(NamedTuple):
     regression: OrdinalModel
 
     def exceedance(self, texts: pa.Array) -> np.ndarray:
-        """For each text the probabilities that its grade is above 0, above 1 and so on."""
-        return self.regression.exceedance(_features(texts, self.terms))
+        """For each text the probabilities that its grade is above 0, above 1 and so on; 0 without a telling term."""
+        features = _features(texts, self.terms)
+        return self.regression.exceedance(features) * (np.bincount(features.rows, minlength=len(texts)) > 0)[:, None]
 
 
 def fit_toxicity(
@@ -80,7 +81,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, max_probability: float
 
     def score(batches: Batches) -> Iterator[Columns]:
         for batch in slices(batches, "text"):
-            above = _exceedance(model, batch["text"])
+            above = model.exceedance(batch["text"])
             likeliest = np.argmin(np.diff(above, prepend=1, append=0), axis=1)
             yield batch["doc_id"], above.sum(axis=1), likeliest, above[:, 0], above[:, 0] > max_probability
 
@@ -93,15 +94,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, max_probability: float = M
 
     def keep(batches: Batches) -> Iterator[Columns]:
         for batch in slices(batches, "text"):
-            yield batch.filter(_exceedance(model, batch["text"])[:, 0] <= max_probability).columns
+            yield batch.filter(model.exceedance(batch["text"])[:, 0] <= max_probability).columns
 
     return map_batches(docs, keep, docs.schema)
 
 
-def _exceedance(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
-    return model.exceedance(texts) * (pc.binary_length(texts).fill_null(0).to_numpy() > 0)[:, None]
-
-
 def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words in lower case and the stems of the longer ones, each with the index of its text."""
     words, counts = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN\s]+", " "))

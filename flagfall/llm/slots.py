@@ -5,7 +5,7 @@ from collections.abc import Collection, Iterable, Mapping
 from itertools import accumulate
 from typing import NamedTuple
 
-from flagfall.llm.markup import WITHIN_TEXT, Block, Element, Page
+from flagfall.llm.markup import RUNNING_TEXT, WITHIN_TEXT, Block, Element, Page
 
 # An element with several blocks is a list of links if less than this share of its text lies outside them.
 MIN_UNLINKED_SHARE = 0.25
@@ -54,14 +54,26 @@ class Layout:
         if declared := [element for element in elements if self._declares_main(element)]:
             elements = _descendants(declared, elements)
         best = max(elements, key=lambda element: weights[element] + template.slots.get(element.token, 0))
-        region = set(_descendants(self._with_continuations(best), self.page.elements))
-        chosen = [block for block in self.content if block.element in region]
-        # If nearly all of the article is fixed, the host's pages are copies of one article.
-        varying = [block for block in chosen if block.token not in template.fixed]
-        expected = sum(block.weight for block in varying) + template.slots.get(best.token, 0)
-        if 2 * expected >= sum(block.weight for block in chosen):
-            chosen = varying
-        return self._with_headline(chosen, best, template)
+        region = _descendants(self._with_continuations(best), self.page.elements)
+        chosen = self._content_of(region)
+        varying = sum(block.weight for block in chosen if block.token not in template.fixed)
+        if 2 * (varying + template.slots.get(best.token, 0)) < sum(block.weight for block in chosen):
+            # Nearly all of the article is fixed, so the host's pages are copies and its template is no guide.
+            return self.main_blocks(Template())
+
+        # A fixed caption over records of their own, and no text besides, is a box such as the comments.
+        boxes = [
+            element
+            for element in region
+            if self.container[element] is element and element.start < element.end and not element.holds(best)
+            if self.page.blocks[element.start].token in template.fixed and not weights[element]
+        ]
+        chosen = self._content_of(set(region).difference(_descendants(boxes, region)))
+        return self._with_opening([block for block in chosen if block.token not in template.fixed], best, template)
+
+    def _content_of(self, elements: Iterable[Element]) -> list[Block]:
+        wanted = set(elements)
+        return [block for block in self.content if block.element in wanted]
 
     def _declares_main(self, element: Element) -> bool:
         return element.tag == "main" or (element.tag == "article" and self._sum(self._headlines, element) > 0)
@@ -90,17 +102,22 @@ class Layout:
             return [best]
         return [other for other in self.page.elements if other.parent is best.parent and other.label == best.label]
 
-    def _with_headline(self, chosen: list[Block], best: Element, template: Template) -> list[Block]:
-        """The headline may stand above the container, or in a header of the article's own."""
+    def _with_opening(self, chosen: list[Block], best: Element, template: Template) -> list[Block]:
+        """The headline may stand in a header of the article's own, or above the container with further paragraphs."""
         if not chosen or any(block.element.tag == "h1" for block in chosen):
             return chosen
-        first = self.page.blocks.index(chosen[0])
-        for block in reversed(self.page.blocks[:first]):
-            element = block.element
-            if element.tag == "h1" and block.token not in template.fixed:
-                own_header = element.parent.parent and element.parent.parent.parent and element.parent.parent.holds(best)
-                return [block, *chosen] if element not in self.furniture or own_header else chosen
-        return chosen
+        earlier = reversed(self.page.blocks[: self.page.blocks.index(chosen[0])])
+        headlines = (block for block in earlier if block.element.tag == "h1" and block.token not in template.fixed)
+        if not (headline := next(headlines, None)):
+            return chosen
+        in_header = headline.element in self.furniture
+        around = headline.element.parent.parent if in_header else self.container[headline.element]
+        if not (around and around.parent and around.holds(best)):
+            return chosen if in_header else [headline, *chosen]
+        beside = (block for block in self.content if self.container[block.element] is around)
+        wanted = {headline, *chosen, *(block for block in beside if block.element.tag in RUNNING_TEXT)}
+        onwards = self.page.blocks[self.page.blocks.index(headline) :]
+        return [block for block in onwards if block in wanted and block.token not in template.fixed]
 
     @staticmethod
     def _sum(totals: list[int], element: Element) -> int:

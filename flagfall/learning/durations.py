@@ -1,6 +1,5 @@
 """How long a trip will take, from what is known at pickup."""
 
-import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,43 +15,45 @@ from flagfall.learning.estimators import (
     picked_up_before,
     predict_number,
 )
-from flagfall.learning.features import CREDIBLE_MINUTES, USUAL_MILES, credible_miles, doubling_band
+from flagfall.learning.features import CITY_READINGS, USUAL_MILES, Credible, doubling_band
 
 NUMBERS = ["log_miles", "log_miles_squared"]
 CATEGORIES = ["pu_location_id", "do_location_id", "hour_of_day", "is_weekend"]
 INPUTS = (*CATEGORIES, "trip_distance", "trip_duration_min")
 
 
-def train_duration_model(trips: DataFrame, model_dir: str) -> None:
+def train_duration_model(trips: DataFrame, model_dir: str, credible: Credible = CITY_READINGS) -> None:
     """Learn and store how distance, zones and time of day each scale a trip's duration.
 
     The model is linear in the logarithm of the duration, where meters left running do little harm.
     """
-    label = F.log(F.least("trip_duration_min", F.lit(CREDIBLE_MINUTES[1])))
-    examples = _with_features(trips.where(has("trip_duration_min"))).withColumn("label", label)
-    alike = [*CATEGORIES, doubling_band(credible_miles(), steps=2).alias("miles_band")]
+    label = F.log("trip_duration_min")
+    examples = _with_features(trips.where(has("trip_duration_min")), credible).withColumn("label", label)
+    alike = [*CATEGORIES, doubling_band(credible.miles(), steps=2).alias("miles_band")]
     with condensed(examples, alike, averaged=[*NUMBERS, "label"]) as cells:
         fit_regression(cells, NUMBERS, CATEGORIES, model_dir)
 
 
-def expected_durations(trips: DataFrame, model_dir: str) -> DataFrame:
+def expected_durations(trips: DataFrame, model_dir: str, credible: Credible = CITY_READINGS) -> DataFrame:
     """Each trip's duration beside the one that the stored model predicts."""
-    shortest, longest = (F.lit(math.log(minutes)) for minutes in CREDIBLE_MINUTES)
-    minutes = F.when(has("prediction"), F.exp(F.least(F.greatest("prediction", shortest), longest)))
-    scored = predict_number(_with_features(trips), model_dir)
-    return scored.select("trip_id", "trip_duration_min", minutes.alias("predicted_minutes"))
+    scored = predict_number(_with_features(trips, credible), model_dir)
+    return scored.select("trip_id", "trip_duration_min", F.exp("prediction").alias("predicted_minutes"))
 
 
 def trip_duration_model(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, training_end: date = TRAINING_END
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    training_end: date = TRAINING_END,
+    credible: Credible = CITY_READINGS,
 ) -> DataFrame:
     """Learn durations from the trips before ``training_end`` and predict them for every later trip."""
     trips = open_trips(spark, data_dir).facts("trip_id", "pickup_datetime", *INPUTS).where(has("trip_duration_min"))
     model_dir = model_location(spark, model_dir)
-    train_duration_model(trips.where(picked_up_before(training_end)), model_dir)
-    return expected_durations(trips.where(~picked_up_before(training_end)), model_dir)
+    train_duration_model(trips.where(picked_up_before(training_end)), model_dir, credible)
+    return expected_durations(trips.where(~picked_up_before(training_end)), model_dir, credible)
 
 
-def _with_features(trips: DataFrame) -> DataFrame:
-    log_miles = F.log(F.coalesce(credible_miles(), F.lit(USUAL_MILES)))
+def _with_features(trips: DataFrame, credible: Credible) -> DataFrame:
+    log_miles = F.log(F.coalesce(credible.miles(), F.lit(USUAL_MILES)))
     return trips.withColumns(dict(zip(NUMBERS, (log_miles, log_miles * log_miles))))

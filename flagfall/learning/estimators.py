@@ -1,7 +1,7 @@
 """Fitting, storing and applying MLlib models.
 
 Training reads the trips once, to condense them into weighted cells; MLlib only ever sees those.
-Categories are hashed, so no list of them is collected, and null or unseen ones do no harm.
+Every value of a category, null included, has a weight of its own. One that training never saw has none.
 """
 
 from collections.abc import Iterator, Sequence
@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +21,10 @@ from flagfall.sources.scratch import materialize, scratch_folder, work_folder
 
 TRAINING_END = date(2025, 1, 1)
 
+# A fit ends when its loss has settled to this tolerance. One that reaches the guard is an error.
+TOLERANCE = 1e-4
+GUARD_ITERATIONS = 10_000
+
 
 def picked_up_before(day: date) -> Column:
     """Whether a trip is early enough to learn from; null without a pickup time."""
@@ -48,12 +52,8 @@ def fit_regression(cells: DataFrame, numbers: Sequence[str], categories: Sequenc
     if cells.isEmpty():
         _store([_appending("CAST(NULL AS DOUBLE) AS prediction")], model_dir)
         return
-    stages = [
-        FeatureHasher(inputCols=categories, categoricalCols=categories, outputCol="hashed", numFeatures=512),
-        VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features"),
-        LinearRegression(solver="normal", weightCol="weight", regParam=1e-3, standardization=False),
-    ]
-    _store(Pipeline(stages=stages).fit(cells).stages, model_dir)
+    regression = LinearRegression(weightCol="weight", regParam=1e-3, standardization=False)
+    _store(_fitted(regression, cells, numbers, categories), model_dir)
 
 
 def predict_number(rows: DataFrame, model_dir: str) -> DataFrame:
@@ -69,14 +69,9 @@ def fit_classifier(examples: DataFrame, categories: Sequence[str], model_dir: st
         stages = [_appending(f"CAST(array({', '.join(map(str, labels))}) AS ARRAY<BIGINT>) AS labels")]
         if len(labels) > 1:
             indexed = cells.withColumn("label", F.array_position(F.lit(labels), F.col("label")) - 1.0)
-            hasher = FeatureHasher(
-                inputCols=categories, categoricalCols=categories, outputCol="features", numFeatures=2**13
-            )
             # This penalty is a standard normal prior on each weight, which fades as examples accumulate.
-            regression = LogisticRegression(
-                weightCol="weight", regParam=1 / sum(sizes.values()), standardization=False, maxIter=20, tol=1e-4
-            )
-            stages += Pipeline(stages=[hasher, regression]).fit(indexed).stages
+            regression = LogisticRegression(weightCol="weight", regParam=1 / sum(sizes.values()), standardization=False)
+            stages += _fitted(regression, indexed, [], categories)
         _store(stages, model_dir)
 
 
@@ -94,6 +89,27 @@ def predict_class(rows: DataFrame, model_dir: str) -> DataFrame:
     )
 
 
+def _fitted(
+    regression: LinearRegression | LogisticRegression,
+    cells: DataFrame,
+    numbers: Sequence[str],
+    categories: Sequence[str],
+) -> list:
+    """The stages that encode the inputs, followed by the regression once it has converged."""
+    texts, codes, flags = ([f"{name}_{form}" for name in categories] for form in ("text", "code", "flags"))
+    stages = [
+        _appending(", ".join(f"coalesce(CAST({name} AS STRING), 'null') AS {name}_text" for name in categories)),
+        StringIndexer(inputCols=texts, outputCols=codes, handleInvalid="keep", stringOrderType="alphabetAsc"),
+        OneHotEncoder(inputCols=codes, outputCols=flags),
+        VectorAssembler(inputCols=[*numbers, *flags], outputCol="features"),
+        regression.setTol(TOLERANCE).setMaxIter(GUARD_ITERATIONS),
+    ]
+    fitted = Pipeline(stages=stages).fit(cells).stages
+    if fitted[-1].summary.totalIterations >= GUARD_ITERATIONS:
+        raise ArithmeticError(f"the fit has not converged after {GUARD_ITERATIONS} iterations")
+    return fitted
+
+
 def _appending(column: str) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {column} FROM __THIS__")
 

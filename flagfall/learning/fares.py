@@ -17,10 +17,10 @@ from flagfall.learning.estimators import (
     predict_number,
 )
 from flagfall.learning.features import (
+    CITY_READINGS,
     MINUTES_PER_MILE,
     USUAL_MILES,
-    credible_miles,
-    credible_minutes,
+    Credible,
     doubling_band,
     known_rate_code,
     trip_size,
@@ -29,49 +29,55 @@ from flagfall.learning.features import (
 INPUTS = ("rate_code_id", "pu_location_id", "do_location_id", "trip_distance", "trip_duration_min")
 CATEGORIES = ["pu_hint", "do_hint"]
 
-# A fare more than this many doublings above the usual one for its trip's size is an error, not an example.
-WILD_DOUBLINGS = 2
+# Beyond twice the usual fare for a trip's size, each doubling divides an example's weight by this. Its error
+# only doubles, so the wilder a fare is, the less it pulls at the fit, and none has to be left out.
+WILD_FARE_DISCOUNT = 16
 
 
-def train_fare_model(trips: DataFrame, model_dir: str) -> None:
+def train_fare_model(trips: DataFrame, model_dir: str, credible: Credible = CITY_READINGS) -> None:
     """Learn each rate's base fare and its prices per mile and per minute, and store them."""
-    examples = _with_readings(trips).withColumn("label", F.col("fare_amount")).where(has("label"))
+    examples = _with_readings(trips, credible).withColumn("label", F.col("fare_amount")).where(has("label"))
     price = doubling_band(F.col("label") / trip_size(F.col("miles"), F.col("minutes"))).alias("price_band")
     sizes = [doubling_band(name, steps=4).alias(f"{name}_band") for name in ("miles", "minutes")]
     with condensed(examples, ["rate", *CATEGORIES, *sizes, price], averaged=["miles", "minutes", "label"]) as cells:
         usual_band = cells.agg(F.percentile("price_band", 0.5, F.col("weight"))).head()[0] or 0
-        trusted, terms = cells.where(F.col("price_band") <= usual_band + WILD_DOUBLINGS), _meter_terms()
-        fit_regression(trusted.withColumns(terms), list(terms), CATEGORIES, model_dir)
+        doublings, terms = F.greatest(F.col("price_band") - usual_band - 1, F.lit(0)), _meter_terms()
+        weight = F.col("weight") / F.pow(F.lit(WILD_FARE_DISCOUNT), doublings)
+        fit_regression(cells.withColumns({**terms, "weight": weight}), list(terms), CATEGORIES, model_dir)
 
 
-def expected_fares(trips: DataFrame, model_dir: str) -> DataFrame:
+def expected_fares(trips: DataFrame, model_dir: str, credible: Credible = CITY_READINGS) -> DataFrame:
     """Each trip's fare beside the one that the stored model expects."""
-    scored = predict_number(_with_readings(trips).withColumns(_meter_terms()), model_dir)
+    scored = predict_number(_with_readings(trips, credible).withColumns(_meter_terms()), model_dir)
     fare = F.when(F.col("prediction") < 0, 0.0).otherwise(F.col("prediction"))
     return scored.select("trip_id", "fare_amount", fare.alias("predicted_fare"))
 
 
 def fare_model(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, training_end: date = TRAINING_END
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    training_end: date = TRAINING_END,
+    credible: Credible = CITY_READINGS,
 ) -> DataFrame:
     """Learn fares from the trips before ``training_end`` and give every later trip an expected fare."""
     trips = open_trips(spark, data_dir).facts("trip_id", "pickup_datetime", "fare_amount", *INPUTS)
     model_dir = model_location(spark, model_dir)
-    train_fare_model(trips.where(picked_up_before(training_end)), model_dir)
-    return expected_fares(trips.where(has("fare_amount") & ~picked_up_before(training_end)), model_dir)
+    train_fare_model(trips.where(picked_up_before(training_end)), model_dir, credible)
+    return expected_fares(trips.where(has("fare_amount") & ~picked_up_before(training_end)), model_dir, credible)
 
 
-def _with_readings(trips: DataFrame) -> DataFrame:
+def _with_readings(trips: DataFrame, credible: Credible) -> DataFrame:
     """Add ``miles`` and ``minutes``, each estimated from the other where need be, and the ``rate``.
 
     Without a usable rate, the zones are the only hint of an airport tariff.
     """
-    miles = F.coalesce(credible_miles(), credible_minutes() / MINUTES_PER_MILE, F.lit(USUAL_MILES))
+    miles = F.coalesce(credible.miles(), credible.minutes() / MINUTES_PER_MILE, F.lit(USUAL_MILES))
     rate = known_rate_code()
     return trips.withColumns(
         {
             "miles": miles,
-            "minutes": F.coalesce(credible_minutes(), miles * MINUTES_PER_MILE),
+            "minutes": F.coalesce(credible.minutes(), miles * MINUTES_PER_MILE),
             "rate": rate,
             "pu_hint": F.when(rate.isNull(), F.col("pu_location_id")),
             "do_hint": F.when(rate.isNull(), F.col("do_location_id")),

@@ -1,27 +1,36 @@
 """Trip measures cleaned of the values that no cab can produce."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flagfall.functions.codes import RATE_CODES
 
-# Meter readings outside these ranges are faults, and are treated as missing.
-CREDIBLE_MILES = (0.05, 200.0)
-CREDIBLE_MINUTES = (1, 360)
-
 # Rough city figures that stand in for a missing reading.
 MINUTES_PER_MILE = 5.0
 USUAL_MILES = 2.0
 
 
-def credible_miles() -> Column:
-    """The distance, or null if it cannot be right."""
-    return F.when(F.col("trip_distance").between(*CREDIBLE_MILES), F.col("trip_distance"))
+@dataclass(frozen=True)
+class Credible:
+    """The meter readings that can be right. A trip with another one is kept, and that input counts as missing."""
+
+    miles_between: tuple[float, float] = (0.05, 200.0)
+    minutes_between: tuple[float, float] = (1, 360)
+    # A flat or agreed price is a whole number of dollars up to this.
+    highest_fixed_fare: float = 500
+
+    def miles(self) -> Column:
+        """The distance, or null if it cannot be right."""
+        return F.when(F.col("trip_distance").between(*self.miles_between), F.col("trip_distance"))
+
+    def minutes(self) -> Column:
+        """The duration, or null if it cannot be right."""
+        return F.when(F.col("trip_duration_min").between(*self.minutes_between), F.col("trip_duration_min"))
 
 
-def credible_minutes() -> Column:
-    """The duration, or null if it cannot be right."""
-    return F.when(F.col("trip_duration_min").between(*CREDIBLE_MINUTES), F.col("trip_duration_min"))
+CITY_READINGS = Credible()
 
 
 def known_rate_code() -> Column:

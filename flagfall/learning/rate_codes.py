@@ -8,23 +8,20 @@ from pyspark.sql import functions as F
 from flagfall.datasets import open_trips
 from flagfall.functions.predicates import has
 from flagfall.learning.estimators import TRAINING_END, fit_classifier, model_location, picked_up_before, predict_class
-from flagfall.learning.features import credible_miles, doubling_band, known_rate_code
+from flagfall.learning.features import CITY_READINGS, Credible, doubling_band, known_rate_code
 
 CATEGORIES = ["taxi_type", "do_location_id", "is_airport_trip", "miles_band", "whole_fare", "is_in_fives"]
 INPUTS = ("rate_code_id", "taxi_type", "do_location_id", "is_airport_trip", "trip_distance", "fare_amount")
 
-# Whole-dollar fares up to this are told apart; a flat or agreed price is one of them.
-HIGHEST_FIXED_FARE = 500
 
-
-def train_rate_model(trips: DataFrame, model_dir: str) -> None:
+def train_rate_model(trips: DataFrame, model_dir: str, credible: Credible = CITY_READINGS) -> None:
     """Learn and store what tells the rates apart: the destination, and fares that no meter would show."""
-    fit_classifier(_with_features(trips).where(has("label")), CATEGORIES, model_dir)
+    fit_classifier(_with_features(trips, credible).where(has("label")), CATEGORIES, model_dir)
 
 
-def inferred_rates(trips: DataFrame, model_dir: str) -> DataFrame:
+def inferred_rates(trips: DataFrame, model_dir: str, credible: Credible = CITY_READINGS) -> DataFrame:
     """The likeliest rate of each trip: ``imputed`` where it had none, ``holdout`` where it can be checked."""
-    return predict_class(_with_features(trips), model_dir).select(
+    return predict_class(_with_features(trips, credible), model_dir).select(
         "trip_id",
         F.when(has("label"), "holdout").otherwise("imputed").alias("trip_group"),
         "rate_code_id",
@@ -33,23 +30,27 @@ def inferred_rates(trips: DataFrame, model_dir: str) -> DataFrame:
 
 
 def rate_code_imputation(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, training_end: date = TRAINING_END
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    training_end: date = TRAINING_END,
+    credible: Credible = CITY_READINGS,
 ) -> DataFrame:
     """Learn from the trips with a known rate before ``training_end`` and infer the rate of all others."""
     trips = open_trips(spark, data_dir).facts("trip_id", "pickup_datetime", *INPUTS)
     model_dir = model_location(spark, model_dir)
     is_example = picked_up_before(training_end) & known_rate_code().isNotNull()
-    train_rate_model(trips.where(is_example), model_dir)
-    return inferred_rates(trips.where(~is_example.eqNullSafe(True)), model_dir)
+    train_rate_model(trips.where(is_example), model_dir, credible)
+    return inferred_rates(trips.where(~is_example.eqNullSafe(True)), model_dir, credible)
 
 
-def _with_features(trips: DataFrame) -> DataFrame:
+def _with_features(trips: DataFrame, credible: Credible) -> DataFrame:
     fare = F.col("fare_amount")
     return trips.withColumns(
         {
             "label": known_rate_code(),
-            "miles_band": doubling_band(credible_miles()),
-            "whole_fare": F.when((fare % 1 == 0) & (fare <= HIGHEST_FIXED_FARE), fare).otherwise(0),
+            "miles_band": doubling_band(credible.miles()),
+            "whole_fare": F.when((fare % 1 == 0) & (fare <= credible.highest_fixed_fare), fare).otherwise(0),
             "is_in_fives": fare % 5 == 0,
         }
     )

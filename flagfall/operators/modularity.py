@@ -5,6 +5,9 @@ nodes weighing their moves at once instead of one after another. A graph is give
 ``peer``, ``weight``), each listed both ways. The same links always give the same communities.
 """
 
+import math
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,26 +20,21 @@ SWEEPS_PER_PASS = 3
 # In each sweep one node in this many sits still, so that two neighbours do not keep swapping places.
 RESTING_ONE_IN = 4
 
-# Simultaneous moves could in principle undo each other forever; the search settles long before these.
-MAX_SWEEPS = 90
-MAX_LEVELS = 10
-
 
 def find_communities(links: DataFrame) -> DataFrame:
     """The ``community`` of each ``node``, such that no node gains by moving and no community by merging."""
     nodes = _singletons(links)
     node_count, total_weight = nodes.agg(F.count("*"), F.sum("degree")).head()
     labels = _settled(links, nodes, node_count, total_weight)
-    for _ in range(MAX_LEVELS):
+    while True:
         between = with_communities(links, labels).groupBy("community", "peer_community").agg(F.sum("weight"))
         between = materialize(between.toDF("node", "peer", "weight"))
         mergers = _settled(between, _singletons(between), node_count, total_weight)
         if mergers.where(F.col("node") != F.col("community")).isEmpty():
-            break
+            return labels.select("node", "community")
         renaming = broadcast_if_few(mergers.select("node", "community").toDF("community", "merged"), node_count)
         merged = labels.join(renaming, "community").select("node", "degree", F.col("merged").alias("community"))
         labels = _settled(links, materialize(merged), node_count, total_weight)
-    return labels.select("node", "community")
 
 
 def with_communities(links: DataFrame, labels: DataFrame) -> DataFrame:
@@ -51,7 +49,11 @@ def _singletons(links: DataFrame) -> DataFrame:
 
 
 def _settled(links: DataFrame, nodes: DataFrame, node_count: int, total_weight: int | None) -> DataFrame:
-    """Let nodes move to the neighbouring community that suits them best until none wants to."""
+    """Let nodes move to the neighbouring community that suits them best until none wants to.
+
+    Simultaneous moves can undo each other. If a pass does not raise the modularity, the search returns
+    to its best labels and makes just one move, which always does. So it ends without any cap.
+    """
     # A weightless link to itself shows each node its own community among the options.
     to_others = links.where(F.col("node") != F.col("peer"))
     options = to_others.union(nodes.select("node", "node", F.lit(0)))
@@ -61,16 +63,28 @@ def _settled(links: DataFrame, nodes: DataFrame, node_count: int, total_weight:
     as_peer = F.col("node").alias("peer"), community, F.sum(degree).over(Window.partitionBy(community)).alias("volume")
     offer = F.sum("weight").alias("ties"), F.max(F.col("node") == F.col("peer")).alias("is_home")
     ties_by_chance = degree * ((F.col("volume") - F.when(is_home, degree).otherwise(0)) / F.lit(total_weight))
-    appeal = F.struct(F.col("ties") - ties_by_chance, is_home, community)
-    choice = F.max_by(community, appeal).alias("wanted"), F.max(F.when(is_home, community)).alias("home")
-
-    for sweep in range(1, MAX_SWEEPS + 1):
-        offers = options.join(broadcast_if_few(nodes.select(*as_peer), node_count), "peer")
-        chosen = offers.groupBy("node", degree, community, "volume").agg(*offer).groupBy("node", degree).agg(*choice)
-        rests = F.xxhash64("node", F.lit(str(sweep))) % RESTING_ONE_IN == 0
-        nodes = chosen.withColumn("community", F.when(rests, F.col("home")).otherwise(F.col("wanted")))
-        if sweep % SWEEPS_PER_PASS == 0:
-            nodes = checkpoint(nodes)
-            if nodes.where(F.col("wanted") != F.col("home")).isEmpty():
-                break
-    return nodes
+    surplus = F.col("ties") - ties_by_chance
+    choice = (
+        F.max_by(community, F.struct(surplus, is_home, community)).alias("wanted"),
+        F.max(F.when(is_home, community)).alias("home"),
+        # Summed over all nodes, this is the modularity of their homes up to a constant and a factor.
+        F.max(F.when(is_home, surplus)).alias("surplus"),
+    )
+    sweeps, best, best_quality, just_one = count(1), nodes, -math.inf, False
+    while True:
+        for _ in range(1 if just_one else SWEEPS_PER_PASS):
+            offers = options.join(broadcast_if_few(nodes.select(*as_peer), node_count), "peer")
+            offers = offers.groupBy("node", degree, community, "volume").agg(*offer)
+            rests = F.xxhash64("node", F.lit(str(next(sweeps)))) % RESTING_ONE_IN == 0
+            moved = F.when(rests, F.col("home")).otherwise(F.col("wanted"))
+            nodes = offers.groupBy("node", degree).agg(*choice).withColumn("community", moved)
+        nodes = checkpoint(nodes)
+        first_mover = F.min(F.when(F.col("wanted") != F.col("home"), F.col("node")))
+        quality, restless = nodes.agg(F.sum(F.col("surplus").cast("decimal(28, 12)")), first_mover).head()
+        if restless is None:
+            return nodes
+        if quality > best_quality or just_one:
+            best, best_quality, mover, just_one = nodes, quality, restless, False
+        else:
+            moved = F.when(F.col("node") == mover, F.col("wanted")).otherwise(F.col("home"))
+            nodes, just_one = best.withColumn("community", moved), True

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from flagfall.definitions import expand
+from flagfall.learning import estimators
 from flagfall.learning.anomalies import anomaly_scores, train_anomaly_model, trip_anomaly_scores
 from flagfall.learning.durations import trip_duration_model
 from flagfall.learning.fares import expected_fares, fare_model
@@ -71,6 +72,24 @@ def test_durations_are_predicted(spark, odd_extract, baseline, held_out):
     assert relative_median_error(scored.trip_duration_min, scored.predicted_minutes, baseline["duration"]) < 0.6
 
 
+def test_every_value_of_a_category_has_a_weight_of_its_own(spark, tmp_path):
+    rows = [(zone, float(number % 7), 1000) for number, zone in enumerate([None, *range(700)])]
+    cells = frame(spark, "zone bigint, label double, weight bigint", rows)
+    estimators.fit_regression(cells, [], ["zone"], str(tmp_path / "model"))
+    predictions = estimators.predict_number(cells, str(tmp_path / "model")).selectExpr("label", "round(prediction, 6)")
+    assert [label for label, _ in sorted(set(tuples(predictions)), key=lambda pair: pair[1])] == list(range(7))
+
+
+def test_a_classifier_stops_by_convergence_or_not_at_all(spark, tmp_path, monkeypatch):
+    examples = frame(spark, "kind int, label int", [(n % 5, int(n % 5 > n % 7)) for n in range(700)])
+    estimators.fit_classifier(examples, ["kind"], str(tmp_path / "model"))
+    chances = estimators.predict_class(examples, str(tmp_path / "model")).selectExpr("kind", "chances[1]").distinct()
+    assert [chance for _, chance in tuples(chances)] == pytest.approx([kind / 7 for kind in range(5)], abs=0.03)
+    monkeypatch.setattr(estimators, "GUARD_ITERATIONS", 2)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        estimators.fit_classifier(examples, ["kind"], str(tmp_path / "cut short"))
+
+
 def test_tip_chances_are_discerning_and_calibrated(spark, odd_extract, held_out):
     scored = tip_model(spark, odd_extract).toPandas()
     tipped, untipped = scored.is_tipped.sum(), (~scored.is_tipped).sum()

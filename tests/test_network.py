@@ -76,6 +76,15 @@ def test_loosely_joined_cliques_become_communities(spark):
     assert areas[3] == (3, 0, 7, 6)
 
 
+def test_the_search_ends_only_when_no_zone_gains_by_moving(spark):
+    # Zones on two sides, each linked to many opposite ones, tempt simultaneous moves into swapping for ever.
+    routes = [(left, right) for left in range(8) for right in range(8, 16) if (left + right) % 3]
+    areas = operating_areas(frame(spark, ROUTE_COLUMNS, routes), numbered_zones(spark, 16))
+    communities = dict(tuples(areas, "location_id", "community_id"))
+    moves = [{**communities, zone: other} for zone in communities for other in set(communities.values())]
+    assert max(modularity(routes, moved) for moved in moves) == pytest.approx(modularity(routes, communities))
+
+
 def test_communities_divide_the_city_at_least_as_well_as_boroughs(spark, odd_extract):
     routes = sql_rows(odd_extract, expand(TRIPS_BETWEEN_ZONES))
     boroughs = dict(sql_rows(odd_extract, "SELECT locationid, borough FROM taxi_zone_lookup"))

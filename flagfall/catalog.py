@@ -8,7 +8,7 @@ from flagfall.learning import anomalies, durations, fares, forecast, rate_codes,
 from flagfall.network import communities, travel_times, walks
 from flagfall.privacy import masking, release, risk
 from flagfall.quality import duplicates, files, refunds, suite, vendors, zones
-from flagfall.reports import customers, demand, earnings, fleet, revenue, routes, sampling
+from flagfall.reports import customers, demand, earnings, fleet, revenue, routes, sampling, shifts
 from flagfall.warehouse import dry_runs, increments, ingest
 
 Report = Callable[[SparkSession, str], DataFrame]
@@ -44,6 +44,7 @@ TOPICS: dict[str, list[Report]] = {
         fleet.zone_net_flow,
         fleet.peak_concurrent_trips,
         fleet.next_fare_wait,
+        shifts.inferred_cab_shifts,
         routes.borough_flow_matrix,
         routes.route_fare_outliers,
         routes.approx_heavy_routes,
@@ -86,7 +87,6 @@ TOPICS: dict[str, list[Report]] = {
     ],
     "Previews of pending changes (these need an extract)": [
         ingest.ingest_plan,
-        files.landed_schema_drift,
         zones.zone_list_changes,
         increments.high_water_mark_losses,
         dry_runs.fct_trips_incremental,
@@ -95,6 +95,10 @@ TOPICS: dict[str, list[Report]] = {
         dry_runs.fact_month_rebuild,
         dry_runs.replace_resent_files,
         dry_runs.fact_zone_restatement,
+        dry_runs.fact_table_audit,
+        dry_runs.warehouse_release_diff,
+        dry_runs.warehouse_catalog,
+        dry_runs.analyst_layer,
     ],
 }
 

@@ -11,17 +11,22 @@ from pyspark.sql import functions as F
 
 from flagfall.catalog import REPORTS, TOPICS
 from flagfall.datasets import Warehouse, open_trips
+from flagfall.quality.landed import audit_landing, waiting_schema_drift
 from flagfall.quality.suite import Verdict, check_all, check_staging, store_report
 from flagfall.session import build_session
 from flagfall.sources.landing import FIRST_MONTH, month_range
-from flagfall.streaming.inbox import catch_up, follow, read_feeds
+from flagfall.sources.monthly_table import SMALL_FILE_BYTES
+from flagfall.streaming.inbox import catch_up, follow
 from flagfall.streaming.jobs import JOB_NAMES, streaming_job
 from flagfall.warehouse import repairs
 from flagfall.warehouse.audit import audit_fact_table
 from flagfall.warehouse.build import control_totals, full_build, monthly_refresh, publish_and_validate
+from flagfall.warehouse.compaction import compact_warehouse
 from flagfall.warehouse.increments import merge_after_mark, merge_new_files
 from flagfall.warehouse.ingest import import_raw_tables, landed_month, load_landing
-from flagfall.warehouse.models import checked_zone_list, open_for_sql
+from flagfall.warehouse.models import checked_zone_list
+from flagfall.warehouse.releases import release_diff
+from flagfall.warehouse.schemas import open_for_sql, publish_schemas
 
 SHOWN_ROWS = 40
 
@@ -46,11 +51,17 @@ ARGUMENTS = {
     "job": {"choices": JOB_NAMES},
     "name": {"choices": REPORTS, "metavar": "name", "help": "one of the reports below"},
     "statement": {"help": "Spark SQL over the models, such as fct_trips"},
+    "candidate": {"help": "folder of the warehouse that is to be released"},
+    "schema": {"help": "schema for the raw tables and all models"},
+    "--analysts": {"help": "a further schema, for the trips and marts at borough level only"},
+    "--columns": {"action": "store_true", "help": "show how the columns of the waiting files differ instead"},
+    "--small-bytes": {"type": int, "default": SMALL_FILE_BYTES, "help": "size of a small file (default: %(default)s)"},
     "--zones": {"help": "CSV file of the zone list (default: keep the present one)"},
     "--source": {"help": "first import the raw rows and zones of this extract or warehouse"},
     "--since": {"type": month, "default": FIRST_MONTH, "help": "first month to load (default: %(default)s)"},
     "--as-of": {"type": month, "default": f"{date.today():%Y-%m}", "help": "last month to load (default: this month)"},
     "--after-mark": {"action": "store_true", "help": "merge only trips later than the latest stored pickup"},
+    "--undated": {"action": "store_true", "help": "also rebuild the trips without a pickup time"},
     "--staging-only": {"action": "store_true", "help": "leave out the checks of the fact table"},
     "--follow": {"action": "store_true", "help": "keep running instead of stopping when all files are done"},
     "--files-per-batch": {"type": int, "help": "most files of a feed in one batch (default: no limit)"},
@@ -64,6 +75,13 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"{len(added)} files with {sum(added.values())} rows loaded")
 
 
+def status(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Say of each monthly file whether it is unpublished, waiting, loaded, changed since, or gone."""
+    compare = waiting_schema_drift if options.columns else audit_landing
+    found = compare(Warehouse(spark, options.warehouse), options.landing, options.as_of, options.since)
+    _deliver(found.orderBy(*found.columns[:3]), options.output)
+
+
 def build(spark: SparkSession, options: argparse.Namespace) -> Verdict:
     """Build every model from the raw rows, run the checks and show control totals."""
     warehouse = Warehouse.create(spark, options.warehouse)
@@ -94,13 +112,24 @@ def check(spark: SparkSession, options: argparse.Namespace) -> Verdict:
 def audit(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the months in which the fact table differs from a full build."""
     months = audit_fact_table(Warehouse(spark, options.warehouse))
-    _deliver(months.where(~F.col("is_current")).orderBy("pickup_month"), options.output)
+    _deliver(months.where("needs_rebuild").orderBy("pickup_month"), options.output)
+
+
+def diff(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the columns of each model in which a candidate warehouse differs from this one."""
+    changes = release_diff(Warehouse(spark, options.warehouse), Warehouse(spark, options.candidate))
+    _deliver(changes.where("added_rows + removed_rows + changed_rows > 0"), options.output)
+
+
+def publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Name the tables in Spark's catalog, where all later jobs keep them current."""
+    publish_schemas(Warehouse(spark, options.warehouse), options.schema, options.analysts)
 
 
 def rebuild_months(spark: SparkSession, options: argparse.Namespace) -> Verdict:
     """Derive some pickup months of the fact table anew from the raw tables."""
     warehouse = Warehouse(spark, options.warehouse)
-    repairs.rebuild_months(warehouse, options.first, options.last)
+    repairs.rebuild_months(warehouse, options.first, options.last, options.undated)
     return publish_and_validate(warehouse, warehouse)
 
 
@@ -121,14 +150,15 @@ def restate_zones(spark: SparkSession, options: argparse.Namespace) -> Verdict:
 
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Gather some months of the fact table into few, large files."""
-    Warehouse(spark, options.warehouse).fact_table.compact(month_range(options.first, options.last))
+    """Gather some months of the fact table and the raw tables into few, large files."""
+    months = month_range(options.first, options.last)
+    compact_warehouse(Warehouse(spark, options.warehouse), months, options.small_bytes)
 
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job over arriving files, from where it last stopped."""
-    raw = read_feeds(spark, options.inbox, options.files_per_batch)
-    writers = streaming_job(options.job, raw, Warehouse.create(spark, options.warehouse))
+    warehouse = Warehouse.create(spark, options.warehouse)
+    writers = streaming_job(options.job, options.inbox, warehouse, options.files_per_batch)
     if options.follow:
         follow(spark, *writers)
     else:
@@ -141,21 +171,24 @@ def report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Query the models in SQL."""
+    """Query the models and the masked trips in SQL."""
     open_for_sql(Warehouse(spark, options.warehouse))
     _deliver(spark.sql(options.statement), options.output)
 
 
 COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], Verdict | None], tuple[str, ...]] = {
     load: ("warehouse", "landing", "--since", "--as-of"),
+    status: ("warehouse", "landing", "--since", "--as-of", "--columns", "--output"),
     build: ("warehouse", "--zones", "--source"),
     refresh: ("warehouse", "landing", "--zones", "--as-of", "--after-mark"),
     check: ("warehouse", "--staging-only"),
     audit: ("warehouse", "--output"),
-    rebuild_months: ("warehouse", "first", "last"),
+    diff: ("warehouse", "candidate", "--output"),
+    publish: ("warehouse", "schema", "--analysts"),
+    rebuild_months: ("warehouse", "first", "last", "--undated"),
     replace_files: ("warehouse", "landing", "month"),
     restate_zones: ("warehouse", "zones"),
-    compact: ("warehouse", "first", "last"),
+    compact: ("warehouse", "first", "last", "--small-bytes"),
     stream: ("warehouse", "inbox", "job", "--follow", "--files-per-batch"),
     report: ("data", "name", "--output"),
     sql: ("warehouse", "statement", "--output"),

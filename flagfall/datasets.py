@@ -1,8 +1,9 @@
 """The two places that jobs and reports read trips from: an extract and a warehouse."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,18 +12,28 @@ from pyspark.sql.types import StructType
 from flagfall.functions.clock import month_label, year_month
 from flagfall.plans.dimensions import ZONE_NAMES, hour_dimension, zone_dimension
 from flagfall.plans.facts import FACT_COLUMNS, revenue_trips, trip_facts
-from flagfall.plans.staging import stage
-from flagfall.sources.feeds import FEEDS, SOURCE_FILE, Feed, source_files
-from flagfall.sources.monthly_table import JOURNAL, Month, MonthlyTable
+from flagfall.plans.marts import MARTS
+from flagfall.plans.staging import STAGED_COLUMNS, stage
+from flagfall.plans.staging_sql import ALL_TRIPS_VIEW, staging_query
+from flagfall.sources.feeds import FEEDS, LANDED_FILE, SOURCE_FILE, Feed, source_files
+from flagfall.sources.monthly_table import Month, MonthlyTable, in_months
+from flagfall.sources.names import Schema
 from flagfall.sources.raw_table import RawTable
-from flagfall.sources.scratch import materialize, scratch_folder, work_folder
-from flagfall.sources.storage import Folder
+from flagfall.sources.scratch import materialize, scratch_folder, work_tables
+from flagfall.sources.storage import Folder, Journal
+from flagfall.sources.stored_table import JOURNAL, StoredTable
 from flagfall.sources.zone_list import ZONE_LIST_SCHEMA
 
 ZONE_TABLE = "dim_zones"
 HOUR_TABLE = "dim_time"
 FACT_TABLE = "fct_trips"
 REVENUE_MART = "mart_revenue"
+NAMED_TABLES = (*(feed.raw_table for feed in FEEDS), ZONE_TABLE, HOUR_TABLE, FACT_TABLE, *MARTS)
+
+DAY = "pickup_day"
+
+# Tables are written side by side, but a catalog takes one change to a schema at a time.
+_NAMING = threading.RLock()
 
 
 class TripData(ABC):
@@ -37,8 +48,8 @@ class TripData(ABC):
         """A feed's rows as they were loaded, with every column they came with."""
 
     @abstractmethod
-    def staged(self, *feeds: Feed) -> DataFrame:
-        """The staged rows of some feeds; of both if none is named."""
+    def staged(self, *feeds: Feed, months: Collection[Month] | None = None) -> DataFrame:
+        """The staged rows of some feeds, or of both if none is named; with ``months``, of those pickup months."""
 
     @abstractmethod
     def zones(self) -> DataFrame:
@@ -49,8 +60,8 @@ class TripData(ABC):
         """The hour dimension."""
 
     @abstractmethod
-    def facts(self, *columns: str) -> DataFrame:
-        """Some columns of the fact rows; all if none is named. The fewer, the cheaper."""
+    def facts(self, *columns: str, months: Collection[Month] | None = None) -> DataFrame:
+        """Some columns of the fact rows, or all if none is named. The fewer columns and months, the cheaper."""
 
     @abstractmethod
     def reusable(self, facts: DataFrame) -> DataFrame:
@@ -67,7 +78,7 @@ class Extract(TripData):
 
     def landed(self, feed: Feed) -> DataFrame:
         """Rows of the files waiting to be loaded, each with its file's name in ``_source_file``."""
-        return self.table(feed.landed_table).withColumnRenamed("file_name", SOURCE_FILE)
+        return self.table(feed.landed_table).withColumnRenamed(LANDED_FILE, SOURCE_FILE)
 
     def newly_landed(self, feed: Feed) -> DataFrame:
         """The landed rows, without the new editions of files that are loaded already."""
@@ -81,8 +92,9 @@ class Extract(TripData):
     def raw(self, feed: Feed) -> DataFrame:
         return self.table(feed.raw_table)
 
-    def staged(self, *feeds: Feed) -> DataFrame:
-        return stage({feed: self.table(feed.raw_table, feed.schema) for feed in feeds or FEEDS})
+    def staged(self, *feeds: Feed, months: Collection[Month] | None = None) -> DataFrame:
+        rows = stage({feed: self.table(feed.raw_table, feed.schema) for feed in feeds or FEEDS})
+        return rows if months is None else rows.where(in_months(month_label(F.col("pickup_datetime")), months))
 
     def zones(self) -> DataFrame:
         return self._zones_in("taxi_zone_lookup")
@@ -90,10 +102,10 @@ class Extract(TripData):
     def hours(self) -> DataFrame:
         return hour_dimension(self.staged())
 
-    def facts(self, *columns: str) -> DataFrame:
+    def facts(self, *columns: str, months: Collection[Month] | None = None) -> DataFrame:
         if columns and set(columns).isdisjoint(ZONE_NAMES):
-            return revenue_trips(self.staged(), columns)
-        return trip_facts(self.staged(), self.zones(), columns or FACT_COLUMNS)
+            return revenue_trips(self.staged(months=months), columns)
+        return trip_facts(self.staged(months=months), self.zones(), columns or FACT_COLUMNS)
 
     def reusable(self, facts: DataFrame) -> DataFrame:
         return materialize(facts)
@@ -103,7 +115,14 @@ class Extract(TripData):
 
 
 class Warehouse(TripData):
-    """A folder of the tables that this library maintains. Facts are read as stored."""
+    """A folder of the tables that this library maintains. Facts are read as stored.
+
+    Once it has been given a schema with :meth:`name_in`, every write keeps the names there current.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.settings = Journal(spark, self.folder / "_settings")
 
     @classmethod
     def create(cls, spark: SparkSession, path: str | None = None) -> "Warehouse":
@@ -115,66 +134,106 @@ class Warehouse(TripData):
     @cached_property
     def raw_tables(self) -> dict[Feed, RawTable]:
         """The raw table of each feed."""
-        return {feed: RawTable(self.spark, self.folder / feed.raw_table, feed) for feed in FEEDS}
+        return {
+            feed: RawTable(self.spark, self.folder / feed.raw_table, feed, partial(self._update_name, feed.raw_table))
+            for feed in FEEDS
+        }
 
     @cached_property
     def fact_table(self) -> MonthlyTable:
-        """The fact table, partitioned by pickup month."""
-        return MonthlyTable(self.spark, self.folder / FACT_TABLE, month_label(F.col("pickup_datetime")))
+        """The fact table, partitioned by pickup month and day, so that a correction rewrites little."""
+        pickup, changed = F.col("pickup_datetime"), partial(self._update_name, FACT_TABLE)
+        days = {DAY: F.lpad(F.dayofmonth(pickup).cast("string"), 2, "0")}
+        return MonthlyTable(self.spark, self.folder / FACT_TABLE, month_label(pickup), days, on_change=changed)
 
     @cached_property
     def revenue_mart(self) -> MonthlyTable:
         """The one mart that has months, and so can be refreshed month by month."""
-        return MonthlyTable(self.spark, self.folder / REVENUE_MART, year_month(F.col("year"), F.col("month")))
+        month, changed = year_month(F.col("year"), F.col("month")), partial(self._update_name, REVENUE_MART)
+        return MonthlyTable(self.spark, self.folder / REVENUE_MART, month, on_change=changed)
+
+    def stored(self, name: str) -> StoredTable:
+        """The table of a feed's raw rows, a model or a report."""
+        raw = {feed.raw_table: each.table for feed, each in self.raw_tables.items()}
+        partitioned = {FACT_TABLE: self.fact_table, REVENUE_MART: self.revenue_mart, **raw}.get(name)
+        return partitioned or StoredTable(self.spark, self.folder / name, on_change=partial(self._update_name, name))
 
     def table(self, name: str) -> DataFrame:
-        """A stored model or report."""
-        if name == FACT_TABLE:
-            return self.fact_table.read()
-        if name == REVENUE_MART:
-            return self.revenue_mart.read()
-        return self.spark.read.parquet(self.folder / name)
+        """The rows of a stored model or report."""
+        return self.stored(name).read()
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace an unpartitioned table with rows that do not come from it, and return it as stored."""
-        rows.write.parquet(self.folder / name, mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(self.folder / name)
+        """Replace a table with rows, and return it as stored."""
+        table = self.stored(name)
+        table.overwrite(rows)
+        return table.read()
 
     def publish_zones(self, zones: DataFrame) -> DataFrame:
         """Replace the zone dimension, which the new rows may well come from, and return it as stored."""
-        if not self.folder.has(ZONE_TABLE):
+        if not self.stored(ZONE_TABLE).exists():
             return self.publish(ZONE_TABLE, zones)
-        with work_folder(self.spark) as work:
-            return self.publish(ZONE_TABLE, materialize(zones, work))
+        with work_tables(self.spark) as store:
+            return self.publish(ZONE_TABLE, store(zones))
+
+    def schema(self) -> Schema | None:
+        """The schema that the tables are named in, if any."""
+        name = self.settings.latest().get("schema")
+        return Schema(self.spark, name) if name else None
+
+    def name_in(self, schema: str) -> None:
+        """Name the raw tables and all models in a schema of the catalog. Nothing is copied or rebuilt."""
+        self._name(Schema(self.spark, schema))
+        if self.settings.latest().get("schema") != schema:
+            self.settings.record(schema=schema)
+
+    def _update_name(self, changed: str) -> None:
+        if changed in NAMED_TABLES and (schema := self.schema()):
+            with _NAMING:
+                self._name(schema, [changed] if schema.exists() else NAMED_TABLES)
+
+    def _name(self, schema: Schema, names: Collection[str] = NAMED_TABLES) -> None:
+        with _NAMING:
+            schema.create()
+            for name in names:
+                if (table := self.stored(name)).exists():
+                    schema.name_table(name, table)
+            if any(feed.raw_table in names for feed in FEEDS):
+                for feed in FEEDS:
+                    named = schema.has(feed.raw_table)
+                    source = schema / feed.raw_table if named else "range(0)"
+                    query = staging_query(feed, source, self.spark.table(source).columns if named else [])
+                    schema.name_view(feed.staging_model, STAGED_COLUMNS, query)
+                both = " UNION ALL ".join(f"SELECT * FROM {schema / feed.staging_model}" for feed in FEEDS)
+                schema.name_view(ALL_TRIPS_VIEW, STAGED_COLUMNS, both)
 
     def last_loads(self) -> dict[str, int]:
         """How far the raw tables have come: the latest load of each feed, by feed name."""
         return {feed.name: table.last_load() for feed, table in self.raw_tables.items()}
 
+    def merged_loads(self) -> dict[str, int]:
+        """The value of :meth:`last_loads` up to which the fact table has taken every row."""
+        return self.fact_table.notes().get("merged_loads", {})
+
     def staged_after(self, loads: Mapping[str, int]) -> DataFrame:
         """The staged rows that were loaded after an earlier value of :meth:`last_loads`."""
         return stage({feed: table.read(after_load=loads.get(feed.name, 0)) for feed, table in self.raw_tables.items()})
 
-    def staged_in(self, months: Collection[Month]) -> DataFrame:
-        """The staged rows of some pickup months; no other folder is scanned."""
-        return stage({feed: table.read(months) for feed, table in self.raw_tables.items()})
-
     def raw(self, feed: Feed) -> DataFrame:
         return self.raw_tables[feed].read()
 
-    def staged(self, *feeds: Feed) -> DataFrame:
-        return stage({feed: self.raw(feed) for feed in feeds or FEEDS})
+    def staged(self, *feeds: Feed, months: Collection[Month] | None = None) -> DataFrame:
+        return stage({feed: self.raw_tables[feed].read(months) for feed in feeds or FEEDS})
 
     def zones(self) -> DataFrame:
-        if not self.folder.has(ZONE_TABLE):
+        if not self.stored(ZONE_TABLE).exists():
             raise FileNotFoundError(f"{self.folder.path} has no zones yet: build it with a zone list first")
         return self.table(ZONE_TABLE)
 
     def hours(self) -> DataFrame:
         return self.table(HOUR_TABLE)
 
-    def facts(self, *columns: str) -> DataFrame:
-        return self.fact_table.read().selectExpr(*columns or FACT_COLUMNS)
+    def facts(self, *columns: str, months: Collection[Month] | None = None) -> DataFrame:
+        return self.fact_table.read(months).selectExpr(*columns or FACT_COLUMNS)
 
     def reusable(self, facts: DataFrame) -> DataFrame:
         return facts

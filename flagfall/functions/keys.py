@@ -1,5 +1,7 @@
 """Keys and hashes that do not depend on how an engine prints or adds doubles."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,3 +37,10 @@ def surrogate_key(*parts: Column) -> Column:
 def pseudonym(value: Column) -> Column:
     """Hexadecimal SHA-256 of the value's text; null stays null."""
     return F.sha2(canonical_text(value), 256)
+
+
+def row_fingerprint(columns: Sequence[str]) -> Column:
+    """128 bits that stand for a row's values, so that rows can be compared without shuffling them."""
+    # A hash skips nulls, and would not notice a value that moved to a neighbouring column.
+    parts = [*columns, *map(F.isnull, columns)]
+    return F.struct(F.xxhash64(*parts), F.xxhash64(*reversed(parts)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flagfall.datasets import open_trips
 from flagfall.functions.arithmetic import or_zero, safe_ratio
 from flagfall.functions.clock import on_days
+from flagfall.sources.landing import months_between
 from flagfall.sources.scratch import materialize
 
 HISTORY = (date(2024, 1, 1), date(2025, 2, 28))
@@ -76,5 +77,6 @@ def demand_forecast(
     spark: SparkSession, data_dir: str, history: tuple[date, date] = HISTORY, days: int = FORECAST_DAYS
 ) -> DataFrame:
     """Forecast daily pickups in every listed zone for the four weeks that follow the history."""
-    data = open_trips(spark, data_dir)
-    return backtest(data.facts("pu_location_id", "pickup_datetime"), data.zones(), *history, days)
+    data, (first, last) = open_trips(spark, data_dir), history
+    trips = data.facts("pu_location_id", "pickup_datetime", months=months_between(first, last + timedelta(days)))
+    return backtest(trips, data.zones(), first, last, days)

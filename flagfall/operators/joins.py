@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.sources.scratch import materialize
+from flagfall.sources.scratch import Store, materialize
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 MAX_BROADCAST_ROWS = 250_000
@@ -35,18 +35,18 @@ def look_up(rows: DataFrame, column: str, dimension: DataFrame, key: str, wanted
     return rows.join(broadcast_if_small(side), column, "left")
 
 
-def narrowed_to(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+def narrowed_to(rows: DataFrame, others: DataFrame, keys: Sequence[str], store: Store = materialize) -> DataFrame:
     """Spare a later shuffle the rows whose keys are not among those of ``others``, nulls being equal.
 
     No matching row is ever dropped. Some others may stay, and all do if ``others`` is too large to broadcast.
     """
     key_hash = F.xxhash64(*keys)
-    wanted = materialize(others.select(key_hash.alias("_wanted")).distinct())
+    wanted = store(others.select(key_hash.alias("_wanted")).distinct())
     return rows.join(F.broadcast(wanted), key_hash == F.col("_wanted"), "left_semi") if is_small(wanted) else rows
 
 
 def join_on_equal_or_null(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join on same-named keys, where null matches null as it does in a grouping."""
+    """Join on same-named keys, where null matches null as it does in a grouping. The left keys are kept."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -76,8 +76,9 @@ def derived_columns() -> dict[str, Column]:
     }
 
 
-def _in_common_schema(raw: DataFrame, feed: Feed) -> DataFrame:
-    names = {
+def common_names(feed: Feed) -> dict[str, str]:
+    """The staged names of those raw columns that staging renames."""
+    return {
         "vendorid": "vendor_id",
         feed.pickup_column: "pickup_datetime",
         feed.dropoff_column: "dropoff_datetime",
@@ -85,7 +86,10 @@ def _in_common_schema(raw: DataFrame, feed: Feed) -> DataFrame:
         "pulocationid": "pu_location_id",
         "dolocationid": "do_location_id",
     }
-    return fit_to_schema(raw, feed.schema).withColumnsRenamed(names).withColumns(_feed_columns(feed))
+
+
+def _in_common_schema(raw: DataFrame, feed: Feed) -> DataFrame:
+    return fit_to_schema(raw, feed.schema).withColumnsRenamed(common_names(feed)).withColumns(_feed_columns(feed))
 
 
 @cache

@@ -9,7 +9,7 @@ from flagfall.datasets import open_trips
 from flagfall.functions.keys import pseudonym
 from flagfall.sources.feeds import SOURCE_FILE
 
-MASKED_VIEW = "trips_by_borough"
+MASKED_TRIPS = "masked_trips"
 
 # The trip id is among these because trying every pair of zones against it would reveal them.
 ZONE_LEVEL_COLUMNS = ("trip_id", "pu_location_id", "do_location_id", "pu_zone", "do_zone")
@@ -48,8 +48,8 @@ def pseudonymize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def mask_to_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the fact rows for analysts, as a view with locations reduced to boroughs."""
-    at_borough_level(open_trips(spark, data_dir).facts()).createOrReplaceTempView(MASKED_VIEW)
-    return spark.table(MASKED_VIEW)
+    at_borough_level(open_trips(spark, data_dir).facts()).createOrReplaceTempView(MASKED_TRIPS)
+    return spark.table(MASKED_TRIPS)
 
 
 def hash_sensitive_fields(spark: SparkSession, data_dir: str, columns: Sequence[str] = SENSITIVE_COLUMNS) -> DataFrame:

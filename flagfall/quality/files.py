@@ -1,15 +1,15 @@
-"""Audits per source file: what it held, what became of its rows, and how its columns drift."""
+"""Audits per source file: what it held, and what became of its rows."""
 
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField, StructType
+from pyspark.sql.types import NumericType
 
-from flagfall.datasets import Extract, open_trips
+from flagfall.datasets import open_trips
 from flagfall.functions.arithmetic import or_zero
 from flagfall.functions.clock import month_number
-from flagfall.operators.evolution import fields_by_name, lossless_cast, quoted
+from flagfall.operators.evolution import quoted
 from flagfall.operators.ranking import share_of
 from flagfall.plans.facts import earns_revenue, revenue_trips
 from flagfall.plans.measures import pickup_span, row_count
@@ -81,32 +81,6 @@ def month_offsets(staged: DataFrame) -> DataFrame:
     return offsets.select(*FILE, "month_offset", "row_count", share, "first_pickup", "last_pickup")
 
 
-def schema_drift(table: StructType, landed: DataFrame) -> DataFrame:
-    """Per landed file and column: is it ``new``, ``missing``, ``retyped`` or ``unchanged``?
-
-    ``filled_values`` counts the file's values, and ``lost_values`` those the table's type cannot hold.
-    """
-    stored, arriving = fields_by_name(table), fields_by_name(landed.schema)
-
-    def drift(name: str, old: StructField | None, new: StructField | None) -> Column:
-        filled = kept = F.count(quoted(new.name)) if new else F.lit(0)
-        if not (old and new):
-            change = "new" if new else "missing"
-        elif old.dataType == new.dataType:
-            change = "unchanged"
-        else:
-            change, kept = "retyped", F.count(lossless_cast(F.col(quoted(new.name)), new.dataType, old.dataType))
-        labels = name, change, old and old.dataType.simpleString(), new and new.dataType.simpleString()
-        return F.struct(*map(F.lit, labels), filled, filled - kept).cast(
-            "struct<column_name:string,drift:string,table_type:string,file_type:string,"
-            "filled_values:bigint,lost_values:bigint>"
-        )
-
-    names = [name for name in {**stored, **arriving} if name != SOURCE_FILE]
-    columns = F.array(*[drift(name, stored.get(name), arriving.get(name)) for name in names])
-    return landed.groupBy(SOURCE_FILE).agg(columns.alias("columns")).select(SOURCE_FILE, F.inline("columns"))
-
-
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric columns of every loaded file, to spot new columns, vanished ones and wild values."""
     data = open_trips(spark, data_dir)
@@ -123,12 +97,6 @@ def out_of_period_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return month_offsets(open_trips(spark, data_dir).staged())
 
 
-def landed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How an extract's waiting files differ from its raw tables, before anything is loaded."""
-    extract = Extract(spark, data_dir)
-    return _by_feed({feed: schema_drift(extract.raw(feed).schema, extract.landed(feed)) for feed in FEEDS})
-
-
 def _by_feed(results: dict[Feed, DataFrame]) -> DataFrame:
     labelled = [rows.select(F.lit(feed.name).alias("taxi_type"), "*") for feed, rows in results.items()]
     return reduce(DataFrame.unionByName, labelled)

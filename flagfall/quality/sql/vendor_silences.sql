@@ -9,7 +9,7 @@ paces AS (
 ),
 gaps AS (
     SELECT taxi_type, vendor_id, day + 1 AS first_day,
-        lead(day) OVER (PARTITION BY taxi_type, vendor_id ORDER BY day) - 1 AS last_day
+        ifnull(lead(day) OVER (PARTITION BY taxi_type, vendor_id ORDER BY day) - 1, max(day) OVER ()) AS last_day
     FROM days
 )
 SELECT gaps.*, last_day - first_day + 1 AS silent_days, silent_days * row_count / days AS expected_rows

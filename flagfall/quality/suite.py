@@ -26,7 +26,7 @@ from flagfall.operators.checks import (
 from flagfall.plans.facts import ROUTE, TIMES
 from flagfall.plans.measures import file_span, row_count
 from flagfall.sources.feeds import FEEDS, SOURCE_FILE, YELLOW, Feed
-from flagfall.warehouse.models import build_fact_table
+from flagfall.warehouse.models import with_stored_facts
 
 REPORT_TABLE = "dq_report"
 FAILING_ROWS_TABLE = "dq_failing_rows"
@@ -95,9 +95,10 @@ def check_staging(source: TripData, zones: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
-def check_all(warehouse: Warehouse, source: TripData) -> DataFrame:
+def check_all(warehouse: Warehouse, source: TripData, zones: DataFrame | None = None) -> DataFrame:
     """The report of all checks: on the staged rows of ``source`` and on the warehouse's stored facts."""
-    return check_staging(source, warehouse.zones()).unionByName(_report(FACT_TABLE, warehouse.facts(), fact_checks()))
+    staging = check_staging(source, warehouse.zones() if zones is None else zones)
+    return staging.unionByName(_report(FACT_TABLE, warehouse.facts(), fact_checks()))
 
 
 def store_report(warehouse: Warehouse, report: DataFrame) -> Verdict:
@@ -114,10 +115,9 @@ def dq_staging_gate(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 
 
 def dq_full_suite(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Failures per check, over the staged feeds and a fact table that is built and stored from them."""
+    """Failures per check, over the staged feeds and the stored fact table, which only an extract has built first."""
     warehouse, source = Warehouse.create(spark, warehouse_dir), open_trips(spark, data_dir)
-    build_fact_table(warehouse, source, warehouse.publish_zones(source.zones()))
-    return store_report(warehouse, check_all(warehouse, source)).report
+    return store_report(warehouse, check_all(with_stored_facts(source, warehouse), source, source.zones())).report
 
 
 def dq_failing_rows(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

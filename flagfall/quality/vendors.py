@@ -84,14 +84,15 @@ def payments_by_month(staged: DataFrame) -> DataFrame:
 def silent_spells(staged: DataFrame, min_expected_rows: int = 10) -> DataFrame:
     """Runs of days without a row from a vendor whose usual pace would have brought several.
 
-    Only rows dated in their file's month count, so that late rows and wrong clocks hide no gap.
+    Only rows dated in their file's month count, so that late rows and wrong clocks hide no gap. A silence
+    that has not ended runs to the last day on which any vendor has a row.
     """
     pickup, day = F.col("pickup_datetime"), F.col("day")
     in_period = staged.where(month_number(pickup) == file_month_number(F.col(SOURCE_FILE)))
     days = in_period.groupBy(*VENDOR, pickup.cast("date").alias("day")).count()
 
     vendor = Window.partitionBy(*VENDOR)
-    next_day = F.lead(day).over(vendor.orderBy(day))
+    next_day = F.coalesce(F.lead(day).over(vendor.orderBy(day)), F.date_add(F.max(day).over(Window.partitionBy()), 1))
     silent_days = (F.datediff(next_day, day) - 1).cast("bigint")
     active_span = F.datediff(F.max(day).over(vendor), F.min(day).over(vendor)) + 1
     spells = days.select(

@@ -9,8 +9,10 @@ from flagfall.datasets import open_trips
 from flagfall.functions.clock import hour_start, on_days
 from flagfall.functions.predicates import has
 from flagfall.operators.ranking import rank_from_top, share_of
+from flagfall.plans.dimensions import calendar_columns
 from flagfall.plans.measures import gross_revenue, total_trips
 from flagfall.sources.feeds import FEEDS
+from flagfall.sources.landing import months_between
 
 TREND_PERIOD = (date(2024, 1, 1), date(2025, 3, 31))
 
@@ -64,11 +66,14 @@ def daily_trend(trips: DataFrame, first: date, last: date) -> DataFrame:
 
 
 def hourly_series(hours: DataFrame, trips: DataFrame) -> DataFrame:
-    """The hour dimension with each hour's trips and revenue; 0 where every submitted trip was rejected."""
+    """The hour dimension with each hour's trips and revenue; 0 where every submitted trip was rejected.
+
+    An hour that has trips, but is not yet in the dimension because they were streamed in, is added.
+    """
     totals = trips.groupBy(hour_start(F.col("pickup_datetime")).alias("hour_timestamp"))
     totals = totals.agg(total_trips(), gross_revenue())
-    series = hours.where(has("hour_timestamp")).join(totals, "hour_timestamp", "left")
-    return series.fillna(0, ["total_trips", "gross_revenue"])
+    series = hours.join(totals, "hour_timestamp", "full").where(has("hour_timestamp"))
+    return series.withColumns(calendar_columns("hour_timestamp")).fillna(0, ["total_trips", "gross_revenue"])
 
 
 def busiest_days_and_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +84,9 @@ def busiest_days_and_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_demand_trend(spark: SparkSession, data_dir: str, period: tuple[date, date] = TREND_PERIOD) -> DataFrame:
     """Daily trips per feed, flagging surges, slumps and days that are missing from the data."""
-    return daily_trend(open_trips(spark, data_dir).facts("taxi_type", "pickup_datetime"), *period)
+    first, last = period
+    months = months_between(first - timedelta(weeks=USUAL_WEEKS), last)
+    return daily_trend(open_trips(spark, data_dir).facts("taxi_type", "pickup_datetime", months=months), first, last)
 
 
 def hourly_demand_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,9 +22,11 @@ from flagfall.plans.measures import (
     pickup_year_and_month,
     total_trips,
 )
+from flagfall.sources.landing import months_between
 from flagfall.sources.scratch import materialize
 
 CONGESTION_FEE_START = date(2025, 1, 5)
+COMPARED_DAYS = 56
 
 
 def rate_type_totals(trips: DataFrame) -> DataFrame:
@@ -104,7 +106,7 @@ def component_mix(staged: DataFrame) -> DataFrame:
 
 
 def fee_comparison(
-    staged: DataFrame, zones: DataFrame, start: date = CONGESTION_FEE_START, days: int = 56
+    staged: DataFrame, zones: DataFrame, start: date = CONGESTION_FEE_START, days: int = COMPARED_DAYS
 ) -> DataFrame:
     """Demand, fee income, fares and speed per borough in the days before and after a fee began.
 
@@ -165,7 +167,9 @@ def fare_component_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return component_mix(open_trips(spark, data_dir).staged())
 
 
-def congestion_fee_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def congestion_fee_impact(
+    spark: SparkSession, data_dir: str, start: date = CONGESTION_FEE_START, days: int = COMPARED_DAYS
+) -> DataFrame:
     """The eight weeks before the congestion fee began against the eight weeks after."""
-    data = open_trips(spark, data_dir)
-    return fee_comparison(data.staged(), data.zones())
+    data, months = open_trips(spark, data_dir), months_between(start - timedelta(days), start + timedelta(days - 1))
+    return fee_comparison(data.staged(months=months), data.zones(), start, days)

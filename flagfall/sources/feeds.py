@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 SOURCE_FILE = "_source_file"
+# The same, as rows that are not yet loaded may carry it.
+LANDED_FILE = "file_name"
 
 
 @dataclass(frozen=True)

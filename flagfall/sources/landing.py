@@ -1,8 +1,8 @@
 """The landing folder, where each feed's monthly file arrives at a fixed path."""
 
 from collections import defaultdict
-from collections.abc import Mapping
-from datetime import datetime
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.session import run_together
-from flagfall.sources.feeds import SOURCE_FILE, Feed
+from flagfall.sources.feeds import LANDED_FILE, SOURCE_FILE, Feed
 from flagfall.sources.storage import Folder
 
 FIRST_MONTH = "2024-01"
@@ -35,6 +35,11 @@ def month_range(first: str, last: str) -> list[str]:
     return [f"{number // 12:04d}-{number % 12 + 1:02d}" for number in numbers]
 
 
+def months_between(first: date, last: date) -> list[str]:
+    """The months that hold the days from first through last."""
+    return month_range(f"{first:%Y-%m}", f"{last:%Y-%m}")
+
+
 def expected_files(feed: Feed, as_of: str, first: str = FIRST_MONTH) -> list[MonthlyFile]:
     """The feed's file for each month through ``as_of``, whether or not it is published."""
     files = []
@@ -59,8 +64,26 @@ def read_files(spark: SparkSession, paths: Mapping[str, str]) -> list[DataFrame]
     Returns one frame per distinct schema. ``mergeSchema`` cannot do this: it fails once a column
     changes type between files.
     """
-    frames = run_together(spark, [partial(spark.read.parquet, path) for path in paths.values()])
-    by_schema = defaultdict(list)
-    for name, rows in zip(paths, frames):
-        by_schema[rows.schema.json()].append(rows.withColumn(SOURCE_FILE, F.lit(name)))
-    return [reduce(DataFrame.union, alike) for alike in by_schema.values()]
+    names = {path: name for name, path in paths.items()}
+    return [
+        reduce(DataFrame.union, [rows.withColumn(SOURCE_FILE, F.lit(names[path])) for path, rows in alike.items()])
+        for alike in _by_schema(spark, list(names))
+    ]
+
+
+def read_deliveries(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
+    """Like :func:`read_files`, for files that may hold parts of monthly files; see :func:`with_source_file`."""
+    return [with_source_file(spark.read.parquet(*alike)) for alike in _by_schema(spark, paths)]
+
+
+def with_source_file(rows: DataFrame) -> DataFrame:
+    """Rows keep the ``_source_file`` or ``file_name`` they carry; else they get that of the file they came in."""
+    carried = [name for name in (SOURCE_FILE, LANDED_FILE) if name in rows.columns]
+    return rows.withColumn(SOURCE_FILE, F.coalesce(*carried, "_metadata.file_name")).drop(LANDED_FILE)
+
+
+def _by_schema(spark: SparkSession, paths: Sequence[str]) -> list[dict[str, DataFrame]]:
+    alike = defaultdict(dict)
+    for path, rows in zip(paths, run_together(spark, [partial(spark.read.parquet, path) for path in paths])):
+        alike[rows.schema.json()][path] = rows
+    return list(alike.values())

@@ -1,27 +1,22 @@
-"""A Parquet table partitioned by pickup month, whose months can be replaced safely."""
+"""A stored table that is partitioned by pickup month, and perhaps further within each month."""
 
-import random
-from collections.abc import Collection, Sequence
-from functools import partial
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
-from flagfall.session import parallelism, run_together
-from flagfall.sources.storage import Folder, Journal, WorkFolder
+from flagfall.operators.evolution import quoted
+from flagfall.sources.stored_table import NULL_FOLDER, StoredTable
 
 # ``YYYY-MM``, or None for trips without a pickup time.
 Month = str | None
 
 MONTH = "pickup_month"
-NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-JOURNAL = "_journal"
 
-# Every task writes a file into each month that it has rows for. Up to this many tasks that is harmless.
-# Beyond it, the rows are first gathered by month, which costs a shuffle but keeps the files large.
-MAX_UNGATHERED_TASKS = 200
+SMALL_FILE_BYTES = 32 * 2**20
+# Compaction aims at files of this many times the small size.
+LARGE_FILE_FACTOR = 4
 
 
 def in_months(month: Column, months: Collection[Month]) -> Column:
@@ -29,166 +24,64 @@ def in_months(month: Column, months: Collection[Month]) -> Column:
     return F.coalesce(month, F.lit(NULL_FOLDER)).isin([label or NULL_FOLDER for label in months])
 
 
-class MonthlyTable:
-    """Ordinary partitioned Parquet, written by Spark's own writers, with a journal beside it.
+def month_partitions(months: Collection[Month] | None) -> list[str] | None:
+    """The partitions that hold some months. None stands for all, in both."""
+    return None if months is None else [f"{MONTH}={month or NULL_FOLDER}" for month in months]
 
-    The journal holds the schema and the *notes* in which jobs keep their progress. Every write
-    takes notes as keyword arguments and records them only once its rows are safe. A *partition* is
-    named by its relative folder, such as ``pickup_month=2024-01``.
-    """
+
+class MonthlyTable(StoredTable):
+    """A table whose outermost partitions are months."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         month: Column,
-        split_by: Sequence[str] = (),
+        split_by: Mapping[str, Column] | None = None,
         cluster_by: Sequence[str] = (),
+        on_change: Callable[[], None] = lambda: None,
     ):
-        self.spark = spark
-        self.folder = Folder(spark, path)
+        super().__init__(spark, path, {MONTH: month, **(split_by or {})}, cluster_by, on_change)
         self.month = month.alias(MONTH)
-        self._partition_columns = [MONTH, *split_by]
-        self._cluster_by = cluster_by
-        self._journal = Journal(spark, self.folder / JOURNAL)
-
-    def exists(self) -> bool:
-        """Whether a first write has been completed."""
-        return "schema" in self.notes()
-
-    def notes(self) -> dict[str, Any]:
-        """What jobs have recorded about the table."""
-        return self._journal.latest()
-
-    def note(self, **notes: Any) -> None:
-        """Record progress without writing rows."""
-        self._finish_replacement()
-        self._journal.record(**notes)
 
     def months(self) -> list[Month]:
-        """The months that have a folder, or will once a replacement is finished; oldest first."""
-        arriving = (self.notes().get("replacement") or {}).get("filled", [])
-        folders = {*self.folder.find(f"{MONTH}=*"), *[partition.split("/")[0] for partition in arriving]}
-        return [None if name == _folder_of(None) else name.removeprefix(f"{MONTH}=") for name in sorted(folders)]
+        """The months that hold rows, oldest first. While a swap is unfinished, also those that it empties."""
+        labels = [name.removeprefix(f"{MONTH}=") for name in self.partitions_in()]
+        return [None if label == NULL_FOLDER else label for label in labels]
 
     def count_by_month(self, rows: DataFrame) -> dict[Month, int]:
         """The months in which the given rows belong, with the number of rows for each."""
         return dict(rows.groupBy(self.month).count().collect())
 
-    def partitions_where(self, condition: Column) -> list[str]:
-        """The partitions that hold a row meeting the condition."""
-        found = self._stored().where(condition).select(*self._partition_columns).distinct()
-        return [row[0] for row in found.select(self._partition()).collect()]
-
     def read(self, months: Collection[Month] | None = None) -> DataFrame:
         """The stored rows; with ``months``, no other folder is even listed."""
-        return self._stored(months).drop(MONTH)
-
-    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
-        """The rows of some partitions."""
-        return self._stored().where(self._partition().isin(list(partitions))).drop(MONTH)
-
-    def overwrite(self, rows: DataFrame, **notes: Any) -> None:
-        """Replace the whole table, notes included. A folder that holds anything else is refused."""
-        if strangers := [name for name in self.folder.find("*") if not name.startswith((f"{MONTH}=", "_", "."))]:
-            raise FileExistsError(f"{self.folder.path} is not a table of months: it holds {strangers}")
-        self._writer(self._arranged(rows)).option("partitionOverwriteMode", "static").parquet(
-            self.folder.path, mode="overwrite"
-        )
-        self._journal.record(schema=rows.schema.jsonValue(), **notes)
-
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add rows without rewriting any. A stop while Spark commits may leave some of them added."""
-        self._finish_replacement()
-        # With the default attempt id, this job would also commit the tasks that a killed job left.
-        attempt = random.SystemRandom().randrange(1, 2**31)
-        self._writer(self._arranged(rows)).option("mapreduce.job.application.attempt.id", attempt).parquet(
-            self.folder.path, mode="append"
-        )
-        self._journal.record(schema=rows.schema.jsonValue(), **notes)
-
-    def truncate(self, partitions: Collection[str], like: DataFrame) -> None:
-        """Overwrite partitions with no rows, in files that have the columns of ``like``."""
-        nothing = like.drop(*self._partition_columns).limit(0)
-        writes = [partial(nothing.write.parquet, self.folder / name, mode="overwrite") for name in partitions]
-        run_together(self.spark, writes)
-
-    def replace(self, rows: DataFrame, partitions: Collection[str], gather: bool = False, **notes: Any) -> None:
-        """Swap partitions for new rows, which may be computed from them, all at once or not at all.
-
-        Spark overwrites a partition by removing it and then moving the new one in, so a stop in
-        between would lose it. The rows are therefore written aside first. From the moment the journal
-        names that copy, readers use it, and whichever job writes next completes the swap.
-        """
-        self._finish_replacement()
-        aside = WorkFolder(self.spark, self.folder.path, "_replacement")
-        try:
-            self._writer(self._arranged(rows, gather)).parquet(aside / "rows")
-        except BaseException:
-            aside.discard()
-            raise
-        filled = Folder(self.spark, aside / "rows").find("/".join(f"{name}=*" for name in self._partition_columns))
-        replacement = {
-            "rows": (aside / "rows").removeprefix(self.folder / ""),
-            "filled": filled,
-            "emptied": [name for name in partitions if name not in filled and self.folder.has(name)],
-        }
-        self._journal.record(schema=rows.schema.jsonValue(), replacement=replacement, **notes)
-        self._finish_replacement()
-        aside.discard()
-
-    def replace_months(self, rows: DataFrame, months: Collection[Month], gather: bool = False, **notes: Any) -> None:
-        """:meth:`replace` for a table that is split by month only."""
-        self.replace(rows, list(map(_folder_of, months)), gather, **notes)
-
-    def compact(self, months: Collection[Month]) -> None:
-        """Rewrite months that many small appends have scattered over many files."""
-        self.replace_months(self.read(months), months, gather=True)
-
-    def _stored(self, months: Collection[Month] | None = None) -> DataFrame:
-        notes = self.notes()
-        if "schema" not in notes:
-            raise FileNotFoundError(f"no table has been written to {self.folder.path}")
-        rows = self._scan(self.folder.path, notes, months)
-        if replacement := notes.get("replacement"):
-            untouched = rows.where(~self._partition().isin(replacement["filled"] + replacement["emptied"]))
-            return untouched.unionByName(self._scan(self.folder / replacement["rows"], notes, months))
-        return rows
-
-    def _scan(self, path: str, notes: dict[str, Any], months: Collection[Month] | None = None) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(notes["schema"]).add(MONTH, StringType()))
-        if months is None:
-            return reader.parquet(path)
-        base = Folder(self.spark, path)
-        present = [base / name for name in sorted(set(map(_folder_of, months))) if base.has(name)]
-        return reader.option("basePath", path).parquet(*present)
-
-    def _partition(self) -> Column:
-        levels = [
-            F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(NULL_FOLDER)))
-            for name in self._partition_columns
-        ]
-        return F.concat_ws("/", *levels)
-
-    def _finish_replacement(self) -> None:
-        notes = self.notes()
-        if replacement := notes.get("replacement"):
-            rows = self._scan(self.folder / replacement["rows"], notes)
-            self.truncate(replacement["emptied"], like=rows)
-            self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, mode="overwrite")
-            self._journal.record(replacement=None)
-
-    def _arranged(self, rows: DataFrame, gather: bool = False) -> DataFrame:
-        dated = rows.select("*", self.month)
-        if gather or parallelism(self.spark) > MAX_UNGATHERED_TASKS:
-            # Unlike a repartition, a rebalance splits a big month over many tasks.
-            return dated.hint("rebalance", MONTH)
-        return dated
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        ordered = rows.sortWithinPartitions(*self._partition_columns, *self._cluster_by)
-        return ordered.write.partitionBy(*self._partition_columns)
-
-
-def _folder_of(month: Month) -> str:
-    return f"{MONTH}={month or NULL_FOLDER}"
+        return self.scan(month_partitions(months)).drop(*self.levels)
+
+    def replace_months(self, rows: DataFrame, months: Collection[Month], **notes: Any) -> None:
+        """:meth:`replace` for whole months."""
+        self.replace(rows, month_partitions(months), **notes)
+
+    def data_files(self, months: Collection[Month] | None = None) -> DataFrame:
+        """The partition columns, ``file_path`` and ``file_size`` of each file with rows."""
+        self.settle()
+        files = self.scan(month_partitions(months))
+        return files.select(*self.levels, "_metadata.file_path", "_metadata.file_size").distinct()
+
+    def compact(self, months: Collection[Month] | None = None, small_bytes: int = SMALL_FILE_BYTES) -> list[str]:
+        """Rewrite the partitions with two small files or more until none is left, and return them."""
+        gathered: dict[str, int] = {}
+        while True:
+            sizes = self.data_files(months).groupBy(self.partition())
+            sizes = sizes.agg(F.sum("file_size"), F.count_if(F.col("file_size") < small_bytes).alias("small"))
+            # Rows take less room together, so a partition that is still scattered gets fewer files than before.
+            files = {
+                name: max(1, min(size // (LARGE_FILE_FACTOR * small_bytes), gathered.get(name, size) // 2))
+                for name, size, _ in sizes.where("small > 1").collect()
+            }
+            if not files:
+                return sorted(gathered)
+            rows = self.scan(files)
+            wanted = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))[self.partition()]
+            with self.draft(rows, file=F.pmod(F.xxhash64(*map(quoted, rows.columns)), wanted)) as draft:
+                draft.commit(files)
+            gathered.update(files)

@@ -1,18 +1,18 @@
 """The stored raw table of a feed: every row of every loaded file, unchanged."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flagfall.functions.clock import month_label
 from flagfall.operators.evolution import fit_to_schema, widen_schema
 from flagfall.sources.feeds import SOURCE_FILE, Feed
-from flagfall.sources.monthly_table import MONTH, Month, MonthlyTable
+from flagfall.sources.monthly_table import MONTH, SMALL_FILE_BYTES, Month, MonthlyTable, month_partitions
 
 log = logging.getLogger(__name__)
 
@@ -22,17 +22,14 @@ LOAD = "load_id"
 class RawTable:
     """Raw trips, partitioned by pickup month and clustered by source file.
 
-    Each write is a numbered *load* with its own folder inside every month it touches. A load counts
-    only once the journal names it, so a file is in the table wholly or not at all. The next attempt
-    after a stop gets the same number, and first empties the folders that the stopped one left. The
-    numbers also let later jobs read just the loads they have not seen.
+    Each write is a numbered *load* with its own folder inside every month it touches, and is in the table
+    wholly or not at all. The numbers let later jobs read just the loads they have not seen.
     """
 
-    def __init__(self, spark: SparkSession, path: str, feed: Feed):
+    def __init__(self, spark: SparkSession, path: str, feed: Feed, on_change: Callable[[], None] = lambda: None):
         self.feed = feed
-        self.table = MonthlyTable(
-            spark, path, month_label(F.col(feed.pickup_column)), split_by=[LOAD], cluster_by=[SOURCE_FILE]
-        )
+        month = month_label(F.col(feed.pickup_column))
+        self.table = MonthlyTable(spark, path, month, {LOAD: F.col(LOAD)}, [SOURCE_FILE], on_change)
 
     def last_load(self) -> int:
         """Number of the latest completed load; 0 before the first."""
@@ -44,49 +41,64 @@ class RawTable:
 
     def schema(self) -> StructType:
         """Every column that a loaded file has had, in order of first appearance."""
-        stored = StructType.fromJson(self.table.notes().get("schema", StructType().jsonValue()))
-        return StructType([field for field in stored if field.name != LOAD])
+        return self.table.schema() if self.table.exists() else StructType()
 
     def read(self, months: Collection[Month] | None = None, after_load: int = 0) -> DataFrame:
         """Rows of the completed loads. Both arguments prune folders. Before any load there are no rows."""
         if not self.table.exists():
             return fit_to_schema(self.table.spark.range(0), self.feed.schema)
-        return self.table.read(months).where(F.col(LOAD).between(after_load + 1, self.last_load())).drop(LOAD)
+        return self.table.scan(month_partitions(months)).where(_load() > after_load).drop(MONTH, LOAD)
 
     def months_of(self, rows: DataFrame) -> list[Month]:
         """The pickup months of some rows of this feed, whatever their file's schema."""
         return list(self.table.count_by_month(fit_to_schema(rows, self.feed.schema)))
 
     def append(self, parts: Sequence[DataFrame], **notes: Any) -> dict[str, int]:
-        """Add rows as one load and return their count per source file.
+        """Add rows as one load and return their count per source file. The parts are read once.
 
         Each part has ``_source_file`` and otherwise its own schema; new columns widen the table.
         Without any rows, a table that exists stays as it is.
         """
         load, rows = self._next_load(parts)
-        added, files = _rows_per_file(rows), self.files()
-        if added or not self.table.exists():
-            files.update({name: files.get(name, 0) + count for name, count in added.items()})
-            self.table.truncate(self._folders_of(load), like=rows)
-            self.table.append(rows, last_load=load, files=files, **notes)
-            log.info("%s: load %d added %s", self.feed.raw_table, load, added)
+        with self.table.draft(rows) as draft:
+            added, files = _rows_per_file(draft.rows()), self.files()
+            if added or not self.table.exists():
+                files.update({name: files.get(name, 0) + count for name, count in added.items()})
+                draft.commit(last_load=load, files=files, **notes)
+                log.info("%s: load %d added %s", self.feed.raw_table, load, added)
         return added
 
+    def editions_among(self, landed: DataFrame) -> DataFrame:
+        """Those landed rows whose file has the name of a loaded one."""
+        return landed.where(F.col(SOURCE_FILE).isin(list(self.files())))
+
     def replace_files(self, editions: DataFrame) -> None:
         """Swap all rows of the files named in ``editions`` for its rows, in every month at once."""
+        self.table.settle()
         load, rows = self._next_load([editions])
         counts = _rows_per_file(rows)
         is_resent = F.col(SOURCE_FILE).isin(list(counts))
-        holding = self.table.partitions_where(is_resent & (F.col(LOAD) < load))
-        kept = self.table.read_partitions(holding).where(~is_resent)
-        self.table.replace(
-            rows.unionByName(kept, allowMissingColumns=True),
-            holding + self._folders_of(load),
-            last_load=load,
-            files={**self.files(), **counts},
-        )
+        holding = self.table.count_by_partition(self.table.scan().where(is_resent))
+        kept = self.table.scan(holding).where(~is_resent).drop(MONTH)
+        rows = rows.unionByName(kept, allowMissingColumns=True)
+        self.table.replace(rows, holding, last_load=load, files={**self.files(), **counts})
         log.info("%s: load %d replaced %s", self.feed.raw_table, load, counts)
 
+    def compact(
+        self, merged_load: int, months: Collection[Month] | None = None, small_bytes: int = SMALL_FILE_BYTES
+    ) -> None:
+        """In each month, gather the small loads up to ``merged_load`` into that one, and later ones into the last.
+
+        Rows only ever move to a higher number, so no job misses any, and one that has seen exactly
+        ``merged_load`` reads none of them again.
+        """
+        target = F.when(_load() <= merged_load, merged_load).otherwise(self.last_load())
+        loads = self.table.data_files(months).groupBy(MONTH, LOAD).agg(F.sum("file_size").alias("size"))
+        alike = loads.where(F.col("size") < small_bytes).groupBy(MONTH, target)
+        alike = alike.agg(F.collect_list(self.table.partition()).alias("loads")).where(F.size("loads") > 1)
+        if scattered := [name for row in alike.collect() for name in row["loads"]]:
+            self.table.replace(self.table.scan(scattered).withColumn(LOAD, target), scattered)
+
     def _next_load(self, parts: Sequence[DataFrame]) -> tuple[int, DataFrame]:
         pickup = StructType([self.feed.schema[self.feed.pickup_column]])
         stored = self.schema()
@@ -97,10 +109,11 @@ class RawTable:
             log.info("%s: new columns %s", self.feed.raw_table, new_columns)
         load = self.last_load() + 1
         rows = reduce(DataFrame.union, [fit_to_schema(part, schema) for part in parts])
-        return load, rows.withColumn(LOAD, F.lit(load))
+        return load, rows.withColumn(LOAD, F.lit(str(load)))
+
 
-    def _folders_of(self, load: int) -> list[str]:
-        return self.table.folder.find(f"{MONTH}=*/{LOAD}={load}")
+def _load() -> Column:
+    return F.col(LOAD).cast("int")
 
 
 def _rows_per_file(rows: DataFrame) -> dict[str, int]:

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Iterator
 from functools import cached_property
 from typing import Any
 
@@ -18,9 +19,14 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def location(self) -> str:
+        """The absolute path with its file system spelled out."""
+        return self._files.makeQualified(self._locate()).toString()
+
     @property
     def uri(self) -> str:
-        """The location with its file system spelled out, for readers that do not know Spark's default one."""
+        """The :attr:`location` with special characters escaped, for readers other than Spark's."""
         return self._files.makeQualified(self._locate()).toUri().toASCIIString()
 
     def create(self) -> None:
@@ -37,12 +43,11 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """Relative names that match a glob, sorted."""
-        return [self._relative(status, pattern) for status in self._matches(pattern)]
+        return list(self._matches(pattern))
 
-    def find_last(self, pattern: str) -> str | None:
-        """The last name that :meth:`find` would give, without fetching the others."""
-        matches = self._matches(pattern)
-        return self._relative(matches[-1], pattern) if matches else None
+    def data_in(self, partition: str = "") -> Iterator[str]:
+        """Relative names of the data files and partitions directly in this folder, or in a partition of it."""
+        return self._matches(f"{partition}/{{*=*,part-*}}".lstrip("/"))
 
     def read_text(self, name: str) -> str:
         """Content of a small UTF-8 file."""
@@ -67,6 +72,15 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._locate(name)):
             raise FileExistsError(self / name)
 
+    def take_in(self, source: "Folder") -> None:
+        """Move newly written data files here, into partitions of the same names. Nothing here is replaced."""
+        self.create()
+        for name in source.data_in():
+            if "=" in name and self.has(name):
+                Folder(self.spark, self / name).take_in(Folder(self.spark, source / name))
+            elif not self._files.rename(self._hadoop_path(source / name), self._locate(name)):
+                raise OSError(f"could not move {source / name} to {self.path}")
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
@@ -78,13 +92,10 @@ class Folder:
     def _locate(self, name: str = ""):
         return self._hadoop_path(self / name)
 
-    def _matches(self, pattern: str):
-        return self._files.globStatus(self._locate(pattern)) or []
-
-    @staticmethod
-    def _relative(status, pattern: str) -> str:
+    def _matches(self, pattern: str) -> Iterator[str]:
         depth = len(pattern.split("/"))
-        return "/".join(status.getPath().toString().split("/")[-depth:])
+        for status in self._files.globStatus(self._locate(pattern)) or []:
+            yield "/".join(status.getPath().toString().split("/")[-depth:])
 
 
 class WorkFolder(Folder):
@@ -106,19 +117,37 @@ class WorkFolder(Folder):
 class Journal:
     """Progress of the jobs that write a table, as numbered JSON files of which the newest counts.
 
-    Each entry repeats the one before it with some values changed. One job writes at a time.
+    Each entry repeats the one before it with some values changed. One job writes at a time. The numbers
+    have no gaps, so the newest is found in a few probes and the folder is never listed.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self._newest = 0, "{}"
 
     def latest(self) -> dict[str, Any]:
         """The current values; empty if nothing was ever recorded."""
-        name = self._folder.find_last("*.json")
-        return json.loads(self._folder.read_text(name)) if name else {}
+        (known, text), stride = self._newest, 1
+        number = known
+        while stride:
+            if self._folder.has(_entry(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        if number > known:
+            text = self._folder.read_text(_entry(number))
+            self._newest = number, text
+        return json.loads(text)
 
     def record(self, **changes: Any) -> None:
-        """Change some values, all of them or none."""
+        """Change some values, all of them or none. A value of None is forgotten."""
         latest = self.latest()
         number = latest.get("entry", 0) + 1
-        self._folder.add_text(f"{number:012d}.json", json.dumps({**latest, **changes, "entry": number}))
+        values = {**latest, **changes, "entry": number}
+        text = json.dumps({name: value for name, value in values.items() if value is not None})
+        self._folder.add_text(_entry(number), text)
+        self._newest = number, text
+
+
+def _entry(number: int) -> str:
+    return f"{number:012d}.json"

@@ -1,5 +1,5 @@
 """The warehouse's jobs as Structured Streaming queries.
 
-Each job takes streams of raw rows by feed and returns an unstarted writer, so the caller chooses
+Each job takes streams of files or of raw rows and returns an unstarted writer, so the caller chooses
 the trigger. Every sink can take a batch twice, which makes a restart from the checkpoint exact.
 """

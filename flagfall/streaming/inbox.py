@@ -4,14 +4,25 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from flagfall.sources.feeds import FEEDS, SOURCE_FILE, Feed
+from flagfall.sources.feeds import FEEDS, LANDED_FILE, Feed
+from flagfall.sources.landing import with_source_file
 
 RawStreams = Mapping[Feed, DataFrame]
 
+# The paths of a batch are collected, so their number needs a bound.
+PATHS_PER_BATCH = 1000
+
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
+
+
+def list_inbox(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the ``path`` of each file below a folder, oldest first, without opening it."""
+    reader = spark.readStream.format("binaryFile").schema(_LISTING).option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", files_per_batch or PATHS_PER_BATCH).load(path).select("path")
+
 
 def read_inbox(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files below a folder, oldest first, with a declared schema.
@@ -21,14 +32,15 @@ def read_inbox(spark: SparkSession, path: str, schema: StructType, files_per_bat
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    rows = reader.parquet(path)
-    carried = [SOURCE_FILE] if SOURCE_FILE in schema.names else []
-    return rows.withColumn(SOURCE_FILE, F.coalesce(*carried, "_metadata.file_name"))
+    return with_source_file(reader.parquet(path))
 
 
 def read_feeds(spark: SparkSession, inbox_dir: str, files_per_batch: int | None = None) -> RawStreams:
     """A stream for each feed, from the subfolder with the feed's name."""
-    return {feed: read_inbox(spark, f"{inbox_dir}/{feed.name}", feed.schema, files_per_batch) for feed in FEEDS}
+    return {
+        feed: read_inbox(spark, f"{inbox_dir}/{feed.name}", feed.schema.add(LANDED_FILE, "string"), files_per_batch)
+        for feed in FEEDS
+    }
 
 
 def catch_up(*writers: DataStreamWriter) -> None:

@@ -3,7 +3,8 @@
 from pyspark.sql.streaming import DataStreamWriter
 
 from flagfall.datasets import Warehouse
-from flagfall.streaming.inbox import RawStreams
+from flagfall.sources.feeds import FEEDS
+from flagfall.streaming.inbox import list_inbox, read_feeds
 from flagfall.streaming.routing import RoutedTrips, quality_routing
 from flagfall.streaming.sinks import BatchLog
 from flagfall.streaming.tables import fact_upsert, raw_ingest
@@ -12,12 +13,16 @@ from flagfall.streaming.timely import DemandBoard, deduplicated_trips, hourly_zo
 JOB_NAMES = ("raw_tables", "fact_table", "distinct_trips", "refund_alerts", "demand_board", "routed_trips")
 
 
-def streaming_job(name: str, raw: RawStreams, warehouse: Warehouse) -> list[DataStreamWriter]:
+def streaming_job(
+    name: str, inbox_dir: str, warehouse: Warehouse, files_per_batch: int | None = None
+) -> list[DataStreamWriter]:
     """The unstarted queries of a job. One that has an output of its own writes it under its name."""
     spark, output, progress = warehouse.spark, warehouse.folder / name, warehouse.folder / f"_checkpoints/{name}"
+    if name == "raw_tables":
+        files = {feed: list_inbox(spark, f"{inbox_dir}/{feed.name}", files_per_batch) for feed in FEEDS}
+        return [raw_ingest(files[feed], warehouse, feed, f"{progress}/{feed.name}") for feed in FEEDS]
+    raw = read_feeds(spark, inbox_dir, files_per_batch)
     match name:
-        case "raw_tables":
-            return [raw_ingest(raw[feed], warehouse.raw_tables[feed], f"{progress}/{feed.name}") for feed in raw]
         case "fact_table":
             return [fact_upsert(raw, warehouse.zones(), warehouse.fact_table, progress)]
         case "distinct_trips":

@@ -23,7 +23,6 @@ class BatchLog:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch; usable as the function of ``foreachBatch``."""
         if is_replay(batch_id, self._journal.latest().get("last_batch")):
-            drain(rows)
             return
         rows.write.parquet(f"{self.path}/{BATCH}={batch_id}", mode="overwrite")
         self._journal.record(schema=rows.schema.jsonValue(), last_batch=batch_id)
@@ -42,8 +41,3 @@ def is_replay(batch_id: int, last_batch: int | None) -> bool:
     if last_batch is not None and batch_id < last_batch:
         raise RuntimeError(f"got batch {batch_id} after batch {last_batch}: the output belongs to another checkpoint")
     return batch_id == last_batch
-
-
-def drain(rows: DataFrame) -> None:
-    """Run a batch without keeping its rows, because a stateful query saves its state only when it runs."""
-    rows.write.format("noop").mode("overwrite").save()

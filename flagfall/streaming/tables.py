@@ -4,32 +4,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from flagfall.datasets import Warehouse
 from flagfall.plans.staging import stage
-from flagfall.sources.feeds import SOURCE_FILE
+from flagfall.sources.feeds import SOURCE_FILE, Feed
+from flagfall.sources.landing import read_deliveries
 from flagfall.sources.monthly_table import MonthlyTable
-from flagfall.sources.raw_table import RawTable
 from flagfall.streaming.inbox import RawStreams
 from flagfall.streaming.sinks import is_replay
 from flagfall.warehouse.merge import merge_trips
 
+LOADS_PER_COMPACTION = 50
 
-def raw_ingest(rows: DataFrame, raw: RawTable, checkpoint_dir: str) -> DataStreamWriter:
-    """Append a feed's arriving rows to its raw table, one load per batch.
 
+def raw_ingest(files: DataFrame, warehouse: Warehouse, feed: Feed, checkpoint_dir: str) -> DataStreamWriter:
+    """Append a feed's arriving files to its raw table, one load per batch, and now and then gather small loads.
+
+    Each file is read with its own schema, so columns may come, go and change their type as in any load.
     A file's rows may span batches, so having seen its name does not mean that it is complete. Only
     the files that the table held when the stream first started are skipped.
     """
-    progress = f"stream:{checkpoint_dir}"
+    raw, progress = warehouse.raw_tables[feed], f"stream:{checkpoint_dir}"
     if progress not in raw.table.notes():
         raw.table.note(**{progress: {"skipped_files": list(raw.files()), "last_batch": None}})
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        so_far = raw.table.notes()[progress]
-        if not is_replay(batch_id, so_far["last_batch"]):
-            fresh = batch.where(~F.col(SOURCE_FILE).isin(so_far["skipped_files"]))
-            raw.append([fresh], **{progress: {**so_far, "last_batch": batch_id}})
-
-    return rows.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint_dir)
+        raw.table.settle()
+        so_far, paths = raw.table.notes()[progress], sorted(row["path"] for row in batch.collect())
+        if paths and not is_replay(batch_id, so_far["last_batch"]):
+            is_skipped = F.col(SOURCE_FILE).isin(so_far["skipped_files"])
+            fresh = [rows.where(~is_skipped) for rows in read_deliveries(warehouse.spark, paths)]
+            raw.append(fresh, **{progress: {**so_far, "last_batch": batch_id}})
+            if raw.last_load() % LOADS_PER_COMPACTION == 0:
+                raw.compact(warehouse.merged_loads().get(feed.name, 0))
+
+    return files.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint_dir)
 
 
 def fact_upsert(raw: RawStreams, zones: DataFrame, table: MonthlyTable, checkpoint_dir: str) -> DataStreamWriter:

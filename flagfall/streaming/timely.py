@@ -1,69 +1,104 @@
 """Stateful jobs over *timely* rows: those picked up in their file's month or the month before.
 
-Each feed's files must arrive in order of their month. A trip is then remembered until its feed is
+Each feed's files must arrive in order of their month. A trip is then remembered until its own feed is
 two months further, when no timely copy can come any more.
 
-The state is kept by aggregations and not by ``dropDuplicates``, because only they combine rows
-before the shuffle: a record that is sent a billion times reaches the state store once per task.
+The state is a table and not Spark's state store. A query has only one watermark, which a silent feed
+would hold back for ever, or which would pass by a lagging feed's rows.
 """
 
-from functools import reduce
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flagfall.functions.clock import hour_start, month_label, month_number
 from flagfall.functions.keys import exact_amount
+from flagfall.operators.joins import narrowed_to
 from flagfall.plans.dimensions import with_zone_names
-from flagfall.plans.facts import RIDE, TRIP_KEY, earns_revenue, identified, trip_keys
+from flagfall.plans.facts import RIDE, earns_revenue, identified, trip_keys
 from flagfall.plans.measures import gross_revenue, total_trips
 from flagfall.plans.staging import stage
 from flagfall.quality.refunds import REFUND_KEY, is_reversal, refund_amount
 from flagfall.sources.feeds import SOURCE_FILE, file_month_number
 from flagfall.sources.monthly_table import MonthlyTable
-from flagfall.sources.scratch import materialize, work_folder
+from flagfall.sources.scratch import work_tables
+from flagfall.sources.stored_table import StoredTable
 from flagfall.streaming.inbox import RawStreams
-from flagfall.streaming.sinks import BatchLog, drain, is_replay
+from flagfall.streaming.sinks import BatchLog, is_replay
 
 HOUR_AND_ZONE = ("window_start", "window_end", "pu_location_id")
+FILE_MONTH = "file_month"
+
+BatchSink = Callable[[DataFrame, int], None]
 
 
 def timely_rows(raw: RawStreams) -> DataFrame:
-    """The staged timely rows, with a watermarked ``event_month`` and their batch's time as ``arrival``.
+    """One stream of both feeds' staged timely rows, each with the number of its ``file_month``."""
+    rows = stage(raw).withColumn(FILE_MONTH, file_month_number(F.col(SOURCE_FILE)))
+    return rows.where((F.col(FILE_MONTH) - _pickup_month()).between(0, 1))
+
 
-    Watermarks cannot be set in calendar months, so ``event_month`` is a clock on which a month lasts
-    a day. Misdated rows are dropped before they could move it, and each feed has its own watermark,
-    of which Spark follows the slower.
-    """
-    month = month_number(F.col("pickup_datetime"))
-    is_timely = (file_month_number(F.col(SOURCE_FILE)) - month).between(0, 1)
-    clocks = {"event_month": F.timestamp_seconds(month.cast("bigint") * 86_400), "arrival": F.current_timestamp()}
-    feeds = [stage({feed: rows}).where(is_timely).withColumns(clocks) for feed, rows in raw.items()]
-    return reduce(DataFrame.unionByName, [rows.withWatermark("event_month", "36 hours") for rows in feeds])
+class RecentKeys:
+    """The keys that a stream has seen in each feed's two latest months, kept beside its checkpoint."""
 
+    def __init__(self, keys: DataFrame, checkpoint_dir: str):
+        self._keys, self._checkpoint_dir = keys, checkpoint_dir
+        levels = {"feed": F.col("taxi_type"), "month": _pickup_month()}
+        self.table = StoredTable(keys.sparkSession, f"{checkpoint_dir}/recent_keys", levels)
 
-def first_arrivals(raw: RawStreams) -> DataFrame:
-    """The key of each valid, paid trip, in the batch that brings its first timely copy. Use update mode."""
-    copies = trip_keys(timely_rows(raw).where(earns_revenue()), "event_month", "arrival")
-    trips = copies.groupBy("event_month", *TRIP_KEY).agg((F.min("arrival") == F.max("arrival")).alias("is_new"))
-    return trips.where("is_new").select(*TRIP_KEY)
+    def sightings_to(self, sink: BatchSink) -> DataStreamWriter:
+        """Give the sink each batch's keys and the known ones of the same rides, and whether each ``is_new``."""
+        writer = self._keys.writeStream.foreachBatch(lambda batch, batch_id: self._take(batch, batch_id, sink))
+        return writer.option("checkpointLocation", self._checkpoint_dir)
+
+    def _take(self, batch: DataFrame, batch_id: int, sink: BatchSink) -> None:
+        """The sink goes first, so a batch that is repeated after a stop finds the state as it was."""
+        table, notes = self.table, self.table.notes()
+        if is_replay(batch_id, notes.get("last_batch")):
+            return
+        table.settle()
+        latest = notes.get("file_months", {})
+        with work_tables(table.spark) as store:
+            key = batch.drop(FILE_MONTH).columns
+            # Copies are combined before the shuffle, so a record that is sent a billion times costs little.
+            arrived = store(batch.where(_is_open(latest)).groupBy(*key).agg(F.max(FILE_MONTH).alias(FILE_MONTH)))
+            sightings = arrived.select(*key, F.lit(True).alias("is_new"))
+            if table.exists():
+                known = narrowed_to(table.scan(table.count_by_partition(arrived)), arrived, RIDE, store)
+                both = sightings.union(known.select(*key, F.lit(False)))
+                sightings = store(both.groupBy(*key).agg(F.bool_and("is_new").alias("is_new")))
+            sink(sightings, batch_id)
+
+            for feed, month in arrived.groupBy("taxi_type").agg(F.max(FILE_MONTH)).collect():
+                latest[feed] = max(month, latest.get(feed, month))
+            closed = [
+                name
+                for feed, month in latest.items()
+                for name in table.partitions_in(f"feed={feed}")
+                if int(name.rpartition("=")[2]) < month - 1
+            ]
+            fresh = sightings.where(F.col("is_new") & _is_open(latest)).select(*key)
+            table.replace(fresh, closed, last_batch=batch_id, file_months=latest)
 
 
 def deduplicated_trips(raw: RawStreams, output: BatchLog, checkpoint_dir: str) -> DataStreamWriter:
     """Append each valid, paid trip's id and key to the output once."""
-    return _updates(identified(first_arrivals(raw)), checkpoint_dir).foreachBatch(output.write)
+    return _first_arrivals(raw, lambda trips, batch_id: output.write(identified(trips), batch_id), checkpoint_dir)
 
 
 def refund_alerts(raw: RawStreams, output: BatchLog, checkpoint_dir: str) -> DataStreamWriter:
     """Append one alert when a paid trip and a reversal of it have both arrived, in either order."""
-    arrival = F.col("arrival")
+
+    def alert(sightings: DataFrame, batch_id: int) -> None:
+        just_completed = (F.count("*") == 2) & F.bool_or("is_new")
+        pairs = sightings.groupBy(*REFUND_KEY, "amount").agg(just_completed.alias("alert")).where("alert")
+        output.write(pairs.select(*REFUND_KEY, exact_amount(F.col("amount")).alias("amount")), batch_id)
+
     rows = timely_rows(raw).where(is_reversal() | (earns_revenue() & (F.col("total_amount") > 0)))
-    charged, reversed_ = F.min(F.when(~is_reversal(), arrival)), F.min(F.when(is_reversal(), arrival))
-    just_completed = charged.isNotNull() & reversed_.isNotNull() & (F.greatest(charged, reversed_) == F.max(arrival))
-    pairs = rows.groupBy("event_month", *RIDE, refund_amount()).agg(just_completed.alias("just_completed"))
-    alerts = pairs.where("just_completed").select(*REFUND_KEY, exact_amount(F.col("amount")).alias("amount"))
-    return _updates(alerts, checkpoint_dir).foreachBatch(output.write)
+    halves = rows.select(*RIDE, refund_amount(), is_reversal().alias("is_reversal"), FILE_MONTH)
+    return RecentKeys(halves, checkpoint_dir).sightings_to(alert)
 
 
 class DemandBoard:
@@ -76,12 +111,12 @@ class DemandBoard:
     def add(self, trips: DataFrame, batch_id: int) -> None:
         """Add a batch of trips not counted before. Figures and batch number are stored in one step."""
         if is_replay(batch_id, self.table.notes().get("last_batch")):
-            drain(trips)
             return
+        self.table.settle()
         start = hour_start(F.col("pickup_datetime"))
         hours = trips.withColumns({"window_start": start, "window_end": start + F.expr("INTERVAL 1 hour")})
-        with work_folder(self.table.spark) as work:
-            added = materialize(hours.groupBy(*HOUR_AND_ZONE).agg(total_trips(), gross_revenue()), work)
+        with work_tables(self.table.spark) as store:
+            added = store(hours.groupBy(*HOUR_AND_ZONE).agg(total_trips(), gross_revenue()))
             if not self.table.exists():
                 self.table.overwrite(added, last_batch=batch_id)
             elif months := self.table.count_by_month(added):
@@ -97,8 +132,20 @@ class DemandBoard:
 
 def hourly_zone_revenue(raw: RawStreams, board: DemandBoard, checkpoint_dir: str) -> DataStreamWriter:
     """Keep the board current with deduplicated trips, correcting past hours as late rows arrive."""
-    return _updates(first_arrivals(raw), checkpoint_dir).foreachBatch(board.add)
+    return _first_arrivals(raw, board.add, checkpoint_dir)
+
+
+def _first_arrivals(raw: RawStreams, sink: BatchSink, checkpoint_dir: str) -> DataStreamWriter:
+    """Give the sink the key of each valid, paid trip in the batch that brings its first timely copy."""
+    recent = RecentKeys(trip_keys(timely_rows(raw).where(earns_revenue()), FILE_MONTH), checkpoint_dir)
+    return recent.sightings_to(lambda sightings, batch_id: sink(sightings.where("is_new"), batch_id))
+
+
+def _pickup_month() -> Column:
+    return month_number(F.col("pickup_datetime"))
 
 
-def _updates(rows: DataFrame, checkpoint_dir: str) -> DataStreamWriter:
-    return rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
+def _is_open(file_months: dict[str, int]) -> Column:
+    """Whether a row's pickup month can still get timely copies, given the latest file month of each feed."""
+    by_feed = (F.when(F.col("taxi_type") == feed, _pickup_month() >= month - 1) for feed, month in file_months.items())
+    return F.coalesce(*by_feed, F.lit(True))

@@ -4,24 +4,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.datasets import Warehouse
+from flagfall.functions.arithmetic import or_zero
+from flagfall.functions.keys import row_fingerprint
 from flagfall.plans.facts import FACT_COLUMNS, trip_facts
 from flagfall.plans.measures import pickup_month
 
 
 def compare_months(stored: DataFrame, expected: DataFrame) -> DataFrame:
-    """Trips per pickup month in two sets of fact rows, and whether the stored month ``is_current``.
+    """Per pickup month, how many trips are missing, surplus or changed, and whether it ``needs_rebuild``.
 
-    Equal rows have equal hashes, which cancel each other out. So the sets need not be joined.
+    Further stored copies of a trip are surplus, and the trip is changed if none of its copies is right.
+    Only an id and a fingerprint of each row are shuffled.
     """
-    # A hash skips nulls, and would not notice a value that moved to a neighbouring column.
-    row_hash = F.xxhash64(*FACT_COLUMNS, *map(F.isnull, FACT_COLUMNS))
-    both = stored.withColumn("is_stored", F.lit(True)).unionByName(expected.withColumn("is_stored", F.lit(False)))
-    stored_trips, expected_trips = F.count_if("is_stored"), F.count_if(~F.col("is_stored"))
-    return both.groupBy(pickup_month()).agg(
-        stored_trips.alias("stored_trips"),
-        expected_trips.alias("expected_trips"),
-        ((stored_trips == expected_trips) & (F.bit_xor(row_hash) == 0)).alias("is_current"),
+
+    def reduced(facts: DataFrame, is_stored: bool) -> DataFrame:
+        version, side = row_fingerprint(FACT_COLUMNS).alias("version"), F.lit(is_stored).alias("is_stored")
+        return facts.select(pickup_month(), "trip_id", version, "total_amount", side)
+
+    is_stored, amount = F.col("is_stored"), F.col("total_amount")
+    versions = reduced(stored, True).union(reduced(expected, False)).groupBy("pickup_month", "trip_id", "version")
+    versions = versions.agg(
+        F.count_if(is_stored).alias("stored_trips"),
+        F.count_if(~is_stored).alias("expected_trips"),
+        F.sum(F.when(is_stored, amount)).alias("stored_revenue"),
+        F.sum(F.when(~is_stored, amount)).alias("expected_revenue"),
+    )
+    counts, revenues = (
+        [or_zero(F.sum(f"{side}_{measure}")).alias(f"{side}_{measure}") for side in ("stored", "expected")]
+        for measure in ("trips", "revenue")
     )
+    paired = F.least("stored_trips", "expected_trips")
+    trips = versions.groupBy("pickup_month", "trip_id").agg(*counts, *revenues, F.sum(paired).alias("unchanged"))
+    faults = {
+        "missing_trips": F.sum(F.col("expected_trips") - paired),
+        "surplus_trips": F.sum(F.col("stored_trips") - paired),
+        "changed_trips": F.sum(paired - F.col("unchanged")),
+    }
+    named = [count.alias(name) for name, count in faults.items()]
+    needs_rebuild = (sum(faults.values()) > 0).alias("needs_rebuild")
+    return trips.groupBy("pickup_month").agg(*counts, *named, *revenues, needs_rebuild)
 
 
 def audit_fact_table(warehouse: Warehouse) -> DataFrame:

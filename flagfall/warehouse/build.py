@@ -11,6 +11,7 @@ from flagfall.functions.arithmetic import or_zero
 from flagfall.functions.fares import sum_in_cents
 from flagfall.plans.marts import MARTS
 from flagfall.plans.measures import row_count
+from flagfall.plans.staging_sql import ALL_TRIPS_VIEW
 from flagfall.quality.suite import Verdict, check_all, store_report
 from flagfall.session import run_together
 from flagfall.warehouse.increments import merge_new_files
@@ -23,6 +24,7 @@ from flagfall.warehouse.models import (
     build_marts,
     publish_view,
 )
+from flagfall.warehouse.schemas import refresh_analyst_layer
 
 
 def full_build(warehouse: Warehouse, source: TripData, zones: DataFrame) -> Verdict:
@@ -56,13 +58,14 @@ def refresh_models(warehouse: Warehouse, zones: DataFrame, extend_facts: Callabl
 
 
 def publish_and_validate(warehouse: Warehouse, source: TripData) -> Verdict:
-    """Publish the views, replace the marts and store the report of all checks."""
+    """Publish the views, replace the marts and the analysts' layer, and store the report of all checks."""
 
     def validate() -> Verdict:
         return store_report(warehouse, check_all(warehouse, source))
 
     views = [partial(publish_view, source, name) for name in VIEWS]
     verdict, *_ = run_together(warehouse.spark, [validate, partial(build_marts, warehouse), *views])
+    refresh_analyst_layer(warehouse)
     return verdict
 
 
@@ -83,7 +86,7 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     of_trips = F.count("*"), sum_in_cents("total_amount")
     of_groups = or_zero(F.sum("total_trips")), sum_in_cents("gross_revenue")
     parts = [
-        *[totals(warehouse.spark.table(name), name, "view", *of_trips) for name in VIEWS],
+        _view_totals(warehouse.spark.table(ALL_TRIPS_VIEW)),
         *[totals(tables[name], name, "table", F.lit(None), F.lit(None)) for name in DIMENSIONS],
         totals(warehouse.facts(), FACT_TABLE, "incremental", *of_trips),
         *[totals(tables[name], name, "table", *of_groups) for name in MARTS],
@@ -91,6 +94,17 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, parts)
 
 
+def _view_totals(all_trips: DataFrame) -> DataFrame:
+    """The totals of all three views from one scan of the one that unites the others."""
+    totals = []
+    for name, feeds in VIEWS.items():
+        shown = F.col("taxi_type").isin([feed.name for feed in feeds])
+        rows, revenue = F.count_if(shown), sum_in_cents(F.when(shown, F.col("total_amount")))
+        values = {"model": name, "materialization": "view", "row_count": rows, "trips": rows, "revenue": revenue}
+        totals.append(F.struct(*(F.lit(value).alias(column) for column, value in values.items())))
+    return all_trips.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
+
+
 def warehouse_full_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build and validate a warehouse from an extract, and return its control totals."""
     warehouse, extract = Warehouse.create(spark, warehouse_dir), Extract(spark, data_dir)

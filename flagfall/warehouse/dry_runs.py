@@ -3,7 +3,6 @@
 Each function runs the real job on the copy and returns its outcome. The extract is only read.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,34 +12,39 @@ from flagfall.datasets import REVENUE_MART, Extract, Warehouse
 from flagfall.operators.changes import CHANGE
 from flagfall.plans.measures import gross_revenue, pickup_month, total_trips
 from flagfall.session import run_together
-from flagfall.sources.feeds import FEEDS, SOURCE_FILE, Feed
+from flagfall.sources.feeds import FEEDS, SOURCE_FILE
 from flagfall.sources.monthly_table import in_months
+from flagfall.sources.names import Schema, unused_schema_name
+from flagfall.warehouse.audit import audit_fact_table
+from flagfall.warehouse.build import full_build, refresh_models
 from flagfall.warehouse.increments import merge_after_mark, merge_new_files, refresh_revenue_mart
-from flagfall.warehouse.ingest import load_rows
+from flagfall.warehouse.ingest import import_raw_tables, load_rows
 from flagfall.warehouse.models import build_fact_table, build_marts
+from flagfall.warehouse.releases import release_diff
 from flagfall.warehouse.repairs import rebuild_months, replace_editions, restate_zones
+from flagfall.warehouse.schemas import analyst_totals, publish_schemas, published_columns
 
 
-def temporary_warehouse(extract: Extract, *loads: Callable[[Feed], DataFrame]) -> Warehouse:
-    """A warehouse with the extract's zones and fact table, and the given rows of each feed as raw loads.
-
-    A job that never looks at the raw history needs only the newly landed rows.
-    """
-    warehouse, zones = Warehouse.create(extract.spark), extract.zones()
+def temporary_warehouse(extract: Extract) -> Warehouse:
+    """A warehouse that has loaded the extract's raw rows and built its fact table from them."""
+    warehouse = Warehouse.create(extract.spark)
+    inputs = [partial(warehouse.publish_zones, extract.zones()), partial(import_raw_tables, warehouse, extract)]
+    zones, _ = run_together(extract.spark, inputs)
+    build_fact_table(warehouse, warehouse, zones)
+    return warehouse
 
-    def fill_raw_table(feed: Feed) -> None:
-        for rows_of in loads:
-            load_rows(warehouse.raw_tables[feed], rows_of(feed))
 
-    models = [partial(build_fact_table, warehouse, extract, zones), partial(warehouse.publish_zones, zones)]
-    run_together(extract.spark, [*models, *[partial(fill_raw_table, feed) for feed in FEEDS]])
+def load_landed(warehouse: Warehouse, extract: Extract) -> Warehouse:
+    """Offer all of an extract's landed files to the loader, which skips those it has."""
+    loads = [partial(load_rows, raw, extract.landed(feed)) for feed, raw in warehouse.raw_tables.items()]
+    run_together(extract.spark, loads)
     return warehouse
 
 
 def fct_trips_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after merging the new trips that are later than its latest pickup."""
     extract = Extract(spark, data_dir)
-    warehouse = temporary_warehouse(extract, extract.newly_landed)
+    warehouse = load_landed(temporary_warehouse(extract), extract)
     merge_after_mark(warehouse)
     return warehouse.facts()
 
@@ -48,7 +52,7 @@ def fct_trips_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def fct_trips_merge_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after merging all trips of the new files, late rows and corrections included."""
     extract = Extract(spark, data_dir)
-    warehouse = temporary_warehouse(extract, extract.newly_landed)
+    warehouse = load_landed(temporary_warehouse(extract), extract)
     merge_new_files(warehouse)
     return warehouse.facts()
 
@@ -56,9 +60,9 @@ def fct_trips_merge_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_revenue_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue mart after the new files, with ``is_refreshed`` on the months that were recomputed."""
     extract = Extract(spark, data_dir)
-    warehouse = temporary_warehouse(extract, extract.newly_landed)
+    warehouse = temporary_warehouse(extract)
     build_marts(warehouse, [REVENUE_MART])
-    touched = refresh_revenue_mart(warehouse)
+    touched = refresh_revenue_mart(load_landed(warehouse, extract))
     mart = warehouse.revenue_mart
     return mart.read().withColumn("is_refreshed", in_months(mart.month, touched))
 
@@ -66,7 +70,7 @@ def mart_revenue_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_month_rebuild(spark: SparkSession, data_dir: str, first: str = "2024-11", last: str = "2025-01") -> DataFrame:
     """Trips and revenue per feed, month and file after the new files and a rebuild of some pickup months."""
     extract = Extract(spark, data_dir)
-    warehouse = temporary_warehouse(extract, extract.raw, extract.landed)
+    warehouse = load_landed(temporary_warehouse(extract), extract)
     rebuilt = rebuild_months(warehouse, first, last)
     totals = warehouse.facts().groupBy("taxi_type", pickup_month(), SOURCE_FILE).agg(total_trips(), gross_revenue())
     return totals.withColumn("is_rebuilt", in_months(F.col("pickup_month"), rebuilt))
@@ -75,7 +79,7 @@ def fact_month_rebuild(spark: SparkSession, data_dir: str, first: str = "2024-11
 def replace_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that are inserted, updated and deleted when resent files replace their first editions."""
     extract = Extract(spark, data_dir)
-    warehouse = temporary_warehouse(extract, extract.raw)
+    warehouse = temporary_warehouse(extract)
     return replace_editions(warehouse, {feed: extract.landed(feed) for feed in FEEDS}).select(
         "trip_id",
         CHANGE,
@@ -91,7 +95,48 @@ def replace_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fact_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit of a fact table that was extended by the mark, and never told of the resent files."""
+    extract = Extract(spark, data_dir)
+    warehouse = temporary_warehouse(extract)
+    editions = {raw: raw.editions_among(extract.landed(feed)) for feed, raw in warehouse.raw_tables.items()}
+    merge_after_mark(load_landed(warehouse, extract))
+    run_together(spark, [partial(raw.replace_files, rows) for raw, rows in editions.items()])
+    return audit_fact_table(warehouse)
+
+
 def fact_zone_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips whose zone or borough names change with the extract's next edition of the zone list."""
     extract = Extract(spark, data_dir)
     return restate_zones(temporary_warehouse(extract), extract.revised_zones())
+
+
+def warehouse_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What would change in every model if the new files and the next zone list were released."""
+    extract, production, candidate = Extract(spark, data_dir), Warehouse.create(spark), Warehouse.create(spark)
+
+    def build_candidate() -> None:
+        import_raw_tables(candidate, extract)
+        full_build(load_landed(candidate, extract), candidate, extract.revised_zones())
+
+    run_together(spark, [partial(full_build, production, extract, extract.zones()), build_candidate])
+    return release_diff(production, candidate)
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
+    """Every published column, with its sensitivity note, as another session finds it in the catalog."""
+    extract, warehouse, schema = Extract(spark, data_dir), Warehouse.create(spark), schema or unused_schema_name()
+    import_raw_tables(warehouse, extract)
+    full_build(warehouse, warehouse, extract.zones())
+    publish_schemas(warehouse, schema)
+    return published_columns(Schema(spark.newSession(), schema))
+
+
+def analyst_layer(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
+    """What analysts find in their schema, from another session, after a build and a monthly run."""
+    extract, warehouse, schema = Extract(spark, data_dir), Warehouse.create(spark), schema or unused_schema_name()
+    import_raw_tables(warehouse, extract)
+    publish_schemas(warehouse, unused_schema_name(), analyst_schema=schema)
+    full_build(warehouse, warehouse, extract.zones())
+    refresh_models(load_landed(warehouse, extract), extract.zones(), merge_after_mark)
+    return analyst_totals(Schema(spark.newSession(), schema))

@@ -27,9 +27,10 @@ log = logging.getLogger(__name__)
 def merge_new_files(warehouse: Warehouse) -> None:
     """Upsert the trips of the loads that the fact table has not seen. Builds the table if there is none."""
     table, loads = warehouse.fact_table, warehouse.last_loads()
+    table.settle()
     if not table.exists():
         build_fact_table(warehouse, warehouse, warehouse.zones())
-    elif (merged := table.notes().get("merged_loads", {})) != loads:
+    elif (merged := warehouse.merged_loads()) != loads:
         merge_trips(table, warehouse.staged_after(merged), warehouse.zones(), merged_loads=loads)
 
 
@@ -47,7 +48,7 @@ def merge_after_mark(warehouse: Warehouse) -> None:
     log.info("merging trips picked up after %s", mark)
     table.note(open_mark=mark)
     loaded_months = {month for raw in warehouse.raw_tables.values() for month in raw.table.months() if month}
-    recent = warehouse.staged_in([month for month in loaded_months if month >= mark[: len("YYYY-MM")]])
+    recent = warehouse.staged(months=[month for month in loaded_months if month >= mark[: len("YYYY-MM")]])
     merge_trips(table, recent.where(F.col("pickup_datetime") > wall_clock(mark)), warehouse.zones(), open_mark=None)
 
 

@@ -42,6 +42,7 @@ def load_landing(
 
 def load_files(raw: RawTable, paths: Mapping[str, str], files_per_load: int = FILES_PER_LOAD) -> dict[str, int]:
     """Load Parquet files, given as path by name. A name the table has is skipped, whatever its content."""
+    raw.table.settle()
     waiting = sorted(paths.keys() - raw.files().keys())
     added = {}
     for start in range(0, len(waiting), files_per_load):

@@ -1,4 +1,4 @@
-"""Merging trips into the stored fact table while rewriting as few months as possible."""
+"""Merging trips into the stored fact table while rewriting as few days as possible."""
 
 import logging
 from typing import Any
@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.operators.joins import broadcast_if_few, broadcast_if_small
-from flagfall.plans.facts import earns_revenue, precedence, survivors, trip_facts, trip_id
-from flagfall.sources.monthly_table import MonthlyTable, in_months
-from flagfall.sources.scratch import materialize, work_folder
+from flagfall.plans.facts import precedence, trip_facts
+from flagfall.sources.monthly_table import MonthlyTable
+from flagfall.sources.scratch import work_tables
 
 log = logging.getLogger(__name__)
 
@@ -18,44 +18,36 @@ def merge_trips(table: MonthlyTable, staged: DataFrame, zones: DataFrame, **note
     """Upsert the fact rows of some staged rows; a stored trip yields only to a copy that would survive it.
 
     The outcome does not depend on the order of merges, and merging the same rows again changes
-    nothing. The pickup time is part of the trip id, so only the months of the new rows are read.
+    nothing. The pickup time is part of the trip id, so only the days of the new rows are read.
     """
-    incoming, paid = trip_facts(staged, zones), staged.where(earns_revenue())
     if not table.exists():
-        table.overwrite(incoming, **notes)
+        table.overwrite(trip_facts(staged, zones), **notes)
         return
-    arrivals = table.count_by_month(paid)
-    log.info("merging paid rows by month: %s", arrivals)
-    shared_months = arrivals.keys() & table.months()
-    if not shared_months:
-        table.append(incoming, **notes)
-        return
-    contenders = survivors(paid.where(in_months(table.month, shared_months)))
-    contests = _contests(table.read(shared_months), contenders, sum(arrivals[month] for month in shared_months))
-    with work_folder(table.spark) as work:
-        contests = materialize(contests, work)
+    table.settle()
+    with work_tables(table.spark) as store:
+        incoming = store(trip_facts(staged, zones))
+        arrivals = table.count_by_partition(incoming)
+        log.info("merging %d trips of %d days", sum(arrivals.values()), len(arrivals))
+        contests = store(_contests(table.scan(arrivals), incoming, sum(arrivals.values())))
         rejected = broadcast_if_small(contests.where(~F.col("is_replaced")).select("trip_id"))
         apply_changes(table, incoming.join(rejected, "trip_id", "left_anti"), contests.where("is_replaced"), **notes)
 
 
 def apply_changes(table: MonthlyTable, added: DataFrame, removed: DataFrame, **notes: Any) -> None:
-    """Remove some trips, given by ``trip_id`` and pickup time, and add others. An update is both.
+    """In one step, remove some trips, given by ``trip_id`` and pickup time, and add others. An update is both.
 
-    Neither set may be computed from the table. A month that loses a row is rewritten; one that only
-    gains rows is appended to.
+    A day that loses a row is rewritten, once. One that only gains rows gets a further file.
     """
-    removals = table.count_by_month(removed)
-    is_rewritten = in_months(table.month, removals)
-    if removals:
-        log.info("rewriting months that lose or correct trips: %s", removals)
-        gone = broadcast_if_few(removed.select("trip_id"), sum(removals.values()))
-        kept = table.read(removals).join(gone, "trip_id", "left_anti")
-        table.replace_months(kept.unionByName(added.where(is_rewritten)), removals)
-    table.append(added.where(~is_rewritten), **notes)
+    table.settle()
+    removals = table.count_by_partition(removed)
+    log.info("rewriting %d days that lose or correct trips", len(removals))
+    gone = broadcast_if_few(removed.select("trip_id"), sum(removals.values()))
+    kept = table.scan(removals).join(gone, "trip_id", "left_anti").drop(*table.levels)
+    table.replace(kept.unionByName(added), removals, **notes)
 
 
-def _contests(stored: DataFrame, contenders: DataFrame, at_most: int) -> DataFrame:
+def _contests(stored: DataFrame, incoming: DataFrame, at_most: int) -> DataFrame:
     """The stored trips that were sent again, and whether each ``is_replaced`` by its new copy."""
-    bids = contenders.select(trip_id().alias("trip_id"), precedence().alias("bid"))
+    bids = incoming.select("trip_id", precedence().alias("bid"))
     met = stored.join(broadcast_if_few(bids, at_most), "trip_id")
     return met.select("trip_id", "pickup_datetime", (F.col("bid") > precedence()).alias("is_replaced"))

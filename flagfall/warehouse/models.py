@@ -1,27 +1,30 @@
 """Publishing each model: staging as views, the rest as tables.
 
 The functions named after a model build just that model and what it depends on from the inputs in
-``data_dir``, and return it as published. Without ``warehouse_dir`` they use a temporary warehouse.
+``data_dir``, and return it as published. Without ``warehouse_dir`` they use a temporary warehouse. If
+``data_dir`` is itself a warehouse, a mart is made from its fact table as stored.
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flagfall.datasets import FACT_TABLE, HOUR_TABLE, REVENUE_MART, ZONE_TABLE, TripData, Warehouse, open_trips
-from flagfall.functions.sql import register_sql_functions
+from flagfall.functions.clock import month_label
 from flagfall.plans.dimensions import hour_dimension, zone_dimension
 from flagfall.plans.facts import trip_facts
 from flagfall.plans.marts import MARTS
+from flagfall.plans.staging_sql import ALL_TRIPS_VIEW
 from flagfall.session import run_together
 from flagfall.sources.feeds import FEEDS, GREEN, YELLOW
+from flagfall.sources.monthly_table import Month, in_months
 from flagfall.sources.zone_list import read_zone_list
 
 log = logging.getLogger(__name__)
 
-ALL_TRIPS_VIEW = "int_trips_unioned"
 VIEWS = {**{feed.staging_model: (feed,) for feed in FEEDS}, ALL_TRIPS_VIEW: FEEDS}
 DIMENSIONS = (ZONE_TABLE, HOUR_TABLE)
 
@@ -32,15 +35,6 @@ def publish_view(source: TripData, name: str) -> DataFrame:
     return source.spark.table(name)
 
 
-def open_for_sql(warehouse: Warehouse) -> None:
-    """Make all eleven models of a built warehouse, and the fare and time functions, available to Spark SQL."""
-    register_sql_functions(warehouse.spark)
-    for name in VIEWS:
-        publish_view(warehouse, name)
-    for name in (*DIMENSIONS, FACT_TABLE, *MARTS):
-        warehouse.table(name).createOrReplaceTempView(name)
-
-
 def load_zone_list(warehouse: Warehouse, csv_path: str) -> DataFrame:
     """Replace the zone dimension with the zones of a CSV file."""
     return warehouse.publish_zones(checked_zone_list(warehouse.spark, csv_path))
@@ -59,6 +53,22 @@ def build_hour_dimension(warehouse: Warehouse, source: TripData) -> DataFrame:
     return warehouse.publish(HOUR_TABLE, hour_dimension(source.staged()))
 
 
+def refresh_hours(warehouse: Warehouse, months: Collection[Month]) -> None:
+    """Derive the hour dimension's rows for some pickup months anew; no other month of the raw tables is read."""
+    if (hours := warehouse.stored(HOUR_TABLE)).exists():
+        hours.settle()
+        others = hours.read().where(~in_months(month_label(F.col("hour_timestamp")), months))
+        hours.overwrite(others.unionByName(hour_dimension(warehouse.staged(months=months))))
+
+
+def with_stored_facts(source: TripData, fallback: Warehouse) -> Warehouse:
+    """A warehouse as it is. For an extract, the fallback, in which the extract's facts are stored first."""
+    if isinstance(source, Warehouse):
+        return source
+    build_fact_table(fallback, source, source.zones())
+    return fallback
+
+
 def build_fact_table(warehouse: Warehouse, source: TripData, zones: DataFrame) -> None:
     """Replace the fact table with the facts of all raw rows."""
     log.info("building %s", FACT_TABLE)
@@ -68,7 +78,8 @@ def build_fact_table(warehouse: Warehouse, source: TripData, zones: DataFrame) -
 
 def build_marts(warehouse: Warehouse, names: Iterable[str] = MARTS) -> None:
     """Replace marts from the stored fact table."""
-    run_together(warehouse.spark, [partial(_build_mart, warehouse, name) for name in names])
+    facts, merged_loads = warehouse.facts(), warehouse.merged_loads()
+    run_together(warehouse.spark, [partial(_build_mart, warehouse, name, facts, merged_loads) for name in names])
 
 
 def stg_yellow_tripdata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,44 +104,44 @@ def dim_time(spark: SparkSession, data_dir: str, warehouse_dir: str | None = Non
 
 def fct_trips(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """One enriched row per valid, paid trip."""
-    return _with_fact_table(spark, data_dir, warehouse_dir).facts()
+    warehouse, source = Warehouse.create(spark, warehouse_dir), open_trips(spark, data_dir)
+    build_fact_table(warehouse, source, source.zones())
+    return warehouse.facts()
 
 
 def mart_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Revenue by borough, rate type, month and feed."""
-    return _build_mart(_with_fact_table(spark, data_dir, warehouse_dir), REVENUE_MART)
+    return _one_mart(spark, data_dir, warehouse_dir, REVENUE_MART)
 
 
 def mart_zone_demand(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Demand by pickup zone, time slot, weekday and feed."""
-    return _build_mart(_with_fact_table(spark, data_dir, warehouse_dir), "mart_zone_demand")
+    return _one_mart(spark, data_dir, warehouse_dir, "mart_zone_demand")
 
 
 def mart_driver_performance(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Earnings per mile and minute by pickup zone, hour, weekend flag and feed."""
-    return _build_mart(_with_fact_table(spark, data_dir, warehouse_dir), "mart_driver_performance")
+    return _one_mart(spark, data_dir, warehouse_dir, "mart_driver_performance")
 
 
 def mart_demand_patterns(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Ranked demand by weekday, hour and feed."""
-    return _build_mart(_with_fact_table(spark, data_dir, warehouse_dir), "mart_demand_patterns")
+    return _one_mart(spark, data_dir, warehouse_dir, "mart_demand_patterns")
 
 
 def mart_customer_behavior(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Tipping and payment split by payment type, vendor and feed."""
-    return _build_mart(_with_fact_table(spark, data_dir, warehouse_dir), "mart_customer_behavior")
+    return _one_mart(spark, data_dir, warehouse_dir, "mart_customer_behavior")
 
 
-def _with_fact_table(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
-    warehouse, source = Warehouse.create(spark, warehouse_dir), open_trips(spark, data_dir)
-    build_fact_table(warehouse, source, source.zones())
-    return warehouse
+def _one_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None, name: str) -> DataFrame:
+    warehouse = Warehouse.create(spark, warehouse_dir)
+    facts = with_stored_facts(open_trips(spark, data_dir), warehouse).facts()
+    return _build_mart(warehouse, name, facts, warehouse.merged_loads())
 
 
-def _build_mart(warehouse: Warehouse, name: str) -> DataFrame:
+def _build_mart(warehouse: Warehouse, name: str, facts: DataFrame, merged_loads: dict[str, int]) -> DataFrame:
     log.info("building %s", name)
-    rows = MARTS[name](warehouse.facts())
-    if name != REVENUE_MART:
-        return warehouse.publish(name, rows)
-    warehouse.revenue_mart.overwrite(rows, merged_loads=warehouse.fact_table.notes().get("merged_loads", {}))
-    return warehouse.revenue_mart.read()
+    mart = warehouse.stored(name)
+    mart.overwrite(MARTS[name](facts), merged_loads=merged_loads)
+    return mart.read()

@@ -17,14 +17,15 @@ from flagfall.sources.monthly_table import Month
 from flagfall.sources.raw_table import RawTable
 from flagfall.sources.scratch import materialize
 from flagfall.warehouse.merge import apply_changes
+from flagfall.warehouse.models import refresh_hours
 
 
-def rebuild_months(warehouse: Warehouse, first: str, last: str) -> list[str]:
-    """Derive the fact table's pickup months from first through last anew, and return them."""
+def rebuild_months(warehouse: Warehouse, first: str, last: str, undated: bool = False) -> list[Month]:
+    """Derive the pickup months from first through last anew, if asked also the trips without one; return them."""
     if not any(warehouse.last_loads().values()):
         raise ValueError(f"{warehouse.folder.path} has no raw tables to rebuild from")
-    months = month_range(first, last)
-    warehouse.fact_table.replace_months(trip_facts(warehouse.staged_in(months), warehouse.zones()), months)
+    months = [*month_range(first, last), *([None] if undated else [])]
+    warehouse.fact_table.replace_months(trip_facts(warehouse.staged(months=months), warehouse.zones()), months)
     return months
 
 
@@ -35,10 +36,7 @@ def replace_editions(warehouse: Warehouse, landed: Mapping[Feed, DataFrame]) ->
     another file, so the months of both editions are derived anew and compared with what is stored.
     """
     spark, table = warehouse.spark, warehouse.fact_table
-    editions = {}
-    for feed, rows in landed.items():
-        raw = warehouse.raw_tables[feed]
-        editions[raw] = rows.where(F.col(SOURCE_FILE).isin(list(raw.files())))
+    editions = {raw: raw.editions_among(landed[feed]) for feed, raw in warehouse.raw_tables.items() if feed in landed}
     touched = run_together(spark, [partial(_months_of_both_editions, *edition) for edition in editions.items()])
 
     # Once the old rows are gone nothing tells where they were, so the months are noted beforehand.
@@ -47,7 +45,8 @@ def replace_editions(warehouse: Warehouse, landed: Mapping[Feed, DataFrame]) ->
     swaps = [partial(raw.replace_files, rows) for (raw, rows), months in zip(editions.items(), touched) if months]
     run_together(spark, swaps)
 
-    fresh = trip_facts(warehouse.staged_in(stale), warehouse.zones())
+    refresh_hours(warehouse, stale)
+    fresh = trip_facts(warehouse.staged(months=stale), warehouse.zones())
     changes = materialize(differences(table.read(stale), fresh, "trip_id"))
     added, removed = changes.where(F.col(CHANGE) != DELETE).drop(CHANGE), changes.where(F.col(CHANGE) != INSERT)
     apply_changes(table, added, removed, stale_months=[])
@@ -57,6 +56,7 @@ def replace_editions(warehouse: Warehouse, landed: Mapping[Feed, DataFrame]) ->
 def restate_zones(warehouse: Warehouse, zones: DataFrame) -> DataFrame:
     """Adopt a new zone dimension, rename the stored trips, and return those with old and new names."""
     table, zones = warehouse.fact_table, warehouse.publish_zones(zones)
+    table.settle()
     old_names = {name: f"old_{name}" for name in ZONE_NAMES}
 
     def renamed(facts: DataFrame) -> DataFrame:
@@ -65,8 +65,8 @@ def restate_zones(warehouse: Warehouse, zones: DataFrame) -> DataFrame:
     report_columns = ["trip_id", "pu_location_id", "do_location_id", *old_names.values(), *ZONE_NAMES]
     differing = renamed(table.read()).where(F.array(*old_names.values()) != F.array(*ZONE_NAMES))
     changed = materialize(differing.select(*report_columns, "pickup_datetime"))
-    if months := table.count_by_month(changed):
-        table.replace_months(renamed(table.read(months)).select(*FACT_COLUMNS), months)
+    if days := table.count_by_partition(changed):
+        table.replace(renamed(table.scan(days)).select(*FACT_COLUMNS), days)
     return changed.select(*report_columns)
 
 

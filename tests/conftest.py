@@ -41,9 +41,17 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def sample_extract() -> str:
+def data_folder() -> Path:
+    """The folder with the generated tables at several scales."""
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(folder)
+
+
+@pytest.fixture(scope="session")
+def sample_extract(data_folder: Path) -> str:
     """Fifteen months of generated trips."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(data_folder / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -43,6 +43,10 @@ def test_the_life_of_a_warehouse(spark, tmp_path, capsys):
     capsys.readouterr()
     assert run("sql", "SELECT safe_ratio(sum(total_amount), count(*)) FROM fct_trips") == 0
     assert "16.0" in capsys.readouterr().out
+    assert run("sql", "SELECT * FROM masked_trips") == run("diff", folder) == 0
+    assert run("status", landing, "--as-of", "2024-02") == 0
+    shown = capsys.readouterr().out
+    assert "Ridge" in shown and "Summit" not in shown and "not_published" in shown
 
 
 def test_mistaken_arguments_are_named(spark, tmp_path, capsys):

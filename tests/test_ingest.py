@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from flagfall.datasets import Warehouse
-from flagfall.quality.files import schema_drift
+from flagfall.quality.landed import audit_landing, schema_drift, waiting_schema_drift
 from flagfall.sources.feeds import GREEN, SOURCE_FILE, YELLOW
 from flagfall.sources.landing import month_range
 from flagfall.warehouse.ingest import load_landing
@@ -81,7 +81,7 @@ def test_files_may_add_lack_respell_and_retype_columns(warehouse, landing):
 def test_a_stopped_load_counts_for_nothing_and_leaves_no_rows_behind(spark, warehouse, landing):
     land(landing, "2024-01", [trip()])
     land(landing, "2024-02", [trip("2024-02-01 08:00:00"), trip("2023-06-01 08:00:00")])
-    with pytest.raises(Stopped), stop_before_journal_entry(2):
+    with pytest.raises(Stopped), stop_before_journal_entry(3):
         load_landing(warehouse, str(landing), as_of="2024-02", files_per_load=1)
     assert rows_per_file(warehouse) == {file_name("2024-01"): 1}
 
@@ -112,6 +112,37 @@ def test_schema_drift_names_each_change_and_counts_the_values_it_would_lose(spar
     ]
 
 
+def test_each_waiting_file_is_judged_by_its_own_schema(warehouse, landing):
+    pickup = {YELLOW.pickup_column: [datetime(2024, 1, 5)]}
+    land(landing, "2024-01", pa.table({**pickup, "passenger_count": [1]}))
+    load_landing(warehouse, str(landing), as_of="2024-01")
+    land(landing, "2024-02", pa.table({**pickup, "passenger_count": [1.5]}))
+    land(landing, "2024-03", pa.table({**pickup, "channel": ["app"]}))
+    drift = waiting_schema_drift(warehouse, str(landing), "2024-03").where("drift != 'unchanged'")
+    assert tuples(drift, SOURCE_FILE, "column_name", "drift") == [
+        (file_name("2024-02"), "passenger_count", "retyped"),
+        (file_name("2024-03"), "channel", "new"),
+        (file_name("2024-03"), "passenger_count", "missing"),
+    ]
+
+
+def test_the_landing_audit_pairs_rows_one_to_one(warehouse, landing):
+    for month in ("2024-01", "2024-02", "2024-03"):
+        land(landing, month, [trip(), trip(), trip(None, extra=1.0)])
+    load_landing(warehouse, str(landing), as_of="2024-03")
+    land(landing, "2024-02", [trip(), trip(), trip(), trip(None, mta_tax=1.0)])
+    next(landing.glob("raw/yellow/2024/03/*")).unlink()
+    land(landing, "2024-04", [])
+    audit = audit_landing(warehouse, str(landing), "2024-05")
+    assert tuples(audit.where("taxi_type = 'yellow'").drop("taxi_type")) == [
+        (file_name("2024-01"), 3, 3, 0, 0, "loaded"),
+        (file_name("2024-02"), 4, 3, 2, 1, "changed"),
+        (file_name("2024-03"), 0, 3, 0, 3, "vanished"),
+        (file_name("2024-04"), 0, 0, 0, 0, "waiting"),
+        (file_name("2024-05"), 0, 0, 0, 0, "not_published"),
+    ]
+
+
 def test_zone_names_come_through_exactly(warehouse, tmp_path):
     lines = '1,N/A,"Pier, ""Old"" ",Unknown\n2,null, Côte\\n ,""\n3,Hill,"Two\nlines",Core\n'
     (tmp_path / "zones.csv").write_text(ZONE_HEADER + lines, encoding="utf-8")

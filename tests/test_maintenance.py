@@ -1,22 +1,33 @@
 """Extending and repairing a stored warehouse: the right rows, no needless rewrites, and safe restarts."""
 
 import shutil
+from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from flagfall.datasets import Warehouse
+from flagfall.learning.forecast import demand_forecast
 from flagfall.operators.changes import CHANGE
 from flagfall.plans import marts
+from flagfall.plans.dimensions import hour_dimension
 from flagfall.plans.facts import trip_facts
+from flagfall.quality.suite import dq_full_suite
+from flagfall.reports.demand import daily_demand_trend, hourly_demand_series
+from flagfall.reports.revenue import congestion_fee_impact
 from flagfall.sources.feeds import GREEN, YELLOW
+from flagfall.sources.stored_table import StoredTable
 from flagfall.warehouse.audit import audit_fact_table
 from flagfall.warehouse.build import control_totals, full_build, monthly_refresh
+from flagfall.warehouse.compaction import compact_warehouse, compacted_facts
 from flagfall.warehouse.increments import merge_after_mark, merge_new_files, refresh_revenue_mart, trips_left_behind
 from flagfall.warehouse.ingest import load_rows
+from flagfall.warehouse.models import mart_revenue
+from flagfall.warehouse.releases import column_changes, release_diff
 from flagfall.warehouse.repairs import rebuild_months, replace_editions, restate_zones
-from tests.builders import data_files, land, raw_rows, staged_rows, trip, tuples, values
+from tests.builders import data_files, frame, land, raw_rows, staged_rows, trip, tuples, values
 from tests.comparison import assert_same_rows
 from tests.stops import Stopped, run_with_stops
 
@@ -134,15 +145,100 @@ def test_rebuilding_months_leaves_all_others_as_stored_despite_stops(grown):
     assert distances(grown) == [1.0, 2.1, 3.1, 4.0, 5.0, 6.0, 7.0]
 
 
-def test_the_audit_names_the_months_with_a_missing_or_outdated_trip(grown):
+def test_the_audit_names_the_months_with_a_missing_surplus_or_outdated_trip(grown):
+    grown.fact_table.append(grown.facts(months=["2024-02"]).withColumn("tip_amount", F.lit(0.0)))
     assert tuples(audit_fact_table(grown)) == [
-        (None, 1, 2, False),
-        ("2024-01", 1, 1, True),
-        ("2024-02", 1, 1, True),
-        ("2024-03", 1, 1, False),
-        ("2024-05", 1, 3, False),
-        ("2024-06", 0, 1, False),
+        (None, 1, 2, 1, 0, 0, 12.0, 24.0, True),
+        ("2024-01", 1, 1, 0, 0, 0, 12.0, 12.0, False),
+        ("2024-02", 2, 1, 0, 1, 0, 24.0, 12.0, True),
+        ("2024-03", 1, 1, 0, 0, 1, 12.0, 12.0, True),
+        ("2024-05", 1, 3, 2, 0, 0, 12.0, 36.0, True),
+        ("2024-06", 0, 1, 1, 0, 0, 0.0, 12.0, True),
     ]
+    rebuild_months(grown, "2024-02", "2024-06", undated=True)
+    assert not any(values(audit_fact_table(grown), "needs_rebuild"))
+
+
+def test_one_correction_rewrites_one_day_and_reads_no_merged_load(spark, warehouse):
+    for month, new in (("2024-06", trip("2024-03-11 08:00:00")), ("2024-07", {**MARCH, "trip_distance": 3.1})):
+        # The rows that are merged already are deliberately corrupted, so that reading them would fail.
+        for path in Path(warehouse.folder / YELLOW.raw_table).rglob("*.parquet"):
+            path.write_bytes(b"not Parquet")
+        before = data_files(warehouse.fact_table.folder.path)
+        load_rows(warehouse.raw_tables[YELLOW], raw_rows(spark, [{**new, "month": month}]))
+        merge_new_files(warehouse)
+    changed = before ^ data_files(warehouse.fact_table.folder.path)
+    assert [str(Path(name).parent) for name in changed] == ["pickup_month=2024-03/pickup_day=10"] * 2
+    assert distances(warehouse) == [1.0, 2.0, 2.1, 3.1, 4.0, 5.0]
+
+
+@pytest.mark.parametrize("name", ["dim_zones", "mart_zone_demand", "mart_revenue", "fct_trips"])
+def test_a_task_that_fails_while_a_table_is_replaced_costs_nothing(warehouse, name):
+    rows, stored = warehouse.table(name), tuples(warehouse.table(name))
+    with pytest.raises(Exception, match="lost task"):
+        warehouse.publish(name, rows.union(rows.where(F.raise_error("lost task").isNull())))
+    assert tuples(warehouse.table(name)) == tuples(warehouse.publish(name, rows)) == stored
+    assert not [name for name in data_files(warehouse.folder.path) if "_draft" in name and "_temporary" not in name]
+
+
+def test_compaction_changes_no_row_and_no_progress(spark, warehouse):
+    raw = warehouse.raw_tables[YELLOW]
+    for number in range(6, 10):
+        load_rows(raw, raw_rows(spark, [{**JANUARY, "month": f"2024-0{number}", "vendorid": number}]))
+        if number < 8:
+            merge_new_files(warehouse)
+    assert set(tuples(compacted_facts(warehouse), "files_before", "files_after")) == {(1, 1), (3, 1)}
+    compact_warehouse(warehouse)
+    assert len(data_files(raw.table.folder / "pickup_month=2024-01")) == 2
+    assert sorted(values(warehouse.staged_after(warehouse.merged_loads()), "vendor_id")) == [8, 9]
+    merge_new_files(warehouse)
+    assert_equals_full_build(warehouse)
+
+
+def test_checks_and_marts_take_a_warehouse_as_it_is_stored(spark, warehouse):
+    warehouse.fact_table.append(warehouse.facts(months=["2024-01"]))
+    folder, stored = warehouse.folder.path, data_files(warehouse.fact_table.folder.path)
+    assert values(dq_full_suite(spark, folder, folder).where("check_name = 'unique'"), "status") == ["fail"]
+    assert sum(values(mart_revenue(spark, folder, folder), "total_trips")) == len(STORED) + 1
+    assert data_files(warehouse.fact_table.folder.path) == stored
+
+
+@pytest.mark.parametrize(
+    ("report", "period"),
+    [
+        (daily_demand_trend, [(date(2024, 3, 1), date(2024, 3, 31))]),
+        (demand_forecast, [(date(2024, 2, 1), date(2024, 2, 29)), 28]),
+        (congestion_fee_impact, [date(2024, 3, 1), 28]),
+    ],
+)
+def test_a_report_on_a_period_reads_only_its_months(spark, built_folder, report, period):
+    scan, files = StoredTable.scan, []
+
+    def watched_scan(*arguments):
+        rows = scan(*arguments)
+        files.extend(name for name in rows.inputFiles() if "pickup_month" in name)
+        return rows
+
+    with mock.patch.object(StoredTable, "scan", watched_scan):
+        assert not report(spark, built_folder, *period).isEmpty()
+    assert {Path(name).parts[-3] for name in files} == {"pickup_month=2024-02", "pickup_month=2024-03"}
+
+
+def test_a_release_is_compared_by_key_and_column(spark, built_folder, grown):
+    full_build(grown, grown, grown.zones().replace("Pier", "Marina"))
+    rows = tuples(release_diff(Warehouse(spark, built_folder), grown))
+    changes = {(model, name): counts for model, name, *counts in rows}
+    assert changes["dim_zones", "zone"] == [0, 0, 3, 1]
+    assert changes["fct_trips", "trip_distance"] == changes["fct_trips", "pu_zone"] == [4, 0, 5, 1]
+    assert changes["fct_trips", "total_amount"] == [4, 0, 5, 0]
+    assert changes["dim_time", "time_slot"] == [2, 0, 5, 0]
+
+
+def test_only_real_differences_between_doubles_count(spark):
+    before = frame(spark, "key int, value double", [(None, 1e12), (1, 0.0), (2, None), (3, None), (4, 1.0), (5, 1.0)])
+    after = frame(spark, "key int, value double", [(None, 1e12 + 1), (1, 1e-10), (2, None), (3, 0.0), (4, 1.001)])
+    assert tuples(column_changes(before, after, ["key"])) == [("value", 0, 1, 5, 2)]
+    assert tuples(column_changes(after, before, ["key"])) == [("value", 1, 0, 5, 2)]
 
 
 def test_months_are_not_rebuilt_from_raw_tables_that_were_never_loaded(spark, zones):
@@ -168,6 +264,15 @@ def test_an_edition_inserts_updates_and_deletes_and_uncovers_older_copies(wareho
     assert replace_editions(warehouse, editions).isEmpty()
 
 
+def test_the_hours_follow_an_edition_and_the_series_never_loses_a_trip(spark, warehouse, editions):
+    replace_editions(warehouse, editions)
+    assert_same_rows(warehouse.hours(), hour_dimension(warehouse.staged()))
+    load_rows(warehouse.raw_tables[YELLOW], raw_rows(spark, [trip("2024-08-01 08:00:00")]))
+    merge_new_files(warehouse)
+    series = hourly_demand_series(spark, warehouse.folder.path).dropna()
+    assert sum(values(series, "total_trips")) == warehouse.facts().count()
+
+
 def test_replacing_editions_equals_a_full_build_despite_stops(warehouse, editions):
     run_with_stops(
         lambda: replace_editions(warehouse, editions),

@@ -6,16 +6,21 @@ import pytest
 
 from flagfall.operators import joins
 from flagfall.plans import marts
+from flagfall.plans.dimensions import hour_dimension
 from flagfall.plans.facts import trip_facts
 from flagfall.privacy.masking import at_borough_level, pseudonymize
 from flagfall.privacy.release import generalized_counts
-from flagfall.privacy.risk import weekly_patterns
+from flagfall.privacy.risk import crowd_sizes, weekly_patterns
+from flagfall.quality.duplicates import repeated_submissions
+from flagfall.quality.files import row_funnel
 from flagfall.quality.refunds import matched_refunds, revenue_after_refunds
 from flagfall.quality.vendors import silent_spells
+from flagfall.quality.zones import edition_changes
+from flagfall.reports.demand import daily_trend, hourly_series
 from flagfall.reports.earnings import top_zones
-from flagfall.reports.revenue import borough_growth
+from flagfall.reports.revenue import borough_growth, fee_comparison, policy_comparison
 from flagfall.reports.routes import fare_outliers
-from tests.builders import reversal, staged_rows, trip, tuples
+from tests.builders import file_name, frame, reversal, staged_rows, trip, tuples
 
 
 @pytest.fixture
@@ -81,6 +86,92 @@ def test_a_late_row_does_not_hide_a_silence_and_a_rare_vendor_has_none(spark):
     assert tuples(spells) == [("yellow", 2, date(2024, 1, 2), date(2024, 1, 9), 8, 16.0)]
 
 
+def test_a_silence_that_has_not_ended_runs_to_the_last_day_of_any_vendor(spark):
+    rows = [*[trip("2024-01-10 08:00:00")] * 20, trip("2024-01-31 08:00:00", vendorid=1)]
+    spells = silent_spells(staged_rows(spark, rows))
+    assert tuples(spells) == [("yellow", 2, date(2024, 1, 11), date(2024, 1, 31), 21, 420.0)]
+
+
+def test_a_trips_fee_is_the_greatest_among_its_copies_and_the_periods_have_sharp_ends(spark, zones):
+    charged = trip("2025-01-05 00:00:00", cbd_congestion_fee=0.75)
+    rows = [
+        trip("2024-11-09 23:59:59"),
+        trip("2024-11-10 00:00:00"),
+        trip("2025-01-04 23:59:59", trip_distance=4.0, total_amount=20.0),
+        charged,
+        {**charged, "month": "2025-02", "cbd_congestion_fee": None, "trip_distance": 1.0},
+        {**charged, "payment_type": 3, "cbd_congestion_fee": 9.0},
+        trip("2025-02-01 08:00:00", pulocationid=99),
+        trip("2025-03-02 00:00:00"),
+    ]
+    assert tuples(fee_comparison(staged_rows(spark, rows), zones)) == [
+        ("Hill", "after", 1, 1, 0.75, 12.0, 6.0),
+        ("Hill", "before", 2, 0, 0.0, 16.0, 18.0),
+    ]
+
+
+def test_a_trip_sent_as_flex_and_as_card_counts_once_under_each_policy(spark):
+    rows = [trip(), trip(payment_type=0), trip(payment_type=0, total_amount=30.0), trip(payment_type=None, vendorid=1)]
+    rows.append(trip(None, payment_type=0, total_amount=None))
+    assert tuples(policy_comparison(staged_rows(spark, rows), [1, 2], [0])) == [
+        ("yellow", None, 0, 0.0, 1, 0.0),
+        ("yellow", "2024-01", 1, 12.0, 2, 42.0),
+    ]
+
+
+def test_coarser_places_and_times_single_out_fewer_trips(zones, facts_of):
+    trips = [trip(), trip("2024-01-10 08:00:59"), trip("2024-01-10 08:01:00", pulocationid=2)]
+    crowds = crowd_sizes(facts_of([*trips, trip("2024-01-10 09:00:00"), trip(None)]), zones)
+    assert tuples(crowds) == [
+        ("borough", "day", 1, 4, 0, 4, 0.0),
+        ("borough", "hour", 2, 3, 1, 4, 0.25),
+        ("borough", "minute", 3, 2, 2, 4, 0.5),
+        ("zone", "day", 2, 3, 1, 4, 0.25),
+        ("zone", "hour", 3, 2, 2, 4, 0.5),
+        ("zone", "minute", 3, 2, 2, 4, 0.5),
+    ]
+
+
+def test_the_trend_looks_back_beyond_its_period(facts_of):
+    per_day = {"01-01": 4, "01-02": 4, "01-03": 4, "01-29": 3, "01-30": 2, "02-01": 2}
+    trips = [trip(f"2024-{day} 08:0{minute}:00") for day, count in per_day.items() for minute in range(count)]
+    trend = daily_trend(facts_of(trips), date(2024, 1, 29), date(2024, 2, 1)).where("taxi_type = 'yellow'")
+    assert [row[2:] for row in tuples(trend)] == [
+        (3, 3 / 7, 1.0, "surge"),
+        (2, 5 / 7, 1.0, "normal"),
+        (0, 5 / 7, 1.0, "slump"),
+        (2, 1.0, 0.0, "no_history"),
+    ]
+
+
+def test_every_row_of_a_file_is_accounted_for_and_copies_are_told_from_variants(spark):
+    rows = [trip(), trip(), trip(month="2024-02"), trip(trip_distance=0.0), trip(payment_type=None)]
+    staged = staged_rows(spark, rows)
+    assert [row[1:] for row in tuples(row_funnel(staged))] == [
+        (file_name("2024-01"), 4, 1, 1, 2, 0, None),
+        (file_name("2024-02"), 1, 0, 0, 0, 1, 12.0),
+    ]
+    repeated = [row[4:] for row in tuples(repeated_submissions(staged))]
+    assert repeated == [(5, 3, 2, file_name("2024-01"), file_name("2024-02"))]
+
+
+def test_a_trip_within_a_changed_zone_counts_once(spark, zones, facts_of):
+    edition = [(1, "Hill", "Summit ", "Core"), (2, "Hill", "Slope", "Core"), (4, "Shore", "Dune", "Outer")]
+    revised = frame(spark, "location_id bigint, borough string, zone string, service_zone string", edition)
+    changes = edition_changes(zones, revised, facts_of([trip(dolocationid=1), trip(dolocationid=4)]))
+    expected = [("delete", 3, 0), ("insert", 4, 1), ("update", 1, 2)]
+    assert tuples(changes, "change_type", "location_id", "total_trips") == expected
+
+
+def test_an_hour_whose_trips_were_all_rejected_stays_in_the_series(spark, facts_of):
+    rows = [trip(), trip("2024-01-10 08:59:59"), trip("2024-01-13 03:00:00", payment_type=4), trip(None)]
+    series = hourly_series(hour_dimension(staged_rows(spark, rows)), facts_of(rows))
+    assert tuples(series, "hour_timestamp", "time_slot", "is_weekend", "total_trips", "gross_revenue") == [
+        (datetime(2024, 1, 10, 8), "morning_rush", False, 2, 24.0),
+        (datetime(2024, 1, 13, 3), "overnight", True, 0, 0.0),
+    ]
+
+
 def test_small_crowds_are_pooled_until_they_are_large_enough(facts_of):
     same_zone = [trip(), trip(vendorid=1)]
     same_borough = [trip(pulocationid=2), trip(dolocationid=1)]

@@ -1,6 +1,5 @@
 """Stored tables survive a stop at any point, and intermediate results stay on shared storage."""
 
-import shutil
 from types import SimpleNamespace
 from unittest import mock
 
@@ -8,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from flagfall.session import run_together
-from flagfall.sources import monthly_table
 from flagfall.sources.monthly_table import MonthlyTable
 from flagfall.sources.scratch import shared_folder, work_folder
 from flagfall.sources.storage import Folder, Journal
-from tests.builders import data_files, frame, tuples
+from flagfall.sources.stored_table import StoredTable
+from tests.builders import data_files, frame, tuples, values
 from tests.stops import Stopped, run_with_stops, stop_before_journal_entry
 
 COLUMNS = "month string, amount int"
@@ -38,7 +37,7 @@ def test_replacing_months_leaves_plain_parquet_and_other_months_alone(spark, tab
     raise_two_months_and_empty_one(table)
     assert tuples(table.read()) == tuples(spark.read.parquet(str(tmp_path)), "month", "amount") == AFTER
     assert data_files(tmp_path / "pickup_month=2024-03") == untouched
-    assert not list(tmp_path.glob("_replacement*"))
+    assert not list(tmp_path.glob("_draft*"))
 
 
 def test_readers_see_a_stopped_replacement_wholly_or_not_at_all(table):
@@ -47,36 +46,58 @@ def test_readers_see_a_stopped_replacement_wholly_or_not_at_all(table):
     assert seen == [BEFORE, AFTER]
 
 
-def test_a_month_lost_in_the_middle_of_a_swap_is_restored_by_the_next_write(spark, table, tmp_path):
-    with pytest.raises(Stopped), stop_before_journal_entry(2):
+@pytest.mark.parametrize("entry", [2, 3])
+def test_the_next_write_completes_a_stopped_swap_and_leaves_no_second_copy(spark, table, tmp_path, entry):
+    with pytest.raises(Stopped), stop_before_journal_entry(entry):
         raise_two_months_and_empty_one(table)
-    shutil.rmtree(tmp_path / "pickup_month=2024-01")
     assert "2024-01" in table.months()
     assert tuples(table.read()) == tuples(table.read(table.months())) == AFTER
 
     table.append(frame(spark, COLUMNS, [("2024-04", 4)]))
     assert tuples(spark.read.parquet(str(tmp_path)), "month", "amount") == [*AFTER, ("2024-04", 4)]
+    assert len(data_files(tmp_path)) == 4
+    assert table.months() == ["2024-01", "2024-03", "2024-04", None]
+
+
+def test_an_unpartitioned_table_is_replaced_wholly_or_not_at_all(spark, tmp_path):
+    table, seen = StoredTable(spark, str(tmp_path / "table")), []
+    table.overwrite(frame(spark, COLUMNS, BEFORE), forgotten=True)
+    run_with_stops(lambda: table.overwrite(frame(spark, COLUMNS, AFTER)), lambda: seen.append(tuples(table.read())))
+    assert seen == [BEFORE, *[AFTER] * (len(seen) - 1)]
+    assert tuples(spark.read.parquet(*[str(tmp_path / name) for name in data_files(tmp_path)])) == AFTER
+    assert "forgotten" not in table.notes()
 
 
 def test_a_replacement_that_fails_changes_nothing(table, tmp_path):
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         table.replace_months(table.read().withColumn("amount", 1 / F.col("amount")), table.months())
     assert tuples(table.read()) == BEFORE
-    assert not list(tmp_path.glob("_replacement*/rows/pickup_month=*"))
+    assert not list(tmp_path.glob("_draft*/rows/pickup_month=*"))
 
 
 def test_compacting_gathers_a_month_into_one_file(spark, table, tmp_path):
     table.append(frame(spark, COLUMNS, [("2024-01", 5)] * 8))
     rows = tuples(table.read())
     assert len(data_files(tmp_path / "pickup_month=2024-01")) > 1
-    table.compact(["2024-01"])
+    untouched = data_files(tmp_path / "pickup_month=2024-02")
+    assert table.compact() == ["pickup_month=2024-01"]
     assert len(data_files(tmp_path / "pickup_month=2024-01")) == 1
+    assert data_files(tmp_path / "pickup_month=2024-02") == untouched
     assert tuples(table.read()) == rows
+    assert table.compact() == []
+
 
+def test_compacting_a_large_month_leaves_several_files_but_not_two_small_ones(spark, table):
+    for part in range(8):
+        table.append(spark.range(3000).selectExpr("'2024-05' AS month", f"hash(id, {part}) AS amount"))
+    table.compact(["2024-05"], small_bytes=13_000)
+    sizes = values(table.data_files(["2024-05"]), "file_size")
+    assert len(sizes) < 8 and sum(size < 13_000 for size in sizes) < 2
+    assert table.read(["2024-05"]).count() == 24_000
 
-def test_a_session_with_many_tasks_gathers_months_as_it_writes(spark, table, tmp_path):
-    with mock.patch.object(monthly_table, "MAX_UNGATHERED_TASKS", 1):
-        table.append(frame(spark, COLUMNS, [("2024-04", 5)] * 8))
+
+def test_a_write_gathers_each_month(spark, table, tmp_path):
+    table.append(frame(spark, COLUMNS, [("2024-04", 5)] * 8))
     assert len(data_files(tmp_path / "pickup_month=2024-04")) == 1
 
 
@@ -101,6 +122,14 @@ def test_journal_keeps_earlier_values_and_never_overwrites_an_entry(spark, tmp_p
         Folder(spark, str(tmp_path)).add_text("000000000002.json", "{}")
 
 
+def test_the_newest_of_many_journal_entries_is_found_in_a_few_probes(spark, tmp_path):
+    for number in range(1, 3001):
+        (tmp_path / f"{number:012d}.json").write_text(f'{{"entry": {number}}}')
+    with mock.patch.object(Folder, "has", autospec=True, side_effect=Folder.has) as probes:
+        assert Journal(spark, str(tmp_path)).latest() == {"entry": 3000}
+    assert probes.call_count < 50
+
+
 def test_a_work_folder_lies_in_the_shared_folder_and_is_removed(spark):
     with work_folder(spark) as work:
         work.add_text("note", "")

@@ -4,6 +4,7 @@ import itertools
 from datetime import datetime
 from decimal import Decimal
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,8 @@ from pyspark.errors import StreamingQueryException
 from flagfall.datasets import Warehouse
 from flagfall.plans.facts import trip_facts
 from flagfall.sources.feeds import FEEDS, GREEN, SOURCE_FILE, YELLOW
-from flagfall.streaming.inbox import catch_up, follow, read_feeds
+from flagfall.streaming import tables
+from flagfall.streaming.inbox import catch_up, follow
 from flagfall.streaming.jobs import streaming_job
 from flagfall.streaming.routing import RoutedTrips
 from flagfall.streaming.sinks import BatchLog
@@ -37,13 +39,13 @@ class Inbox:
         return self
 
     def writers(self, job):
-        return streaming_job(job, read_feeds(self.warehouse.spark, str(self.folder)), self.warehouse)
+        return streaming_job(job, str(self.folder), self.warehouse)
 
     def run(self, job):
         catch_up(*self.writers(job))
 
-    def crash_and_rerun(self, job):
-        with pytest.raises(StreamingQueryException, match="Stopped"), stop_before_journal_entry():
+    def crash_and_rerun(self, job, entry=1):
+        with pytest.raises(StreamingQueryException, match="Stopped"), stop_before_journal_entry(entry):
             self.run(job)
         self.run(job)
 
@@ -86,6 +88,21 @@ def test_rows_without_a_source_file_are_named_after_the_file_they_came_in(wareho
     assert values(warehouse.raw(YELLOW), SOURCE_FILE) == [file_name("2024-01")]
 
 
+def test_streamed_files_may_add_and_retype_columns_and_their_loads_are_gathered(warehouse, inbox, monkeypatch):
+    monkeypatch.setattr(tables, "LOADS_PER_COMPACTION", 2)
+    inbox.deliver(JANUARY).run("raw_tables")
+    drifted = {YELLOW.pickup_column: [JANUARY["pickup"]] * 2, "file_name": [file_name("2024-02")] * 2}
+    drifted |= {"passenger_count": [2.0, 1.5], "booking_channel": ["app", "street"]}
+    pq.write_table(pa.table(drifted), inbox.folder / "yellow" / "new columns.parquet")
+    inbox.run("raw_tables")
+    assert tuples(warehouse.raw(YELLOW), "booking_channel", "passenger_count", SOURCE_FILE) == [
+        (None, 1, file_name("2024-01")),
+        ("app", 2, file_name("2024-02")),
+        ("street", None, file_name("2024-02")),
+    ]
+    assert len(data_files(warehouse.folder / YELLOW.raw_table)) == 1
+
+
 def test_the_streamed_fact_table_equals_a_full_build_in_any_order(spark, zones, warehouse, inbox):
     early = [{**JANUARY, "month": "2024-03", "tip_amount": 1.0}, FEBRUARY, MARCH]
     late = [JANUARY, {**FEBRUARY, "trip_distance": 1.0}, trip(None), trip("2001-01-01 00:00:00", month="2024-01")]
@@ -108,13 +125,17 @@ def test_each_timely_trip_is_emitted_once(spark, warehouse, inbox):
     assert sorted(values(emitted, "pickup_datetime")) == expected
 
 
-def test_trips_are_forgotten_once_no_timely_copy_can_come(inbox):
-    for feed in FEEDS:
-        inbox.deliver(JANUARY, FEBRUARY, MARCH, feed=feed)
-    (writer,) = inbox.writers("distinct_trips")
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    assert [progress.stateOperators[0].numRowsTotal for progress in query.recentProgress] == [6, 4]
+def test_a_silent_feed_holds_no_keys_back_and_loses_no_timely_row_when_it_catches_up(spark, warehouse, inbox):
+    months = [trip(f"2024-0{month}-10 02:30:00") for month in range(1, 7)]
+    inbox.deliver(*months[:3]).run("distinct_trips")
+    inbox.deliver(*months[3:]).run("distinct_trips")
+    state = warehouse.folder / "_checkpoints/distinct_trips/recent_keys"
+    assert sorted(values(spark.read.parquet(state), "pickup_datetime")) == [each["pickup"] for each in months[4:]]
+
+    inbox.deliver(JANUARY, feed=GREEN).run("distinct_trips")
+    inbox.deliver({**JANUARY, "month": "2024-02"}, FEBRUARY, feed=GREEN).crash_and_rerun("distinct_trips", entry=2)
+    emitted = BatchLog(spark, warehouse.folder / "distinct_trips").read()
+    assert tuples(emitted.groupBy("taxi_type").count()) == [("green", 2), ("yellow", 6)]
 
 
 def test_one_alert_is_raised_whether_charge_or_reversal_comes_first(spark, warehouse, inbox):

@@ -18,8 +18,8 @@ from flagfall.llm.tasks import Batches, Columns, extended, map_batches, run_boun
 from flagfall.operators.joins import broadcast_if_few
 from flagfall.sources.scratch import work_tables
 
-# None, mild, marked and severe.
-SEVERITY_LEVELS = 4
+# None, mild and severe.
+SEVERITY_LEVELS = 3
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 8192
 MAX_PROBABILITY = 0.5

@@ -22,7 +22,7 @@ from flagfall.warehouse import repairs
 from flagfall.warehouse.audit import audit_fact_table
 from flagfall.warehouse.build import control_totals, full_build, monthly_refresh, publish_and_validate
 from flagfall.warehouse.compaction import compact_warehouse
-from flagfall.warehouse.increments import merge_after_mark, merge_new_files
+from flagfall.warehouse.increments import merge_after_mark, merge_new_files, refresh_revenue_mart
 from flagfall.warehouse.ingest import import_raw_tables, landed_month, load_landing
 from flagfall.warehouse.models import checked_zone_list
 from flagfall.warehouse.releases import release_diff
@@ -102,6 +102,11 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> Verdict:
     return monthly_refresh(warehouse, options.landing, options.as_of, zones, extend_facts)
 
 
+def refresh_revenue(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Between monthly runs: merge the loaded files and recompute only the revenue mart's months that they touch."""
+    print(f"{len(refresh_revenue_mart(Warehouse(spark, options.warehouse)))} months recomputed")
+
+
 def check(spark: SparkSession, options: argparse.Namespace) -> Verdict:
     """Run the declared checks and store their report."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -181,6 +186,7 @@ COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], Verdict | None], tup
     status: ("warehouse", "landing", "--since", "--as-of", "--columns", "--output"),
     build: ("warehouse", "--zones", "--source"),
     refresh: ("warehouse", "landing", "--zones", "--as-of", "--after-mark"),
+    refresh_revenue: ("warehouse",),
     check: ("warehouse", "--staging-only"),
     audit: ("warehouse", "--output"),
     diff: ("warehouse", "candidate", "--output"),

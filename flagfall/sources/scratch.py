@@ -20,7 +20,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="flagfall-"))
+    folder = WorkFolder(spark, tempfile.gettempdir(), "flagfall")
+    folder.discard_at_exit()
+    context.setCheckpointDir(folder.path)
     return context.getCheckpointDir()
 
 

@@ -64,7 +64,8 @@ class StoredTable:
         """The columns of the rows, without those that name partitions."""
         if not self.exists():
             raise FileNotFoundError(f"no table has been written to {self.folder.path}")
-        return StructType.fromJson(self.notes()["schema"])
+        recorded = StructType.fromJson(self.notes()["schema"])
+        return StructType([field for field in recorded if field.name not in self.levels])
 
     def notes(self) -> dict[str, Any]:
         """What jobs have recorded about the table."""

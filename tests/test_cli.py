@@ -35,7 +35,7 @@ def test_the_life_of_a_warehouse(spark, tmp_path, capsys):
     assert run("replace-files", landing, "2024-02") == 0
     zone_list.write_text(ZONE_LIST.format("Ridge"))
     assert run("restate-zones", zone_list) == 0
-    assert run("compact", "2024-01", "2024-02") == 0
+    assert run("compact", "2024-01", "2024-02") == run("refresh-revenue") == 0
     assert revenue() == [(1, "Ridge", 12.0), (2, "Ridge", 20.0)]
 
     assert run("report", "north_star", "--output", tmp_path / "report") == 0

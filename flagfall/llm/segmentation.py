@@ -43,18 +43,17 @@ def encode_n_best(docs: DataFrame, model_path: str, n: int = N_BEST) -> DataFram
     """
     if n < 1:
         raise ValueError("ask for at least one segmentation")
-    vocabulary = share_vocabulary(docs.sparkSession, model_path)
+    shared_search = share_vocabulary(docs.sparkSession, model_path, NBestSearch)
 
     def encode(batches: Batches) -> Iterator[Columns]:
-        model = PieceModel(vocabulary.value)
-        search = NBestSearch(model, n)
+        search = shared_search()
         for batch in slices(batches, "text"):
             texts = batch["text"].fill_null("").to_pylist()
-            found = search.segmentations(texts)
+            found = search.segmentations(texts, n)
             while some := list(islice(found, ROWS_PER_BATCH)):
                 rows, ranks, scores, packed = as_columns(some)
                 ids = _id_lists(packed)
-                lossless = [text == texts[row] for row, text in zip(rows, model.decode(ids))]
+                lossless = [text == texts[row] for row, text in zip(rows, search.model.decode(ids))]
                 yield batch["doc_id"].take(list(rows)), ranks, scores, ids, lossless
 
     schema = extended(docs, ["doc_id"], "rank int, score double, ids array<int>, lossless boolean")
@@ -67,12 +66,11 @@ def decode(rows: DataFrame, model_path: str) -> DataFrame:
     Null ids give null. Control pieces spell nothing. Broken bytes and ids that the model lacks give U+FFFD.
     """
     ship_library(rows.sparkSession)
-    vocabulary = share_vocabulary(rows.sparkSession, model_path)
+    shared_model = share_vocabulary(rows.sparkSession, model_path, PieceModel)
 
     @F.arrow_udf("string")
-    def spelled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = PieceModel(vocabulary.value)
-        return (pa.array(model.decode(ids), pa.string()) for ids in batches)
+    def spelled(ids: pa.Array) -> pa.Array:
+        return pa.array(shared_model().decode(ids), pa.string())
 
     return rows.withColumn("text", spelled("ids"))
 
@@ -149,11 +147,11 @@ class PieceModel:
 class NBestSearch:
     """Finds the best segmentations of many texts, and remembers the best path of recent segments."""
 
-    def __init__(self, model: PieceModel, n: int):
-        self._model, self._n = model, n
+    def __init__(self, content: bytes):
+        self.model = model = PieceModel(content)
         self._best_path = lru_cache(MAX_REMEMBERED_SEGMENTS)(lambda segment: best_path(model.arcs(segment)))
 
-    def segmentations(self, texts: list[str]) -> Iterator[tuple[int, int, float, bytes]]:
+    def segmentations(self, texts: list[str], n: int) -> Iterator[tuple[int, int, float, bytes]]:
         """The index of the text, rank, score and packed ids of each segmentation."""
         segments, bounds = self._segments(texts)
         distinct, codes = segments.dictionary.to_numpy(zero_copy_only=False), segments.indices.to_numpy()
@@ -162,20 +160,20 @@ class NBestSearch:
         scores, regrets = np.array(scores, dtype=float)[codes], np.array(regrets, dtype=float)[codes]
         starts, best = np.r_[0, np.cumsum(pc.binary_length(ids).to_numpy())], memoryview(ids.buffers()[2] or b"")
         for row, (first, end) in enumerate(pairwise(bounds)):
-            unsure = first + np.sort(np.argsort(regrets[first:end], kind="stable")[: self._n - 1])
+            unsure = first + np.sort(np.argsort(regrets[first:end], kind="stable")[: n - 1])
             sure = [best[starts[a] : starts[b]] for a, b in zip([first, *(unsure + 1)], [*unsure, end])]
-            paths = ranked_paths([self._model.arcs(distinct[code]) for code in codes[unsure]])
+            paths = ranked_paths([self.model.arcs(distinct[code]) for code in codes[unsure]])
             score = scores[first:end].sum()
-            for rank, (loss, parts) in enumerate(islice(paths, self._n), 1):
+            for rank, (loss, parts) in enumerate(islice(paths, n), 1):
                 yield row, rank, (score - loss) / SCORE_UNITS, b"".join(chain(*zip(sure, [*parts, b""])))
 
     def _segments(self, texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The segments of all texts in order, and the bounds of each text among them."""
-        encoded = [self._model.normalize(text).encode() for text in texts]
+        encoded = [self.model.normalize(text).encode() for text in texts]
         content = np.frombuffer(b"".join(encoded), dtype=np.uint8)
         text_starts = np.cumsum([0, *map(len, encoded)])
         cuts = np.ones(len(content) + 1, dtype=bool)
-        cuts[1:-1] = ~self._model.spannable[content[:-1], content[1:]]
+        cuts[1:-1] = ~self.model.spannable[content[:-1], content[1:]]
         cuts[text_starts] = True
         starts = np.flatnonzero(cuts).astype(np.int32)
         segments = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(content))

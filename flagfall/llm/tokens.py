@@ -2,21 +2,25 @@
 
 import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property
 from pathlib import Path
+from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from flagfall.llm.tasks import Batches, Columns, extended, map_batches, slices, split_words
 
+T = TypeVar("T")
+
 ID_BYTES = 4
 MAX_VOCABULARY_BYTES = 128 * 2**20
-MAX_REMEMBERED_WORDS = 2**19
+# About 200 MB for each Python worker.
+MAX_REMEMBERED_WORDS = 1_400_000
 TEXTS_PER_CALL = 4096
 
 _SPACING_PROBE = " one two  3\tfour,\nfive \r\n"
@@ -27,11 +31,24 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
-    """The content of a vocabulary file for the executors, which need not have the file."""
+def share_vocabulary(spark: SparkSession, path: str, build: Callable[[bytes], T]) -> Callable[[], T]:
+    """A function that gives tasks what ``build`` makes of a vocabulary file, which executors need not have.
+
+    A worker builds that once and keeps it, with all it has remembered, from one task of the job to the next.
+    """
     if Path(path).stat().st_size > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{path} is too large for a vocabulary")
-    return spark.sparkContext.broadcast(Path(path).read_bytes())
+    shared = spark.sparkContext.broadcast(_BuiltOnArrival(Path(path).read_bytes(), build))
+    return lambda: shared.value.built
+
+
+class _BuiltOnArrival(Generic[T]):
+    def __init__(self, content: bytes, build: Callable[[bytes], T]):
+        self._content, self._build = content, build
+
+    @cached_property
+    def built(self) -> T:
+        return self._build(self._content)
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 0) -> DataFrame:
@@ -39,10 +56,10 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 0) -> DataFrame
 
     The tokenizer adds no tokens of its own. A null text counts as empty.
     """
-    vocabulary = share_vocabulary(docs.sparkSession, tokenizer_path)
+    shared_encoder = share_vocabulary(docs.sparkSession, tokenizer_path, TextEncoder)
 
     def encode(batches: Batches) -> Iterator[Columns]:
-        encoder = TextEncoder(vocabulary.value)
+        encoder = shared_encoder()
         for batch in slices(batches, "text"):
             yield batch["doc_id"], pc.binary_join_element_wise(encoder.encode(batch["text"]), _packed([end_id]), b"")
 

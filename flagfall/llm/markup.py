@@ -23,7 +23,9 @@ WITHOUT_CONTENT = frozenset("area base body col embed head html img input link m
 NOT_MARKUP = frozenset("iframe noframes noscript script style template textarea title".split())
 
 # The tags, ARIA roles and words in class names and ids by which a page declares what is not its article.
-FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form header menu nav object select svg video".split())
+FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form header menu nav object select svg video".split()
+)
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
@@ -57,7 +59,7 @@ class Element:
     """A block element. Its text is in the page's blocks from ``start`` to before ``end``."""
 
     tag: str
-    label: str
+    classes: str
     token: int
     parent: "Element | None"
     start: int
@@ -145,11 +147,11 @@ class Page:
         elif tag == "a":
             self._link_in = None
 
-    def _open_element(self, tag: str, label: str, is_furniture: bool) -> None:
+    def _open_element(self, tag: str, label: str, is_furniture: bool, classes: str) -> None:
         parent = self._current
         parent.children[label] = ordinal = parent.children.get(label, 0) + 1
         token = _token(f"<{label}" if tag in RUNNING_TEXT else f"<{label}#{ordinal}", parent)
-        self._current = Element(tag, label, token, parent, len(self.blocks), declared_furniture=is_furniture)
+        self._current = Element(tag, classes, token, parent, len(self.blocks), declared_furniture=is_furniture)
         self.elements.append(self._current)
         self._open[tag] = self._open.get(tag, 0) + 1
 
@@ -164,9 +166,10 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if not self._skipping_in:
-            self._parts.append(unescape(text))
-            if self._link_in:
-                self._linked += len(self._parts[-1].strip())
+            self._parts.append(text := unescape(text))
+            # What only separates links counts as part of them.
+            if self._link_in or (self._linked and not any(map(str.isalnum, text))):
+                self._linked += len(text.strip()) + 1
 
     def _end_block(self) -> None:
         if self._parts:
@@ -181,13 +184,14 @@ def _token(content: str, parent: Element) -> int:
 
 
 @lru_cache(4096)
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's label, which is its tag and names without numbers, and whether it calls itself furniture."""
+def _describe(tag: str, attributes: str) -> tuple[str, bool, str]:
+    """An element's label (its tag and names, without numbers), whether it calls itself furniture, and its classes."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = f"{values.get('class', '')} {values.get('id', '')}".split()
+    classes = values.get("class", "")
+    names = [*classes.split(), *values.get("id", "").split()]
     names = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
-    # The id of a heading or section is often made from its title.
-    telling = names[: len(values.get("class", "").split())] if tag in HEADINGS else names
+    # The id of a heading is often made from its words.
+    telling = names[: len(classes.split())] if tag in HEADINGS else names
     is_furniture = (
         tag in FURNITURE_TAGS
         or values.get("role") in FURNITURE_ROLES
@@ -196,4 +200,4 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
         or bool(_INVISIBLE.search(values.get("style", "")))
         or any(QUALIFIERS.isdisjoint(words) and not FURNITURE_WORDS.isdisjoint(words) for words in telling)
     )
-    return " ".join([tag, *("-".join(words) for words in names)]), is_furniture
+    return " ".join([tag, *("-".join(words) for words in names)]), is_furniture, classes

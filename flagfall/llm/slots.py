@@ -2,13 +2,17 @@
 
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from flagfall.llm.markup import RUNNING_TEXT, WITHIN_TEXT, Block, Element, Page
 
-# An element with several blocks is a list of links if less than this share of its text lies outside them.
+# A box or list is a menu if less than this share of its text lies outside links.
 MIN_UNLINKED_SHARE = 0.25
+# An element that says it is the main one is believed against the furniture around it from this share of the text.
+MIN_MAIN_SHARE = 0.25
+# Text counts this many times if it stands directly under a headline.
+HEADLINE_FACTOR = 3
 
 
 class Template(NamedTuple):
@@ -26,7 +30,11 @@ class Layout:
         self._weights = [0, *accumulate(block.weight for block in page.blocks)]
         self._lengths = [0, *accumulate(len(block.text) for block in page.blocks)]
         self._headlines = [0, *accumulate(block.element.tag == "h1" for block in page.blocks)]
-        self._around_main = _ancestors(element for element in page.elements if self._declares_main(element))
+        self._around_main = _ancestors(
+            element
+            for element in filter(self._declares_main, page.elements)
+            if self._sum(self._weights, element) >= MIN_MAIN_SHARE * self._weights[-1]
+        )
         root = page.elements[0]
         self.furniture: set[Element] = set()
         # The nearest element that sets several blocks side by side, and the outermost article.
@@ -49,11 +57,17 @@ class Layout:
 
     def main_blocks(self, template: Template) -> list[Block]:
         """The blocks of the slot with the most varying text, on this page and on its host, and their headline."""
-        weights = self.weights([block for block in self.content if block.token not in template.fixed])
+        open_blocks = [block for block in self.content if block.token not in template.fixed]
+        weights = self.weights(open_blocks)
+        headed = {
+            self.container[above.element]: HEADLINE_FACTOR
+            for above, below in pairwise(open_blocks)
+            if above.element.tag == "h1" and self.container[above.element] is self.container[below.element]
+        }
         elements = [element for element in self.page.elements if element not in self.furniture]
         if declared := [element for element in elements if self._declares_main(element)]:
             elements = _descendants(declared, elements)
-        best = max(elements, key=lambda element: weights[element] + template.slots.get(element.token, 0))
+        best = max(elements, key=lambda each: (weights[each] + template.slots.get(each.token, 0)) * headed.get(each, 1))
         region = _descendants(self._with_continuations(best), self.page.elements)
         chosen = self._content_of(region)
         varying = sum(block.weight for block in chosen if block.token not in template.fixed)
@@ -86,7 +100,7 @@ class Layout:
             wraps_page = blocks > 2 and self._sum(self._headlines, element) and 2 * weight > self._weights[-1]
             return not wraps_page
         is_comment = element.tag == "article" and self.article[element.parent] is not None
-        return is_comment or (blocks > 1 and self._is_link_list(element))
+        return is_comment or ((blocks > 1 or element.tag == "div") and self._is_link_list(element))
 
     def _is_link_list(self, element: Element) -> bool:
         weight = self._sum(self._weights, element)
@@ -96,11 +110,11 @@ class Layout:
         """An article may run on around the best container, or in others of its kind."""
         if self.article[best]:
             return [self.article[best]]
-        while best.label == "section" and best.parent.parent:
+        while best.tag == "section" and not best.classes and not self._sum(self._headlines, best):
             best = best.parent
-        if best.label == best.tag != "section":
+        if not best.classes:
             return [best]
-        return [other for other in self.page.elements if other.parent is best.parent and other.label == best.label]
+        return [other for other in self.page.elements if other.parent is best.parent and other.classes == best.classes]
 
     def _with_opening(self, chosen: list[Block], best: Element, template: Template) -> list[Block]:
         """The headline may stand in a header of the article's own, or above the container with further paragraphs."""

@@ -109,10 +109,17 @@ def test_a_class_whose_order_varies_is_not_template(spark):
             "<div><h1>Head</h1><p>lead</p><div><p>first part</p><p>second part</p></div><p>end</p></div><p>out",
             ["Head", "lead", "first part", "second part", "end"],
         ),
+        (
+            "<div class=part><p>one one<p>two two</div><div class=part><p>three</div><div class=part2><p>x<p>y</div>",
+            ["one one", "two two", "three"],
+        ),
+        ("<div><a href=/>Home</a> | <a href=/n>News</a></div><p>text<p><a href=/s>source</a>", ["text", "source"]),
+        ("<aside><article><h1>Teaser</h1></article></aside><p>The story that matters", ["The story that matters"]),
+        ("<div><h1>Head</h1><p>brief news</div><div><p>a wordy remark<p>and one more</div>", ["Head", "brief news"]),
         ("<div>" * 50_000 + "deep", ["deep"]),
         ("<p>word</p>" * 20_000, ["word"] * 20_000),
     ],
-    ids=range(9),
+    ids=range(13),
 )
 def test_broken_and_odd_markup(page, blocks):
     assert alone(page) == blocks

@@ -78,7 +78,8 @@ def judge_quality(
     failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
     probability = model.posterior_of(F.col("votes"))
     kept = ~failed & (probability >= min_probability)
-    return Judgement(voted.withColumns({"quality_probability": probability, "base_failed": failed, "kept": kept}), model)
+    verdicts = voted.withColumns({"quality_probability": probability, "base_failed": failed, "kept": kept})
+    return Judgement(verdicts, model)
 
 
 def drop_low_quality(

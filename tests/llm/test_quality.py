@@ -62,7 +62,8 @@ def test_counts_match_their_definition(spark, odd_corpus):
 
 def test_verdicts_agree_with_the_labels(spark, large_corpus):
     judged = queries.quality_verdicts(spark, large_corpus).where("NOT base_failed")
-    outcomes = Counter(tuples(judged.join(queries.read_table(spark, large_corpus, "labels"), "doc_id"), "quality", "kept"))
+    labels = queries.read_table(spark, large_corpus, "labels")
+    outcomes = Counter(tuples(judged.join(labels, "doc_id"), "quality", "kept"))
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.03 * outcomes[0, False]
 

@@ -26,7 +26,8 @@ def test_matches_equal_brute_force(spark, dimensions, reach, k):
     rows += [*((n, rows[0][1]) for n in range(100, 200)), (200, []), (201, [0] * dimensions), (202, [1] * 20)]
     queries = rows[::5] + rows[-2:]
     candidates = with_clashes(frame(spark, VECTORS, rows + rows[:9]), "shard", "score")
-    found = top_matches(frame(spark, VECTORS, queries), candidates, k, shard_vectors=40, block_queries=25, leaf_vectors=4)
+    sizes = {"shard_vectors": 40, "block_queries": 25, "leaf_vectors": 4}
+    found = top_matches(frame(spark, VECTORS, queries), candidates, k, **sizes)
     assert tuples(found) == list(brute_force(queries, rows, k))
 
 

@@ -3,10 +3,13 @@ WITH parts AS (
         regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
         [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM parts
 ), windows AS (
-    SELECT doc_id, unnest(generate_series(1, len(words) - 7)) AS start,
-        unnest([array_to_string(words[i:i + 7], ' ') FOR i IN generate_series(1, len(words) - 7)]) AS run
-    FROM parts
+    SELECT doc_id, start, string_agg(word, ' ') OVER eight AS run
+    FROM placed
+    WINDOW eight AS (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
+    QUALIFY start <= n_words - 7
 ), repeats AS (
     SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1
 ), covered AS (

@@ -123,20 +123,26 @@ def warehouse_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return release_diff(production, candidate)
 
 
-def warehouse_catalog(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
+def warehouse_catalog(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, schema: str | None = None
+) -> DataFrame:
     """Every published column, with its sensitivity note, as another session finds it in the catalog."""
-    extract, warehouse, schema = Extract(spark, data_dir), Warehouse.create(spark), schema or unused_schema_name()
+    extract, warehouse = Extract(spark, data_dir), Warehouse.create(spark, warehouse_dir)
+    schema = schema or unused_schema_name()
     import_raw_tables(warehouse, extract)
     full_build(warehouse, warehouse, extract.zones())
     publish_schemas(warehouse, schema)
     return published_columns(Schema(spark.newSession(), schema))
 
 
-def analyst_layer(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
+def analyst_layer(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, schema: str | None = None
+) -> DataFrame:
     """What analysts find in their schema, from another session, after a build and a monthly run."""
-    extract, warehouse, schema = Extract(spark, data_dir), Warehouse.create(spark), schema or unused_schema_name()
+    extract, warehouse = Extract(spark, data_dir), Warehouse.create(spark, warehouse_dir)
+    schema = schema or unused_schema_name()
     import_raw_tables(warehouse, extract)
-    publish_schemas(warehouse, unused_schema_name(), analyst_schema=schema)
+    publish_schemas(warehouse, f"{schema}_engineers", analyst_schema=schema)
     full_build(warehouse, warehouse, extract.zones())
     refresh_models(load_landed(warehouse, extract), extract.zones(), merge_after_mark)
     return analyst_totals(Schema(spark.newSession(), schema))

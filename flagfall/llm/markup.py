@@ -51,6 +51,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _END_OF = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.I) for tag in NOT_MARKUP}
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+# No character has such a number, and Python refuses to read one that is long enough.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -166,7 +168,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if not self._skipping_in:
-            self._parts.append(text := unescape(text))
+            self._parts.append(text := unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)))
             # What only separates links counts as part of them.
             if self._link_in or (self._linked and not any(map(str.isalnum, text))):
                 self._linked += len(text.strip()) + 1

@@ -116,10 +116,11 @@ def test_a_class_whose_order_varies_is_not_template(spark):
         ("<div><a href=/>Home</a> | <a href=/n>News</a></div><p>text<p><a href=/s>source</a>", ["text", "source"]),
         ("<aside><article><h1>Teaser</h1></article></aside><p>The story that matters", ["The story that matters"]),
         ("<div><h1>Head</h1><p>brief news</div><div><p>a wordy remark<p>and one more</div>", ["Head", "brief news"]),
+        ("a&#" + "9" * 5000 + ";b&#xD800;c&nbsp;d", ["a\ufffdb\ufffdc d"]),
         ("<div>" * 50_000 + "deep", ["deep"]),
         ("<p>word</p>" * 20_000, ["word"] * 20_000),
     ],
-    ids=range(13),
+    ids=range(14),
 )
 def test_broken_and_odd_markup(page, blocks):
     assert alone(page) == blocks

@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flagfall.functions.arithmetic import whole_quotient
-from flagfall.functions.clock import MICROS_PER_MINUTE, micros
+from flagfall.functions.clock import MICROS_PER_SECOND, micros
+from flagfall.operators.joins import join_on_equal_or_null
+from flagfall.sources.scratch import materialize
 
 # The longer a span, the fewer events have to be seen in two spans, but the more one task has to sort.
 HORIZONS_PER_SPAN = 6
+# A span is swept in steps, so its task has a bounded number of rows however fine the ticks are.
+STEPS_PER_HORIZON = 3600
 
 
 def waits_for_next(events: DataFrame, key: str, horizon: int) -> DataFrame:
@@ -21,19 +25,27 @@ def waits_for_next(events: DataFrame, key: str, horizon: int) -> DataFrame:
     key and tick with other events: their ``count``, and the ``wait`` in ticks for the first target
     strictly later, null if that is beyond the horizon.
     """
-    length = HORIZONS_PER_SPAN * horizon
-    span = whole_quotient("tick", length)
-    serves_span_before = F.col("is_target") & (F.col("tick") % length < horizon)
-    served = F.when(serves_span_before, F.array(span, span - 1)).otherwise(F.array(span))
-    instants = (
-        events.withColumn("span", F.explode(served))
-        .groupBy(key, "span", "tick")
-        .agg(F.count_if(~F.col("is_target")).alias("count"), F.max("is_target").alias("has_target"))
+    step, ticks_per_step = F.col("step"), max(1, horizon // STEPS_PER_HORIZON)
+    reach = horizon // ticks_per_step + 1
+    instants = events.groupBy(key, "tick", whole_quotient("tick", ticks_per_step).alias("step")).agg(
+        F.count_if(~F.col("is_target")).alias("count"), F.when(F.max("is_target"), F.col("tick")).alias("target")
     )
-    later = Window.partitionBy("span", key).orderBy(F.desc("tick")).rowsBetween(Window.unboundedPreceding, -1)
-    wait = F.min(F.when(F.col("has_target"), F.col("tick"))).over(later) - F.col("tick")
-    waiting = instants.withColumn("wait", wait).where(F.col("count") > 0)
-    return waiting.select(key, "tick", "count", F.when(F.col("wait") <= horizon, F.col("wait")).alias("wait"))
+    instants = materialize(instants)
+
+    span = whole_quotient(step, HORIZONS_PER_SPAN * reach)
+    served = F.when(step % (HORIZONS_PER_SPAN * reach) < reach, F.array(span, span - 1)).otherwise(F.array(span))
+    steps = instants.groupBy(key, step).agg(F.min("target").alias("target")).withColumn("span", F.explode(served))
+    steps = steps.withColumn("in_later_step", _next_target("step", "span", key)).where(F.col("span") == span)
+
+    waiting = instants.withColumn("in_own_step", _next_target("tick", "step", key)).where(F.col("count") > 0)
+    waiting = join_on_equal_or_null(waiting, steps.select(key, step, "in_later_step"), [key, "step"])
+    wait = F.coalesce("in_own_step", "in_later_step") - F.col("tick")
+    return waiting.select(key, "tick", "count", F.when(wait <= horizon, wait).alias("wait"))
+
+
+def _next_target(order: str, *group: str) -> Column:
+    later = Window.partitionBy(*group).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+    return F.min("target").over(later)
 
 
 def daily_peaks(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
@@ -43,12 +55,12 @@ def daily_peaks(intervals: DataFrame, key: str, start: str, end: str) -> DataFra
     ``peak_at`` at which it holds. Intervals from earlier days count for as long as they last.
 
     A *stretch* of time is summed up by its ``net`` change in open intervals and the ``high`` it reaches
-    on the way. Instants are merged into minutes and those into days, so that only one row per day has
+    on the way. Instants are merged into seconds and those into days, so that only one row per day has
     to be put in order across a key's whole history.
     """
     instants, first_at = _instants(intervals, key, start, end), F.col("first_at")
-    minutes = _merged_stretches(instants, key, whole_quotient(micros(first_at), MICROS_PER_MINUTE))
-    days = _merged_stretches(minutes, key, first_at.cast("date"))
+    seconds = _merged_stretches(instants, key, whole_quotient(micros(first_at), MICROS_PER_SECOND))
+    days = _merged_stretches(seconds, key, first_at.cast("date"))
     days = days.withColumn("opening", _opening(Window.partitionBy(key)))
 
     midnight = F.col("span").cast("timestamp_ntz")

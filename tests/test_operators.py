@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flagfall.operators import timelines
 from flagfall.operators.changes import differences
 from flagfall.operators.components import connected_components
 from flagfall.operators.evolution import fit_to_schema, widen_schema
@@ -115,7 +116,9 @@ def test_dropping_loners_keeps_every_point_with_a_neighbour(spark):
     assert tuples(kept) == sorted(paired)
 
 
-def test_waits_are_strictly_forward_and_end_at_the_horizon(spark):
+@pytest.mark.parametrize("steps", [3, 3600])
+def test_waits_are_strictly_forward_and_end_at_the_horizon(spark, monkeypatch, steps):
+    monkeypatch.setattr(timelines, "STEPS_PER_HORIZON", steps)
     draw, horizon = random.Random(5), 20
     events = [(draw.choice("aab"), draw.randrange(600), draw.random() < 0.1) for _ in range(600)]
     events += [("c", 19, False), ("c", 20, False), ("c", 40, True), ("c", 40, False), ("d", 5, False)]

@@ -134,9 +134,7 @@ def revenue_trips(
     needed = {source for name in columns for source in COMPUTED_FROM.get(name, (name,))}
     depth = max((place for place, name in enumerate(SURVIVOR_ORDER, start=1) if name in needed), default=0)
     trips = survivors(paid, SURVIVOR_ORDER[:depth]) if depth else trip_keys(paid).distinct()
-    derived = _derived_fact_columns()
-    timed = trips.withColumn("trip_duration_min", derived["trip_duration_min"])
-    return timed.withColumns({name: derived[name] for name in columns if name in derived}).selectExpr(*columns)
+    return _with_derived(trips, columns).selectExpr(*columns)
 
 
 def trip_facts(
@@ -151,6 +149,17 @@ def trip_facts(
     return with_zone_names(revenue_trips(staged, unnamed, payment_types), zones, ends).selectExpr(*columns)
 
 
+def as_facts(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """The whole fact rows of some :func:`survivors`."""
+    return with_zone_names(_with_derived(trips, FACT_COLUMNS), zones).selectExpr(*FACT_COLUMNS)
+
+
+def _with_derived(trips: DataFrame, columns: Sequence[str]) -> DataFrame:
+    derived = _derived_fact_columns()
+    timed = trips.withColumn("trip_duration_min", derived["trip_duration_min"])
+    return timed.withColumns({name: derived[name] for name in columns if name in derived})
+
+
 @cache
 def _best_first(name: str) -> Column:
     return F.desc(name) if name == SOURCE_FILE else F.asc_nulls_last(name)

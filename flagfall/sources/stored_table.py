@@ -21,6 +21,8 @@ EVERYTHING = ""
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+Widening = Callable[[DataFrame], DataFrame]
+
 
 class Draft(NamedTuple):
     """Rows that are written but not yet in the table, and the function that puts them there."""
@@ -103,7 +105,7 @@ class StoredTable:
         names = list(self.levels)[:depth]
         return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), F.coalesce(name, F.lit(NULL_FOLDER))) for name in names])
 
-    def overwrite(self, rows: DataFrame, **notes: Any) -> None:
+    def overwrite(self, rows: DataFrame, widen: Widening | None = None, **notes: Any) -> None:
         """Replace the whole table, notes included. A folder that holds anything else is refused."""
         own = f"{next(iter(self.levels))}=" if self.levels else "part-"
         self.settle()
@@ -111,7 +113,8 @@ class StoredTable:
         if strangers := [name for name in content if not name.startswith(own)]:
             raise FileExistsError(f"{self.folder.path} is not such a table: it holds {strangers}")
         replaced = content if self.levels or not content else [EVERYTHING]
-        self.replace(rows, replaced, **{**dict.fromkeys(self.notes().keys() - {"schema", "swap"}), **notes})
+        with self.draft(rows, widen=widen) as draft:
+            draft.commit(replaced, **{**dict.fromkeys(self.notes().keys() - {"schema", "swap"}), **notes})
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows, all of them or none, without rewriting any."""
@@ -123,9 +126,15 @@ class StoredTable:
             draft.commit(partitions, **notes)
 
     @contextmanager
-    def draft(self, rows: DataFrame, file: Column | None = None) -> Iterator[Draft]:
-        """Write rows aside, to be committed within the block. ``file`` may say which rows are to share a file."""
+    def draft(self, rows: DataFrame, file: Column | None = None, widen: Widening | None = None) -> Iterator[Draft]:
+        """Write rows aside, to be committed within the block.
+
+        Rows are first gathered by partition, and by ``file`` if given, which keeps the files large.
+        ``widen`` adds derived columns only after that shuffle, so that it has less to move.
+        """
         self.settle()
+        rows = self._gathered(rows, file)
+        rows = widen(rows) if widen else rows
         aside, schema = WorkFolder(self.spark, self._desk.path, "_draft"), rows.drop(*self.levels).schema
         written = Folder(self.spark, aside / "rows")
         name = written.path.removeprefix(self._desk / "")
@@ -137,7 +146,7 @@ class StoredTable:
             self.settle()
 
         try:
-            self._arranged(rows, file).write.partitionBy(*self.levels).parquet(written.path)
+            self._sorted(rows).write.partitionBy(*self.levels).parquet(written.path)
             yield Draft(partial(self._scan, written, schema), commit)
         finally:
             if (self.notes().get("swap") or {}).get("draft") != name:
@@ -184,13 +193,15 @@ class StoredTable:
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(self.levels) if self.levels else rows
 
-    def _arranged(self, rows: DataFrame, file: Column | None) -> DataFrame:
+    def _gathered(self, rows: DataFrame, file: Column | None) -> DataFrame:
         if not self.levels:
             return rows
-        # Gathering rows keeps files large. Unlike a repartition, a rebalance splits a big partition over many tasks.
+        # Unlike a repartition, a rebalance splits a big partition over many tasks.
         rows = self._placed(rows)
-        gathered = rows.hint("rebalance", *self.levels) if file is None else rows.repartition(*self.levels, file)
-        return gathered.sortWithinPartitions(*self.levels, *self._cluster_by)
+        return rows.hint("rebalance", *self.levels) if file is None else rows.repartition(*self.levels, file)
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return self._placed(rows).sortWithinPartitions(*self.levels, *self._cluster_by) if self.levels else rows
 
 
 def _holds_rows(table: Folder, partition: str) -> bool:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flagfall.datasets import FACT_TABLE, HOUR_TABLE, REVENUE_MART, ZONE_TABLE, TripData, Warehouse, open_trips
 from flagfall.functions.clock import month_label
 from flagfall.plans.dimensions import hour_dimension, zone_dimension
-from flagfall.plans.facts import trip_facts
+from flagfall.plans.facts import as_facts, earns_revenue, survivors
 from flagfall.plans.marts import MARTS
 from flagfall.plans.staging_sql import ALL_TRIPS_VIEW
 from flagfall.session import run_together
@@ -73,7 +73,8 @@ def build_fact_table(warehouse: Warehouse, source: TripData, zones: DataFrame) -
     """Replace the fact table with the facts of all raw rows."""
     log.info("building %s", FACT_TABLE)
     merged_loads = warehouse.last_loads() if source.folder.path == warehouse.folder.path else {}
-    warehouse.fact_table.overwrite(trip_facts(source.staged(), zones), merged_loads=merged_loads)
+    trips = survivors(source.staged().where(earns_revenue()))
+    warehouse.fact_table.overwrite(trips, partial(as_facts, zones=zones), merged_loads=merged_loads)
 
 
 def build_marts(warehouse: Warehouse, names: Iterable[str] = MARTS) -> None:

@@ -88,7 +88,7 @@ class _GroupedPrefixJoin:
         with _releasing_shuffles(docs.sparkSession):
             shared = shared_shingles(docs, width, described.agg(F.sum("size")).first()[0] or 0)
             shared = shared.withColumnRenamed("doc_id", "set_id").join(distinct.drop("fingerprint"), "set_id")
-            shared = shared.groupBy("set_id", "size").agg(F.flatten(F.collect_list("shingles")).alias("shingles"))
+            shared = shared.groupBy("set_id", "size").agg(F.collect_list("shingle").alias("shingles"))
             self._sets = store(self._with_prefixes(store(shared.where(self._prefix_length() > 0))))
 
     def _prefix_length(self) -> Column:

@@ -53,7 +53,7 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
 
 
 def shared_shingles(docs: DataFrame, width: int, total: int) -> DataFrame:
-    """Each document's ``shingles`` that another one has too, spread over several rows.
+    """A row with ``doc_id`` and ``shingle`` for each shingle of a document that another one has too.
 
     ``total`` is the sum of all set sizes. A slice of documents sends a shingle to its bucket at most
     twice. Further occurrences are known to be shared and are dealt by document, so no bucket runs hot.
@@ -66,7 +66,7 @@ def shared_shingles(docs: DataFrame, width: int, total: int) -> DataFrame:
             holders = np.repeat(batch["doc_id"].to_numpy(), list(map(len, sets)))
             yield as_columns(_parcels(np.concatenate(sets).view(np.int64), holders, buckets))
 
-    schema = "doc_id long, shingles array<long>"
+    schema = "doc_id long, shingle long"
     as_batch = batch_maker(docs.sparkSession, schema)
     parcels = map_batches(docs, parcel_up, "bucket long, known boolean, shingles binary, holders binary")
     return parcels.groupBy("bucket").applyInArrow(lambda bucket: pa.table(as_batch(_sift(bucket))), schema)
@@ -95,6 +95,4 @@ def _sift(parcels: pa.Table) -> Columns:
     repeated = pc.is_in(shingles, pa.array(ordered[1:][ordered[1:] == ordered[:-1]])).to_numpy(zero_copy_only=False)
     lengths = pc.binary_length(parcels["shingles"]).to_numpy() // shingles.itemsize
     shared = repeated | np.repeat(parcels["known"].to_numpy(), lengths)
-    holders = unpack("holders")[shared]
-    bounds = run_bounds(holders)
-    return holders[bounds[:-1]], pa.ListArray.from_arrays(bounds, shingles[shared])
+    return unpack("holders")[shared], shingles[shared]

@@ -86,14 +86,14 @@ class StoredTable:
         """Rows with the columns that name their partition. Given ``partitions``, no other is even listed."""
         rows = self._scan(self.folder, self.schema(), partitions)
         if swap := self.notes().get("swap"):
-            arriving = self._scan(Folder(self.spark, self._desk / swap["draft"]), self.schema(), partitions)
+            arriving = self._scan(self._draft_of(swap), self.schema(), partitions)
             return rows.where(~self._lies_in(swap["replaced"])).unionByName(arriving)
         return rows
 
     def partitions_in(self, outer: str = EVERYTHING) -> list[str]:
         """The partitions directly within another that hold a file, or will once a swap is finished; sorted."""
         swap = self.notes().get("swap")
-        places = [self.folder, Folder(self.spark, self._desk / swap["draft"])] if swap else [self.folder]
+        places = [self.folder, self._draft_of(swap)] if swap else [self.folder]
         return sorted({name for place in places for name in place.data_in(outer) if _holds_rows(place, name)})
 
     def count_by_partition(self, rows: DataFrame) -> dict[str, int]:
@@ -156,20 +156,26 @@ class StoredTable:
         """Complete the swap that the journal names, if any. Every step can be repeated."""
         if not (swap := self.notes().get("swap")):
             return
+        draft = self._draft_of(swap)
+        if not draft.exists():
+            raise FileNotFoundError(f"{draft.path} holds the table's new rows and is missing")
         if swap["replaced"]:
             run_together(self.spark, [partial(self._empty, partition) for partition in swap["replaced"]])
             self._journal.record(swap={**swap, "replaced": []})
-        self.folder.take_in(Folder(self.spark, self._desk / swap["draft"]))
+        self.folder.take_in(draft)
         self._on_change()
         self._journal.record(swap=None)
 
+    def _draft_of(self, swap: Mapping[str, Any]) -> Folder:
+        return Folder(self.spark, self._desk / swap["draft"])
+
     def _fewest_folders(self, partitions: Collection[str]) -> list[str]:
         """Those of the partitions that exist, with an outer one standing for inner ones that hold all its rows."""
         folders = []
         for outer, inner in groupby(sorted(partitions), key=lambda name: name.rpartition("/")[0]):
             inner = list(inner)
-            others = set(self.folder.find(f"{outer}/*=*")).difference(inner) if outer else None
-            is_whole = others is not None and not any(_holds_rows(self.folder, name) for name in others)
+            others = (name for name in self.folder.data_in(outer) if name not in inner)
+            is_whole = outer and not any(_holds_rows(self.folder, name) for name in others)
             folders += [outer] if is_whole else inner
         return [name for name in folders if self.folder.has(name)]
 
@@ -204,5 +210,6 @@ class StoredTable:
         return self._placed(rows).sortWithinPartitions(*self.levels, *self._cluster_by) if self.levels else rows
 
 
-def _holds_rows(table: Folder, partition: str) -> bool:
-    return any("=" not in name.rpartition("/")[2] or _holds_rows(table, name) for name in table.data_in(partition))
+def _holds_rows(table: Folder, name: str) -> bool:
+    """Whether a name is that of a data file, or of a partition with one."""
+    return "=" not in name.rpartition("/")[2] or any(_holds_rows(table, inner) for inner in table.data_in(name))

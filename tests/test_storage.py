@@ -59,6 +59,14 @@ def test_the_next_write_completes_a_stopped_swap_and_leaves_no_second_copy(spark
     assert table.months() == ["2024-01", "2024-03", "2024-04", None]
 
 
+def test_nothing_is_emptied_for_a_draft_that_has_gone(table):
+    table.note(swap={"draft": "_draft-gone/rows", "replaced": ["pickup_month=2024-01"]})
+    stored = data_files(table.folder.path)
+    with pytest.raises(FileNotFoundError, match="new rows"):
+        table.settle()
+    assert data_files(table.folder.path) == stored
+
+
 def test_an_unpartitioned_table_is_replaced_wholly_or_not_at_all(spark, tmp_path):
     table, seen = StoredTable(spark, str(tmp_path / "table")), []
     table.overwrite(frame(spark, COLUMNS, BEFORE), forgotten=True)

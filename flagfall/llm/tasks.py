@@ -24,6 +24,7 @@ Columns = Sequence[Any]
 
 SLICE_BYTES = 4 * 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LIBRARY = Path(__file__).parents[1]
 _SHIPPING = threading.Lock()
 
@@ -31,8 +32,15 @@ _SHIPPING = threading.Lock()
 def map_batches(
     rows: DataFrame, transform: Callable[[Batches], Iterable[Columns]], schema: StructType | str
 ) -> DataFrame:
-    """Apply a function to each partition. It yields batches as sequences of columns in the order of ``schema``."""
-    as_batch = batch_maker(rows.sparkSession, schema)
+    """Apply a function to each partition. It yields batches as sequences of columns in the order of ``schema``.
+
+    Spark's default batch holds tens of megabytes of text, in several copies outside the heap. Unless the
+    session has a limit of its own, this gives it a lower one, which changes no result.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+    as_batch = batch_maker(spark, schema)
     return rows.mapInArrow(lambda batches: map(as_batch, filter(None, transform(batches))), schema)
 
 
@@ -62,7 +70,9 @@ def slices(batches: Batches, column: str) -> Batches:
     """Cut batches so that each holds a few megabytes of a text column. A row is never divided."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        numbers = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+        starts = np.cumsum(sizes, dtype=np.int64) - sizes
+        # A short remainder joins the slice before it.
+        numbers = np.minimum(starts, max(0, sizes.sum() - SLICE_BYTES // 4)) // SLICE_BYTES
         for start, end in pairwise(run_bounds(numbers)):
             yield batch.slice(start, end - start)
 

@@ -19,7 +19,7 @@ T = TypeVar("T")
 
 ID_BYTES = 4
 MAX_VOCABULARY_BYTES = 128 * 2**20
-# About 200 MB for each Python worker.
+# About 50 MB for each Python worker.
 MAX_REMEMBERED_WORDS = 1_400_000
 TEXTS_PER_CALL = 4096
 
@@ -77,7 +77,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         whole, *words = self._encode_each([_SPACING_PROBE, *_SPACING_PROBE.split()])
         self._drops_spacing = whole == b"".join(words)
-        self._known: dict[str, bytes] = {}
+        self._known = self._learn(pa.array([], pa.string()))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
@@ -85,16 +85,21 @@ class TextEncoder:
             return pa.array(self._encode_each(texts.fill_null("").to_pylist()), pa.binary())
         words, counts = split_words(texts)
         coded = words.dictionary_encode()
-        ids = self._encode_words(coded.dictionary.to_numpy(zero_copy_only=False).tolist()).take(coded.indices)
+        ids = self._encode_words(coded.dictionary.cast(pa.string())).take(coded.indices)
         return pc.binary_join(pa.ListArray.from_arrays(np.r_[0, np.cumsum(counts)], ids), b"")
 
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        known = self._known
-        if len(known) > MAX_REMEMBERED_WORDS:
-            known.clear()
-        new = [word for word in words if word not in known]
-        known.update(zip(new, self._encode_each(new)))
-        return pa.array([known[word] for word in words], pa.binary())
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        familiar = self._known.filter(pc.is_in(self._known["word"], words))
+        new = self._learn(words.filter(pc.invert(pc.is_in(words, familiar["word"]))))
+        # Common words are met early, so once the memory is full its later half makes room.
+        kept = self._known if len(self._known) < MAX_REMEMBERED_WORDS else self._known[: MAX_REMEMBERED_WORDS // 2]
+        self._known = pa.concat_tables([kept, new]) if len(new) else kept
+        both = pa.concat_tables([familiar, new])
+        return both["ids"].take(pc.index_in(words, both["word"])).combine_chunks()
+
+    def _learn(self, words: pa.Array) -> pa.Table:
+        ids = self._encode_each(words.to_numpy(zero_copy_only=False).tolist())
+        return pa.table({"word": words, "ids": pa.array(ids, pa.binary())})
 
     def _encode_each(self, texts: list[str]) -> Iterator[bytes]:
         for start in range(0, len(texts), TEXTS_PER_CALL):

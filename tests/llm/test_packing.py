@@ -4,11 +4,13 @@ import random
 import struct
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from flagfall.llm import queries
+from flagfall.llm import queries, tokens
 from flagfall.llm.packing import OpenBins, assemble_sequences, pack_documents, pack_pieces
 from flagfall.llm.tokens import tokenize, vocabulary_path
 from tests.builders import frame, tuples
@@ -63,6 +65,14 @@ def test_ids_equal_the_tokenizers_own(spark, name):
     assert tuples(tokenize(documents(spark, texts), vocabulary_path(name))) == list(enumerate(packed_ids(name, texts)))
 
 
+def test_a_full_memory_of_words_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_REMEMBERED_WORDS", 50)
+    encoder = tokens.TextEncoder(Path(vocabulary_path(queries.PACKING_TOKENIZER)).read_bytes())
+    texts = [None, *(prose(seed % 4) for seed in range(8)), ""]
+    found = [encoder.encode(pa.array([text], pa.string()))[0].as_py() + bytes(4) for text in texts]
+    assert found == packed_ids(queries.PACKING_TOKENIZER, texts)
+
+
 def test_sequences_hold_every_document(spark):
     texts = [*ODD_TEXTS, *(prose(seed, seed) for seed in range(1, 60))]
     docs = with_clashes(documents(spark, texts), "ids", "piece", "length", "offset")

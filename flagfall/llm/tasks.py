@@ -41,7 +41,13 @@ def map_batches(
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
     as_batch = batch_maker(spark, schema)
-    return rows.mapInArrow(lambda batches: map(as_batch, filter(None, transform(batches))), schema)
+
+    def run(batches: Batches) -> Batches:
+        _return_free_memory()
+        yield from map(as_batch, filter(None, transform(batches)))
+        _return_free_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def batch_maker(spark: SparkSession, schema: StructType | str) -> Callable[[Columns], pa.RecordBatch]:
@@ -105,6 +111,12 @@ def ship_library(spark: SparkSession) -> None:
             shipped.append(name)
 
 
+def _return_free_memory() -> None:
+    """A worker serves many jobs. Arrow shares NumPy's allocator, so that each does not hoard its own peak."""
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 @cache
 def _shipped_archives(context: SparkContext) -> list[str]:
     return []

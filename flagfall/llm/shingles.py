@@ -6,7 +6,7 @@ so that only the shared ones ever become Spark rows. A shingle is known by a 64-
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -15,10 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from flagfall.llm.tasks import Batches, Columns, as_columns, batch_maker, map_batches, run_bounds, slices, split_words
+from flagfall.llm.tasks import Batches, Columns, as_columns, as_rows, map_batches, run_bounds, slices, split_words
 
 SHINGLES_PER_BUCKET = 2**21
 
+_HASH_BYTES = 8
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -66,10 +67,8 @@ def shared_shingles(docs: DataFrame, width: int, total: int) -> DataFrame:
             holders = np.repeat(batch["doc_id"].to_numpy(), list(map(len, sets)))
             yield as_columns(_parcels(np.concatenate(sets).view(np.int64), holders, buckets))
 
-    schema = "doc_id long, shingle long"
-    as_batch = batch_maker(docs.sparkSession, schema)
-    parcels = map_batches(docs, parcel_up, "bucket long, known boolean, shingles binary, holders binary")
-    return parcels.groupBy("bucket").applyInArrow(lambda bucket: pa.table(as_batch(_sift(bucket))), schema)
+    parcels = map_batches(docs, parcel_up, "bucket int, known boolean, shingles binary, holders binary")
+    return map_batches(parcels.repartitionById(buckets, "bucket"), _sift, "doc_id long, shingle long")
 
 
 def _parcels(shingles: np.ndarray, holders: np.ndarray, buckets: int) -> Iterator[tuple[int, bool, bytes, bytes]]:
@@ -84,15 +83,19 @@ def _parcels(shingles: np.ndarray, holders: np.ndarray, buckets: int) -> Iterato
         yield bucket, bool(is_known), shingles[chosen].tobytes(), holders[chosen].tobytes()
 
 
-def _sift(parcels: pa.Table) -> Columns:
+def _sift(bucket: Batches) -> Iterator[Columns]:
     """Drop the shingles that occur once in a bucket."""
-
-    def unpack(name: str) -> np.ndarray:
-        return np.concatenate([np.frombuffer(value.as_buffer(), dtype=np.int64) for value in parcels[name]])
-
-    shingles = unpack("shingles")
-    ordered = np.sort(shingles)
-    repeated = pc.is_in(shingles, pa.array(ordered[1:][ordered[1:] == ordered[:-1]])).to_numpy(zero_copy_only=False)
-    lengths = pc.binary_length(parcels["shingles"]).to_numpy() // shingles.itemsize
-    shared = repeated | np.repeat(parcels["known"].to_numpy(), lengths)
-    return unpack("holders")[shared], shingles[shared]
+    packed_shingles, packed_holders, flags = bytearray(), bytearray(), bytearray()
+    for _, known, some_shingles, some_holders in chain.from_iterable(map(as_rows, bucket)):
+        packed_shingles += some_shingles
+        packed_holders += some_holders
+        flags += bytes([known]) * (len(some_shingles) // _HASH_BYTES)
+    shingles, holders = np.frombuffer(packed_shingles, dtype=np.int64), np.frombuffer(packed_holders, dtype=np.int64)
+    shared = np.frombuffer(flags, dtype=bool) | pc.is_in(shingles, _repeated(shingles)).to_numpy(zero_copy_only=False)
+    yield holders[shared], shingles[shared]
+
+
+def _repeated(values: np.ndarray) -> pa.Array:
+    ordered = np.sort(values)
+    again = ordered[1:][ordered[1:] == ordered[:-1]]
+    return pa.array(again[run_bounds(again)[:-1]])

@@ -5,8 +5,11 @@ gain between there and the start, and the search never extends a path that it wi
 """
 
 import heapq
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import count
+from typing import NamedTuple
+
+import numpy as np
 
 UNREACHED = float("-inf")
 
@@ -14,6 +17,24 @@ UNREACHED = float("-inf")
 Arc = tuple[int, int, int, bytes]
 
 
+class ArcBundle(NamedTuple):
+    """Arcs of one length, at most one in each lattice: which of the asked starts has one, and what it is."""
+
+    askers: np.ndarray
+    ends: np.ndarray
+    scores: np.ndarray
+    pieces: np.ndarray
+
+
+class BestPaths(NamedTuple):
+    """The ``pieces`` of many best paths in order, with their ``ends``; per lattice its score and runner-up's loss."""
+
+    pieces: np.ndarray
+    ends: np.ndarray
+    scores: np.ndarray
+    regrets: np.ndarray
+
+
 def forward(arcs: Sequence[Arc]) -> tuple[list[int], list[Arc], float]:
     """For arcs in order of start: each position's best score and last arc, and the runner-up's score at the end."""
     length = arcs[-1][1]
@@ -39,6 +60,35 @@ def best_path(arcs: Sequence[Arc]) -> tuple[bytes, int, float]:
     return b"".join(reversed(ids)), best[-1], best[-1] - runner_up
 
 
+def best_paths(bounds: np.ndarray, arcs_from: Callable[[np.ndarray, np.ndarray], Iterator[ArcBundle]]) -> BestPaths:
+    """:func:`best_path` for many lattices that lie end to end between ``bounds``, all advancing in step.
+
+    ``arcs_from`` takes a start and a limit in each of some lattices, and gives their arcs from short to long.
+    """
+    best, second = np.full((2, bounds[-1] + 1), UNREACHED)
+    origins, pieces = np.zeros((2, bounds[-1] + 1), dtype=np.int32)
+    starts, limits = bounds[:-1], bounds[1:]
+    so_far, runners_up = np.zeros(len(starts)), np.full(len(starts), UNREACHED)
+    while len(starts):
+        for askers, ends, scores, offered in arcs_from(starts, limits):
+            reached, held = so_far[askers] + scores, best[ends]
+            second[ends] = np.maximum(np.minimum(reached, held), np.maximum(second[ends], runners_up[askers] + scores))
+            wins = np.flatnonzero(reached > held)
+            won = ends[wins]
+            best[won], origins[won], pieces[won] = reached[wins], starts[askers[wins]], offered[wins]
+        going = starts + 1 < limits
+        starts, limits = starts[going] + 1, limits[going]
+        so_far, runners_up = best[starts], second[starts]
+
+    on_path = np.zeros(len(best), dtype=bool)
+    starts, ends = bounds[:-1], bounds[1:]
+    while len(ends):
+        on_path[ends] = True
+        going = origins[ends] > starts
+        starts, ends = starts[going], origins[ends[going]]
+    return BestPaths(pieces[on_path], np.flatnonzero(on_path), best[bounds[1:]], best[bounds[1:]] - second[bounds[1:]])
+
+
 def ranked_paths(chain: Sequence[Sequence[Arc]]) -> Iterator[tuple[int, list[bytes]]]:
     """All paths through lattices laid end to end, best first: the loss against the best, and ids per lattice."""
     arriving: list[list[tuple[int, int, int, bytes]]] = [[]]

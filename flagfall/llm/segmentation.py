@@ -4,13 +4,13 @@ A segmentation scores the sum of its pieces' scores. For a unigram model the bes
 own encoding. A BPE model's scores are merge ranks, so its best path may differ from greedy merging.
 
 A document's lattice falls into independent segments wherever no piece can span two neighbouring bytes.
-Each distinct segment gets one Viterbi pass. The N best paths can leave the best one only in the N - 1
-segments whose runner-up loses least, so the A* search runs over those, and the result is exact.
+The distinct segments of a batch share one Viterbi pass. The N best paths can leave the best one only in the
+N - 1 segments whose runner-up loses least, so the A* search runs over those, and the result is exact.
 """
 
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, partial
 from itertools import chain, islice, pairwise
 
 import numpy as np
@@ -20,14 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from flagfall.llm.lattice import Arc, best_path, ranked_paths
+from flagfall.llm.lattice import Arc, best_path, best_paths, ranked_paths
+from flagfall.llm.piece_trie import NO_PIECE, PieceTrie
 from flagfall.llm.tasks import Batches, Columns, as_columns, extended, map_batches, ship_library, slices
 from flagfall.llm.tokens import ID_BYTES, share_vocabulary
 
 N_BEST = 3
 SCORE_UNITS = 2**20
 UNKNOWN_PENALTY = 10
-MAX_REMEMBERED_SEGMENTS = 2**18
+# Longer segments are too few to gain from advancing in step. Each gets a pass of its own, with the same result.
+CHARACTERS_IN_STEP = 64
 ROWS_PER_BATCH = 256
 SPACE_MARK = "▁"
 
@@ -129,6 +131,26 @@ class PieceModel:
                     arcs.append((start, end) + entry)
         return arcs
 
+    def best_in_step(self, segments: pa.StringArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """For each of some short segments the packed ids and score of its best path, and what the next best loses."""
+        characters = np.frombuffer("".join(segments.to_numpy(zero_copy_only=False)).encode("utf-32-le"), dtype="<u4")
+        bounds = np.r_[0, np.cumsum(pc.utf8_length(segments).to_numpy())]
+        paths = best_paths(bounds, partial(self._trie.arcs_from, characters))
+        unknown = paths.pieces == NO_PIECE
+        spelled_out = [self._fallback(chr(character))[1] for character in characters[paths.ends[unknown] - 1]]
+        ids = pc.replace_with_mask(self._trie.ids.take(paths.pieces), unknown, pa.array(spelled_out, pa.binary()))
+        per_segment = pa.ListArray.from_arrays(np.searchsorted(paths.ends, bounds, side="right"), ids)
+        return pc.binary_join(per_segment, b""), paths.scores, paths.regrets
+
+    def best_one_by_one(self, segments: pa.StringArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The same as :meth:`best_in_step`, at a cost that suits a few long segments."""
+        ids, scores, regrets = as_columns(best_path(self.arcs(text)) for text in segments.to_pylist()) or ([], [], [])
+        return pa.array(ids, pa.binary()), np.array(scores, dtype=float), np.array(regrets, dtype=float)
+
+    @cached_property
+    def _trie(self) -> PieceTrie:
+        return PieceTrie(self._entries, self._unknown)
+
     def _fallback(self, character: str) -> tuple[int, bytes]:
         if self._byte_ids:
             return self._unknown, b"".join(self._byte_ids[value] for value in character.encode())
@@ -145,28 +167,32 @@ class PieceModel:
 
 
 class NBestSearch:
-    """Finds the best segmentations of many texts, and remembers the best path of recent segments."""
+    """Finds the best segmentations of many texts."""
 
     def __init__(self, content: bytes):
-        self.model = model = PieceModel(content)
-        self._best_path = lru_cache(MAX_REMEMBERED_SEGMENTS)(lambda segment: best_path(model.arcs(segment)))
+        self.model = PieceModel(content)
 
     def segmentations(self, texts: list[str], n: int) -> Iterator[tuple[int, int, float, bytes]]:
         """The index of the text, rank, score and packed ids of each segmentation."""
         segments, bounds = self._segments(texts)
-        distinct, codes = segments.dictionary.to_numpy(zero_copy_only=False), segments.indices.to_numpy()
-        ids, scores, regrets = as_columns(map(self._best_path, distinct)) or ([], [], [])
-        ids = pa.array(ids, pa.binary()).take(codes)
-        scores, regrets = np.array(scores, dtype=float)[codes], np.array(regrets, dtype=float)[codes]
+        ids, scores, regrets = self._best_paths(segments)
         starts, best = np.r_[0, np.cumsum(pc.binary_length(ids).to_numpy())], memoryview(ids.buffers()[2] or b"")
         for row, (first, end) in enumerate(pairwise(bounds)):
             unsure = first + np.sort(np.argsort(regrets[first:end], kind="stable")[: n - 1])
             sure = [best[starts[a] : starts[b]] for a, b in zip([first, *(unsure + 1)], [*unsure, end])]
-            paths = ranked_paths([self.model.arcs(distinct[code]) for code in codes[unsure]])
+            paths = ranked_paths([self.model.arcs(segments[place].as_py()) for place in unsure])
             score = scores[first:end].sum()
             for rank, (loss, parts) in enumerate(islice(paths, n), 1):
                 yield row, rank, (score - loss) / SCORE_UNITS, b"".join(chain(*zip(sure, [*parts, b""])))
 
+    def _best_paths(self, segments: pa.DictionaryArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        is_long = pc.utf8_length(segments.dictionary).to_numpy() > CHARACTERS_IN_STEP
+        short = self.model.best_in_step(segments.dictionary.filter(~is_long))
+        ids, scores, regrets = zip(short, self.model.best_one_by_one(segments.dictionary.filter(is_long)))
+        places = np.where(is_long, len(ids[0]) + np.cumsum(is_long), np.cumsum(~is_long)) - 1
+        places = places[segments.indices.to_numpy()]
+        return pa.concat_arrays(ids).take(places), np.concatenate(scores)[places], np.concatenate(regrets)[places]
+
     def _segments(self, texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The segments of all texts in order, and the bounds of each text among them."""
         encoded = [self.model.normalize(text).encode() for text in texts]

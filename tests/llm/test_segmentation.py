@@ -4,13 +4,14 @@ import struct
 from functools import cache
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from flagfall.llm.queries import PIECE_MODEL
-from flagfall.llm.segmentation import NBestSearch, decode, encode_n_best
+from flagfall.llm.segmentation import CHARACTERS_IN_STEP, NBestSearch, decode, encode_n_best
 from flagfall.llm.tokens import vocabulary_path
 from tests.builders import frame, values
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
@@ -49,6 +50,22 @@ def test_best_segmentations_equal_enumeration(text, n):
     assert len(set(found)) == len(found) and set(found) <= set(everything)
 
 
+@settings(deadline=None, database=None, max_examples=150)
+@given(st.lists(st.text("aeinrst .é=\n中\U0001f695", min_size=1, max_size=30) | st.text(min_size=1), max_size=12))
+def test_segments_in_step_get_the_paths_that_each_gets_alone(segments):
+    model, segments = models()[0].model, pa.array(segments, pa.string())
+    for together, alone in zip(model.best_in_step(segments), model.best_one_by_one(segments)):
+        assert together.tolist() == alone.tolist()
+
+
+def test_long_segments_keep_their_place_among_short_ones():
+    library, text = models()[1], f"a {'in' * CHARACTERS_IN_STEP} rest {'=' * 3 * CHARACTERS_IN_STEP} a rest"
+    expected = [sum(map(library.get_score, ids)) for ids in library.nbest_encode(text, nbest_size=4)]
+    found = n_best(text, 4)
+    assert [score for score, _ in found] == expected
+    assert {library.decode(list(ids)) for _, ids in found} == {text}
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_scores_equal_the_librarys_own_search(seed):
     library, text = models()[1], " ".join(prose(seed, 25).split())

@@ -21,6 +21,7 @@ DAMPING = 0.85
 TOLERANCE = 1e-4
 # A seed starts with 1. A host is blocked if its distrust exceeds its trust by this much.
 MAX_DISTRUST = 0.25
+LINKS_PER_PART = 250_000
 
 # Words in a host's name that mark gambling, adult, drug-selling, advertising and spam sites.
 BLOCKED_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
@@ -68,28 +69,42 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def host_reputation(
-    links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
+    links: DataFrame,
+    seeds: DataFrame,
+    damping: float = DAMPING,
+    tolerance: float = TOLERANCE,
+    links_per_part: int = LINKS_PER_PART,
 ) -> DataFrame:
     """The ``trust`` and ``distrust`` of every ``host`` that a seed reaches.
 
     Each seed starts with 1, and a host passes ``damping`` of what it gets on to its neighbours in equal
     shares. That is personalised PageRank up to a factor, chosen so that a threshold means the same for
     any number of seeds. It ends when less than ``tolerance`` of either starting amount is still moving.
+
+    A host's links are cut into parts of about ``links_per_part``, so no task sends for the whole of a hub.
+    Repeated links count once. Links with a null end or to their own host, and seeds with a null, are ignored.
     """
-    if not 0 <= damping < 1 or tolerance <= 0:
-        raise ValueError("the damping must lie from 0 to below 1, and the tolerance above 0")
+    if not 0 <= damping < 1 or tolerance <= 0 or links_per_part < 1:
+        raise ValueError("the damping must lie from 0 to below 1, and the tolerance and the size of a part above 0")
+    sender = ["trusted", "host"]
+    parts = F.ceil(F.col("degree") / links_per_part)
     with work_tables(links.sparkSession) as store:
         links = store(links.select("source", "target").where("source != target").distinct())
         edges = links.selectExpr("stack(2, true, source, target, false, target, source) AS (trusted, host, next)")
-        degrees = broadcast_if_small(store(edges.groupBy("trusted", "host").agg(F.count("*").alias("degree"))))
-        start = seeds.select("trusted", "host").dropna().distinct()
-        rounds = [store(start.withColumn("amount", F.lit(1.0)))]
-        at_first = moving = _amounts(rounds[0])
-        while any(amount >= tolerance * at_first[kind] for kind, amount in moving.items()):
-            sent = edges.join(broadcast_if_small(rounds[-1]), ["trusted", "host"]).join(degrees, ["trusted", "host"])
-            received = F.sum(damping * F.col("amount") / F.col("degree")).alias("amount")
-            rounds.append(store(sent.groupBy("trusted", F.col("next").alias("host")).agg(received)))
-            moving = _amounts(rounds[-1])
+        degrees = store(edges.groupBy(*sender).agg(F.count("*").alias("degree")))
+        edges = edges.join(broadcast_if_small(store(degrees.where(parts > 1))), sender, "left")
+        edges = store(edges.select(*sender, "next", F.pmod(F.xxhash64("next"), F.nvl(parts, F.lit(1))).alias("part")))
+
+        def held(amounts: DataFrame) -> DataFrame:
+            return store(amounts.join(broadcast_if_small(degrees), sender, "left"))
+
+        rounds = [held(seeds.select(*sender).dropna().distinct().withColumn("amount", F.lit(1.0)))]
+        negligible = {kind: tolerance * amount for kind, amount in _amounts(rounds[0]).items()}
+        share = (damping * F.col("amount") / F.col("degree")).alias("share")
+        while any(amount >= negligible[kind] for kind, amount in _amounts(rounds[-1].where("degree > 0")).items()):
+            shares = rounds[-1].select(*sender, F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), share)
+            received = edges.join(shares, [*sender, "part"]).groupBy("trusted", F.col("next").alias("host"))
+            rounds.append(held(received.agg(F.sum("share").alias("amount"))))
         totals = F.expr("sum(if(trusted, amount, 0)) AS trust"), F.expr("sum(if(trusted, 0, amount)) AS distrust")
         return materialize(reduce(lambda gathered, more: gathered.union(more), rounds).groupBy("host").agg(*totals))
 

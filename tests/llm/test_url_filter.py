@@ -7,7 +7,7 @@ import pytest
 
 from flagfall.definitions import definition
 from flagfall.llm import queries
-from flagfall.llm.url_filter import ALLOW, BLOCK, host_links, host_reputation, judge_urls
+from flagfall.llm.url_filter import ALLOW, BLOCK, LINKS_PER_PART, host_links, host_reputation, judge_urls
 from tests.builders import frame, tuples
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import with_clashes
@@ -19,16 +19,17 @@ def linking_to(*hosts):
     return "".join(f"<a href='https://{host}/page'>link</a>" for host in hosts)
 
 
-def test_reputations_solve_the_page_rank_equations(spark):
+@pytest.mark.parametrize("links_per_part", [LINKS_PER_PART, 3])
+def test_reputations_solve_the_page_rank_equations(spark, links_per_part):
     chance, hosts = random.Random(1), 30
     links = [(chance.randrange(hosts - 3), chance.choice([0, chance.randrange(hosts)])) for _ in range(120)]
     seeds = [(1, True), (2, True), (2, True), (0, False), (29, False)]
     adjacent = np.zeros((hosts, hosts))
     for source, target in links:
         adjacent[source, target] = source != target
-    found = host_reputation(
-        frame(spark, "source int, target int", links), frame(spark, "host int, trusted boolean", seeds), 0.5, 1e-3
-    )
+    link_rows = frame(spark, "source int, target int", [*links, (None, 1), (1, None)])
+    seed_rows = frame(spark, "host int, trusted boolean", [*seeds, (None, True), (3, None)])
+    found = host_reputation(link_rows, seed_rows, 0.5, 1e-3, links_per_part)
     actual = np.zeros((hosts, 2))
     for host, *scores in found.collect():
         actual[host] = scores

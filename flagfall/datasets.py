@@ -28,6 +28,7 @@ ZONE_TABLE = "dim_zones"
 HOUR_TABLE = "dim_time"
 FACT_TABLE = "fct_trips"
 REVENUE_MART = "mart_revenue"
+SUBTOTAL_TABLE = "trip_subtotals"
 NAMED_TABLES = (*(feed.raw_table for feed in FEEDS), ZONE_TABLE, HOUR_TABLE, FACT_TABLE, *MARTS)
 
 DAY = "pickup_day"
@@ -146,6 +147,11 @@ class Warehouse(TripData):
         days = {DAY: F.lpad(F.dayofmonth(pickup).cast("string"), 2, "0")}
         return MonthlyTable(self.spark, self.folder / FACT_TABLE, month_label(pickup), days, on_change=changed)
 
+    @cached_property
+    def subtotal_table(self) -> MonthlyTable:
+        """Each month's subtotals of the facts. They spare the marts the unchanged months, and are no model."""
+        return MonthlyTable(self.spark, self.folder / SUBTOTAL_TABLE, year_month(F.col("year"), F.col("month")))
+
     @cached_property
     def revenue_mart(self) -> MonthlyTable:
         """The one mart that has months, and so can be refreshed month by month."""

@@ -1,60 +1,72 @@
-"""The five marts. Each is one aggregation of the fact rows, combined in the map tasks before the shuffle."""
+"""The five marts. Each is one aggregation, combined in the map tasks before the shuffle."""
+
+from collections.abc import Callable
+from functools import update_wrapper
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.clock import WEEKDAYS
+from flagfall.functions.codes import CARD
 from flagfall.operators.ranking import rank_from_top, share_of
-from flagfall.plans.measures import (
-    airport_and_standard_fares,
-    avg_fare,
-    card_means,
-    gross_revenue,
-    means,
-    pickup_year_and_month,
-    total_trips,
-)
-
-
-def revenue(facts: DataFrame) -> DataFrame:
+from flagfall.plans.subtotals import as_subtotals, gross_revenue, mean, total_trips
+
+
+class Mart:
+    """A mart that is defined over subtotals. Called with fact rows, it gives the same result from those."""
+
+    def __init__(self, from_subtotals: Callable[[DataFrame], DataFrame]):
+        self.from_subtotals = from_subtotals
+        update_wrapper(self, from_subtotals)
+
+    def __call__(self, facts: DataFrame) -> DataFrame:
+        return self.from_subtotals(as_subtotals(facts))
+
+
+@Mart
+def revenue(rows: DataFrame) -> DataFrame:
     """Revenue, average fares and airport figures by borough, rate type, month and feed."""
     airport = F.col("is_airport_trip")
-    return facts.groupBy("pu_borough", "rate_code_desc", *pickup_year_and_month(), "taxi_type").agg(
+    return rows.groupBy("pu_borough", "rate_code_desc", "year", "month", "taxi_type").agg(
         total_trips(),
         gross_revenue(),
-        avg_fare(),
-        F.sum(F.when(airport, F.col("total_amount")).otherwise(0.0)).alias("airport_revenue"),
-        *airport_and_standard_fares(),
-        *means("revenue_per_mile"),
-        (F.count_if(airport) / F.count("*")).alias("airport_trip_share"),
+        mean("total_amount").alias("avg_fare"),
+        F.sum(F.when(airport, F.col("sum_total_amount")).otherwise(0.0)).alias("airport_revenue"),
+        mean("total_amount", among="is_airport_trip").alias("avg_airport_fare"),
+        mean("total_amount", among="NOT is_airport_trip").alias("avg_standard_fare"),
+        mean("revenue_per_mile"),
+        (F.sum(F.when(airport, F.col("trips")).otherwise(0)) / F.sum("trips")).alias("airport_trip_share"),
     )
 
 
-def zone_demand(facts: DataFrame) -> DataFrame:
+@Mart
+def zone_demand(rows: DataFrame) -> DataFrame:
     """Trips and revenue by pickup zone name, time slot, weekday and feed."""
-    return facts.groupBy("pu_zone", "pu_borough", "time_slot", "day_of_week_name", "is_weekend", "taxi_type").agg(
-        total_trips(), gross_revenue(), *means("revenue_per_mile", "trip_distance", "trip_duration_min")
+    return rows.groupBy("pu_zone", "pu_borough", "time_slot", "day_of_week_name", "is_weekend", "taxi_type").agg(
+        total_trips(), gross_revenue(), *map(mean, ("revenue_per_mile", "trip_distance", "trip_duration_min"))
     )
 
 
-def driver_performance(facts: DataFrame) -> DataFrame:
+@Mart
+def driver_performance(rows: DataFrame) -> DataFrame:
     """Duration and earnings by pickup zone name, hour of the day, weekend flag and feed.
 
     ``trips_per_hour`` spreads a row's trips over its distinct hours of the day. A row has exactly one,
     or none without a pickup time, so no distinct count is needed. For trips per clock hour, see the
     utilization report.
     """
-    groups = facts.groupBy("pu_zone", "pu_borough", "hour_of_day", "time_slot", "is_weekend", "taxi_type").agg(
-        total_trips(), *means("trip_duration_min", "revenue_per_mile", "revenue_per_min"), gross_revenue()
+    groups = rows.groupBy("pu_zone", "pu_borough", "hour_of_day", "time_slot", "is_weekend", "taxi_type").agg(
+        total_trips(), *map(mean, ("trip_duration_min", "revenue_per_mile", "revenue_per_min")), gross_revenue()
     )
     per_hour = F.when(F.col("hour_of_day").isNotNull(), F.col("total_trips").cast("double"))
     return groups.withColumn("trips_per_hour", per_hour)
 
 
-def demand_patterns(facts: DataFrame) -> DataFrame:
+@Mart
+def demand_patterns(rows: DataFrame) -> DataFrame:
     """Demand by weekday, hour and feed, ranked from busiest to quietest among its few hundred rows."""
-    groups = facts.groupBy("day_of_week_name", "hour_of_day", "time_slot", "is_weekend", "taxi_type").agg(
-        total_trips(), gross_revenue(), *means("trip_duration_min", "revenue_per_mile")
+    groups = rows.groupBy("day_of_week_name", "hour_of_day", "time_slot", "is_weekend", "taxi_type").agg(
+        total_trips(), gross_revenue(), mean("trip_duration_min"), mean("revenue_per_mile")
     )
     return groups.withColumns(
         {
@@ -64,10 +76,12 @@ def demand_patterns(facts: DataFrame) -> DataFrame:
     )
 
 
-def customer_behavior(facts: DataFrame) -> DataFrame:
-    """Tipping, share of all trips and revenue per passenger by payment type, vendor and feed."""
-    groups = facts.groupBy("payment_type", "payment_type_desc", "vendor_id", "taxi_type").agg(
-        total_trips(), *card_means("tip_rate", "tip_amount"), *means("revenue_per_passenger"), gross_revenue()
+@Mart
+def customer_behavior(rows: DataFrame) -> DataFrame:
+    """Card tips, share of all trips and revenue per passenger by payment type, vendor and feed."""
+    tips = [mean(name, among=f"payment_type = {CARD}") for name in ("tip_rate", "tip_amount")]
+    groups = rows.groupBy("payment_type", "payment_type_desc", "vendor_id", "taxi_type").agg(
+        total_trips(), *tips, mean("revenue_per_passenger"), gross_revenue()
     )
     *leading, last = groups.columns
     return groups.select(*leading, share_of("total_trips").alias("payment_type_share"), last)

@@ -1,6 +1,7 @@
 """A stored table that is partitioned by pickup month, and perhaps further within each month."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,6 +50,10 @@ class MonthlyTable(StoredTable):
         labels = [name.removeprefix(f"{MONTH}=") for name in self.partitions_in()]
         return [None if label == NULL_FOLDER else label for label in labels]
 
+    def versions(self) -> dict[str, str]:
+        """For the partition of each month that was ever written, a value that is new after every write to it."""
+        return self.notes().get("versions", {})
+
     def count_by_month(self, rows: DataFrame) -> dict[Month, int]:
         """The months in which the given rows belong, with the number of rows for each."""
         return dict(rows.groupBy(self.month).count().collect())
@@ -85,3 +90,7 @@ class MonthlyTable(StoredTable):
             with self.draft(rows, file=F.pmod(F.xxhash64(*map(quoted, rows.columns)), wanted)) as draft:
                 draft.commit(files)
             gathered.update(files)
+
+    def _notes_on_change(self, partitions: Iterable[str]) -> dict[str, Any]:
+        months = (name.partition("/")[0] for name in partitions)
+        return {"versions": {**self.versions(), **dict.fromkeys(months, uuid.uuid4().hex)}}

@@ -1,9 +1,9 @@
 """A Parquet table that a stopped job never leaves half written."""
 
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -142,6 +142,7 @@ class StoredTable:
         def commit(partitions: Collection[str] = (), **notes: Any) -> None:
             self.folder.create()
             swap = {"draft": name, "replaced": self._fewest_folders(partitions)}
+            notes.update(self._notes_on_change(chain(partitions, written.data_in())))
             self._journal.record(**notes, schema=schema.jsonValue(), swap=swap)
             self.settle()
 
@@ -166,6 +167,10 @@ class StoredTable:
         self._on_change()
         self._journal.record(swap=None)
 
+    def _notes_on_change(self, partitions: Iterable[str]) -> dict[str, Any]:
+        """What a kind of table records of its own accord when partitions lose or gain rows."""
+        return {}
+
     def _draft_of(self, swap: Mapping[str, Any]) -> Folder:
         return Folder(self.spark, self._desk / swap["draft"])
 

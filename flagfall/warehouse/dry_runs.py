@@ -19,7 +19,7 @@ from flagfall.warehouse.audit import audit_fact_table
 from flagfall.warehouse.build import full_build, refresh_models
 from flagfall.warehouse.increments import merge_after_mark, merge_new_files, refresh_revenue_mart
 from flagfall.warehouse.ingest import import_raw_tables, load_rows
-from flagfall.warehouse.models import build_fact_table, build_marts
+from flagfall.warehouse.models import build_fact_table, build_mart
 from flagfall.warehouse.releases import release_diff
 from flagfall.warehouse.repairs import rebuild_months, replace_editions, restate_zones
 from flagfall.warehouse.schemas import analyst_totals, publish_schemas, published_columns
@@ -61,7 +61,7 @@ def mart_revenue_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue mart after the new files, with ``is_refreshed`` on the months that were recomputed."""
     extract = Extract(spark, data_dir)
     warehouse = temporary_warehouse(extract)
-    build_marts(warehouse, [REVENUE_MART])
+    build_mart(warehouse, REVENUE_MART, warehouse.facts())
     touched = refresh_revenue_mart(load_landed(warehouse, extract))
     mart = warehouse.revenue_mart
     return mart.read().withColumn("is_refreshed", in_months(mart.month, touched))

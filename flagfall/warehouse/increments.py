@@ -19,7 +19,7 @@ from flagfall.plans.staging import stage
 from flagfall.sources.feeds import FEEDS, SOURCE_FILE
 from flagfall.sources.monthly_table import Month, MonthlyTable
 from flagfall.warehouse.merge import merge_trips
-from flagfall.warehouse.models import build_fact_table, build_marts
+from flagfall.warehouse.models import build_fact_table, build_mart
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +57,7 @@ def refresh_revenue_mart(warehouse: Warehouse) -> list[Month]:
     merge_new_files(warehouse)
     mart = warehouse.revenue_mart
     if not mart.exists():
-        build_marts(warehouse, [REVENUE_MART])
+        build_mart(warehouse, REVENUE_MART, warehouse.facts())
         return mart.months()
     # The mart keeps its own progress, so a stop after the merge cannot make it miss a month.
     unseen = warehouse.staged_after(mart.notes()["merged_loads"])

@@ -6,7 +6,7 @@ The functions named after a model build just that model and what it depends on f
 """
 
 import logging
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from flagfall.plans.dimensions import hour_dimension, zone_dimension
 from flagfall.plans.facts import as_facts, earns_revenue, survivors
 from flagfall.plans.marts import MARTS
 from flagfall.plans.staging_sql import ALL_TRIPS_VIEW
+from flagfall.plans.subtotals import subtotals
 from flagfall.session import run_together
 from flagfall.sources.feeds import FEEDS, GREEN, YELLOW
 from flagfall.sources.monthly_table import Month, in_months
@@ -77,10 +78,33 @@ def build_fact_table(warehouse: Warehouse, source: TripData, zones: DataFrame) -
     warehouse.fact_table.overwrite(trips, partial(as_facts, zones=zones), merged_loads=merged_loads)
 
 
-def build_marts(warehouse: Warehouse, names: Iterable[str] = MARTS) -> None:
-    """Replace marts from the stored fact table."""
-    facts, merged_loads = warehouse.facts(), warehouse.merged_loads()
-    run_together(warehouse.spark, [partial(_build_mart, warehouse, name, facts, merged_loads) for name in names])
+def current_subtotals(warehouse: Warehouse) -> DataFrame:
+    """The subtotals of the stored facts. Only months that any job has written since the last call are read."""
+    facts, table = warehouse.fact_table, warehouse.subtotal_table
+    versions = facts.versions()
+    table.settle()
+    if not table.exists():
+        table.overwrite(subtotals(facts.read()), summed=versions)
+    elif stale := {month for month, _ in versions.items() ^ table.notes()["summed"].items()}:
+        log.info("summing %d changed months of %s", len(stale), FACT_TABLE)
+        table.replace(subtotals(facts.scan(stale)), stale, summed=versions)
+    return table.read()
+
+
+def build_marts(warehouse: Warehouse) -> None:
+    """Replace all marts, with one scan of the stored fact table's changed months."""
+    rows, merged_loads = current_subtotals(warehouse), warehouse.merged_loads()
+
+    def build(name: str) -> None:
+        _store_mart(warehouse, name, MARTS[name].from_subtotals(rows), merged_loads)
+
+    run_together(warehouse.spark, [partial(build, name) for name in MARTS])
+
+
+def build_mart(warehouse: Warehouse, name: str, facts: DataFrame) -> DataFrame:
+    """Replace one mart straight from fact rows, and return it as stored."""
+    _store_mart(warehouse, name, MARTS[name](facts), warehouse.merged_loads())
+    return warehouse.table(name)
 
 
 def stg_yellow_tripdata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,12 +161,9 @@ def mart_customer_behavior(spark: SparkSession, data_dir: str, warehouse_dir: st
 
 def _one_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None, name: str) -> DataFrame:
     warehouse = Warehouse.create(spark, warehouse_dir)
-    facts = with_stored_facts(open_trips(spark, data_dir), warehouse).facts()
-    return _build_mart(warehouse, name, facts, warehouse.merged_loads())
+    return build_mart(warehouse, name, with_stored_facts(open_trips(spark, data_dir), warehouse).facts())
 
 
-def _build_mart(warehouse: Warehouse, name: str, facts: DataFrame, merged_loads: dict[str, int]) -> DataFrame:
+def _store_mart(warehouse: Warehouse, name: str, rows: DataFrame, merged_loads: dict[str, int]) -> None:
     log.info("building %s", name)
-    mart = warehouse.stored(name)
-    mart.overwrite(MARTS[name](facts), merged_loads=merged_loads)
-    return mart.read()
+    warehouse.stored(name).overwrite(rows, merged_loads=merged_loads)

@@ -17,7 +17,7 @@ from flagfall.plans.measures import row_count
 from flagfall.privacy.masking import MASKED_TRIPS, at_borough_level
 from flagfall.session import run_together
 from flagfall.sources.names import Schema
-from flagfall.warehouse.models import DIMENSIONS, VIEWS, publish_view
+from flagfall.warehouse.models import DIMENSIONS, VIEWS, current_subtotals, publish_view
 
 # These marts have zones among their keys, so analysts get tables of their own, grouped by the other keys.
 ZONE_MARTS = ("mart_zone_demand", "mart_driver_performance")
@@ -43,9 +43,9 @@ def refresh_analyst_layer(warehouse: Warehouse, regroup: bool = True) -> None:
     engineers, analysts = warehouse.schema(), Schema(warehouse.spark, name)
     tables = {mart: warehouse.stored(f"{mart}_by_borough") for mart in ZONE_MARTS}
     if stale := [mart for mart, table in tables.items() if regroup or not table.exists()]:
-        facts = warehouse.facts().withColumn("pu_zone", F.lit(""))
-        writes = [partial(tables[mart].overwrite, at_borough_level(MARTS[mart](facts))) for mart in stale]
-        run_together(warehouse.spark, writes)
+        rows = current_subtotals(warehouse).withColumn("pu_zone", F.lit(""))
+        regrouped = {mart: at_borough_level(MARTS[mart].from_subtotals(rows)) for mart in stale}
+        run_together(warehouse.spark, [partial(tables[mart].overwrite, regrouped[mart]) for mart in stale])
 
     analysts.create()
     for view, model in {MASKED_TRIPS: FACT_TABLE, **{mart: mart for mart in MARTS}}.items():

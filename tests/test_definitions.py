@@ -7,8 +7,11 @@ import pytest
 from flagfall.catalog import REPORTS
 from flagfall.datasets import Extract, Warehouse
 from flagfall.definitions import DEFINITIONS, definition
+from flagfall.plans.marts import MARTS
+from flagfall.plans.subtotals import subtotals
 from flagfall.quality import suite
 from flagfall.sources.feeds import FEEDS
+from flagfall.sources.scratch import materialize
 from flagfall.warehouse import build, models
 from flagfall.warehouse.ingest import load_rows
 from tests.comparison import assert_matches_sql
@@ -77,6 +80,12 @@ def test_result_without_trips_matches_its_definition(on_no_rows, name):
     on_no_rows[name].result()
 
 
+def test_marts_from_subtotals_match_their_definitions(spark, odd_extract):
+    rows = materialize(subtotals(Extract(spark, odd_extract).facts()))
+    for name, mart in MARTS.items():
+        assert_matches_sql(mart.from_subtotals(rows), odd_extract, definition(name))
+
+
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
 def test_raw_table_after_loading_matches_its_definition(spark, odd_extract, feed):
     extract, raw = Extract(spark, odd_extract), Warehouse.create(spark).raw_tables[feed]

@@ -14,6 +14,7 @@ from flagfall.operators.changes import CHANGE
 from flagfall.plans import marts
 from flagfall.plans.dimensions import hour_dimension
 from flagfall.plans.facts import trip_facts
+from flagfall.plans.subtotals import subtotals
 from flagfall.quality.suite import dq_full_suite
 from flagfall.reports.demand import daily_demand_trend, hourly_demand_series
 from flagfall.reports.revenue import congestion_fee_impact
@@ -24,11 +25,11 @@ from flagfall.warehouse.build import control_totals, full_build, monthly_refresh
 from flagfall.warehouse.compaction import compact_warehouse, compacted_facts
 from flagfall.warehouse.increments import merge_after_mark, merge_new_files, refresh_revenue_mart, trips_left_behind
 from flagfall.warehouse.ingest import load_rows
-from flagfall.warehouse.models import mart_revenue
+from flagfall.warehouse.models import build_marts, current_subtotals, mart_revenue
 from flagfall.warehouse.releases import column_changes, release_diff
 from flagfall.warehouse.repairs import rebuild_months, replace_editions, restate_zones
 from tests.builders import data_files, frame, land, raw_rows, staged_rows, trip, tuples, values
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, assert_same_tables
 from tests.stops import Stopped, run_with_stops
 
 # Each trip is known by its distance, which a correction changes after the decimal point.
@@ -137,6 +138,25 @@ def test_the_revenue_mart_is_refreshed_only_for_months_with_new_paid_rows(grown)
     assert refresh_revenue_mart(grown) == []
 
 
+def test_marts_follow_changed_and_emptied_months_without_reading_the_others(grown):
+    merge_new_files(grown)
+    grown.fact_table.replace_months(grown.facts().limit(0), ["2024-02"])
+    expected = {name: mart(grown.facts()).toArrow() for name, mart in marts.MARTS.items()}
+    # The unchanged month is deliberately corrupted, so that reading it would fail.
+    for path in Path(grown.fact_table.folder / "pickup_month=2024-01").rglob("*.parquet"):
+        path.write_bytes(b"not Parquet")
+    build_marts(grown)
+    for name, rows in expected.items():
+        assert_same_tables(grown.table(name).toArrow(), rows)
+    assert rewritten_months(grown.subtotal_table, lambda: current_subtotals(grown)) == set()
+
+
+def test_subtotals_follow_a_smaller_full_build_despite_stops(warehouse):
+    warehouse.fact_table.overwrite(warehouse.facts(months=["2024-03", None]))
+    run_with_stops(lambda: current_subtotals(warehouse), lambda: None)
+    assert_same_rows(current_subtotals(warehouse), subtotals(warehouse.facts()))
+
+
 def test_rebuilding_months_leaves_all_others_as_stored_despite_stops(grown):
     def rebuild():
         run_with_stops(lambda: rebuild_months(grown, "2024-03", "2024-05"), lambda: assert_none_lost_or_doubled(grown))

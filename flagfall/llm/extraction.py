@@ -5,11 +5,14 @@ an occurrence vector. Such a class is valid if it is frequent, keeps its order a
 around it. The valid classes are the template, and the text that they leave open is the data (Arasu and
 Garcia-Molina, "Extracting Structured Data from Web Pages", 2003).
 
+Copies of one article share vectors too. So on a page that consists mostly of shared passages, only the
+classes that every page of the host has count as template.
+
 A vector is never built. It is known by a hash that Spark aggregates in parts, so no task sees a whole host.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +29,7 @@ MIN_PAGES = 4
 MIN_SUPPORT = 0.05
 
 _TOKEN = "struct<token: long, parent: long, depth: int, is_text: boolean, times: int, weight: long>"
+_TEMPLATE = "host string, fixed array<long>, optional array<long>, passages array<long>, slots map<long, double>"
 
 
 def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -43,7 +47,8 @@ def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFr
 
     def extract(batches: Batches) -> Iterator[Columns]:
         for batch in slices(batches, "html"):
-            texts = [_main_text(*row) for row in as_rows(batch.select(["html", "fixed", "slots"]))]
+            rows = as_rows(batch.select(["html", "fixed", "optional", "passages", "slots"]))
+            texts = [_main_text(html or "", *(part or () for part in template)) for html, *template in rows]
             yield batch["page_id"], batch["url"], texts
 
     return map_batches(joined, extract, extended(pages, ["page_id", "url"], "text string"))
@@ -52,7 +57,8 @@ def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFr
 def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_support: float = MIN_SUPPORT) -> DataFrame:
     """Per ``host`` the tokens of its ``fixed`` texts, and its ``slots``: how much text varies in each element.
 
-    A class must occur on ``min_pages`` pages and on the share ``min_support`` of the host's.
+    A class must occur on ``min_pages`` pages and on the share ``min_support`` of the host's. ``optional`` are
+    the fixed texts that some pages lack, and ``passages`` the frequent texts that are no part of the template.
     """
 
     def tokenize(batches: Batches) -> Iterator[Columns]:
@@ -86,7 +92,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_support:
         member = F.struct("depth", "token", "parent", "is_text", "vector", "support", "weight")
         valid = frequent.join(ordered, ["host", "token"]).groupBy("host")
         valid = valid.agg(F.sort_array(F.collect_list(member)).alias("tokens"))
-        return materialize(map_batches(valid, nest, "host string, fixed array<long>, slots map<long, double>"))
+        return materialize(map_batches(valid, nest, _TEMPLATE))
 
 
 def _host() -> Column:
@@ -110,14 +116,15 @@ def _page_tokens(html: str) -> list[tuple]:
     return [(*token, count, weights[token[0]]) for token, count in times.items()]
 
 
-def _nest(tokens: list[dict]) -> tuple[list[int], list[tuple[int, float]]]:
+def _nest(tokens: list[dict]) -> tuple[list[int], list[int], list[int], list[tuple[int, float]]]:
     """Hang a host's ordered classes, outermost tokens first, into one tree.
 
     An element must lie in the template to belong to it. A text must also lie in an element of its own
     class; otherwise it is only a passage that several articles share.
     """
     elements: dict[int, dict] = {}
-    fixed = []
+    fixed, optional, passages = [], [], []
+    all_pages = max(token["support"] for token in tokens)
     for token in tokens:
         parent = elements.get(token["parent"])
         if parent is None and token["parent"] is not None:
@@ -129,10 +136,19 @@ def _nest(tokens: list[dict]) -> tuple[list[int], list[tuple[int, float]]]:
         elif token["vector"] in parent["classes"]:
             fixed.append(token["token"])
             parent["slot"]["weight"] -= token["weight"]
+            if token["support"] < all_pages:
+                optional.append(token["token"])
+        elif token["weight"]:
+            passages.append(token["token"])
     slots = [(token, each["weight"] / each["support"]) for token, each in elements.items() if each["weight"] > 0]
-    return fixed, slots
+    return fixed, optional, passages, slots
 
 
-def _main_text(html: str | None, fixed: list[int] | None, slots: list[tuple[int, float]] | None) -> str:
-    template = Template(frozenset(fixed or ()), dict(slots or ()))
-    return "\n".join(block.text for block in Layout(Page(html or "")).main_blocks(template))
+def _main_text(
+    html: str, fixed: Iterable[int], optional: Iterable[int], passages: Iterable[int], slots: Iterable[tuple]
+) -> str:
+    layout, template = Layout(Page(html)), Template(frozenset(fixed), dict(slots))
+    blocks, passages = layout.main_blocks(template), frozenset(passages)
+    if 2 * sum(block.weight for block in blocks if block.token in passages) > sum(block.weight for block in blocks):
+        blocks = layout.main_blocks(template._replace(fixed=frozenset(fixed).difference(optional)))
+    return "\n".join(block.text for block in blocks)

@@ -86,6 +86,20 @@ def test_copies_and_shared_passages_are_not_taken_for_template(spark):
     assert tuples(extract_text(pages), "page_id", "text") == [(n, text) for n, (_, (_, text)) in enumerate(built)]
 
 
+def test_markup_that_only_a_group_of_copies_has_is_not_template(spark):
+    quotation = prose(99, 12)
+
+    def quoting(ending):
+        page, article = built_page("nameless", 1, [prose(97, 80), prose(98, 80), ending])
+        return page.replace("<p>Tell", f"<blockquote>{quotation}</blockquote><p>Tell"), f"{article}\n{quotation}"
+
+    others = [built_page("nameless", number) for number in range(2, 14)]
+    built = [("exact", page) for page in [*others, *[quoting("The end.")] * 6]]
+    built += [("near", page) for page in [*others, *(quoting(f"Edition {number}.") for number in range(6))]]
+    pages = frame(spark, PAGES, [(n, f"http://{host}.test/", page) for n, (host, (page, _)) in enumerate(built)])
+    assert tuples(extract_text(pages), "page_id", "text") == [(n, text) for n, (_, (_, text)) in enumerate(built)]
+
+
 def test_a_class_whose_order_varies_is_not_template(spark):
     def page(number, first, second):
         return f"<div><p>{first}</p><p>{second}</p><p>{prose(number)}</p></div>"

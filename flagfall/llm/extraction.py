@@ -5,31 +5,36 @@ an occurrence vector. Such a class is valid if it is frequent, keeps its order a
 around it. The valid classes are the template, and the text that they leave open is the data (Arasu and
 Garcia-Molina, "Extracting Structured Data from Web Pages", 2003).
 
-Copies of one article share vectors too. So on a page that consists mostly of shared passages, only the
-classes that every page of the host has count as template.
+Copies of one article share vectors too. So on a page that consists mostly of shared text, a class counts as
+template only if every page of the host has it, or far more pages than have that text.
 
-A vector is never built. It is known by a hash that Spark aggregates in parts, so no task sees a whole host.
+A vector is never built. It is known by a hash that Spark aggregates in parts. Nor is a template ever gathered:
+it is a table of tokens, of which each page gets those that it has itself. So no task sees a whole host.
 """
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.llm.markup import Page
+from flagfall.llm.markup import Block, Page
 from flagfall.llm.slots import Layout, Template
 from flagfall.llm.tasks import Batches, Columns, as_columns, as_rows, extended, map_batches, slices
 from flagfall.llm.urls import host_of
 from flagfall.operators.joins import broadcast_if_small
-from flagfall.sources.scratch import materialize, work_tables
+from flagfall.sources.scratch import Store, materialize, work_tables
 
 MIN_PAGES = 4
-# Tokens on a smaller share of a host's pages are data. This bounds a template by 20 times the mean page.
-MIN_SUPPORT = 0.05
+# A text that is on more than this many times the pages of a copied article is not the article's own.
+COPY_FACTOR = 2
+
+# A token's role: a text of the template that all of the host's pages have or only some, a frequent text that
+# is no part of the template, or an element of the template in which text varies.
+FIXED, OPTIONAL, PASSAGE, SLOT = "fixed", "optional", "passage", "slot"
 
 _TOKEN = "struct<token: long, parent: long, depth: int, is_text: boolean, times: int, weight: long>"
-_TEMPLATE = "host string, fixed array<long>, optional array<long>, passages array<long>, slots map<long, double>"
+_ENTRY = "token", "role", "support", "weight"
 
 
 def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -41,62 +46,82 @@ def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFr
     as is one without a URL. A null page is empty and has an empty text. Repeated rows repeat, other columns
     are ignored, and no rows give no rows.
     """
-    templates = deduce_templates(pages) if templates is None else templates
-    located = pages.select("page_id", "url", "html", _host())
-    joined = located.join(broadcast_if_small(templates), "host", "left")
+    located = pages.select("page_id", "url", "html", _host(), F.xxhash64("page_id", "url", "html").alias("key"))
+    with work_tables(pages.sparkSession) as store:
+        tokenized = store(_tokenize(located, "host", "key"))
+        templates = store(_deduce(tokenized, MIN_PAGES, store)) if templates is None else templates
+        own = tokenized.select("host", "key", F.explode("tokens.token").alias("token"))
+        # Pages whose keys collide only get entries that they never look up.
+        own = own.join(broadcast_if_small(templates), ["host", "token"]).groupBy("host", "key")
+        own = materialize(own.agg(F.collect_set(F.struct(*_ENTRY)).alias("entries")))
+    # The entries repeat from page to page, so their files are small long after they are too many to broadcast.
+    joined = located.join(own.hint("merge"), ["host", "key"], "left")
 
     def extract(batches: Batches) -> Iterator[Columns]:
         for batch in slices(batches, "html"):
-            rows = as_rows(batch.select(["html", "fixed", "optional", "passages", "slots"]))
-            texts = [_main_text(html or "", *(part or () for part in template)) for html, *template in rows]
-            yield batch["page_id"], batch["url"], texts
+            rows = as_rows(batch.select(["html", "entries"]))
+            yield batch["page_id"], batch["url"], [_main_text(html or "", entries or []) for html, entries in rows]
 
     return map_batches(joined, extract, extended(pages, ["page_id", "url"], "text string"))
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_support: float = MIN_SUPPORT) -> DataFrame:
-    """Per ``host`` the tokens of its ``fixed`` texts, and its ``slots``: how much text varies in each element.
+def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    """Per ``host`` and ``token`` its ``role``, the number of pages that ``support`` it, and its ``weight``.
 
-    A class must occur on ``min_pages`` pages and on the share ``min_support`` of the host's. ``optional`` are
-    the fixed texts that some pages lack, and ``passages`` the frequent texts that are no part of the template.
+    A class must occur on ``min_pages`` pages, however many the host has. The roles are ``fixed``, ``optional``,
+    ``passage`` and ``slot``. A slot weighs as much as the text that varies in it, on all its pages together.
     """
+    with work_tables(pages.sparkSession) as store:
+        return materialize(_deduce(store(_tokenize(pages.select(_host(), "html"), "host")), min_pages, store))
+
+
+def _host() -> Column:
+    return F.nullif(host_of(F.col("url")), F.lit("")).alias("host")
+
 
+def _tokenize(located: DataFrame, *keep: str) -> DataFrame:
     def tokenize(batches: Batches) -> Iterator[Columns]:
         for batch in slices(batches, "html"):
-            yield batch["host"], [_page_tokens(html) for html in batch["html"].to_pylist()]
-
-    def nest(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            yield batch["host"], *as_columns(_nest(tokens.as_py()) for tokens in batch["tokens"])
+            yield *(batch[name] for name in keep), [_page_tokens(html) for html in batch["html"].to_pylist()]
 
-    with work_tables(pages.sparkSession) as store:
-        located = pages.select(_host(), "html").dropna()
-        tokenized = map_batches(located, tokenize, f"host string, tokens array<{_TOKEN}>")
-        tokenized = store(tokenized.withColumn("page", F.monotonically_increasing_id()))
-        occurrences = tokenized.select("host", "page", F.posexplode("tokens")).select("host", "page", "pos", "col.*")
-
-        tokens = occurrences.groupBy("host", "token", "parent", "depth", "is_text").agg(
-            F.bit_xor(F.xxhash64("page", "times")).alias("vector"),
-            F.count("*").alias("support"),
-            F.sum("weight").alias("weight"),
-        )
-        hosts = broadcast_if_small(store(tokenized.groupBy("host").count()))
-        frequent = tokens.where(F.col("support") >= min_pages).join(hosts, "host")
-        frequent = store(frequent.where(F.col("support") >= min_support * F.col("count")))
-
-        classed = occurrences.join(broadcast_if_small(frequent.select("host", "token", "vector")), ["host", "token"])
-        place = F.row_number().over(Window.partitionBy("page", "vector").orderBy("pos"))
-        places = classed.withColumn("place", place).groupBy("host", "token")
-        ordered = places.agg((F.min("place") == F.max("place")).alias("ordered")).where("ordered")
-
-        member = F.struct("depth", "token", "parent", "is_text", "vector", "support", "weight")
-        valid = frequent.join(ordered, ["host", "token"]).groupBy("host")
-        valid = valid.agg(F.sort_array(F.collect_list(member)).alias("tokens"))
-        return materialize(map_batches(valid, nest, _TEMPLATE))
+    rows = located.select(*keep, "html").dropna()
+    tokenized = map_batches(rows, tokenize, extended(rows, keep, f"tokens array<{_TOKEN}>"))
+    return tokenized.withColumn("page", F.monotonically_increasing_id())
 
 
-def _host() -> Column:
-    return F.nullif(host_of(F.col("url")), F.lit("")).alias("host")
+def _deduce(tokenized: DataFrame, min_pages: int, store: Store) -> DataFrame:
+    def nest(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            rows = as_rows(batch.select(["host", "tokens"]))
+            yield as_columns((host, *entry) for host, tokens in rows for entry in _nest(tokens))
+
+    token = ["host", "token"]
+    occurrences = tokenized.select("host", "page", F.posexplode("tokens")).select("host", "page", "pos", "col.*")
+    tokens = occurrences.groupBy(*token, "parent", "depth", "is_text").agg(
+        F.bit_xor(F.xxhash64("page", "times")).alias("vector"),
+        F.count("*").alias("support"),
+        F.sum("weight").alias("weight"),
+        F.min("page").alias("first_page"),
+    )
+    frequent = store(tokens.where(F.col("support") >= min_pages))
+
+    classed = occurrences.join(broadcast_if_small(frequent.select(*token, "vector")), token)
+    place = F.row_number().over(Window.partitionBy("page", "vector").orderBy("pos"))
+    places = classed.withColumn("place", place).groupBy(*token)
+    ordered = places.agg((F.min("place") == F.max("place")).alias("ordered")).where("ordered")
+    valid = store(frequent.join(ordered, token, "left_semi"))
+
+    # A token has the same ancestors wherever it occurs, so the first page that has it is enough to nest it.
+    first_pages = store(valid.select(F.col("first_page").alias("page")).distinct())
+    members = tokenized.join(broadcast_if_small(first_pages), "page", "left_semi")
+    members = members.select("host", "page", F.explode("tokens.token").alias("token"))
+    is_first = (F.col("page") == F.col("first_page")).alias("is_first")
+    member = F.struct("depth", "token", "parent", "is_text", "vector", "support", "weight", is_first)
+    members = members.join(broadcast_if_small(valid), token).groupBy("host", "page")
+    members = members.agg(F.sort_array(F.collect_list(member)).alias("tokens"))
+    entries = map_batches(members, nest, "host string, token long, role string, support long, weight long")
+    entries = entries.groupBy(*token, "role", "support").agg(F.sum("weight").alias("weight"))
+    return entries.where((F.col("role") != SLOT) | (F.col("weight") > 0))
 
 
 def _page_tokens(html: str) -> list[tuple]:
@@ -116,39 +141,62 @@ def _page_tokens(html: str) -> list[tuple]:
     return [(*token, count, weights[token[0]]) for token, count in times.items()]
 
 
-def _nest(tokens: list[dict]) -> tuple[list[int], list[int], list[int], list[tuple[int, float]]]:
-    """Hang a host's ordered classes, outermost tokens first, into one tree.
+def _nest(tokens: list[dict]) -> Iterator[tuple[int, str, int, int]]:
+    """Hang a page's ordered classes, outermost tokens first, into one tree, and give the entries it is first to have.
 
     An element must lie in the template to belong to it. A text must also lie in an element of its own
-    class; otherwise it is only a passage that several articles share.
+    class; otherwise it is only a passage that several articles share. A text of the template is taken off
+    its slot by an entry of negative weight.
     """
     elements: dict[int, dict] = {}
-    fixed, optional, passages = [], [], []
     all_pages = max(token["support"] for token in tokens)
     for token in tokens:
-        parent = elements.get(token["parent"])
+        parent, support, weight = elements.get(token["parent"]), token["support"], token["weight"]
         if parent is None and token["parent"] is not None:
             continue
         if not token["is_text"]:
             token["classes"] = {token["vector"], *(parent["classes"] if parent else ())}
-            token["slot"] = token if token["weight"] or not parent else parent["slot"]
+            token["slot"] = token if weight or not parent else parent["slot"]
             elements[token["token"]] = token
+        if not token["is_first"]:
+            continue
+        if not token["is_text"]:
+            yield token["token"], SLOT, support, weight
         elif token["vector"] in parent["classes"]:
-            fixed.append(token["token"])
-            parent["slot"]["weight"] -= token["weight"]
-            if token["support"] < all_pages:
-                optional.append(token["token"])
-        elif token["weight"]:
-            passages.append(token["token"])
-    slots = [(token, each["weight"] / each["support"]) for token, each in elements.items() if each["weight"] > 0]
-    return fixed, optional, passages, slots
-
-
-def _main_text(
-    html: str, fixed: Iterable[int], optional: Iterable[int], passages: Iterable[int], slots: Iterable[tuple]
-) -> str:
-    layout, template = Layout(Page(html)), Template(frozenset(fixed), dict(slots))
-    blocks, passages = layout.main_blocks(template), frozenset(passages)
-    if 2 * sum(block.weight for block in blocks if block.token in passages) > sum(block.weight for block in blocks):
-        blocks = layout.main_blocks(template._replace(fixed=frozenset(fixed).difference(optional)))
+            yield token["token"], OPTIONAL if support < all_pages else FIXED, support, weight
+            yield parent["slot"]["token"], SLOT, parent["slot"]["support"], -weight
+        elif weight:
+            yield token["token"], PASSAGE, support, weight
+
+
+def _main_text(html: str, entries: list[dict]) -> str:
+    layout = Layout(Page(html))
+    fixed, optional, passages = (
+        {entry["token"]: entry["support"] for entry in entries if entry["role"] == role}
+        for role in (FIXED, OPTIONAL, PASSAGE)
+    )
+    slots = {entry["token"]: entry["weight"] / entry["support"] for entry in entries if entry["role"] == SLOT}
+
+    def article(copies: int) -> list[Block]:
+        wider = (token for token, support in optional.items() if support > COPY_FACTOR * copies)
+        return layout.main_blocks(Template({*fixed, *wider}, slots))
+
+    blocks = article(0)
+    if optional:
+        copies = _copies(blocks, passages)
+        if not copies and not any(block.element.tag == "h1" and block.token not in passages for block in blocks):
+            # Copies in a container that no other page has leave nothing of their article open.
+            whole = layout.main_blocks(Template(fixed, slots))
+            usual = sum(slots.get(container.token, 0) for container in layout.weights(whole))
+            copies = _copies(whole, passages | optional, usual)
+        if copies:
+            blocks = article(copies)
     return "\n".join(block.text for block in blocks)
+
+
+def _copies(blocks: list[Block], shared: Mapping[int, int], varying: float = 0) -> int:
+    """On how many pages the longest shared block is, if those outweigh the other blocks and ``varying``; else 0."""
+    copied = [block for block in blocks if block.token in shared]
+    if 2 * sum(block.weight for block in copied) <= sum(block.weight for block in blocks) + varying:
+        return 0
+    return shared[max(copied, key=lambda block: block.weight).token]

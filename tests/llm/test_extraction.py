@@ -4,9 +4,10 @@ import html
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from flagfall.llm import queries
-from flagfall.llm.extraction import deduce_templates, extract_text
+from flagfall.llm.extraction import FIXED, OPTIONAL, deduce_templates, extract_text
 from flagfall.llm.markup import Page
 from flagfall.llm.slots import Layout, Template
 from tests.builders import frame, tuples
@@ -57,6 +58,18 @@ def alone(page):
     return [block.text for block in Layout(Page(page)).main_blocks(Template())]
 
 
+def in_skin(skin, built):
+    """The same page within an element that gives all its markup other tokens."""
+    page, article = built
+    return page.replace("<body>", f"<body><div class='skin-{'x' * skin}'>"), article
+
+
+def wrong_on_one_host(spark, built):
+    pages = frame(spark, PAGES, [(n, f"http://large.test/{n}", page) for n, (page, _) in enumerate(built)])
+    texts = dict(tuples(extract_text(pages.repartition(3)), "page_id", "text"))
+    return [n for n, (_, article) in enumerate(built) if texts[n] != article]
+
+
 @pytest.fixture(scope="module")
 def extracted(spark):
     built = {(layout, number): built_page(layout, number) for layout in LAYOUTS for number in range(1, 21)}
@@ -78,6 +91,32 @@ def test_only_the_template_tells_nameless_furniture_from_the_article():
     assert alone(page) == [*article.split("\n"), "Tell your friends about us."]
 
 
+def test_layouts_on_a_fiftieth_of_a_host_get_their_templates(spark):
+    built = [built_page("semantic", number) for number in range(480)]
+    built += [built_page(layout, number) for layout in ("nameless", "nested_comments") for number in range(10)]
+    assert wrong_on_one_host(spark, built) == []
+
+
+def test_each_of_many_equally_common_layouts_gets_its_template(spark):
+    built = [in_skin(number // 6 + 1, built_page("nameless", number)) for number in range(25 * 6)]
+    assert wrong_on_one_host(spark, built) == []
+
+
+def test_a_few_copies_on_a_large_host_keep_their_article_and_lose_its_furniture(spark):
+    built = [built_page(layout, number) for layout in ("nameless", "named") for number in range(100)]
+    built += [built_page("nameless", 201)] * 4
+    built += [in_skin(1, built_page("semantic", 202))] * 4
+    page, article = built_page("named", 203)
+    built += [(page.replace("post post-", "post essay post-") + f"<p>Seen {n} times</p>", article) for n in range(4)]
+    assert wrong_on_one_host(spark, built) == []
+
+
+def test_given_templates_apply_to_new_pages(spark):
+    rows = [(number, "http://known.test/", built_page("nameless", number)[0]) for number in range(7)]
+    texts = extract_text(frame(spark, PAGES, rows[6:]), deduce_templates(frame(spark, PAGES, rows[:6])))
+    assert tuples(texts, "text") == [(built_page("nameless", 6)[1],)]
+
+
 def test_copies_and_shared_passages_are_not_taken_for_template(spark):
     passage = prose(1, 40)
     built = [("copies", built_page("semantic", 1)) for _ in range(6)]
@@ -106,7 +145,8 @@ def test_a_class_whose_order_varies_is_not_template(spark):
 
     rows = [(n, "http://steady.test/", page(n, "North", "South")) for n in range(6)]
     rows += [(n, "http://shuffled.test/", page(n, *["North", "South"][:: 1 if n % 2 else -1])) for n in range(6)]
-    templates = deduce_templates(frame(spark, PAGES, rows)).selectExpr("host", "size(fixed)")
+    is_fixed = F.col("role").isin(FIXED, OPTIONAL)
+    templates = deduce_templates(frame(spark, PAGES, rows)).groupBy("host").agg(F.count_if(is_fixed))
     assert tuples(templates) == [("shuffled.test", 0), ("steady.test", 2)]
 
 

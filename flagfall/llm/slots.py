@@ -13,6 +13,8 @@ MIN_UNLINKED_SHARE = 0.25
 MIN_MAIN_SHARE = 0.25
 # Text counts this many times if it stands directly under a headline.
 HEADLINE_FACTOR = 3
+# Nameless elements side by side are sections of one article if each opens with such a heading.
+SECTION_HEADINGS = ("h1", "h2")
 
 
 class Template(NamedTuple):
@@ -56,7 +58,10 @@ class Layout:
         return weights
 
     def main_blocks(self, template: Template) -> list[Block]:
-        """The blocks of the slot with the most varying text, on this page and on its host, and their headline."""
+        """The article: the slot with the most varying text, on this page and on its host, and those that go with it.
+
+        These are all open slots of the article, or else main, element around it, and of its headline's container.
+        """
         open_blocks = [block for block in self.content if block.token not in template.fixed]
         weights = self.weights(open_blocks)
         headed = {
@@ -68,22 +73,38 @@ class Layout:
         if declared := [element for element in elements if self._declares_main(element)]:
             elements = _descendants(declared, elements)
         best = max(elements, key=lambda each: (weights[each] + template.slots.get(each.token, 0)) * headed.get(each, 1))
-        region = _descendants(self._with_continuations(best), self.page.elements)
-        chosen = self._content_of(region)
+        parts = self._with_continuations(best)
+        chosen = self._content_of(_descendants(parts, self.page.elements))
         varying = sum(block.weight for block in chosen if block.token not in template.fixed)
         if 2 * (varying + template.slots.get(best.token, 0)) < sum(block.weight for block in chosen):
             # Nearly all of the article is fixed, so the host's pages are copies and its template is no guide.
             return self.main_blocks(Template())
 
-        # A fixed caption over records of their own, and no text besides, is a box such as the comments.
+        headline = self._headline_above(chosen, best, template)
+        region = _descendants([*parts, *self._surroundings(best, headline)], self.page.elements)
+        boxes = self._boxes(region, best, weights, template)
+        wanted = {*self._content_of(set(region).difference(_descendants(boxes, region))), headline}
+        return [block for block in self.page.blocks if block in wanted and block.token not in template.fixed]
+
+    def _boxes(self, region: list[Element], best: Element, weights: Counter, template: Template) -> list[Element]:
+        """A fixed caption over records of their own, and no text besides, is a box such as the comments.
+
+        It is the article instead if it holds the headline, or the best slot and more text than lies outside boxes.
+        """
         boxes = [
             element
             for element in region
-            if self.container[element] is element and element.start < element.end and not element.holds(best)
-            if self.page.blocks[element.start].token in template.fixed and not weights[element]
+            if self.container[element] is element and element.start < element.end and not weights[element]
+            if self.page.blocks[element.start].token in template.fixed
+            if self._sum(self._headlines, element) == (self._opening(element) == "h1")
         ]
-        chosen = self._content_of(set(region).difference(_descendants(boxes, region)))
-        return self._with_opening([block for block in chosen if block.token not in template.fixed], best, template)
+        boxed, held, outside = set(_descendants(boxes, region)), Counter(), 0
+        for element in reversed(region):
+            weight = weights[element] + template.slots.get(element.token, 0)
+            outside += 0 if element in boxed else weight
+            held[element] += weight
+            held[element.parent] += held[element]
+        return [box for box in boxes if not box.holds(best) or held[box] < outside]
 
     def _content_of(self, elements: Iterable[Element]) -> list[Block]:
         wanted = set(elements)
@@ -112,26 +133,37 @@ class Layout:
             return [self.article[best]]
         while best.tag == "section" and not best.classes and not self._sum(self._headlines, best):
             best = best.parent
-        if not best.classes:
+        alike = [other for other in self.page.elements if other.parent is best.parent and other.classes == best.classes]
+        if best.classes:
+            return alike
+        if self._opening(best) not in SECTION_HEADINGS:
             return [best]
-        return [other for other in self.page.elements if other.parent is best.parent and other.classes == best.classes]
+        return [other for other in alike if other.tag == best.tag and self._opening(other) in SECTION_HEADINGS]
+
+    def _opening(self, element: Element) -> str | None:
+        return self.page.blocks[element.start].element.tag if element.start < element.end else None
 
-    def _with_opening(self, chosen: list[Block], best: Element, template: Template) -> list[Block]:
-        """The headline may stand in a header of the article's own, or above the container with further paragraphs."""
-        if not chosen or any(block.element.tag == "h1" for block in chosen):
-            return chosen
-        earlier = reversed(self.page.blocks[: self.page.blocks.index(chosen[0])])
+    def _headline_above(self, chosen: list[Block], best: Element, template: Template) -> Block | None:
+        """The headline that some blocks lack. It may stand in a header of the article's own."""
+        if not chosen or any(block.element.tag == "h1" and block.token not in template.fixed for block in chosen):
+            return None
+        first = next((block for block in chosen if block.token not in template.fixed), self.page.blocks[0])
+        earlier = reversed(self.page.blocks[: self.page.blocks.index(first)])
         headlines = (block for block in earlier if block.element.tag == "h1" and block.token not in template.fixed)
-        if not (headline := next(headlines, None)):
-            return chosen
-        in_header = headline.element in self.furniture
-        around = headline.element.parent.parent if in_header else self.container[headline.element]
-        if not (around and around.parent and around.holds(best)):
-            return chosen if in_header else [headline, *chosen]
-        beside = (block for block in self.content if self.container[block.element] is around)
-        wanted = {headline, *chosen, *(block for block in beside if block.element.tag in RUNNING_TEXT)}
-        onwards = self.page.blocks[self.page.blocks.index(headline) :]
-        return [block for block in onwards if block in wanted and block.token not in template.fixed]
+        if (headline := next(headlines, None)) and headline.element in self.furniture:
+            around = self._around(headline)
+            return headline if around and around.parent and around.holds(best) else None
+        return headline
+
+    def _around(self, headline: Block) -> Element | None:
+        element = headline.element
+        return element.parent.parent if element in self.furniture else self.container[element]
+
+    def _surroundings(self, best: Element, headline: Block | None) -> list[Element]:
+        """The elements over which the article is spread. The whole page is none, since it holds everything else too."""
+        around = headline and self._around(headline)
+        found = [around] if around and around.parent else []
+        return found if self.article[best] else [*found, *(each for each in _ancestors([best]) if each.tag == "main")]
 
     @staticmethod
     def _sum(totals: list[int], element: Element) -> int:

@@ -180,6 +180,34 @@ def test_broken_and_odd_markup(page, blocks):
     assert alone(page) == blocks
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main>{head}<div>{first}</div>{advert}<div>{second}</div></main>",
+        "<main><div>{head}{first}</div><div class=rest><div>{second}</div></div>{advert}</main>",
+        "<div>{head}<div class=start>{first}</div>{advert}<div>{second}</div></div>",
+        "<div><header>{head}</header><div>{first}</div><div>{second}</div></div>",
+        "{head}<div>{first}</div>{advert}<div>{second}</div>",
+    ],
+)
+@pytest.mark.parametrize("lengths", [(3, 60), (60, 3)])
+def test_an_article_split_over_several_containers_comes_back_whole(layout, lengths):
+    texts = [" ".join(prose(words, words).split()) for words in lengths]
+    first, second = (f"<h2>Part {number}</h2><p>{text}</p>" for number, text in enumerate(texts))
+    page = layout.format(head="<h1>Head</h1>", first=first, second=second, advert="<div class=ad><p>Buy<p>now</div>")
+    assert alone(f"{page}<div><p>Other<p>news</div>") == ["Head", "Part 0", texts[0], "Part 1", texts[1]]
+
+
+def test_the_template_keeps_nameless_comments_out_of_a_split_article(spark):
+    def built(number):
+        texts = [" ".join(prose(10 * number + place, 3 + 4 * place).split()) for place in range(7)]
+        page = """<main><h1>{}</h1><div><h2>{}</h2><p>{}</p></div><div><p>{}</p><p>{}</p></div><div>Pass it on</div>
+            <div><h3>Readers say</h3><div><p>{}</p><p>{}</p></div></div></main>"""
+        return page.format(*texts), "\n".join(texts[:5])
+
+    assert wrong_on_one_host(spark, [built(number) for number in range(6)]) == []
+
+
 def test_nulls_and_repeated_rows(spark):
     rows = [(None, None, None), (1, None, "<p>a"), (2, "http://h/", "<p>b"), (2, "http://h/", "<p>b")]
     assert tuples(extract_text(frame(spark, PAGES, rows)), "page_id", "text") == [(None, ""), (1, "a"), *[(2, "b")] * 2]

@@ -79,7 +79,8 @@ def host_reputation(
 
     Each seed starts with 1, and a host passes ``damping`` of what it gets on to its neighbours in equal
     shares. That is personalised PageRank up to a factor, chosen so that a threshold means the same for
-    any number of seeds. It ends when less than ``tolerance`` of either starting amount is still moving.
+    any number of seeds. It ends when all that is yet to be passed on adds up to less than ``tolerance``, so no
+    host's trust or distrust falls short by more than that.
 
     A host's links are cut into parts of about ``links_per_part``, so no task sends for the whole of a hub.
     Repeated links count once. Links with a null end or to their own host, and seeds with a null, are ignored.
@@ -99,9 +100,8 @@ def host_reputation(
             return store(amounts.join(broadcast_if_small(degrees), sender, "left"))
 
         rounds = [held(seeds.select(*sender).dropna().distinct().withColumn("amount", F.lit(1.0)))]
-        negligible = {kind: tolerance * amount for kind, amount in _amounts(rounds[0]).items()}
         share = (damping * F.col("amount") / F.col("degree")).alias("share")
-        while any(amount >= negligible[kind] for kind, amount in _amounts(rounds[-1].where("degree > 0")).items()):
+        while _moving(rounds[-1]) * damping / (1 - damping) >= tolerance:
             shares = rounds[-1].select(*sender, F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), share)
             received = edges.join(shares, [*sender, "part"]).groupBy("trusted", F.col("next").alias("host"))
             rounds.append(held(received.agg(F.sum("share").alias("amount"))))
@@ -109,8 +109,10 @@ def host_reputation(
         return materialize(reduce(lambda gathered, more: gathered.union(more), rounds).groupBy("host").agg(*totals))
 
 
-def _amounts(moving: DataFrame) -> dict[bool, float]:
-    return dict(moving.groupBy("trusted").agg(F.sum("amount")).collect())
+def _moving(amounts: DataFrame) -> float:
+    """The trust or the distrust, whichever is more, at hosts that can pass it on."""
+    totals = amounts.where("degree > 0").groupBy("trusted").agg(F.sum("amount")).collect()
+    return max((total for _, total in totals), default=0.0)
 
 
 def _longest_rule(rules: Mapping[str, str]) -> Column:

@@ -59,6 +59,13 @@ def test_distrust_reaches_those_who_link_to_a_blocked_host(spark):
     assert tuples(verdicts, "page_id", "verdict") == sorted(expected * 2)
 
 
+def test_seeds_without_links_do_not_end_the_propagation_early(spark):
+    seeds = spark.range(20_000).selectExpr("concat('seed', id, '.test') AS host", "false AS trusted")
+    rows = [(1, "http://feeder.test/", linking_to("seed7.test")), (2, "http://far.test/", linking_to("feeder.test"))]
+    verdicts = tuples(judge_urls(frame(spark, PAGES, rows), {}, seeds), "page_id", "verdict", "distrust")
+    assert verdicts == [(1, BLOCK, pytest.approx(0.85)), (2, BLOCK, pytest.approx(0.85**2))]
+
+
 def test_only_visible_followed_links_to_other_hosts_count(spark):
     page = """<A class=x HREF=//One.test?a><a href="http://two.test">2</a><a href="/own"><a href='http://own.test/'>
         <a href="http://no.test" rel="nofollow"><!-- <a href="http://no.test"> --><abbr href="http://no.test">

@@ -21,7 +21,6 @@ from flagfall.sources.scratch import work_tables
 # None, mild and severe.
 SEVERITY_LEVELS = 3
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 8192
 MAX_PROBABILITY = 0.5
 STEM_LETTERS = 5
 
@@ -48,7 +47,6 @@ def fit_toxicity(
     grade: str = "toxic",
     levels: int = SEVERITY_LEVELS,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``grade`` in ``labels``, from 0 to ``levels`` - 1.
 
@@ -56,7 +54,8 @@ def fit_toxicity(
     their id. Copies count once. Null and negative grades are ignored, higher ones count as the highest
     level, and of several grades for a text the highest holds. Labels that only flag, with no grade above 1,
     are spread evenly over the levels by how much a first, two-level fit finds against each flagged text.
-    Unless there are both clean and toxic examples, the model finds nothing toxic.
+    Every telling term of the sample is used. Unless there are both clean and toxic examples, the model finds
+    nothing toxic.
     """
     if levels < 2:
         raise ValueError("severity needs at least two levels")
@@ -65,7 +64,7 @@ def fit_toxicity(
         total, toxic = examples.agg(F.count("*"), F.count_if(F.col("grade") > 0)).first()
         if not 0 < toxic < total:
             return ToxicityModel(pa.array([], pa.string()), OrdinalModel(np.zeros(0), np.full(levels - 1, np.inf)))
-        terms = _telling_terms(examples, toxic, total - toxic, max_terms)
+        terms = _telling_terms(examples, toxic, total - toxic)
         features, grades = _collect_features(examples, terms)
     if grades.max() == 1:
         grades = _spread_flags(grades, features.times(fit_ordinal(features, len(terms), grades, 2).weights), levels)
@@ -133,7 +132,7 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     return chosen.where(F.col("text") != "").groupBy("text").agg(F.max("grade").alias("grade"))
 
 
-def _telling_terms(examples: DataFrame, toxic: int, clean: int, max_terms: int) -> pa.Array:
+def _telling_terms(examples: DataFrame, toxic: int, clean: int) -> pa.Array:
     def count(batches: Batches) -> Iterator[Columns]:
         for batch in slices(batches, "text"):
             terms, owners = _terms(batch["text"])
@@ -150,8 +149,8 @@ def _telling_terms(examples: DataFrame, toxic: int, clean: int, max_terms: int)
         for kind, size in (("toxic", toxic), ("clean", clean))
     )
     telling = counts.where((F.col("toxic") / toxic >= MIN_LIFT * F.col("clean") / clean) & (evidence >= MIN_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), "term").limit(max_terms).select("term").collect()
-    return pa.array([row.term for row in best], pa.string())
+    ranked = telling.orderBy(evidence.desc(), "term").select("term").collect()
+    return pa.array([row.term for row in ranked], pa.string())
 
 
 def _collect_features(examples: DataFrame, terms: pa.Array) -> tuple[SparseRows, np.ndarray]:

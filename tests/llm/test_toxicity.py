@@ -54,6 +54,17 @@ def test_whole_texts_are_read_and_odd_rows_stay(spark, graded_model):
     assert tuples(drop_toxic(docs, graded_model)) == kept
 
 
+def test_every_telling_term_is_kept_however_many_there_are(spark):
+    # Made-up codes stand for insults: nine thousand common ones, and one with less evidence than any of them.
+    common = " ".join(f"q{number:04d}" for number in range(9000))
+    texts = [f"{text} {number}" for number, text in enumerate([common] * 20 + ["zzz"] * 15 + ["calm"] * 60)]
+    labels = frame(spark, LABELS, [(number, int(number < 35)) for number in range(len(texts))])
+    model = fit_toxicity(documents(spark, texts), labels)
+    scored = score_toxicity(documents(spark, ["zzz", "calm"]), model)
+    assert tuples(scored, "doc_id", "toxic") == [(0, True), (1, False)]
+    assert len(model.terms) == 9001
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0)], [(0, 1)], [(0, None)]])
 def test_without_both_kinds_of_example_nothing_is_toxic(spark, labels):
     docs = documents(spark, [insulting(1, 3)])

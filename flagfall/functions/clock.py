@@ -39,6 +39,11 @@ def micros(moment: Column) -> Column:
     return elapsed(wall_clock(date.min), moment, "microsecond")
 
 
+def from_micros(count: Column) -> Column:
+    """The moment that has so many :func:`micros`."""
+    return wall_clock(date.min) + F.expr("INTERVAL 1 microsecond") * count
+
+
 def hour_start(moment: Column) -> Column:
     """The moment cut to its hour."""
     return moment.cast("date").cast("timestamp_ntz") + F.expr("INTERVAL 1 hour") * F.hour(moment)

@@ -1,82 +1,122 @@
-"""First-come, first-served matching of requests to offers that expire, without walking a queue in order.
+"""First-come, first-served matching of requests to offers that expire, without walking a whole queue in order.
 
-Number a queue's offers by time. After each instant, let *used* count those that are taken or expired.
-With ``asking`` requests at that instant, used = min(max(used before, expired) + asking, arrived). Less the
-number of requests so far, that step only clamps the earlier value between two bounds. Clamps compose into
-clamps, so every hour is summed up on its own, and the hours are then chained.
+Time is cut into spans. All that a span needs to know of the past is how many of the offers that last into it
+are *taken*. Each request moves that count on by one and clamps it between the expired and the arrived offers.
+Clamps compose into clamps, so every span is summed up on its own, the summaries are chained, and then every
+span is matched on its own. Ids are shuffled once, and nothing is stored.
+
+The functions that run in tasks are local ones, which reach executors that do not have this library.
 """
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.clock import MICROS_PER_HOUR
-from flagfall.operators.joins import broadcast_if_small
-from flagfall.sources.scratch import materialize, work_tables
 
+SPAN_MICROS = 24 * MICROS_PER_HOUR
+# The queues of a span are dealt into as many groups as keep the busiest span's near this size.
+EVENTS_PER_GROUP = 250_000
+
+
+def span_start(at: Column, length: int) -> Column:
+    """The first microsecond of the span of that length in which a time lies."""
+    return at - F.pmod(at, F.lit(length))
+
+
+def parts_of_busiest(rows: DataFrame, span: Column | str, rows_per_part: int) -> int:
+    """Into how many parts of the given size the span with most rows has to be cut."""
+    return 1 + (rows.groupBy(span).count().agg(F.max("count")).head()[0] or 0) // rows_per_part
 
-def first_come_first_served(offers: DataFrame, requests: DataFrame, queue: Sequence[str], patience: int) -> DataFrame:
+
+def first_come_first_served(
+    offers: DataFrame, requests: DataFrame, queue: Sequence[str], patience: int, keep_unserved: bool = False
+) -> DataFrame:
     """Pair each ``request`` with the earliest free ``offer`` of its queue that is at most ``patience`` old.
 
-    Both inputs have the ``queue`` columns, an ``id`` and a time ``at`` in microseconds, none of them null.
-    Requests choose in order of time, and ties on either side go to the lesser id.
+    Both inputs have the ``queue`` columns, an ``id`` and a time ``at`` in microseconds, none of them null, and
+    are read three times. Requests choose in order of time, and ties on either side go to the lesser id.
+    Further columns of the requests are kept, and with ``keep_unserved`` so are requests that get no offer.
     """
-    at, instant, hour = F.col("at"), [*queue, "at"], [*queue, "hour"]
-    in_hour, in_queue = Window.partitionBy(*hour).orderBy("at"), Window.partitionBy(*queue).orderBy("hour")
-    kinds = ("asked", "arrived", "expired")
-    events = (
-        requests.select(*queue, at, F.lit("asked").alias("kind"))
-        .union(offers.select(*queue, at, F.lit("arrived")))
-        .union(offers.select(*queue, at + patience + 1, F.lit("expired")))
-    )
-    with work_tables(offers.sparkSession) as store:
-        counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds]
-        instants = store(events.groupBy(*instant, F.expr(f"at div {MICROS_PER_HOUR}").alias("hour")).agg(*counts))
-        sums = [F.sum(kind).alias(kind) for kind in kinds]
-        hours = instants.groupBy(*hour).agg(F.count("*").alias("instants"), *sums)
-        before = [(F.sum(kind).over(in_queue) - F.col(kind)).alias(f"{kind}_before") for kind in kinds]
-        hours = store(hours.select(*hour, "instants", F.row_number().over(in_queue).alias("hours"), *before))
-        most_instants, most_hours = hours.agg(F.max("instants"), F.max("hours")).first()
-
-        asked, arrived, expired = (F.col(f"{kind}_before") + F.sum(kind).over(in_hour) for kind in kinds)
-        steps = instants.join(broadcast_if_small(hours), hour).select(
-            *hour,
-            "at",
-            (asked - F.col("asked")).alias("asked_before"),
-            (arrived - F.col("arrived")).alias("arrived_before"),
-            expired.alias("expired"),
-            arrived.alias("arrived"),
-            (F.least(expired + F.col("asked"), arrived) - asked).alias("low"),
-            (arrived - asked).alias("high"),
-        )
-        steps = _composed(steps, in_hour, most_instants or 0)
-        steps = store(steps.withColumns({f"{end}_before": F.lag(end).over(in_hour) for end in ("low", "high")}))
-        whole_hours = steps.groupBy(*hour).agg(*(F.max_by(end, "at").alias(end) for end in ("low", "high")))
-        at_start = F.lag(_clamp(F.lit(0), "low", "high"), default=0).over(in_queue).alias("at_start")
-        starts = store(_composed(whole_hours, in_queue, most_hours or 0).select(*hour, at_start))
-        used = F.greatest(_clamp(F.col("at_start"), "low_before", "high_before") + F.col("asked_before"), "expired")
-        states = steps.join(broadcast_if_small(starts), hour).withColumn("used", used)
-
-        def numbered(rows: DataFrame, after: str) -> DataFrame:
-            place = F.row_number().over(Window.partitionBy(*instant).orderBy("id"))
-            return rows.join(states, instant).withColumn("number", F.col(after) + place)
-
-        served = numbered(requests, "used").where("number <= arrived").selectExpr(*queue, "number", "id AS request")
-        waiting = numbered(offers, "arrived_before").selectExpr(*queue, "number", "id AS offer")
-        return materialize(served.join(waiting, [*queue, "number"]).select("request", "offer"))
-
-
-def _clamp(value: Column, low: str, high: str) -> Column:
-    """A null bound is no bound."""
-    return F.least(F.greatest(value, low), high)
-
-
-def _composed(clamps: DataFrame, window: WindowSpec, longest: int) -> DataFrame:
-    """Replace each row's clamp by the composition of all up to it, doubling the reach in each pass of one sort."""
-    reach = 1
-    while reach < longest:
-        earlier = {end: F.coalesce(F.lag(end, reach).over(window), end) for end in ("low", "high")}
-        clamps = clamps.withColumns({end: _clamp(value, "low", "high") for end, value in earlier.items()})
-        reach *= 2
-    return clamps
+    at, length = F.col("at"), max(SPAN_MICROS, patience)
+    lifetime = F.array_distinct(F.array(span_start(at, length), span_start(at + patience, length)))
+    offered = offers.select(*queue, at, "id", F.explode(lifetime).alias("span"), F.lit(True).alias("is_offer"))
+    asked = requests.withColumns({"span": span_start(at, length), "is_offer": F.lit(False)})
+    events = asked.unionByName(offered, allowMissingColumns=True)
+    group = F.pmod(F.xxhash64("span", *queue), F.lit(parts_of_busiest(events, "span", EVENTS_PER_GROUP)))
+    carried = requests.drop(*queue, "at", "id").columns
+    summarize, chain, match = _steps(list(queue), carried, patience, length)
+
+    def shape(*numbers: str):
+        return events.select(*queue, *(F.lit(0).cast("long").alias(name) for name in numbers)).schema.toNullable()
+
+    times = events.select(*queue, at, "span", "is_offer", group.alias("group"))
+    clamps = times.groupBy("span", "group").applyInArrow(summarize, shape("span", "shift", "low", "high"))
+    starts = clamps.groupBy(*queue).applyInArrow(chain, shape("span", "at", "taken"))
+    spans = events.unionByName(starts, allowMissingColumns=True).withColumn("group", group).groupBy("span", "group")
+    pairs = spans.applyInArrow(match, events.selectExpr("id AS request", "id AS offer", *carried).schema.toNullable())
+    return pairs if keep_unserved else pairs.where(F.isnotnull("offer"))
+
+
+def _steps(queue: list[str], carried: list[str], patience: int, length: int) -> tuple[Callable, ...]:
+    """The functions that sum up a group of one span's queues, chain a queue's summaries and match a group."""
+
+    def in_order(events: pa.Table, *ties: str) -> pa.Table:
+        return events.sort_by([(name, "ascending") for name in (*queue, "at", *ties)])
+
+    def queues(events: pa.Table) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """The rows of each queue, and the places of its offers and of its requests."""
+        opens = np.arange(len(events)) == 0
+        for name in queue:
+            opens[1:] |= pc.not_equal(events[name][1:], events[name][:-1]).to_numpy()
+        kinds = [kind.fill_null(False).to_numpy() for kind in (events["is_offer"], pc.invert(events["is_offer"]))]
+        for first, end in pairwise([*np.flatnonzero(opens).tolist(), len(events)]):
+            yield slice(first, end), *(first + kind[first:end].nonzero()[0] for kind in kinds)
+
+    def picks(offered: list[int], asked: list[int], used: int) -> Iterator[int]:
+        """The number of the offer that each request gets, or -1."""
+        for at in asked:
+            used = bisect_left(offered, at - patience, used)
+            is_served = used < len(offered) and offered[used] <= at
+            yield used if is_served else -1
+            used += is_served
+
+    def summarize(events: pa.Table) -> pa.Table:
+        events, clamps = in_order(events), []
+        times, end = events["at"].to_numpy(), events["span"][0].as_py() + length
+        for rows, offers, requests in queues(events):
+            offered, asked = times[offers].tolist(), times[requests].tolist()
+            inherited, expiring = (bisect_left(offered, end - back) for back in (length, patience))
+            if expiring < len(offered):
+                bounds = (sum(pick >= expiring for pick in picks(offered, asked, taken)) for taken in (0, inherited))
+                clamps.append((rows.start, len(asked) - expiring, *bounds))
+        firsts, *clamp = np.array(clamps, np.int64).reshape(-1, 4).T
+        keys = events.select([*queue, "span"]).take(firsts)
+        return pa.table([*keys.columns, *clamp], [*keys.column_names, "shift", "low", "high"])
+
+    def chain(clamps: pa.Table) -> pa.Table:
+        clamps, taken = clamps.sort_by("span"), {}
+        for span, shift, low, high in zip(*clamps.select(["span", "shift", "low", "high"]).to_pydict().values()):
+            taken[span + length] = min(max(taken.get(span, 0) + shift, low), high)
+        starts = {"span": list(taken), "at": list(taken), "taken": list(taken.values())}
+        return pa.table({**{name: clamps[name] for name in queue}, **starts})
+
+    def match(events: pa.Table) -> pa.Table:
+        events = in_order(events, "id")
+        times, taken = events["at"].to_numpy(), events["taken"].fill_null(0).to_numpy()
+        asking, chosen = [], []
+        for rows, offers, requests in queues(events):
+            numbers = picks(times[offers].tolist(), times[requests].tolist(), int(taken[rows].sum()))
+            places = [*offers.tolist(), None]
+            asking += requests.tolist()
+            chosen += [places[number] for number in numbers]
+        served, ids = events.take(pa.array(asking, pa.int64())), events["id"].take(pa.array(chosen, pa.int64()))
+        return pa.table({"request": served["id"], "offer": ids, **{name: served[name] for name in carried}})
+
+    return summarize, chain, match

@@ -1,51 +1,95 @@
 """Shifts of single cabs, inferred from trips that carry no cab id."""
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.datasets import open_trips
 from flagfall.functions.arithmetic import safe_ratio
-from flagfall.functions.clock import MICROS_PER_SECOND, elapsed, micros
+from flagfall.functions.clock import MICROS_PER_SECOND, from_micros, micros
 from flagfall.operators.components import connected_components
-from flagfall.operators.queues import first_come_first_served
+from flagfall.operators.queues import SPAN_MICROS, first_come_first_served, parts_of_busiest, span_start
 from flagfall.plans.facts import ROUTE, TIMES
-from flagfall.plans.measures import gross_revenue, total_trips
+from flagfall.sources.scratch import materialize
 
 LONGEST_WAIT_SECONDS = 3600
+# Trips are chained a day at a time, or in shorter spans if a day has more than this.
+TRIPS_PER_SPAN = 500_000
+
+# How the figures of trips, or of legs, add up.
+_TOTALS = {"trips": "sum", "start": "min", "end": "max", "occupied": "sum", "revenue": "sum"}
 
 
 def cab_shifts(trips: DataFrame, longest_wait_seconds: int = LONGEST_WAIT_SECONDS) -> DataFrame:
     """Chain each feed's trips into shifts, each named after its first trip, with their time and takings.
 
     A pickup goes to the cab that has waited longest in its zone, but no longer than the given time, and
-    otherwise starts a shift. Trips that lack a time or a zone are left out.
+    otherwise starts a shift. Trips that lack a time or a zone are left out. The part of a shift within one
+    span of time is a *leg*. Only legs at the edge of a span have to be linked across the cluster.
     """
     trips, queue = trips.dropna(subset=[*TIMES, *ROUTE]), ["taxi_type", "zone"]
-    pickups, dropoffs = (
-        trips.select("taxi_type", zone, micros(F.col(time)), "trip_id").toDF(*queue, "at", "id")
-        for zone, time in zip(ROUTE, TIMES)
+    (pickup, dropoff), patience = (micros(F.col(time)) for time in TIMES), longest_wait_seconds * MICROS_PER_SECOND
+    pickups = trips.select("taxi_type", "pu_location_id", pickup, "trip_id", dropoff - pickup, "total_amount")
+    pickups = pickups.toDF(*queue, "at", "id", "occupied", "revenue").selectExpr("*", "taxi_type feed", "at start")
+    dropoffs = trips.select("taxi_type", "do_location_id", dropoff, "trip_id").toDF(*queue, "at", "id")
+    continued = first_come_first_served(dropoffs, pickups, queue, patience, keep_unserved=True)
+
+    length = SPAN_MICROS // parts_of_busiest(trips, span_start(pickup, SPAN_MICROS), TRIPS_PER_SPAN)
+    span = span_start(F.col("start"), length)
+    legs = materialize(_legs(continued, span))
+    goes_back, may_go_on = F.isnotnull("follows"), F.col("end") + patience >= span + length
+    earlier = legs.where(may_go_on).selectExpr("last_trip AS follows", "first_trip AS peer")
+    links = legs.where(goes_back).selectExpr("follows", "first_trip AS node").join(earlier, "follows").drop("follows")
+    chained = legs.where(goes_back | may_go_on).join(connected_components(links), F.expr("first_trip = node"), "left")
+    linked = chained.groupBy("feed", F.coalesce("component", "first_trip").alias("chain")).agg(
+        F.min_by("first_trip", "start").alias("first_trip"),
+        *(F.call_function(how, F.col(name)).alias(name) for name, how in _TOTALS.items()),
     )
-    continued = first_come_first_served(dropoffs, pickups, queue, longest_wait_seconds * MICROS_PER_SECOND)
-    chained = trips.join(connected_components(continued.toDF("node", "peer")), F.expr("trip_id = node"), "left")
-
-    pickup, dropoff = map(F.col, TIMES)
-    occupied = F.sum(elapsed(pickup, dropoff, "microsecond"))
-    whole = elapsed(F.min(pickup), F.max(dropoff), "microsecond")
-    shifts = chained.groupBy(F.coalesce("component", "trip_id").alias("chain")).agg(
-        F.min_by("trip_id", pickup).alias("shift_id"),
-        F.min("taxi_type").alias("taxi_type"),
-        total_trips(),
-        F.min(pickup).alias("started_at"),
-        F.max(dropoff).alias("ended_at"),
+
+    occupied, whole = F.col("occupied"), F.col("end") - F.col("start")
+    return linked.unionByName(legs.where(~goes_back & ~may_go_on), allowMissingColumns=True).select(
+        F.col("first_trip").alias("shift_id"),
+        F.col("feed").alias("taxi_type"),
+        F.col("trips").alias("total_trips"),
+        from_micros(F.col("start")).alias("started_at"),
+        from_micros(F.col("end")).alias("ended_at"),
         (occupied / MICROS_PER_SECOND).alias("occupied_seconds"),
         ((whole - occupied) / MICROS_PER_SECOND).alias("waiting_seconds"),
         safe_ratio(occupied, whole).alias("utilization"),
-        gross_revenue(),
+        F.col("revenue").alias("gross_revenue"),
     )
-    return shifts.drop("chain")
 
 
 def inferred_cab_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shifts that could have driven the trips, with waiting time, utilization and takings per cab."""
     data = open_trips(spark, data_dir)
-    return cab_shifts(data.reusable(data.facts("trip_id", "taxi_type", *TIMES, *ROUTE, "total_amount")))
+    trips = data.facts("trip_id", "taxi_type", *TIMES, *ROUTE, "total_amount")
+    # The bytes of a digest sort as its hexadecimal text does, in half the room.
+    shifts = cab_shifts(data.reusable(trips.withColumn("trip_id", F.unhex("trip_id"))))
+    return shifts.withColumn("shift_id", F.lower(F.hex("shift_id")))
+
+
+def _legs(continued: DataFrame, span: Column) -> DataFrame:
+    """The totals of each leg, its ``first_trip`` and ``last_trip``, and the earlier trip that it ``follows``."""
+
+    def of_span(trips: pa.Table) -> pa.Table:
+        places = np.arange(len(trips))
+        previous = pc.index_in(trips["offer"], trips["request"].combine_chunks()).fill_null(-1).to_numpy()
+        first = np.where(previous < 0, places, previous)
+        for _ in range(len(trips).bit_length()):
+            first = first[first]
+        last = places.copy()
+        last[previous[previous >= 0]] = -1
+        figures = {name: trips[name] for name in ("start", "occupied", "revenue")}
+        figures.update(leg=first, last=last, trips=np.ones_like(places), end=pc.add(trips["start"], trips["occupied"]))
+        legs = pa.table(figures).group_by("leg", use_threads=False).aggregate([("last", "max"), *_TOTALS.items()])
+        firsts, lasts = trips.take(legs["leg"]), trips["request"].take(legs["last_max"])
+        ends = {"feed": firsts["feed"], "first_trip": firsts["request"], "last_trip": lasts, "follows": firsts["offer"]}
+        return pa.table({**ends, **{name: legs[f"{name}_{how}"] for name, how in _TOTALS.items()}})
+
+    types = dict(continued.dtypes)
+    ids = ", ".join(f"{name} {types['request']}" for name in ("first_trip", "last_trip", "follows"))
+    schema = f"feed string, {ids}, trips long, start long, end long, occupied long, revenue {types['revenue']}"
+    return continued.withColumn("span", span).groupBy("span", "feed").applyInArrow(of_span, schema)

@@ -1,14 +1,18 @@
 """Queues and the shifts built on them, against walking each queue in order."""
 
 import random
+from datetime import datetime, timedelta
 
 import pytest
 
 from flagfall.functions.clock import MICROS_PER_HOUR, MICROS_PER_MINUTE
+from flagfall.operators import queues
 from flagfall.operators.queues import first_come_first_served
 from flagfall.plans.facts import trip_facts
+from flagfall.reports import shifts as shift_report
 from flagfall.reports.shifts import cab_shifts, inferred_cab_shifts
 from tests.builders import frame, staged_rows, trip, tuples
+from tests.shuffles import shuffled_bytes
 
 EVENTS = "zone int, at long, id int"
 
@@ -53,3 +57,37 @@ def test_a_shift_worked_out_by_hand(spark, zones):
 
 def test_there_are_no_shifts_without_trips(spark, empty_extract):
     assert inferred_cab_shifts(spark, empty_extract).isEmpty()
+
+
+@pytest.mark.parametrize("hours", [7, 24, 60])
+def test_offers_that_last_for_days_are_taken_once(spark, monkeypatch, hours):
+    monkeypatch.setattr(queues, "EVENTS_PER_GROUP", 50)
+    chance, patience = random.Random(hours), hours * MICROS_PER_HOUR
+    offers, requests = (
+        [(chance.choice([1] * 30 + [2] * 5 + [3]), chance.randrange(-99, 600) * MICROS_PER_HOUR, n) for n in range(800)]
+        for _ in range(2)
+    )
+    found = first_come_first_served(frame(spark, EVENTS, offers), frame(spark, EVENTS, requests), ["zone"], patience)
+    assert tuples(found) == sorted(walked(offers, requests, patience))
+
+
+def round_trips(spark, cabs, trips):
+    """Made-up cabs that each keep to a zone of their own, driving for two minutes and waiting for one."""
+    starts = [datetime(2024, 3, 9) + timedelta(minutes=3 * number) for number in range(trips)]
+    rows = [(f"{cab} {at}", "green", at, at + timedelta(minutes=2), cab, cab, 1.0) for cab in cabs for at in starts]
+    times = "pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz"
+    route = "pu_location_id long, do_location_id long"
+    return frame(spark, f"trip_id string, taxi_type string, {times}, {route}, total_amount double", rows)
+
+
+def test_long_shifts_do_not_shuffle_their_trips_again_and_again(spark):
+    trips, found = round_trips(spark, range(10), 1500), []
+    assert shuffled_bytes(spark, lambda: found.extend(tuples(cab_shifts(trips), "total_trips"))) < 200 * 15_000
+    assert found == [(1500,)] * 10
+
+
+def test_a_shift_is_whole_however_short_the_spans(spark, monkeypatch):
+    monkeypatch.setattr(shift_report, "TRIPS_PER_SPAN", 200)
+    first, last = datetime(2024, 3, 9), datetime(2024, 3, 10, 2, 29)
+    expected = (f"1 {first}", "green", 530, first, last, 530 * 120.0, 529 * 60.0, 1060 / 1589, 530.0)
+    assert tuples(cab_shifts(round_trips(spark, [1], 530))) == [expected]

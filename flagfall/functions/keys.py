@@ -44,3 +44,8 @@ def row_fingerprint(columns: Sequence[str]) -> Column:
     # A hash skips nulls, and would not notice a value that moved to a neighbouring column.
     parts = [*columns, *map(F.isnull, columns)]
     return F.struct(F.xxhash64(*parts), F.xxhash64(*reversed(parts)))
+
+
+def row_hash(columns: Sequence[str]) -> Column:
+    """Half of a :func:`row_fingerprint`: enough to tell two versions of one row apart, but not all rows."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))

@@ -1,8 +1,13 @@
 """Change sets: the rows to insert, update and delete so that one keyed table becomes another."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.keys import row_hash
+from flagfall.session import tasks_for
+
 CHANGE = "change_type"
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
@@ -15,3 +20,16 @@ def differences(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     change = F.when(old.isNull(), INSERT).when(new.isNull(), DELETE).otherwise(UPDATE)
     changed = pairs.where(~old.eqNullSafe(new)).select(F.coalesce(new, old).alias("row"), change.alias(CHANGE))
     return changed.select("row.*", CHANGE)
+
+
+def key_tallies(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per ``key_hash``, the ``old_rows`` and ``new_rows``, and whether it is one row that ``is_unchanged``.
+
+    Both sides have the same columns and types. Only two hashes of each row are shuffled.
+    """
+    hashes, is_new = (row_hash(keys).alias("key_hash"), row_hash(after.columns).alias("version")), F.col("is_new")
+    both = before.select(*hashes, F.lit(False).alias("is_new")).union(after.select(*hashes, F.lit(True)))
+    old_rows, new_rows = F.count_if(~is_new), F.count_if(is_new)
+    is_unchanged = (old_rows == 1) & (new_rows == 1) & (F.min("version") == F.max("version"))
+    groups = both.repartition(tasks_for(both.sparkSession, both.count()), "key_hash").groupBy("key_hash")
+    return groups.agg(old_rows.alias("old_rows"), new_rows.alias("new_rows"), is_unchanged.alias("is_unchanged"))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.operators.joins import look_up
+from flagfall.operators.sieves import sieve_of, sifted
 
 ERROR, WARN = "error", "warn"
 IDENTITY = ("check_name", "column_name", "severity")
@@ -96,8 +97,7 @@ def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     if row_checks:
         tallies.append(_row_tally(rows, row_checks))
     for position, check in enumerate(unique_checks, start=len(row_checks)):
-        repeated = rows.where(F.isnotnull(check.column)).groupBy(check.column).count().where(F.col("count") > 1)
-        tallies.append(repeated.select(F.lit(position), F.lit(1)))
+        tallies.append(_repeated(rows, check.column).select(F.lit(position), F.lit(1)))
 
     totals = reduce(DataFrame.union, tallies).groupBy(POSITION).agg(F.sum("failures").alias("failures"))
     status = F.when(F.col("failures") == 0, "pass").when(F.col("severity") == WARN, "warn").otherwise("fail")
@@ -111,6 +111,14 @@ def _failures(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
     return failing.select("*", outcomes).where("_fails").withColumn("value", value)
 
 
+def _repeated(rows: DataFrame, column: str) -> DataFrame:
+    """The values that occur more than once. Only those whose hash does are shuffled themselves."""
+    values, value_hash = rows.select(column).where(F.isnotnull(column)), F.xxhash64(column)
+    hashes = values.groupBy(value_hash.alias("hash")).count().where(F.col("count") > 1)
+    suspects, _ = sifted(values, value_hash, sieve_of(hashes, F.col("hash")))
+    return suspects.groupBy(column).count().where(F.col("count") > 1)
+
+
 def _row_tally(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
     by_value = F.col(POSITION).isin([position for position, check in enumerate(checks) if check.counts_values])
     groups = _failures(rows, checks).groupBy(POSITION, F.when(by_value, F.col("value"))).count()

@@ -106,10 +106,13 @@ def identified(keys: DataFrame) -> DataFrame:
     return keys.select(trip_id().alias("trip_id"), *RIDE, *amounts)
 
 
-def survivors(rows: DataFrame, deciding: Sequence[str] = SURVIVOR_ORDER) -> DataFrame:
-    """The one copy of each trip that is kept, with the columns of its key and those that decide it."""
-    copies = rows.selectExpr(*dict.fromkeys([*TRIP_KEY, *deciding]))
-    return first_per_group(copies, list(trip_key().values()), list(map(_best_first, deciding)), 1).drop("place")
+def survivors(rows: DataFrame, deciding: Sequence[str] = SURVIVOR_ORDER, within: Sequence[str] = ()) -> DataFrame:
+    """The one copy of each trip that is kept, with the columns of its key and those that decide it.
+
+    ``within`` names further columns, alike in all copies of a trip, by which the rows are partitioned already.
+    """
+    copies = rows.selectExpr(*dict.fromkeys([*within, *TRIP_KEY, *deciding]))
+    return first_per_group(copies, [*within, *trip_key().values()], list(map(_best_first, deciding)), 1).drop("place")
 
 
 @cache
@@ -149,9 +152,9 @@ def trip_facts(
     return with_zone_names(revenue_trips(staged, unnamed, payment_types), zones, ends).selectExpr(*columns)
 
 
-def as_facts(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """The whole fact rows of some :func:`survivors`."""
-    return with_zone_names(_with_derived(trips, FACT_COLUMNS), zones).selectExpr(*FACT_COLUMNS)
+def as_facts(trips: DataFrame, zones: DataFrame, *carried: str) -> DataFrame:
+    """The whole fact rows of some :func:`survivors`, followed by the carried columns."""
+    return with_zone_names(_with_derived(trips, FACT_COLUMNS), zones).selectExpr(*FACT_COLUMNS, *carried)
 
 
 def _with_derived(trips: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,7 +1,10 @@
 """Spark session defaults, and running independent jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+import math
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +24,13 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
+# So many rows are sorted or grouped in a small part of a task's memory.
+ROWS_PER_TASK = 250_000
+
+# For each session and overridden setting, its own value once for every block that is still running.
+_OVERRIDDEN: dict[tuple[SparkSession, str], list[str | None]] = {}
+_OVERRIDING = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master`` the choice is left to ``spark-submit``."""
@@ -34,6 +44,34 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(initial or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks keep the cluster busy with so many rows, and none of them spilling."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings that affect no result, until the last of the blocks that run side by side has ended."""
+    with _OVERRIDING:
+        for name, value in settings.items():
+            own = _OVERRIDDEN.setdefault((spark, name), [])
+            own.append(own[0] if own else spark.conf.get(name, None))
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _OVERRIDING:
+            for name in settings:
+                value = _OVERRIDDEN[spark, name].pop()
+                if _OVERRIDDEN[spark, name]:
+                    continue
+                del _OVERRIDDEN[spark, name]
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent jobs at once, so that the tail of one does not idle the cluster.
 

@@ -13,6 +13,7 @@ from flagfall.functions.clock import month_label
 from flagfall.operators.evolution import fit_to_schema, widen_schema
 from flagfall.sources.feeds import SOURCE_FILE, Feed
 from flagfall.sources.monthly_table import MONTH, SMALL_FILE_BYTES, Month, MonthlyTable, month_partitions
+from flagfall.sources.stored_table import in_place
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +55,7 @@ class RawTable:
         return list(self.table.count_by_month(fit_to_schema(rows, self.feed.schema)))
 
     def append(self, parts: Sequence[DataFrame], **notes: Any) -> dict[str, int]:
-        """Add rows as one load and return their count per source file. The parts are read once.
+        """Add rows as one load and return their count per source file, as it was written.
 
         Each part has ``_source_file`` and otherwise its own schema; new columns widen the table.
         Without any rows, a table that exists stays as it is.
@@ -109,7 +110,9 @@ class RawTable:
             log.info("%s: new columns %s", self.feed.raw_table, new_columns)
         load = self.last_load() + 1
         rows = reduce(DataFrame.union, [fit_to_schema(part, schema) for part in parts])
-        return load, rows.withColumn(LOAD, F.lit(str(load)))
+        # A file's rows of its own month lie together already. Only late and misdated ones have to be gathered.
+        is_timely = F.col(SOURCE_FILE).contains(month_label(F.col(self.feed.pickup_column)))
+        return load, in_place(rows.withColumn(LOAD, F.lit(str(load))), is_timely)
 
 
 def _load() -> Column:

@@ -8,6 +8,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Unlike Spark's default codec, this one stores hexadecimal ids in little more than the bytes they stand for.
+COMPRESSION = "zstd"
+
 
 class Folder:
     """A location on shared storage. It need not exist yet."""

@@ -1,5 +1,6 @@
 """A Parquet table that a stopped job never leaves half written."""
 
+import math
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -10,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from flagfall.session import run_together
-from flagfall.sources.storage import Folder, Journal, WorkFolder
+from flagfall.session import overridden, run_together, tasks_for
+from flagfall.sources.storage import COMPRESSION, Folder, Journal, WorkFolder
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 JOURNAL = "_journal"
@@ -21,7 +22,27 @@ EVERYTHING = ""
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
-Widening = Callable[[DataFrame], DataFrame]
+ROWS_PER_FILE = 1_000_000
+# Writing in place, a task keeps a file open for so many partitions. It sorts its rows only if it meets more.
+OPEN_FILES = 12
+
+# Columns that tell a write how its rows lie. They are not stored.
+_FILE, _IN_PLACE = "_file_of_partition", "_is_in_place"
+
+# Otherwise the shuffle files of a finished write fill the disks until a garbage collection happens to free them.
+_FOR_WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FOR_WRITING_IN_PLACE = {
+    "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES + 1),
+    # A task then reads few files, and so meets few partitions.
+    "spark.sql.files.openCostInBytes": "32m",
+    # Otherwise a union of single tasks becomes one task.
+    "spark.sql.unionOutputPartitioning": "false",
+}
+
+
+def in_place(rows: DataFrame, condition: Column | bool = True) -> DataFrame:
+    """Mark rows that are read a few partitions at a time, so that a table writes them without a shuffle."""
+    return rows.withColumn(_IN_PLACE, F.lit(condition))
 
 
 class Draft(NamedTuple):
@@ -52,6 +73,7 @@ class StoredTable:
     ):
         self.spark, self.folder = spark, Folder(spark, path)
         self.levels = {name: value.cast("string") for name, value in (split_by or {}).items()}
+        self.places = (*self.levels, _FILE)
         self._cluster_by, self._on_change = cluster_by, on_change
         # An unpartitioned table's folder is replaced as a whole, so its journal and drafts lie beside it.
         parent, _, name = self.folder.path.rpartition("/")
@@ -105,7 +127,19 @@ class StoredTable:
         names = list(self.levels)[:depth]
         return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), F.coalesce(name, F.lit(NULL_FOLDER))) for name in names])
 
-    def overwrite(self, rows: DataFrame, widen: Widening | None = None, **notes: Any) -> None:
+    def dealt(self, rows: DataFrame, key: Iterable[Column]) -> DataFrame:
+        """Shuffle rows to the tasks that will write them, adding the columns of :attr:`places`.
+
+        The rows are counted first, and a big partition is split by ``key``. Grouping by the places and the
+        key then needs no further shuffle, and neither does writing rows that still have those columns.
+        """
+        counts, files = self.count_by_partition(rows), F.lit(1)
+        if big := {name: math.ceil(count / ROWS_PER_FILE) for name, count in counts.items() if count > ROWS_PER_FILE}:
+            files = F.coalesce(F.map_from_arrays(F.lit(list(big)), F.lit(list(big.values())))[self.partition()], files)
+        placed = self._placed(rows).withColumn(_FILE, F.pmod(F.xxhash64(*key), files))
+        return placed.repartition(tasks_for(self.spark, sum(counts.values())), *self.places)
+
+    def overwrite(self, rows: DataFrame, **notes: Any) -> None:
         """Replace the whole table, notes included. A folder that holds anything else is refused."""
         own = f"{next(iter(self.levels))}=" if self.levels else "part-"
         self.settle()
@@ -113,7 +147,7 @@ class StoredTable:
         if strangers := [name for name in content if not name.startswith(own)]:
             raise FileExistsError(f"{self.folder.path} is not such a table: it holds {strangers}")
         replaced = content if self.levels or not content else [EVERYTHING]
-        with self.draft(rows, widen=widen) as draft:
+        with self.draft(rows) as draft:
             draft.commit(replaced, **{**dict.fromkeys(self.notes().keys() - {"schema", "swap"}), **notes})
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
@@ -126,16 +160,14 @@ class StoredTable:
             draft.commit(partitions, **notes)
 
     @contextmanager
-    def draft(self, rows: DataFrame, file: Column | None = None, widen: Widening | None = None) -> Iterator[Draft]:
+    def draft(self, rows: DataFrame, file: Column | None = None) -> Iterator[Draft]:
         """Write rows aside, to be committed within the block.
 
         Rows are first gathered by partition, and by ``file`` if given, which keeps the files large.
-        ``widen`` adds derived columns only after that shuffle, so that it has less to move.
+        That shuffle is spared those that were :meth:`dealt` or are marked as :func:`in_place`.
         """
         self.settle()
-        rows = self._gathered(rows, file)
-        rows = widen(rows) if widen else rows
-        aside, schema = WorkFolder(self.spark, self._desk.path, "_draft"), rows.drop(*self.levels).schema
+        aside, schema = WorkFolder(self.spark, self._desk.path, "_draft"), rows.drop(*self.places, _IN_PLACE).schema
         written = Folder(self.spark, aside / "rows")
         name = written.path.removeprefix(self._desk / "")
 
@@ -147,7 +179,12 @@ class StoredTable:
             self.settle()
 
         try:
-            self._sorted(rows).write.partitionBy(*self.levels).parquet(written.path)
+            if _IN_PLACE in rows.columns:
+                stays = F.col(_IN_PLACE).eqNullSafe(True)
+                with overridden(rows.sparkSession, _FOR_WRITING_IN_PLACE):
+                    self._write(self._placed(rows.where(stays)), written)
+                rows = rows.where(~stays)
+            self._write(self._gathered(rows, file), written)
             yield Draft(partial(self._scan, written, schema), commit)
         finally:
             if (self.notes().get("swap") or {}).get("draft") != name:
@@ -207,12 +244,17 @@ class StoredTable:
     def _gathered(self, rows: DataFrame, file: Column | None) -> DataFrame:
         if not self.levels:
             return rows
-        # Unlike a repartition, a rebalance splits a big partition over many tasks.
-        rows = self._placed(rows)
-        return rows.hint("rebalance", *self.levels) if file is None else rows.repartition(*self.levels, file)
-
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        return self._placed(rows).sortWithinPartitions(*self.levels, *self._cluster_by) if self.levels else rows
+        if file is not None:
+            rows = self._placed(rows).repartition(*self.levels, file)
+        elif _FILE not in rows.columns:
+            # Unlike a repartition, a rebalance splits a big partition over many tasks.
+            rows = self._placed(rows).hint("rebalance", *self.levels)
+        return rows.sortWithinPartitions(*self.levels, *self._cluster_by)
+
+    def _write(self, rows: DataFrame, folder: Folder) -> None:
+        writer = rows.drop(_FILE, _IN_PLACE).write.partitionBy(*self.levels)
+        with overridden(rows.sparkSession, _FOR_WRITING):
+            writer.parquet(folder.path, mode="append", compression=COMPRESSION)
 
 
 def _holds_rows(table: Folder, name: str) -> bool:

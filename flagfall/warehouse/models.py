@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from flagfall.datasets import FACT_TABLE, HOUR_TABLE, REVENUE_MART, ZONE_TABLE, TripData, Warehouse, open_trips
 from flagfall.functions.clock import month_label
 from flagfall.plans.dimensions import hour_dimension, zone_dimension
-from flagfall.plans.facts import as_facts, earns_revenue, survivors
 from flagfall.plans.marts import MARTS
 from flagfall.plans.staging_sql import ALL_TRIPS_VIEW
 from flagfall.plans.subtotals import subtotals
@@ -23,6 +22,7 @@ from flagfall.session import run_together
 from flagfall.sources.feeds import FEEDS, GREEN, YELLOW
 from flagfall.sources.monthly_table import Month, in_months
 from flagfall.sources.zone_list import read_zone_list
+from flagfall.warehouse.days import facts_by_day
 
 log = logging.getLogger(__name__)
 
@@ -74,8 +74,8 @@ def build_fact_table(warehouse: Warehouse, source: TripData, zones: DataFrame) -
     """Replace the fact table with the facts of all raw rows."""
     log.info("building %s", FACT_TABLE)
     merged_loads = warehouse.last_loads() if source.folder.path == warehouse.folder.path else {}
-    trips = survivors(source.staged().where(earns_revenue()))
-    warehouse.fact_table.overwrite(trips, partial(as_facts, zones=zones), merged_loads=merged_loads)
+    table = warehouse.fact_table
+    table.overwrite(facts_by_day(table, source.staged(), zones), merged_loads=merged_loads)
 
 
 def current_subtotals(warehouse: Warehouse) -> DataFrame:

@@ -7,7 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.datasets import FACT_TABLE, HOUR_TABLE, REVENUE_MART, ZONE_TABLE, Warehouse
-from flagfall.operators.joins import join_on_equal_or_null
+from flagfall.functions.arithmetic import or_zero
+from flagfall.functions.keys import row_hash
+from flagfall.operators.changes import key_tallies
+from flagfall.operators.joins import broadcast_if_few, is_small, join_on_equal_or_null
+from flagfall.operators.sieves import sieve_of, sifted
+from flagfall.sources.scratch import materialize
 
 # The columns that identify a row of each stored model.
 MODEL_KEYS = {
@@ -27,6 +32,9 @@ TOLERANCE = 1e-9
 
 def column_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each column outside the key: the rows added, removed and matched, and the matched ones it changes in."""
+    added = removed = unchanged = 0
+    if before.dtypes == after.dtypes and not (is_small(before) and is_small(after)):
+        before, after, (added, removed, unchanged) = _in_doubt(before, after, keys)
     values = before.drop(*keys)
     row = F.struct(*values.columns)
     sides = before.select(*keys, row.alias("old")), after.select(*keys, row.alias("new"))
@@ -35,9 +43,9 @@ def column_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) ->
     columns = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count_if(old.isNull()).alias("added_rows"),
-            F.count_if(new.isNull()).alias("removed_rows"),
-            F.count_if(is_matched).alias("matched_rows"),
+            (F.count_if(old.isNull()) + added).alias("added_rows"),
+            (F.count_if(new.isNull()) + removed).alias("removed_rows"),
+            (F.count_if(is_matched) + unchanged).alias("matched_rows"),
             F.count_if(is_matched & _differ(old[name], new[name], data_type)).alias("changed_rows"),
         )
         for name, data_type in values.dtypes
@@ -55,6 +63,28 @@ def release_diff(production: Warehouse, candidate: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, changes)
 
 
+def _in_doubt(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, Sequence[int]]:
+    """The rows that have to be compared by column, and how many others are added, removed and unchanged."""
+    old_rows, new_rows, key_hash = F.col("old_rows"), F.col("new_rows"), F.col("key_hash")
+    is_in_doubt = (old_rows > 0) & (new_rows > 0) & ~F.col("is_unchanged")
+    counts = {
+        "added": F.sum(F.when(old_rows == 0, new_rows)),
+        "removed": F.sum(F.when(new_rows == 0, old_rows)),
+        "unchanged": F.count_if("is_unchanged"),
+    }
+    groups = key_tallies(before, after, keys).groupBy(F.when(is_in_doubt, key_hash).alias("key_hash"))
+    tallies = materialize(groups.agg(*(count.alias(name) for name, count in counts.items())))
+    doubts = tallies.select(key_hash.alias("_doubt")).dropna()
+    in_doubt, *settled = tallies.agg(F.count(key_hash), *(or_zero(F.sum(name)) for name in counts)).head()
+    sieve = materialize(sieve_of(doubts, F.col("_doubt")))
+
+    def narrowed(rows: DataFrame) -> DataFrame:
+        suspects, _ = sifted(rows, row_hash(keys), sieve)
+        return suspects.join(broadcast_if_few(doubts, in_doubt), row_hash(keys) == F.col("_doubt"), "left_semi")
+
+    return narrowed(before), narrowed(after), settled
+
+
 def _differ(old: Column, new: Column, data_type: str) -> Column:
     if data_type != "double":
         return ~old.eqNullSafe(new)

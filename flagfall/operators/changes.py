@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.keys import row_hash
+from flagfall.operators.sieves import sieve_of, sifted
 from flagfall.session import tasks_for
+from flagfall.sources.scratch import Store
 
 CHANGE = "change_type"
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
@@ -33,3 +35,10 @@ def key_tallies(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Dat
     is_unchanged = (old_rows == 1) & (new_rows == 1) & (F.min("version") == F.max("version"))
     groups = both.repartition(tasks_for(both.sparkSession, both.count()), "key_hash").groupBy("key_hash")
     return groups.agg(old_rows.alias("old_rows"), new_rows.alias("new_rows"), is_unchanged.alias("is_unchanged"))
+
+
+def without_unchanged(before: DataFrame, after: DataFrame, key: str, store: Store) -> list[DataFrame]:
+    """Both sides less most of the rows that they share, which would make no :func:`differences`."""
+    changed = key_tallies(before, after, [key]).where(~F.col("is_unchanged"))
+    sieve = store(sieve_of(changed, F.col("key_hash")))
+    return [sifted(rows, row_hash([key]), sieve)[0] for rows in (before, after)]

@@ -24,9 +24,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def are_few(at_most: int) -> bool:
+    """Whether so many narrow rows can be broadcast."""
+    return at_most <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
     """Mark narrow rows for broadcast if the caller's count of them is low."""
-    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if are_few(at_most) else rows
 
 
 def look_up(rows: DataFrame, column: str, dimension: DataFrame, key: str, wanted: Mapping[str, str]) -> DataFrame:

@@ -80,7 +80,7 @@ class RawTable:
         counts = _rows_per_file(rows)
         is_resent = F.col(SOURCE_FILE).isin(list(counts))
         holding = self.table.count_by_partition(self.table.scan().where(is_resent))
-        kept = self.table.scan(holding).where(~is_resent).drop(MONTH)
+        kept = in_place(self.table.scan(holding).where(~is_resent).drop(MONTH))
         rows = rows.unionByName(kept, allowMissingColumns=True)
         self.table.replace(rows, holding, last_load=load, files={**self.files(), **counts})
         log.info("%s: load %d replaced %s", self.feed.raw_table, load, counts)

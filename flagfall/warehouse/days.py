@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from flagfall.plans.facts import as_facts, earns_revenue, survivors, trip_key
 from flagfall.sources.monthly_table import MonthlyTable
+from flagfall.sources.scratch import Store
 
 
 def facts_by_day(table: MonthlyTable, staged: DataFrame, zones: DataFrame) -> DataFrame:
@@ -11,5 +12,10 @@ def facts_by_day(table: MonthlyTable, staged: DataFrame, zones: DataFrame) -> Da
     return as_facts(_trips_by_day(table, staged), zones, *table.places)
 
 
+def reusable_facts(table: MonthlyTable, staged: DataFrame, zones: DataFrame, store: Store) -> DataFrame:
+    """The same rows, cheap to scan again and still grouped by day. No derived column is stored."""
+    return as_facts(store(_trips_by_day(table, staged).drop(*table.places)), zones)
+
+
 def _trips_by_day(table: MonthlyTable, staged: DataFrame) -> DataFrame:
     return survivors(table.dealt(staged.where(earns_revenue()), trip_key().values()), within=table.places)

@@ -6,10 +6,12 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.operators.joins import broadcast_if_few, broadcast_if_small
+from flagfall.operators.joins import are_few, broadcast_if_few, broadcast_if_small
+from flagfall.operators.sieves import sieve_of, sifted
 from flagfall.plans.facts import precedence, trip_facts
 from flagfall.sources.monthly_table import MonthlyTable
-from flagfall.sources.scratch import work_tables
+from flagfall.sources.scratch import Store, work_tables
+from flagfall.sources.stored_table import in_place
 
 log = logging.getLogger(__name__)
 
@@ -36,14 +38,23 @@ def merge_trips(table: MonthlyTable, staged: DataFrame, zones: DataFrame, **note
 def apply_changes(table: MonthlyTable, added: DataFrame, removed: DataFrame, **notes: Any) -> None:
     """In one step, remove some trips, given by ``trip_id`` and pickup time, and add others. An update is both.
 
-    A day that loses a row is rewritten, once. One that only gains rows gets a further file.
+    A day that loses a row is rewritten, once, by the tasks that read it. Added rows get a further file.
     """
     table.settle()
     removals = table.count_by_partition(removed)
     log.info("rewriting %d days that lose or correct trips", len(removals))
-    gone = broadcast_if_few(removed.select("trip_id"), sum(removals.values()))
-    kept = table.scan(removals).join(gone, "trip_id", "left_anti").drop(*table.levels)
-    table.replace(kept.unionByName(added), removals, **notes)
+    with work_tables(table.spark) as store:
+        kept = _without(table.scan(removals).drop(*table.levels), removed, sum(removals.values()), store)
+        table.replace(kept.unionByName(added, allowMissingColumns=True), removals, **notes)
+
+
+def _without(days: DataFrame, trips: DataFrame, at_most: int, store: Store) -> DataFrame:
+    """Fact rows that are grouped by day, less some trips. All rows that need no shuffle for that stay in place."""
+    ids, id_hash = trips.select("trip_id"), F.xxhash64("trip_id")
+    if are_few(at_most):
+        return in_place(days.join(F.broadcast(ids), "trip_id", "left_anti"))
+    suspects, others = sifted(days, id_hash, store(sieve_of(ids, id_hash)))
+    return in_place(others).unionByName(suspects.join(ids, "trip_id", "left_anti"), allowMissingColumns=True)
 
 
 def _contests(stored: DataFrame, incoming: DataFrame, at_most: int) -> DataFrame:

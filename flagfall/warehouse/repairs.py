@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.datasets import Warehouse
-from flagfall.operators.changes import CHANGE, DELETE, INSERT, differences
+from flagfall.operators.changes import CHANGE, DELETE, INSERT, differences, without_unchanged
 from flagfall.plans.dimensions import ZONE_NAMES, with_zone_names
 from flagfall.plans.facts import FACT_COLUMNS, trip_facts
 from flagfall.session import run_together
@@ -15,7 +15,8 @@ from flagfall.sources.feeds import SOURCE_FILE, Feed, source_files
 from flagfall.sources.landing import month_range
 from flagfall.sources.monthly_table import Month
 from flagfall.sources.raw_table import RawTable
-from flagfall.sources.scratch import materialize
+from flagfall.sources.scratch import materialize, work_tables
+from flagfall.warehouse.days import reusable_facts
 from flagfall.warehouse.merge import apply_changes
 from flagfall.warehouse.models import refresh_hours
 
@@ -46,8 +47,9 @@ def replace_editions(warehouse: Warehouse, landed: Mapping[Feed, DataFrame]) ->
     run_together(spark, swaps)
 
     refresh_hours(warehouse, stale)
-    fresh = trip_facts(warehouse.staged(months=stale), warehouse.zones())
-    changes = materialize(differences(table.read(stale), fresh, "trip_id"))
+    with work_tables(spark) as store:
+        fresh = reusable_facts(table, warehouse.staged(months=stale), warehouse.zones(), store)
+        changes = materialize(differences(*without_unchanged(table.read(stale), fresh, "trip_id", store), "trip_id"))
     added, removed = changes.where(F.col(CHANGE) != DELETE).drop(CHANGE), changes.where(F.col(CHANGE) != INSERT)
     apply_changes(table, added, removed, stale_months=[])
     return changes

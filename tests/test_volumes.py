@@ -16,6 +16,7 @@ from flagfall.sources.feeds import YELLOW
 from flagfall.warehouse.ingest import load_rows
 from flagfall.warehouse.models import build_fact_table
 from flagfall.warehouse.releases import column_changes
+from flagfall.warehouse.repairs import replace_editions
 from tests.builders import data_files, frame, raw_rows, trip, tuples
 from tests.comparison import assert_same_rows
 from tests.shuffles import shuffled_bytes
@@ -95,3 +96,11 @@ def test_a_setting_is_restored_by_the_last_block_to_end(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(name) == "1m"
     assert spark.conf.get(name, None) is None
+
+
+def test_an_edition_shuffles_no_unchanged_fact_row_whole(spark, warehouse, as_if_big):
+    late = {**JANUARY[0], "month": "2024-02", "vendorid": 1}
+    editions, found = {YELLOW: raw_rows(spark, [late, {**FEBRUARY[1], "tip_amount": 0.0}, *FEBRUARY[2:]])}, []
+    assert shuffled_bytes(spark, lambda: found.append(replace_editions(warehouse, editions))) < 140 * TRIPS
+    assert tuples(found[0], "change_type") == [("delete",), ("insert",), ("update",)]
+    assert_equals_full_build(warehouse)

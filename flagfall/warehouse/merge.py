@@ -6,12 +6,13 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.operators.joins import are_few, broadcast_if_few, broadcast_if_small
+from flagfall.operators.joins import are_few, broadcast_if_few
 from flagfall.operators.sieves import sieve_of, sifted
-from flagfall.plans.facts import precedence, trip_facts
+from flagfall.plans.facts import RIDE, precedence
 from flagfall.sources.monthly_table import MonthlyTable
 from flagfall.sources.scratch import Store, work_tables
 from flagfall.sources.stored_table import in_place
+from flagfall.warehouse.days import facts_by_day, reusable_facts
 
 log = logging.getLogger(__name__)
 
@@ -23,16 +24,16 @@ def merge_trips(table: MonthlyTable, staged: DataFrame, zones: DataFrame, **note
     nothing. The pickup time is part of the trip id, so only the days of the new rows are read.
     """
     if not table.exists():
-        table.overwrite(trip_facts(staged, zones), **notes)
+        table.overwrite(facts_by_day(table, staged, zones), **notes)
         return
     table.settle()
     with work_tables(table.spark) as store:
-        incoming = store(trip_facts(staged, zones))
+        incoming = reusable_facts(table, staged, zones, store)
         arrivals = table.count_by_partition(incoming)
         log.info("merging %d trips of %d days", sum(arrivals.values()), len(arrivals))
-        contests = store(_contests(table.scan(arrivals), incoming, sum(arrivals.values())))
-        rejected = broadcast_if_small(contests.where(~F.col("is_replaced")).select("trip_id"))
-        apply_changes(table, incoming.join(rejected, "trip_id", "left_anti"), contests.where("is_replaced"), **notes)
+        contests = store(_contests(table.scan(arrivals), incoming, sum(arrivals.values()), store))
+        rejected, replaced = contests.where(~F.col("is_replaced")), contests.where("is_replaced")
+        apply_changes(table, _without(incoming, rejected, rejected.count(), store), replaced, **notes)
 
 
 def apply_changes(table: MonthlyTable, added: DataFrame, removed: DataFrame, **notes: Any) -> None:
@@ -57,8 +58,13 @@ def _without(days: DataFrame, trips: DataFrame, at_most: int, store: Store) -> D
     return in_place(others).unionByName(suspects.join(ids, "trip_id", "left_anti"), allowMissingColumns=True)
 
 
-def _contests(stored: DataFrame, incoming: DataFrame, at_most: int) -> DataFrame:
+def _contests(stored: DataFrame, incoming: DataFrame, at_most: int, store: Store) -> DataFrame:
     """The stored trips that were sent again, and whether each ``is_replaced`` by its new copy."""
+    if not are_few(at_most):
+        ride = F.xxhash64(*RIDE)
+        known, sent = (rows.select(ride.alias("ride")) for rows in (stored, incoming))
+        resent = store(sieve_of(known.join(sent, "ride", "left_semi"), F.col("ride")))
+        stored, incoming = (sifted(rows, ride, resent)[0] for rows in (stored, incoming))
     bids = incoming.select("trip_id", precedence().alias("bid"))
     met = stored.join(broadcast_if_few(bids, at_most), "trip_id")
     return met.select("trip_id", "pickup_datetime", (F.col("bid") > precedence()).alias("is_replaced"))

@@ -14,10 +14,11 @@ from flagfall.session import overridden
 from flagfall.sources import stored_table
 from flagfall.sources.feeds import YELLOW
 from flagfall.warehouse.ingest import load_rows
+from flagfall.warehouse.merge import merge_trips
 from flagfall.warehouse.models import build_fact_table
 from flagfall.warehouse.releases import column_changes
 from flagfall.warehouse.repairs import replace_editions
-from tests.builders import data_files, frame, raw_rows, trip, tuples
+from tests.builders import data_files, frame, raw_rows, staged_rows, trip, tuples
 from tests.comparison import assert_same_rows
 from tests.shuffles import shuffled_bytes
 
@@ -104,3 +105,10 @@ def test_an_edition_shuffles_no_unchanged_fact_row_whole(spark, warehouse, as_if
     assert shuffled_bytes(spark, lambda: found.append(replace_editions(warehouse, editions))) < 140 * TRIPS
     assert tuples(found[0], "change_type") == [("delete",), ("insert",), ("update",)]
     assert_equals_full_build(warehouse)
+
+
+def test_a_big_batch_is_shuffled_once_and_only_its_winning_copies_are_taken(spark, warehouse, as_if_big):
+    copies = [{**each, "month": month} for each, month in zip(FEBRUARY, ["2024-01", "2024-03"] * 10)]
+    batch, zones = staged_rows(spark, MARCH + copies), warehouse.zones()
+    assert shuffled_bytes(spark, lambda: merge_trips(warehouse.fact_table, batch, zones)) < 120 * len(MARCH)
+    assert_same_rows(warehouse.facts(), trip_facts(warehouse.staged().union(batch), zones))

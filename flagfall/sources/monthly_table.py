@@ -1,14 +1,15 @@
 """A stored table that is partitioned by pickup month, and perhaps further within each month."""
 
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.operators.evolution import quoted
-from flagfall.sources.stored_table import NULL_FOLDER, StoredTable
+from flagfall.sources.stored_table import NULL_FOLDER, OPEN_FILES, StoredTable, in_place
 
 # ``YYYY-MM``, or None for trips without a pickup time.
 Month = str | None
@@ -18,6 +19,8 @@ MONTH = "pickup_month"
 SMALL_FILE_BYTES = 32 * 2**20
 # Compaction aims at files of this many times the small size.
 LARGE_FILE_FACTOR = 4
+# It commits after so many scans, which bounds the size of its plans.
+SCANS_PER_COMMIT = 128
 
 
 def in_months(month: Column, months: Collection[Month]) -> Column:
@@ -73,24 +76,40 @@ class MonthlyTable(StoredTable):
         return files.select(*self.levels, "_metadata.file_path", "_metadata.file_size").distinct()
 
     def compact(self, months: Collection[Month] | None = None, small_bytes: int = SMALL_FILE_BYTES) -> list[str]:
-        """Rewrite the partitions with two small files or more until none is left, and return them."""
+        """Rewrite the partitions with two small files or more until none is left, and return them.
+
+        No row is shuffled: the task that writes a file reads the ones it replaces.
+        """
         gathered: dict[str, int] = {}
+        large_bytes = LARGE_FILE_FACTOR * small_bytes
         while True:
             sizes = self.data_files(months).groupBy(self.partition())
             sizes = sizes.agg(F.sum("file_size"), F.count_if(F.col("file_size") < small_bytes).alias("small"))
+            scattered = {name: size for name, size, _ in sizes.where("small > 1").collect()}
             # Rows take less room together, so a partition that is still scattered gets fewer files than before.
             files = {
-                name: max(1, min(size // (LARGE_FILE_FACTOR * small_bytes), gathered.get(name, size) // 2))
-                for name, size, _ in sizes.where("small > 1").collect()
+                name: max(1, min(size // large_bytes, gathered.get(name, size) // 2))
+                for name, size in scattered.items()
             }
             if not files:
                 return sorted(gathered)
-            rows = self.scan(files)
-            wanted = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))[self.partition()]
-            with self.draft(rows, file=F.pmod(F.xxhash64(*map(quoted, rows.columns)), wanted)) as draft:
-                draft.commit(files)
+            waiting = _bundles(scattered, large_bytes)
+            while bundles := list(islice(waiting, SCANS_PER_COMMIT)):
+                scans = [self.scan(bundle).coalesce(files[bundle[0]]) for bundle in bundles]
+                self.replace(in_place(reduce(DataFrame.union, scans)), [name for bundle in bundles for name in bundle])
             gathered.update(files)
 
     def _notes_on_change(self, partitions: Iterable[str]) -> dict[str, Any]:
         months = (name.partition("/")[0] for name in partitions)
         return {"versions": {**self.versions(), **dict.fromkeys(months, uuid.uuid4().hex)}}
+
+
+def _bundles(sizes: Mapping[str, int], most_bytes: int) -> Iterator[list[str]]:
+    """Partitions in groups that one task can write side by side. A bigger one is a group by itself."""
+    bundle: list[str] = []
+    for name in sorted(sizes):
+        if bundle and (len(bundle) == OPEN_FILES or sum(map(sizes.get, [*bundle, name])) > most_bytes):
+            yield bundle
+            bundle = []
+        bundle.append(name)
+    yield bundle

@@ -160,10 +160,10 @@ class StoredTable:
             draft.commit(partitions, **notes)
 
     @contextmanager
-    def draft(self, rows: DataFrame, file: Column | None = None) -> Iterator[Draft]:
+    def draft(self, rows: DataFrame) -> Iterator[Draft]:
         """Write rows aside, to be committed within the block.
 
-        Rows are first gathered by partition, and by ``file`` if given, which keeps the files large.
+        Rows are first gathered by partition, which keeps the files large.
         That shuffle is spared those that were :meth:`dealt` or are marked as :func:`in_place`.
         """
         self.settle()
@@ -184,7 +184,7 @@ class StoredTable:
                 with overridden(rows.sparkSession, _FOR_WRITING_IN_PLACE):
                     self._write(self._placed(rows.where(stays)), written)
                 rows = rows.where(~stays)
-            self._write(self._gathered(rows, file), written)
+            self._write(self._gathered(rows), written)
             yield Draft(partial(self._scan, written, schema), commit)
         finally:
             if (self.notes().get("swap") or {}).get("draft") != name:
@@ -241,12 +241,10 @@ class StoredTable:
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(self.levels) if self.levels else rows
 
-    def _gathered(self, rows: DataFrame, file: Column | None) -> DataFrame:
+    def _gathered(self, rows: DataFrame) -> DataFrame:
         if not self.levels:
             return rows
-        if file is not None:
-            rows = self._placed(rows).repartition(*self.levels, file)
-        elif _FILE not in rows.columns:
+        if _FILE not in rows.columns:
             # Unlike a repartition, a rebalance splits a big partition over many tasks.
             rows = self._placed(rows).hint("rebalance", *self.levels)
         return rows.sortWithinPartitions(*self.levels, *self._cluster_by)

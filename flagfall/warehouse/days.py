@@ -9,13 +9,14 @@ from flagfall.sources.scratch import Store
 
 def facts_by_day(table: MonthlyTable, staged: DataFrame, zones: DataFrame) -> DataFrame:
     """The fact rows of some staged rows, dealt out as the fact table writes them."""
-    return as_facts(_trips_by_day(table, staged), zones, *table.places)
+    return as_facts(trips_by_day(table, staged), zones, *table.places)
 
 
 def reusable_facts(table: MonthlyTable, staged: DataFrame, zones: DataFrame, store: Store) -> DataFrame:
     """The same rows, cheap to scan again and still grouped by day. No derived column is stored."""
-    return as_facts(store(_trips_by_day(table, staged).drop(*table.places)), zones)
+    return as_facts(store(trips_by_day(table, staged).drop(*table.places)), zones)
 
 
-def _trips_by_day(table: MonthlyTable, staged: DataFrame) -> DataFrame:
+def trips_by_day(table: MonthlyTable, staged: DataFrame) -> DataFrame:
+    """The surviving copy of each valid, paid trip, with its places in the fact table."""
     return survivors(table.dealt(staged.where(earns_revenue()), trip_key().values()), within=table.places)

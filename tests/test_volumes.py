@@ -3,6 +3,7 @@
 import random
 import shutil
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from flagfall.datasets import Warehouse
 from flagfall.operators import joins, sieves
 from flagfall.plans.facts import trip_facts
 from flagfall.session import overridden
-from flagfall.sources import stored_table
+from flagfall.sources import monthly_table, stored_table
 from flagfall.sources.feeds import YELLOW
 from flagfall.warehouse.ingest import load_rows
 from flagfall.warehouse.merge import merge_trips
@@ -112,3 +113,14 @@ def test_a_big_batch_is_shuffled_once_and_only_its_winning_copies_are_taken(spar
     batch, zones = staged_rows(spark, MARCH + copies), warehouse.zones()
     assert shuffled_bytes(spark, lambda: merge_trips(warehouse.fact_table, batch, zones)) < 120 * len(MARCH)
     assert_same_rows(warehouse.facts(), trip_facts(warehouse.staged().union(batch), zones))
+
+
+def test_compaction_shuffles_no_row_and_shares_the_days_among_tasks(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(monthly_table, "OPEN_FILES", 2)
+    table = Warehouse.create(spark).fact_table
+    for half in ("trip_id < '8'", "trip_id >= '8'"):
+        table.append(warehouse.facts().where(half))
+    assert shuffled_bytes(spark, table.compact) < 2 * TRIPS
+    tasks = [Path(name).name.split("-")[1] for name in data_files(table.folder.path)]
+    assert (len(tasks), len(set(tasks))) == (4, 2)
+    assert_same_rows(table.read(), warehouse.facts())

@@ -5,25 +5,30 @@ from pyspark.sql import functions as F
 
 from flagfall.datasets import Warehouse
 from flagfall.functions.arithmetic import or_zero
-from flagfall.functions.keys import row_fingerprint
-from flagfall.plans.facts import FACT_COLUMNS, trip_facts
+from flagfall.functions.keys import row_hash
+from flagfall.plans.facts import FACT_COLUMNS
 from flagfall.plans.measures import pickup_month
+from flagfall.session import parallelism, tasks_for
+from flagfall.warehouse.days import facts_by_day
 
 
 def compare_months(stored: DataFrame, expected: DataFrame) -> DataFrame:
     """Per pickup month, how many trips are missing, surplus or changed, and whether it ``needs_rebuild``.
 
     Further stored copies of a trip are surplus, and the trip is changed if none of its copies is right.
-    Only an id and a fingerprint of each row are shuffled.
+    Each row is shuffled once, as its amount, 96 bits that stand for its id and 64 for its values.
     """
 
     def reduced(facts: DataFrame, is_stored: bool) -> DataFrame:
-        version, side = row_fingerprint(FACT_COLUMNS).alias("version"), F.lit(is_stored).alias("is_stored")
-        return facts.select(pickup_month(), "trip_id", version, "total_amount", side)
+        version, side = row_hash(FACT_COLUMNS).alias("version"), F.lit(is_stored).alias("is_stored")
+        short_id = F.xxhash64("trip_id").alias("id_high"), F.hash("trip_id").alias("id_low")
+        return facts.select(*short_id, version, "total_amount", side, pickup_month())
 
     is_stored, amount = F.col("is_stored"), F.col("total_amount")
-    versions = reduced(stored, True).union(reduced(expected, False)).groupBy("pickup_month", "trip_id", "version")
-    versions = versions.agg(
+    trip, tasks = ("pickup_month", "id_high", "id_low"), tasks_for(stored.sparkSession, stored.count())
+    rows = reduced(stored, True).union(reduced(expected, False))
+    rows = rows.repartition(max(tasks, parallelism(stored.sparkSession)), *trip)
+    versions = rows.groupBy(*trip, "version").agg(
         F.count_if(is_stored).alias("stored_trips"),
         F.count_if(~is_stored).alias("expected_trips"),
         F.sum(F.when(is_stored, amount)).alias("stored_revenue"),
@@ -34,7 +39,7 @@ def compare_months(stored: DataFrame, expected: DataFrame) -> DataFrame:
         for measure in ("trips", "revenue")
     )
     paired = F.least("stored_trips", "expected_trips")
-    trips = versions.groupBy("pickup_month", "trip_id").agg(*counts, *revenues, F.sum(paired).alias("unchanged"))
+    trips = versions.groupBy(*trip).agg(*counts, *revenues, F.sum(paired).alias("unchanged"))
     faults = {
         "missing_trips": F.sum(F.col("expected_trips") - paired),
         "surplus_trips": F.sum(F.col("stored_trips") - paired),
@@ -47,4 +52,4 @@ def compare_months(stored: DataFrame, expected: DataFrame) -> DataFrame:
 
 def audit_fact_table(warehouse: Warehouse) -> DataFrame:
     """Compare the fact table with its raw tables and zones, month by month. Nothing is written."""
-    return compare_months(warehouse.facts(), trip_facts(warehouse.staged(), warehouse.zones()))
+    return compare_months(warehouse.facts(), facts_by_day(warehouse.fact_table, warehouse.staged(), warehouse.zones()))

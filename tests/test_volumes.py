@@ -14,6 +14,7 @@ from flagfall.plans.facts import trip_facts
 from flagfall.session import overridden
 from flagfall.sources import monthly_table, stored_table
 from flagfall.sources.feeds import YELLOW
+from flagfall.warehouse.audit import audit_fact_table
 from flagfall.warehouse.ingest import load_rows
 from flagfall.warehouse.merge import merge_trips
 from flagfall.warehouse.models import build_fact_table
@@ -124,3 +125,9 @@ def test_compaction_shuffles_no_row_and_shares_the_days_among_tasks(spark, wareh
     tasks = [Path(name).name.split("-")[1] for name in data_files(table.folder.path)]
     assert (len(tasks), len(set(tasks))) == (4, 2)
     assert_same_rows(table.read(), warehouse.facts())
+
+
+def test_the_audit_compares_in_one_narrow_shuffle(spark, warehouse):
+    found = []
+    assert shuffled_bytes(spark, lambda: found.extend(audit_fact_table(warehouse).collect())) < 160 * TRIPS
+    assert [(row["expected_trips"], row["needs_rebuild"]) for row in found] == [(TRIPS // 2, False)] * 2

@@ -15,6 +15,7 @@ from flagfall.session import overridden
 from flagfall.sources import monthly_table, stored_table
 from flagfall.sources.feeds import YELLOW
 from flagfall.warehouse.audit import audit_fact_table
+from flagfall.warehouse.increments import merge_new_files
 from flagfall.warehouse.ingest import load_rows
 from flagfall.warehouse.merge import merge_trips
 from flagfall.warehouse.models import build_fact_table
@@ -131,3 +132,15 @@ def test_the_audit_compares_in_one_narrow_shuffle(spark, warehouse):
     found = []
     assert shuffled_bytes(spark, lambda: found.extend(audit_fact_table(warehouse).collect())) < 160 * TRIPS
     assert [(row["expected_trips"], row["needs_rebuild"]) for row in found] == [(TRIPS // 2, False)] * 2
+
+
+@pytest.fixture
+def corrected(spark, warehouse):
+    corrections = [{**each, "month": "2024-03", "tip_amount": 0.0} for each in JANUARY[:20] + FEBRUARY[:20]]
+    load_rows(warehouse.raw_tables[YELLOW], raw_rows(spark, corrections))
+    return warehouse
+
+
+def test_corrections_do_not_shuffle_the_other_trips_of_their_days(spark, corrected):
+    assert shuffled_bytes(spark, lambda: merge_new_files(corrected)) < 5 * TRIPS
+    assert_equals_full_build(corrected)

@@ -16,6 +16,7 @@ from flagfall.sources.landing import month_range
 from flagfall.sources.monthly_table import Month
 from flagfall.sources.raw_table import RawTable
 from flagfall.sources.scratch import materialize, work_tables
+from flagfall.sources.stored_table import in_place
 from flagfall.warehouse.days import reusable_facts
 from flagfall.warehouse.merge import apply_changes
 from flagfall.warehouse.models import refresh_hours
@@ -68,7 +69,7 @@ def restate_zones(warehouse: Warehouse, zones: DataFrame) -> DataFrame:
     differing = renamed(table.read()).where(F.array(*old_names.values()) != F.array(*ZONE_NAMES))
     changed = materialize(differing.select(*report_columns, "pickup_datetime"))
     if days := table.count_by_partition(changed):
-        table.replace(renamed(table.scan(days)).select(*FACT_COLUMNS), days)
+        table.replace(in_place(renamed(table.scan(days)).select(*FACT_COLUMNS)), days)
     return changed.select(*report_columns)
 
 

@@ -20,7 +20,7 @@ from flagfall.warehouse.ingest import load_rows
 from flagfall.warehouse.merge import merge_trips
 from flagfall.warehouse.models import build_fact_table
 from flagfall.warehouse.releases import column_changes
-from flagfall.warehouse.repairs import replace_editions
+from flagfall.warehouse.repairs import replace_editions, restate_zones
 from tests.builders import data_files, frame, raw_rows, staged_rows, trip, tuples
 from tests.comparison import assert_same_rows
 from tests.shuffles import shuffled_bytes
@@ -144,3 +144,9 @@ def corrected(spark, warehouse):
 def test_corrections_do_not_shuffle_the_other_trips_of_their_days(spark, corrected):
     assert shuffled_bytes(spark, lambda: merge_new_files(corrected)) < 5 * TRIPS
     assert_equals_full_build(corrected)
+
+
+def test_renaming_zones_shuffles_no_trip(spark, warehouse):
+    revised = warehouse.zones().replace("Summit", "Peak")
+    assert shuffled_bytes(spark, lambda: restate_zones(warehouse, revised)) < TRIPS
+    assert_equals_full_build(warehouse)

@@ -8,17 +8,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from flagfall.datasets import Warehouse
+from flagfall.datasets import REVENUE_MART, Warehouse
 from flagfall.operators import joins, sieves
+from flagfall.plans import marts
 from flagfall.plans.facts import trip_facts
 from flagfall.session import overridden
 from flagfall.sources import monthly_table, stored_table
 from flagfall.sources.feeds import YELLOW
 from flagfall.warehouse.audit import audit_fact_table
-from flagfall.warehouse.increments import merge_new_files
+from flagfall.warehouse.increments import merge_new_files, refresh_revenue_mart
 from flagfall.warehouse.ingest import load_rows
 from flagfall.warehouse.merge import merge_trips
-from flagfall.warehouse.models import build_fact_table
+from flagfall.warehouse.models import build_fact_table, build_mart
 from flagfall.warehouse.releases import column_changes
 from flagfall.warehouse.repairs import replace_editions, restate_zones
 from tests.builders import data_files, frame, raw_rows, staged_rows, trip, tuples
@@ -150,3 +151,9 @@ def test_renaming_zones_shuffles_no_trip(spark, warehouse):
     revised = warehouse.zones().replace("Summit", "Peak")
     assert shuffled_bytes(spark, lambda: restate_zones(warehouse, revised)) < TRIPS
     assert_equals_full_build(warehouse)
+
+
+def test_refreshing_the_revenue_mart_shuffles_no_stored_trip(spark, corrected):
+    build_mart(corrected, REVENUE_MART, corrected.facts())
+    assert shuffled_bytes(spark, lambda: refresh_revenue_mart(corrected)) < 5 * TRIPS
+    assert_same_rows(corrected.revenue_mart.read(), marts.revenue(corrected.facts()))

@@ -12,6 +12,7 @@ from flagfall.datasets import REVENUE_MART, Warehouse
 from flagfall.operators import joins, sieves
 from flagfall.plans import marts
 from flagfall.plans.facts import trip_facts
+from flagfall.quality.suite import check_all
 from flagfall.session import overridden
 from flagfall.sources import monthly_table, stored_table
 from flagfall.sources.feeds import YELLOW
@@ -157,3 +158,10 @@ def test_refreshing_the_revenue_mart_shuffles_no_stored_trip(spark, corrected):
     build_mart(corrected, REVENUE_MART, corrected.facts())
     assert shuffled_bytes(spark, lambda: refresh_revenue_mart(corrected)) < 5 * TRIPS
     assert_same_rows(corrected.revenue_mart.read(), marts.revenue(corrected.facts()))
+
+
+def test_the_checks_shuffle_only_the_ids_that_may_be_repeated(spark, warehouse):
+    warehouse.fact_table.append(warehouse.facts().limit(3))
+    found = []
+    assert shuffled_bytes(spark, lambda: found.extend(check_all(warehouse, warehouse).collect())) < 20 * TRIPS
+    assert [row["failures"] for row in found if row["check_name"] == "unique"] == [3]

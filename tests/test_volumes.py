@@ -165,3 +165,9 @@ def test_the_checks_shuffle_only_the_ids_that_may_be_repeated(spark, warehouse):
     found = []
     assert shuffled_bytes(spark, lambda: found.extend(check_all(warehouse, warehouse).collect())) < 20 * TRIPS
     assert [row["failures"] for row in found if row["check_name"] == "unique"] == [3]
+
+
+def test_a_build_shuffles_each_trip_once_and_writes_a_file_a_day(spark, warehouse):
+    assert shuffled_bytes(spark, lambda: build_fact_table(warehouse, warehouse, warehouse.zones())) < 80 * TRIPS
+    assert len(data_files(warehouse.fact_table.folder.path)) == 4
+    assert_equals_full_build(warehouse)

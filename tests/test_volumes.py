@@ -17,7 +17,7 @@ from flagfall.session import overridden
 from flagfall.sources import monthly_table, stored_table
 from flagfall.sources.feeds import YELLOW
 from flagfall.warehouse.audit import audit_fact_table
-from flagfall.warehouse.increments import merge_new_files, refresh_revenue_mart
+from flagfall.warehouse.increments import merge_after_mark, merge_new_files, refresh_revenue_mart
 from flagfall.warehouse.ingest import load_rows
 from flagfall.warehouse.merge import merge_trips
 from flagfall.warehouse.models import build_fact_table, build_mart
@@ -171,3 +171,9 @@ def test_a_build_shuffles_each_trip_once_and_writes_a_file_a_day(spark, warehous
     assert shuffled_bytes(spark, lambda: build_fact_table(warehouse, warehouse, warehouse.zones())) < 80 * TRIPS
     assert len(data_files(warehouse.fact_table.folder.path)) == 4
     assert_equals_full_build(warehouse)
+
+
+def test_trips_after_the_mark_are_shuffled_once(spark, warehouse):
+    load_rows(warehouse.raw_tables[YELLOW], raw_rows(spark, MARCH))
+    assert shuffled_bytes(spark, lambda: merge_after_mark(warehouse)) < 80 * len(MARCH)
+    assert_equals_full_build(warehouse)

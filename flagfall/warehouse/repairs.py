@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flagfall.datasets import Warehouse
 from flagfall.operators.changes import CHANGE, DELETE, INSERT, differences, without_unchanged
 from flagfall.plans.dimensions import ZONE_NAMES, with_zone_names
-from flagfall.plans.facts import FACT_COLUMNS, trip_facts
+from flagfall.plans.facts import FACT_COLUMNS
 from flagfall.session import run_together
 from flagfall.sources.feeds import SOURCE_FILE, Feed, source_files
 from flagfall.sources.landing import month_range
@@ -17,7 +17,7 @@ from flagfall.sources.monthly_table import Month
 from flagfall.sources.raw_table import RawTable
 from flagfall.sources.scratch import materialize, work_tables
 from flagfall.sources.stored_table import in_place
-from flagfall.warehouse.days import reusable_facts
+from flagfall.warehouse.days import facts_by_day, reusable_facts
 from flagfall.warehouse.merge import apply_changes
 from flagfall.warehouse.models import refresh_hours
 
@@ -27,7 +27,8 @@ def rebuild_months(warehouse: Warehouse, first: str, last: str, undated: bool =
     if not any(warehouse.last_loads().values()):
         raise ValueError(f"{warehouse.folder.path} has no raw tables to rebuild from")
     months = [*month_range(first, last), *([None] if undated else [])]
-    warehouse.fact_table.replace_months(trip_facts(warehouse.staged(months=months), warehouse.zones()), months)
+    table = warehouse.fact_table
+    table.replace_months(facts_by_day(table, warehouse.staged(months=months), warehouse.zones()), months)
     return months
 
 

@@ -22,7 +22,7 @@ from flagfall.warehouse.ingest import load_rows
 from flagfall.warehouse.merge import merge_trips
 from flagfall.warehouse.models import build_fact_table, build_mart
 from flagfall.warehouse.releases import column_changes
-from flagfall.warehouse.repairs import replace_editions, restate_zones
+from flagfall.warehouse.repairs import rebuild_months, replace_editions, restate_zones
 from tests.builders import data_files, frame, raw_rows, staged_rows, trip, tuples
 from tests.comparison import assert_same_rows
 from tests.shuffles import shuffled_bytes
@@ -177,3 +177,8 @@ def test_trips_after_the_mark_are_shuffled_once(spark, warehouse):
     load_rows(warehouse.raw_tables[YELLOW], raw_rows(spark, MARCH))
     assert shuffled_bytes(spark, lambda: merge_after_mark(warehouse)) < 80 * len(MARCH)
     assert_equals_full_build(warehouse)
+
+
+def test_rebuilt_months_are_shuffled_once(spark, corrected):
+    assert shuffled_bytes(spark, lambda: rebuild_months(corrected, "2024-01", "2024-02")) < 80 * TRIPS
+    assert_equals_full_build(corrected)

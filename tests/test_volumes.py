@@ -182,3 +182,11 @@ def test_trips_after_the_mark_are_shuffled_once(spark, warehouse):
 def test_rebuilt_months_are_shuffled_once(spark, corrected):
     assert shuffled_bytes(spark, lambda: rebuild_months(corrected, "2024-01", "2024-02")) < 80 * TRIPS
     assert_equals_full_build(corrected)
+
+
+def test_a_load_shuffles_only_the_rows_outside_the_month_of_their_file(spark):
+    strays = [{**each, "month": "2024-03"} for each in [*JANUARY[:20], trip(None)]]
+    raw, rows = Warehouse.create(spark).raw_tables[YELLOW], raw_rows(spark, strays[:10] + MARCH + strays[10:])
+    assert shuffled_bytes(spark, lambda: load_rows(raw, rows)) < 3 * len(MARCH)
+    assert len(data_files(raw.table.folder / "pickup_month=2024-01")) == 1
+    assert_same_rows(raw.read(), rows)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from flagfall.operators.bit_fields import FOR_PACKING, Layout, packed, unpacked
 from flagfall.session import overridden, run_together, tasks_for
 from flagfall.sources.storage import COMPRESSION, Folder, Journal, WorkFolder
 
@@ -127,8 +128,8 @@ class StoredTable:
         names = list(self.levels)[:depth]
         return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), F.coalesce(name, F.lit(NULL_FOLDER))) for name in names])
 
-    def dealt(self, rows: DataFrame, key: Iterable[Column]) -> DataFrame:
-        """Shuffle rows to the tasks that will write them, adding the columns of :attr:`places`.
+    def dealt(self, rows: DataFrame, key: Iterable[Column], layout: Layout) -> DataFrame:
+        """Shuffle rows, packed by ``layout``, to the tasks that will write them, adding the columns of :attr:`places`.
 
         The rows are counted first, and a big partition is split by ``key``. Grouping by the places and the
         key then needs no further shuffle, and neither does writing rows that still have those columns.
@@ -137,7 +138,8 @@ class StoredTable:
         if big := {name: math.ceil(count / ROWS_PER_FILE) for name, count in counts.items() if count > ROWS_PER_FILE}:
             files = F.coalesce(F.map_from_arrays(F.lit(list(big)), F.lit(list(big.values())))[self.partition()], files)
         placed = self._placed(rows).withColumn(_FILE, F.pmod(F.xxhash64(*key), files))
-        return placed.repartition(tasks_for(self.spark, sum(counts.values())), *self.places)
+        tasks = tasks_for(self.spark, sum(counts.values()))
+        return unpacked(packed(placed, layout).repartition(tasks, *self.places), layout)
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
         """Replace the whole table, notes included. A folder that holds anything else is refused."""
@@ -251,7 +253,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, folder: Folder) -> None:
         writer = rows.drop(_FILE, _IN_PLACE).write.partitionBy(*self.levels)
-        with overridden(rows.sparkSession, _FOR_WRITING):
+        with overridden(rows.sparkSession, _FOR_WRITING | FOR_PACKING):
             writer.parquet(folder.path, mode="append", compression=COMPRESSION)
 
 

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from flagfall.plans.facts import as_facts, earns_revenue, survivors, trip_key
+from flagfall.operators.bit_fields import FOR_PACKING, BitField, Layout, hundredths, seconds, summed_hundredths
+from flagfall.plans.facts import KEY_AMOUNTS, ROUTE, TIMES, as_facts, earns_revenue, survivors, trip_key
+from flagfall.session import overridden
 from flagfall.sources.monthly_table import MonthlyTable
 from flagfall.sources.scratch import Store
 
@@ -14,9 +16,30 @@ def facts_by_day(table: MonthlyTable, staged: DataFrame, zones: DataFrame) -> Da
 
 def reusable_facts(table: MonthlyTable, staged: DataFrame, zones: DataFrame, store: Store) -> DataFrame:
     """The same rows, cheap to scan again and still grouped by day. No derived column is stored."""
-    return as_facts(store(trips_by_day(table, staged).drop(*table.places)), zones)
+    with overridden(staged.sparkSession, FOR_PACKING):
+        return as_facts(store(trips_by_day(table, staged).drop(*table.places)), zones)
 
 
 def trips_by_day(table: MonthlyTable, staged: DataFrame) -> DataFrame:
     """The surviving copy of each valid, paid trip, with its places in the fact table."""
-    return survivors(table.dealt(staged.where(earns_revenue()), trip_key().values()), within=table.places)
+    copies = table.dealt(staged.where(earns_revenue()), trip_key().values(), _trip_layout())
+    return survivors(copies, within=table.places)
+
+
+def _trip_layout() -> Layout:
+    """Room for the numbers of an ordinary trip. The widths affect the size of the shuffle only."""
+    return [
+        dict.fromkeys(TIMES, seconds()),
+        {
+            **dict.fromkeys(KEY_AMOUNTS, hundredths(16)),
+            **dict.fromkeys(("tip_amount", "trip_distance"), hundredths(14)),
+            "passenger_count": BitField(4),
+        },
+        {
+            "calculated_total": summed_hundredths(16),
+            **dict.fromkeys(ROUTE, BitField(9)),
+            "payment_type": BitField(2),
+            "vendor_id": BitField(4),
+            "rate_code_id": BitField(7),
+        },
+    ]

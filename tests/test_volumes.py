@@ -190,3 +190,10 @@ def test_a_load_shuffles_only_the_rows_outside_the_month_of_their_file(spark):
     assert shuffled_bytes(spark, lambda: load_rows(raw, rows)) < 3 * len(MARCH)
     assert len(data_files(raw.table.folder / "pickup_month=2024-01")) == 1
     assert_same_rows(raw.read(), rows)
+
+
+def test_the_trips_of_new_files_are_shuffled_packed_and_odd_ones_keep_their_values(spark, warehouse):
+    odd = {**MARCH[0], "fare_amount": 3679.875, "tip_amount": -1.0, "pulocationid": -1, "passenger_count": None}
+    load_rows(warehouse.raw_tables[YELLOW], raw_rows(spark, [odd, *MARCH, odd]))
+    assert shuffled_bytes(spark, lambda: merge_new_files(warehouse)) < 35 * len(MARCH)
+    assert_equals_full_build(warehouse)

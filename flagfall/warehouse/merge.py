@@ -62,6 +62,8 @@ def _contests(stored: DataFrame, incoming: DataFrame, at_most: int, store: Store
     """The stored trips that were sent again, and whether each ``is_replaced`` by its new copy."""
     if not are_few(at_most):
         ride = F.xxhash64(*RIDE)
+        # Late rows are spread over many days, nearly all of whose trips were not sent again.
+        stored, _ = sifted(stored, ride, store(sieve_of(incoming, ride)))
         known, sent = (rows.select(ride.alias("ride")) for rows in (stored, incoming))
         resent = store(sieve_of(known.join(sent, "ride", "left_semi"), F.col("ride")))
         stored, incoming = (sifted(rows, ride, resent)[0] for rows in (stored, incoming))

@@ -197,3 +197,10 @@ def test_the_trips_of_new_files_are_shuffled_packed_and_odd_ones_keep_their_valu
     load_rows(warehouse.raw_tables[YELLOW], raw_rows(spark, [odd, *MARCH, odd]))
     assert shuffled_bytes(spark, lambda: merge_new_files(warehouse)) < 35 * len(MARCH)
     assert_equals_full_build(warehouse)
+
+
+def test_a_big_refresh_shuffles_not_even_the_hashes_of_trips_that_were_not_resent(spark, corrected, as_if_big):
+    build_mart(corrected, REVENUE_MART, corrected.facts())
+    assert shuffled_bytes(spark, lambda: refresh_revenue_mart(corrected)) < 5 * TRIPS
+    assert_equals_full_build(corrected)
+    assert_same_rows(corrected.revenue_mart.read(), marts.revenue(corrected.facts()))

@@ -141,6 +141,14 @@ class StoredTable:
         tasks = tasks_for(self.spark, sum(counts.values()))
         return unpacked(packed(placed, layout).repartition(tasks, *self.places), layout)
 
+    def kept_by_tasks(self, rows: DataFrame) -> DataFrame:
+        """Add the columns of :attr:`places` without a shuffle, for rows whose number is bounded.
+
+        Each core sorts its share of the rows, and writes one file to every partition that it meets.
+        """
+        shares = rows.coalesce(self.spark.sparkContext.defaultParallelism)
+        return self._placed(shares).withColumn(_FILE, F.lit(0))
+
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
         """Replace the whole table, notes included. A folder that holds anything else is refused."""
         own = f"{next(iter(self.levels))}=" if self.levels else "part-"
@@ -166,7 +174,7 @@ class StoredTable:
         """Write rows aside, to be committed within the block.
 
         Rows are first gathered by partition, which keeps the files large.
-        That shuffle is spared those that were :meth:`dealt` or are marked as :func:`in_place`.
+        That shuffle is spared those that were :meth:`dealt`, :meth:`kept_by_tasks` or marked as :func:`in_place`.
         """
         self.settle()
         aside, schema = WorkFolder(self.spark, self._desk.path, "_draft"), rows.drop(*self.places, _IN_PLACE).schema

@@ -7,7 +7,7 @@ The functions named after a model build just that model and what it depends on f
 
 import logging
 from collections.abc import Collection
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,9 @@ log = logging.getLogger(__name__)
 VIEWS = {**{feed.staging_model: (feed,) for feed in FEEDS}, ALL_TRIPS_VIEW: FEEDS}
 DIMENSIONS = (ZONE_TABLE, HOUR_TABLE)
 
+# So many months are summed together, which bounds the subtotals that a task holds however long the history is.
+MONTHS_PER_SUM = 12
+
 
 def publish_view(source: TripData, name: str) -> DataFrame:
     """Make a staging view available to Spark SQL. It stores nothing."""
@@ -84,10 +87,10 @@ def current_subtotals(warehouse: Warehouse) -> DataFrame:
     versions = facts.versions()
     table.settle()
     if not table.exists():
-        table.overwrite(subtotals(facts.read()), summed=versions)
+        table.overwrite(_summed(warehouse, facts.partitions_in()), summed=versions)
     elif stale := {month for month, _ in versions.items() ^ table.notes()["summed"].items()}:
         log.info("summing %d changed months of %s", len(stale), FACT_TABLE)
-        table.replace(subtotals(facts.scan(stale)), stale, summed=versions)
+        table.replace(_summed(warehouse, sorted(stale)), stale, summed=versions)
     return table.read()
 
 
@@ -159,6 +162,13 @@ def mart_customer_behavior(spark: SparkSession, data_dir: str, warehouse_dir: st
     return _one_mart(spark, data_dir, warehouse_dir, "mart_customer_behavior")
 
 
+def _summed(warehouse: Warehouse, months: list[str]) -> DataFrame:
+    """The subtotals of some partitions of the fact table, to be written by the tasks that add them up."""
+    batches = [months[start : start + MONTHS_PER_SUM] for start in range(0, len(months) or 1, MONTHS_PER_SUM)]
+    sums = (subtotals(warehouse.fact_table.scan(batch)) for batch in batches)
+    return reduce(DataFrame.union, map(warehouse.subtotal_table.kept_by_tasks, sums))
+
+
 def _one_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None, name: str) -> DataFrame:
     warehouse = Warehouse.create(spark, warehouse_dir)
     return build_mart(warehouse, name, with_stored_facts(open_trips(spark, data_dir), warehouse).facts())

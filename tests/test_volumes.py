@@ -12,10 +12,12 @@ from flagfall.datasets import REVENUE_MART, Warehouse
 from flagfall.operators import joins, sieves
 from flagfall.plans import marts
 from flagfall.plans.facts import trip_facts
+from flagfall.plans.subtotals import subtotals
 from flagfall.quality.suite import check_all
 from flagfall.session import overridden
 from flagfall.sources import monthly_table, stored_table
 from flagfall.sources.feeds import YELLOW
+from flagfall.warehouse import models
 from flagfall.warehouse.audit import audit_fact_table
 from flagfall.warehouse.increments import merge_after_mark, merge_new_files, refresh_revenue_mart
 from flagfall.warehouse.ingest import load_rows
@@ -204,3 +206,11 @@ def test_a_big_refresh_shuffles_not_even_the_hashes_of_trips_that_were_not_resen
     assert shuffled_bytes(spark, lambda: refresh_revenue_mart(corrected)) < 5 * TRIPS
     assert_equals_full_build(corrected)
     assert_same_rows(corrected.revenue_mart.read(), marts.revenue(corrected.facts()))
+
+
+@pytest.mark.parametrize("months_per_sum", [1, 12])
+def test_subtotals_are_stored_with_no_shuffle_but_that_of_their_sums(spark, warehouse, monkeypatch, months_per_sum):
+    monkeypatch.setattr(models, "MONTHS_PER_SUM", months_per_sum, raising=False)
+    summing = shuffled_bytes(spark, subtotals(warehouse.facts()).collect)
+    assert shuffled_bytes(spark, lambda: models.current_subtotals(warehouse)) < 1.2 * summing
+    assert_same_rows(warehouse.subtotal_table.read(), subtotals(warehouse.facts()))

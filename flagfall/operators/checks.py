@@ -15,6 +15,9 @@ ERROR, WARN = "error", "warn"
 IDENTITY = ("check_name", "column_name", "severity")
 POSITION = "_check"
 
+# The uniqueness check sends 32 bits of each hash. Other bits choose among so many lists for them to travel in.
+HASH_LISTS = 2**14
+
 
 @dataclass(frozen=True, eq=False)
 class Check:
@@ -114,8 +117,12 @@ def _failures(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
 def _repeated(rows: DataFrame, column: str) -> DataFrame:
     """The values that occur more than once. Only those whose hash does are shuffled themselves."""
     values, value_hash = rows.select(column).where(F.isnotnull(column)), F.xxhash64(column)
-    hashes = values.groupBy(value_hash.alias("hash")).count().where(F.col("count") > 1)
-    suspects, _ = sifted(values, value_hash, sieve_of(hashes, F.col("hash")))
+    head, tail = F.pmod(value_hash, F.lit(HASH_LISTS)), F.shiftright(value_hash, 32).cast("int")
+    lists = values.select(head, tail).toDF("head", "tail").groupBy("head").agg(F.collect_list("tail").alias("tails"))
+    with_repeats = lists.where(F.size(F.array_distinct("tails")) < F.size("tails"))
+    hashes = with_repeats.select("head", F.explode("tails").alias("tail")).groupBy("head", "tail").count()
+    repeated = sieve_of(hashes.where(F.col("count") > 1), F.xxhash64("head", "tail"))
+    suspects, _ = sifted(values, F.xxhash64(head, tail), repeated)
     return suspects.groupBy(column).count().where(F.col("count") > 1)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flagfall.datasets import REVENUE_MART, Warehouse
 from flagfall.operators import joins, sieves
+from flagfall.operators.checks import run_checks, unique
 from flagfall.plans import marts
 from flagfall.plans.facts import trip_facts
 from flagfall.plans.subtotals import subtotals
@@ -214,3 +215,10 @@ def test_subtotals_are_stored_with_no_shuffle_but_that_of_their_sums(spark, ware
     summing = shuffled_bytes(spark, subtotals(warehouse.facts()).collect)
     assert shuffled_bytes(spark, lambda: models.current_subtotals(warehouse)) < 1.2 * summing
     assert_same_rows(warehouse.subtotal_table.read(), subtotals(warehouse.facts()))
+
+
+def test_the_uniqueness_check_shuffles_less_than_a_whole_hash_for_each_id(spark):
+    count, found = 400_000, []
+    ids = spark.range(count, numPartitions=2).selectExpr(f"md5(string(nullif(id % {count - 5}, 0))) AS id")
+    assert shuffled_bytes(spark, lambda: found.extend(run_checks(ids, [unique("id")]).collect())) < 7 * count
+    assert [row["failures"] for row in found] == [4]

@@ -123,6 +123,10 @@ class StoredTable:
         """The innermost partitions in which the given rows belong, with the number of rows for each."""
         return dict(self._placed(rows).groupBy(self.partition()).count().collect())
 
+    def belonging_in(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
+        """Those of the given rows that belong in some innermost partitions."""
+        return self._placed(rows).where(self.partition().isin(list(partitions))).drop(*self.levels)
+
     def partition(self, depth: int | None = None) -> Column:
         """The name of a scanned row's innermost partition, or of that so many levels deep."""
         names = list(self.levels)[:depth]

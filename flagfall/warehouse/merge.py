@@ -31,7 +31,9 @@ def merge_trips(table: MonthlyTable, staged: DataFrame, zones: DataFrame, **note
         incoming = reusable_facts(table, staged, zones, store)
         arrivals = table.count_by_partition(incoming)
         log.info("merging %d trips of %d days", sum(arrivals.values()), len(arrivals))
-        contests = store(_contests(table.scan(arrivals), incoming, sum(arrivals.values()), store))
+        # Most new trips open new days, where no stored trip can be their copy.
+        late = {day: count for day, count in arrivals.items() if table.folder.has(day)}
+        contests = store(_contests(table.scan(late), table.belonging_in(incoming, late), sum(late.values()), store))
         rejected, replaced = contests.where(~F.col("is_replaced")), contests.where("is_replaced")
         apply_changes(table, _without(incoming, rejected, rejected.count(), store), replaced, **notes)
 

@@ -20,6 +20,7 @@ from flagfall.sources import monthly_table, stored_table
 from flagfall.sources.feeds import YELLOW
 from flagfall.warehouse import models
 from flagfall.warehouse.audit import audit_fact_table
+from flagfall.warehouse.days import trips_by_day
 from flagfall.warehouse.increments import merge_after_mark, merge_new_files, refresh_revenue_mart
 from flagfall.warehouse.ingest import load_rows
 from flagfall.warehouse.merge import merge_trips
@@ -222,3 +223,12 @@ def test_the_uniqueness_check_shuffles_less_than_a_whole_hash_for_each_id(spark)
     ids = spark.range(count, numPartitions=2).selectExpr(f"md5(string(nullif(id % {count - 5}, 0))) AS id")
     assert shuffled_bytes(spark, lambda: found.extend(run_checks(ids, [unique("id")]).collect())) < 7 * count
     assert [row["failures"] for row in found] == [4]
+
+
+def test_many_trips_of_new_days_are_not_shuffled_again_to_meet_stored_ones(spark, warehouse, as_if_big):
+    on_the_day_of_the_mark = {**trip("2024-02-02 23:59:59"), "month": "2024-03"}
+    load_rows(warehouse.raw_tables[YELLOW], raw_rows(spark, [on_the_day_of_the_mark, *MARCH]))
+    new_trips = trips_by_day(warehouse.fact_table, warehouse.staged(months=["2024-03"]))
+    dealing = shuffled_bytes(spark, new_trips.collect)
+    assert shuffled_bytes(spark, lambda: merge_after_mark(warehouse)) < dealing + 2 * len(MARCH)
+    assert_equals_full_build(warehouse)

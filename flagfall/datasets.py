@@ -20,7 +20,7 @@ from flagfall.sources.monthly_table import Month, MonthlyTable, in_months
 from flagfall.sources.names import Schema
 from flagfall.sources.raw_table import RawTable
 from flagfall.sources.scratch import materialize, scratch_folder, work_tables
-from flagfall.sources.storage import Folder, Journal
+from flagfall.sources.storage import DELTA_ENCODED, Folder, Journal
 from flagfall.sources.stored_table import JOURNAL, StoredTable
 from flagfall.sources.zone_list import ZONE_LIST_SCHEMA
 
@@ -145,7 +145,8 @@ class Warehouse(TripData):
         """The fact table, partitioned by pickup month and day, so that a correction rewrites little."""
         pickup, changed = F.col("pickup_datetime"), partial(self._update_name, FACT_TABLE)
         days = {DAY: F.lpad(F.dayofmonth(pickup).cast("string"), 2, "0")}
-        return MonthlyTable(self.spark, self.folder / FACT_TABLE, month_label(pickup), days, on_change=changed)
+        path = self.folder / FACT_TABLE
+        return MonthlyTable(self.spark, path, month_label(pickup), days, on_change=changed, options=DELTA_ENCODED)
 
     @cached_property
     def subtotal_table(self) -> MonthlyTable:

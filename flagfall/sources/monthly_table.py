@@ -44,8 +44,9 @@ class MonthlyTable(StoredTable):
         split_by: Mapping[str, Column] | None = None,
         cluster_by: Sequence[str] = (),
         on_change: Callable[[], None] = lambda: None,
+        options: Mapping[str, str] | None = None,
     ):
-        super().__init__(spark, path, {MONTH: month, **(split_by or {})}, cluster_by, on_change)
+        super().__init__(spark, path, {MONTH: month, **(split_by or {})}, cluster_by, on_change, options)
         self.month = month.alias(MONTH)
 
     def months(self) -> list[Month]:

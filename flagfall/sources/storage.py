@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 # Unlike Spark's default codec, this one stores hexadecimal ids in little more than the bytes they stand for.
 COMPRESSION = "zstd"
+# Writer options that store sorted times as their differences, and ids without a length before each.
+DELTA_ENCODED = {"parquet.writer.version": "v2"}
 
 
 class Folder:

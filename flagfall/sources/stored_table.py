@@ -71,11 +71,12 @@ class StoredTable:
         split_by: Mapping[str, Column] | None = None,
         cluster_by: Sequence[str] = (),
         on_change: Callable[[], None] = lambda: None,
+        options: Mapping[str, str] | None = None,
     ):
         self.spark, self.folder = spark, Folder(spark, path)
         self.levels = {name: value.cast("string") for name, value in (split_by or {}).items()}
         self.places = (*self.levels, _FILE)
-        self._cluster_by, self._on_change = cluster_by, on_change
+        self._cluster_by, self._on_change, self._options = cluster_by, on_change, options or {}
         # An unpartitioned table's folder is replaced as a whole, so its journal and drafts lie beside it.
         parent, _, name = self.folder.path.rpartition("/")
         self._desk = self.folder if self.levels else Folder(spark, f"{parent}/_tables/{name}")
@@ -264,7 +265,7 @@ class StoredTable:
         return rows.sortWithinPartitions(*self.levels, *self._cluster_by)
 
     def _write(self, rows: DataFrame, folder: Folder) -> None:
-        writer = rows.drop(_FILE, _IN_PLACE).write.partitionBy(*self.levels)
+        writer = rows.drop(_FILE, _IN_PLACE).write.options(**self._options).partitionBy(*self.levels)
         with overridden(rows.sparkSession, _FOR_WRITING | FOR_PACKING):
             writer.parquet(folder.path, mode="append", compression=COMPRESSION)
 

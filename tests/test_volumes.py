@@ -5,6 +5,8 @@ import shutil
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -232,3 +234,13 @@ def test_many_trips_of_new_days_are_not_shuffled_again_to_meet_stored_ones(spark
     dealing = shuffled_bytes(spark, new_trips.collect)
     assert shuffled_bytes(spark, lambda: merge_after_mark(warehouse)) < dealing + 2 * len(MARCH)
     assert_equals_full_build(warehouse)
+
+
+def test_stored_ids_take_little_more_than_their_sixteen_bytes_and_other_engines_read_them(warehouse):
+    folder = warehouse.fact_table.folder
+    files = [folder / name for name in data_files(folder.path)]
+    sizes = f"SELECT sum(total_compressed_size) FROM parquet_metadata({files}) WHERE path_in_schema = 'trip_id'"
+    assert duckdb.sql(sizes).fetchall()[0][0] < 17.5 * TRIPS
+    stored = tuples(warehouse.facts())
+    assert sorted(duckdb.read_parquet(files, hive_partitioning=False).fetchall()) == stored
+    assert sorted(tuple(row.values()) for row in pq.read_table(files, partitioning=None).to_pylist()) == stored

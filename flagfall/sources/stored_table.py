@@ -32,7 +32,7 @@ _FILE, _IN_PLACE = "_file_of_partition", "_is_in_place"
 
 # Otherwise the shuffle files of a finished write fill the disks until a garbage collection happens to free them.
 _FOR_WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_FOR_WRITING_IN_PLACE = {
+FOR_WRITING_IN_PLACE = {
     "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES + 1),
     # A task then reads few files, and so meets few partitions.
     "spark.sql.files.openCostInBytes": "32m",
@@ -196,7 +196,7 @@ class StoredTable:
         try:
             if _IN_PLACE in rows.columns:
                 stays = F.col(_IN_PLACE).eqNullSafe(True)
-                with overridden(rows.sparkSession, _FOR_WRITING_IN_PLACE):
+                with overridden(rows.sparkSession, FOR_WRITING_IN_PLACE):
                     self._write(self._placed(rows.where(stays)), written)
                 rows = rows.where(~stays)
             self._write(self._gathered(rows), written)

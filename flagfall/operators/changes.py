warehouse_release_diff: share scans instead of repeating them

Symptom: Building and comparing two warehouses read each one's raw rows four times and its facts seven times.
Evidence: Two of those scans only counted rows to size a shuffle, and one only confirmed suspect ids. On the small input the job was stopped in its last step at 1,577 MB of driver memory.
Fix: One count by hour serves dim_time and the fact shuffle, suspect ids are confirmed in the scan for failing rows, and the comparison takes its task count from file sizes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 5776 -> 3819 s, shuffle 10.11 -> 10.15 GB, spill 0.00 -> 0.00 GB, read 24.35 -> 22.40 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 21971 -> 15468 s, shuffle 49.39 -> 49.46 GB, spill 1.64 -> 1.64 GB, read 129.87 -> 118.55 GB, longest task 41 -> 28 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 3998 -> 3998 s, shuffle 9.35 -> 9.38 GB, spill 0.00 -> 0.00 GB, read 24.37 -> 22.40 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -24,16 +24,17 @@ def differences(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     return changed.select("row.*", CHANGE)
 
 
-def key_tallies(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+def key_tallies(before: DataFrame, after: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Per ``key_hash``, the ``old_rows`` and ``new_rows``, and whether it is one row that ``is_unchanged``.
 
     Both sides have the same columns and types. Only two hashes of each row are shuffled.
+    Without a number of ``tasks`` for that, the rows are counted first.
     """
     hashes, is_new = (row_hash(keys).alias("key_hash"), row_hash(after.columns).alias("version")), F.col("is_new")
     both = before.select(*hashes, F.lit(False).alias("is_new")).union(after.select(*hashes, F.lit(True)))
     old_rows, new_rows = F.count_if(~is_new), F.count_if(is_new)
     is_unchanged = (old_rows == 1) & (new_rows == 1) & (F.min("version") == F.max("version"))
-    groups = both.repartition(tasks_for(both.sparkSession, both.count()), "key_hash").groupBy("key_hash")
+    groups = both.repartition(tasks or tasks_for(both.sparkSession, both.count()), "key_hash").groupBy("key_hash")
     return groups.agg(old_rows.alias("old_rows"), new_rows.alias("new_rows"), is_unchanged.alias("is_unchanged"))
 
 

@@ -1,4 +1,4 @@
-"""Declarative data checks. All row-level checks of a table share one scan."""
+"""Declarative data checks. All checks of a table share one scan; one for uniqueness first hashes its column."""
 
 import operator
 from collections.abc import Collection, Sequence
@@ -97,10 +97,8 @@ def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     unique_checks = [check for check in checks if isinstance(check, UniqueCheck)]
     declared = rows.sparkSession.range(len(checks), numPartitions=1)
     tallies = [declared.select(F.col("id").cast("int").alias(POSITION), F.lit(0).alias("failures"))]
-    if row_checks:
-        tallies.append(_row_tally(rows, row_checks))
-    for position, check in enumerate(unique_checks, start=len(row_checks)):
-        tallies.append(_repeated(rows, check.column).select(F.lit(position), F.lit(1)))
+    if checks:
+        tallies.append(_row_tally(rows, row_checks, unique_checks))
 
     totals = reduce(DataFrame.union, tallies).groupBy(POSITION).agg(F.sum("failures").alias("failures"))
     status = F.when(F.col("failures") == 0, "pass").when(F.col("severity") == WARN, "warn").otherwise("fail")
@@ -114,22 +112,30 @@ def _failures(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
     return failing.select("*", outcomes).where("_fails").withColumn("value", value)
 
 
-def _repeated(rows: DataFrame, column: str) -> DataFrame:
-    """The values that occur more than once. Only those whose hash does are shuffled themselves."""
+def _repeated(rows: DataFrame, column: str, flag: str) -> DataFrame:
+    """The rows, with a ``flag`` on those whose value may occur more than once. Only hashes are shuffled."""
     values, value_hash = rows.select(column).where(F.isnotnull(column)), F.xxhash64(column)
     head, tail = F.pmod(value_hash, F.lit(HASH_LISTS)), F.shiftright(value_hash, 32).cast("int")
     lists = values.select(head, tail).toDF("head", "tail").groupBy("head").agg(F.collect_list("tail").alias("tails"))
     with_repeats = lists.where(F.size(F.array_distinct("tails")) < F.size("tails"))
     hashes = with_repeats.select("head", F.explode("tails").alias("tail")).groupBy("head", "tail").count()
     repeated = sieve_of(hashes.where(F.col("count") > 1), F.xxhash64("head", "tail"))
-    suspects, _ = sifted(values, F.xxhash64(head, tail), repeated)
-    return suspects.groupBy(column).count().where(F.col("count") > 1)
+    flagged, _ = sifted(rows, F.xxhash64(head, tail), repeated, flag)
+    return flagged
 
 
-def _row_tally(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
+def _row_tally(rows: DataFrame, row_checks: Sequence[RowCheck], unique_checks: Sequence[UniqueCheck]) -> DataFrame:
+    """Failures by position of the check. The scan that finds failing rows also counts the values that may repeat."""
+    checks, suspects = list(row_checks), []
+    for position, check in enumerate(unique_checks, start=len(row_checks)):
+        rows = _repeated(rows, check.column, flag := f"_may_repeat_{position}")
+        may_repeat = F.col(flag) & F.isnotnull(check.column)
+        checks.append(RowCheck(check.name, check.column, check.severity, may_repeat))
+        suspects.append(F.when(F.col(POSITION) == position, F.col(check.column)))
+    is_suspect, count = F.col(POSITION) >= len(row_checks), F.col("count")
     by_value = F.col(POSITION).isin([position for position, check in enumerate(checks) if check.counts_values])
-    groups = _failures(rows, checks).groupBy(POSITION, F.when(by_value, F.col("value"))).count()
-    return groups.select(POSITION, F.when(by_value, 1).otherwise(F.col("count")))
+    groups = _failures(rows, checks).groupBy(POSITION, F.when(by_value, F.col("value")), *suspects).count()
+    return groups.where(~is_suspect | (count > 1)).select(POSITION, F.when(by_value | is_suspect, 1).otherwise(count))
 
 
 def _identity(checks: Sequence[Check]) -> list[Column]:

@@ -17,11 +17,15 @@ def sieve_of(rows: DataFrame, key_hash: Column) -> DataFrame:
     return rows.groupBy(_word(key_hash).alias("_word")).agg(F.bit_or(_bits(key_hash)).alias("_bits"))
 
 
-def sifted(rows: DataFrame, key_hash: Column, sieve: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose hash may be among those of the sieve, and the rows whose hash is certainly not."""
+def sifted(rows: DataFrame, key_hash: Column, sieve: DataFrame, flag: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The rows whose hash may be among those of the sieve, and the rows whose hash is certainly not.
+
+    For a scan that needs both kinds, name a ``flag``: the first then has all rows, and that column says which may be.
+    """
     probed = rows.join(F.broadcast(sieve), _word(key_hash) == F.col("_word"), "left")
     may_match = F.col("_bits").bitwiseAND(_bits(key_hash)).eqNullSafe(_bits(key_hash))
-    return probed.where(may_match).drop(*sieve.columns), probed.where(~may_match).drop(*sieve.columns)
+    suspects = probed.withColumn(flag, may_match) if flag else probed.where(may_match)
+    return suspects.drop(*sieve.columns), probed.where(~may_match).drop(*sieve.columns)
 
 
 def _word(key_hash: Column) -> Column:

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -26,6 +26,8 @@ SESSION_DEFAULTS = {
 
 # So many rows are sorted or grouped in a small part of a task's memory.
 ROWS_PER_TASK = 250_000
+# No encoding stores a trip in fewer bytes than those of its id, an MD5 hash.
+LEAST_ROW_BYTES = 16
 
 # For each session and overridden setting, its own value once for every block that is still running.
 _OVERRIDDEN: dict[tuple[SparkSession, str], list[str | None]] = {}
@@ -49,6 +51,12 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
 
 
+def tasks_for_stored(spark: SparkSession, *models: DataFrame) -> int:
+    """The :func:`tasks_for` as many trips as the files of some stored models could hold. No file is opened."""
+    sizes = (int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) for rows in models)
+    return tasks_for(spark, sum(sizes) // LEAST_ROW_BYTES)
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings that affect no result, until the last of the blocks that run side by side has ended."""

@@ -53,6 +53,13 @@ class Draft(NamedTuple):
     commit: Callable[..., None]
 
 
+class Spread(NamedTuple):
+    """To how many tasks rows are dealt, and into how many files the partition of a row is split."""
+
+    tasks: int
+    files: Column
+
+
 class StoredTable:
     """Ordinary Parquet, written by Spark's own writers, with a journal of its schema and of the jobs' *notes*.
 
@@ -120,9 +127,12 @@ class StoredTable:
         places = [self.folder, self._draft_of(swap)] if swap else [self.folder]
         return sorted({name for place in places for name in place.data_in(outer) if _holds_rows(place, name)})
 
-    def count_by_partition(self, rows: DataFrame) -> dict[str, int]:
-        """The innermost partitions in which the given rows belong, with the number of rows for each."""
-        return dict(self._placed(rows).groupBy(self.partition()).count().collect())
+    def count_by_partition(self, rows: DataFrame, weight: Column | int = 1) -> dict[str, int]:
+        """The innermost partitions in which the given rows belong, with the number of rows for each.
+
+        ``weight`` says how many rows each of the given ones stands for.
+        """
+        return dict(self._placed(rows).groupBy(self.partition()).agg(F.sum(F.lit(weight))).collect())
 
     def belonging_in(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
         """Those of the given rows that belong in some innermost partitions."""
@@ -133,17 +143,21 @@ class StoredTable:
         names = list(self.levels)[:depth]
         return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), F.coalesce(name, F.lit(NULL_FOLDER))) for name in names])
 
-    def dealt(self, rows: DataFrame, key: Iterable[Column], layout: Layout) -> DataFrame:
+    def spread_for(self, counts: Mapping[str, int]) -> Spread:
+        """How to deal out rows with the given :meth:`count_by_partition`. Only big partitions are split."""
+        files = F.lit(1)
+        if big := {name: math.ceil(count / ROWS_PER_FILE) for name, count in counts.items() if count > ROWS_PER_FILE}:
+            files = F.coalesce(F.map_from_arrays(F.lit(list(big)), F.lit(list(big.values())))[self.partition()], files)
+        return Spread(tasks_for(self.spark, sum(counts.values())), files)
+
+    def dealt(self, rows: DataFrame, key: Iterable[Column], layout: Layout, spread: Spread | None = None) -> DataFrame:
         """Shuffle rows, packed by ``layout``, to the tasks that will write them, adding the columns of :attr:`places`.
 
-        The rows are counted first, and a big partition is split by ``key``. Grouping by the places and the
-        key then needs no further shuffle, and neither does writing rows that still have those columns.
+        Without a ``spread`` the rows are counted first. A partition is split by ``key``. Grouping by the places and
+        the key then needs no further shuffle, and neither does writing rows that still have those columns.
         """
-        counts, files = self.count_by_partition(rows), F.lit(1)
-        if big := {name: math.ceil(count / ROWS_PER_FILE) for name, count in counts.items() if count > ROWS_PER_FILE}:
-            files = F.coalesce(F.map_from_arrays(F.lit(list(big)), F.lit(list(big.values())))[self.partition()], files)
+        tasks, files = spread or self.spread_for(self.count_by_partition(rows))
         placed = self._placed(rows).withColumn(_FILE, F.pmod(F.xxhash64(*key), files))
-        tasks = tasks_for(self.spark, sum(counts.values()))
         return unpacked(packed(placed, layout).repartition(tasks, *self.places), layout)
 
     def kept_by_tasks(self, rows: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from flagfall.plans.measures import row_count
 from flagfall.plans.staging_sql import ALL_TRIPS_VIEW
 from flagfall.quality.suite import Verdict, check_all, store_report
 from flagfall.session import run_together
+from flagfall.sources.scratch import work_tables
+from flagfall.warehouse.days import hourly_pickups
 from flagfall.warehouse.increments import merge_new_files
 from flagfall.warehouse.ingest import load_landing
 from flagfall.warehouse.models import (
@@ -29,8 +31,11 @@ from flagfall.warehouse.schemas import refresh_analyst_layer
 
 def full_build(warehouse: Warehouse, source: TripData, zones: DataFrame) -> Verdict:
     """Build all eleven models from the raw rows of ``source``, which may be the warehouse itself."""
-    build_facts = partial(build_fact_table, warehouse, source, warehouse.publish_zones(zones))
-    run_together(warehouse.spark, [build_facts, partial(build_hour_dimension, warehouse, source)])
+    zones = warehouse.publish_zones(zones)
+    with work_tables(warehouse.spark) as store:
+        pickups = store(hourly_pickups(source.staged()))
+        build_facts = partial(build_fact_table, warehouse, source, zones, pickups)
+        run_together(warehouse.spark, [build_facts, partial(build_hour_dimension, warehouse, source, pickups)])
     return publish_and_validate(warehouse, source)
 
 

@@ -1,17 +1,31 @@
 """Deriving facts day by day. Copies of a trip share their pickup, so one shuffle serves to drop them and to write."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from flagfall.functions.clock import hour_start
 from flagfall.operators.bit_fields import FOR_PACKING, BitField, Layout, hundredths, seconds, summed_hundredths
 from flagfall.plans.facts import KEY_AMOUNTS, ROUTE, TIMES, as_facts, earns_revenue, survivors, trip_key
 from flagfall.session import overridden
 from flagfall.sources.monthly_table import MonthlyTable
 from flagfall.sources.scratch import Store
+from flagfall.sources.stored_table import Spread
 
 
-def facts_by_day(table: MonthlyTable, staged: DataFrame, zones: DataFrame) -> DataFrame:
+def hourly_pickups(staged: DataFrame) -> DataFrame:
+    """Each hour with a pickup, valid or not, as ``pickup_datetime``, and its number of valid ``paid_rows``."""
+    hour = hour_start(F.col("pickup_datetime")).alias("pickup_datetime")
+    return staged.groupBy(hour).agg(F.count_if(earns_revenue()).alias("paid_rows"))
+
+
+def spread_of_pickups(table: MonthlyTable, pickups: DataFrame) -> Spread:
+    """How the fact table deals out the staged rows that have these :func:`hourly_pickups`."""
+    return table.spread_for(table.count_by_partition(pickups, F.col("paid_rows")))
+
+
+def facts_by_day(table: MonthlyTable, staged: DataFrame, zones: DataFrame, spread: Spread | None = None) -> DataFrame:
     """The fact rows of some staged rows, dealt out as the fact table writes them."""
-    return as_facts(trips_by_day(table, staged), zones, *table.places)
+    return as_facts(trips_by_day(table, staged, spread), zones, *table.places)
 
 
 def reusable_facts(table: MonthlyTable, staged: DataFrame, zones: DataFrame, store: Store) -> DataFrame:
@@ -20,9 +34,9 @@ def reusable_facts(table: MonthlyTable, staged: DataFrame, zones: DataFrame, sto
         return as_facts(store(trips_by_day(table, staged).drop(*table.places)), zones)
 
 
-def trips_by_day(table: MonthlyTable, staged: DataFrame) -> DataFrame:
+def trips_by_day(table: MonthlyTable, staged: DataFrame, spread: Spread | None = None) -> DataFrame:
     """The surviving copy of each valid, paid trip, with its places in the fact table."""
-    copies = table.dealt(staged.where(earns_revenue()), trip_key().values(), _trip_layout())
+    copies = table.dealt(staged.where(earns_revenue()), trip_key().values(), _trip_layout(), spread)
     return survivors(copies, within=table.places)
 
 

@@ -22,7 +22,7 @@ from flagfall.session import run_together
 from flagfall.sources.feeds import FEEDS, GREEN, YELLOW
 from flagfall.sources.monthly_table import Month, in_months
 from flagfall.sources.zone_list import read_zone_list
-from flagfall.warehouse.days import facts_by_day
+from flagfall.warehouse.days import facts_by_day, spread_of_pickups
 
 log = logging.getLogger(__name__)
 
@@ -52,9 +52,9 @@ def checked_zone_list(spark: SparkSession, csv_path: str) -> DataFrame:
     return zones
 
 
-def build_hour_dimension(warehouse: Warehouse, source: TripData) -> DataFrame:
-    """Replace the hour dimension."""
-    return warehouse.publish(HOUR_TABLE, hour_dimension(source.staged()))
+def build_hour_dimension(warehouse: Warehouse, source: TripData, pickups: DataFrame | None = None) -> DataFrame:
+    """Replace the hour dimension. Given the source's hourly ``pickups``, no raw row is read."""
+    return warehouse.publish(HOUR_TABLE, hour_dimension(source.staged() if pickups is None else pickups))
 
 
 def refresh_hours(warehouse: Warehouse, months: Collection[Month]) -> None:
@@ -73,12 +73,15 @@ def with_stored_facts(source: TripData, fallback: Warehouse) -> Warehouse:
     return fallback
 
 
-def build_fact_table(warehouse: Warehouse, source: TripData, zones: DataFrame) -> None:
-    """Replace the fact table with the facts of all raw rows."""
+def build_fact_table(
+    warehouse: Warehouse, source: TripData, zones: DataFrame, pickups: DataFrame | None = None
+) -> None:
+    """Replace the fact table with the facts of all raw rows. The source's hourly ``pickups`` spare it counting them."""
     log.info("building %s", FACT_TABLE)
     merged_loads = warehouse.last_loads() if source.folder.path == warehouse.folder.path else {}
     table = warehouse.fact_table
-    table.overwrite(facts_by_day(table, source.staged(), zones), merged_loads=merged_loads)
+    spread = None if pickups is None else spread_of_pickups(table, pickups)
+    table.overwrite(facts_by_day(table, source.staged(), zones, spread), merged_loads=merged_loads)
 
 
 def current_subtotals(warehouse: Warehouse) -> DataFrame:

@@ -12,6 +12,7 @@ from flagfall.functions.keys import row_hash
 from flagfall.operators.changes import key_tallies
 from flagfall.operators.joins import broadcast_if_few, is_small, join_on_equal_or_null
 from flagfall.operators.sieves import sieve_of, sifted
+from flagfall.session import tasks_for_stored
 from flagfall.sources.scratch import materialize
 
 # The columns that identify a row of each stored model.
@@ -30,11 +31,14 @@ MODEL_KEYS = {
 TOLERANCE = 1e-9
 
 
-def column_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each column outside the key: the rows added, removed and matched, and the matched ones it changes in."""
+def column_changes(before: DataFrame, after: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """For each column outside the key: the rows added, removed and matched, and the matched ones it changes in.
+
+    Without a number of ``tasks`` to compare them in, big sides are counted first.
+    """
     added = removed = unchanged = 0
     if before.dtypes == after.dtypes and not (is_small(before) and is_small(after)):
-        before, after, (added, removed, unchanged) = _in_doubt(before, after, keys)
+        before, after, (added, removed, unchanged) = _in_doubt(before, after, keys, tasks)
     values = before.drop(*keys)
     row = F.struct(*values.columns)
     sides = before.select(*keys, row.alias("old")), after.select(*keys, row.alias("new"))
@@ -56,14 +60,17 @@ def column_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) ->
 
 def release_diff(production: Warehouse, candidate: Warehouse) -> DataFrame:
     """The :func:`column_changes` of all eight stored models. Neither warehouse is changed."""
-    changes = (
-        column_changes(production.table(name), candidate.table(name), keys).select(F.lit(name).alias("model"), "*")
-        for name, keys in MODEL_KEYS.items()
-    )
+    changes = []
+    for name, keys in MODEL_KEYS.items():
+        before, after = production.table(name), candidate.table(name)
+        tasks = tasks_for_stored(production.spark, before, after)
+        changes.append(column_changes(before, after, keys, tasks).select(F.lit(name).alias("model"), "*"))
     return reduce(DataFrame.union, changes)
 
 
-def _in_doubt(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, Sequence[int]]:
+def _in_doubt(
+    before: DataFrame, after: DataFrame, keys: Sequence[str], tasks: int | None
+) -> tuple[DataFrame, DataFrame, Sequence[int]]:
     """The rows that have to be compared by column, and how many others are added, removed and unchanged."""
     old_rows, new_rows, key_hash = F.col("old_rows"), F.col("new_rows"), F.col("key_hash")
     is_in_doubt = (old_rows > 0) & (new_rows > 0) & ~F.col("is_unchanged")
@@ -72,7 +79,7 @@ def _in_doubt(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> tuple
         "removed": F.sum(F.when(new_rows == 0, old_rows)),
         "unchanged": F.count_if("is_unchanged"),
     }
-    groups = key_tallies(before, after, keys).groupBy(F.when(is_in_doubt, key_hash).alias("key_hash"))
+    groups = key_tallies(before, after, keys, tasks).groupBy(F.when(is_in_doubt, key_hash).alias("key_hash"))
     tallies = materialize(groups.agg(*(count.alias(name) for name, count in counts.items())))
     doubts = tallies.select(key_hash.alias("_doubt")).dropna()
     in_doubt, *settled = tallies.agg(F.count(key_hash), *(or_zero(F.sum(name)) for name in counts)).head()

@@ -1,4 +1,4 @@
-"""Measuring what a job shuffles."""
+"""Measuring what a job shuffles and reads."""
 
 from collections.abc import Callable
 
@@ -16,3 +16,18 @@ def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
     before = so_far()
     job()
     return so_far() - before
+
+
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job in a local session and return the number of rows that its scans of files and ranges gave."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+
+    def so_far() -> set[int]:
+        context.listenerBus().waitUntilEmpty()
+        return set(tracker.getJobIdsForGroup())
+
+    before = so_far()
+    job()
+    stages = {stage for number in so_far() - before for stage in tracker.getJobInfo(number).stageIds}
+    known = filter(tracker.getStageInfo, stages)
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)

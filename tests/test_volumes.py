@@ -1,4 +1,4 @@
-"""How much the warehouse's jobs shuffle for each trip, and that the ways taken for big tables give the same rows."""
+"""How much the warehouse's jobs shuffle and read, and that the ways taken for big tables give the same rows."""
 
 import random
 import shutil
@@ -10,17 +10,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from flagfall import session
 from flagfall.datasets import REVENUE_MART, Warehouse
 from flagfall.operators import joins, sieves
-from flagfall.operators.checks import run_checks, unique
+from flagfall.operators.checks import accepted_values, not_null, run_checks, unique
 from flagfall.plans import marts
+from flagfall.plans.dimensions import hour_dimension
 from flagfall.plans.facts import trip_facts
 from flagfall.plans.subtotals import subtotals
-from flagfall.quality.suite import check_all
+from flagfall.quality.suite import check_all, fact_checks
 from flagfall.session import overridden
 from flagfall.sources import monthly_table, stored_table
 from flagfall.sources.feeds import YELLOW
-from flagfall.warehouse import models
+from flagfall.warehouse import build, models, releases
 from flagfall.warehouse.audit import audit_fact_table
 from flagfall.warehouse.days import trips_by_day
 from flagfall.warehouse.increments import merge_after_mark, merge_new_files, refresh_revenue_mart
@@ -31,7 +33,7 @@ from flagfall.warehouse.releases import column_changes
 from flagfall.warehouse.repairs import rebuild_months, replace_editions, restate_zones
 from tests.builders import data_files, frame, raw_rows, staged_rows, trip, tuples
 from tests.comparison import assert_same_rows
-from tests.shuffles import shuffled_bytes
+from tests.shuffles import rows_read, shuffled_bytes
 
 TRIPS = 12_000
 
@@ -244,3 +246,42 @@ def test_stored_ids_take_little_more_than_their_sixteen_bytes_and_other_engines_
     stored = tuples(warehouse.facts())
     assert sorted(duckdb.read_parquet(files, hive_partitioning=False).fetchall()) == stored
     assert sorted(tuple(row.values()) for row in pq.read_table(files, partitioning=None).to_pylist()) == stored
+
+
+def test_a_full_build_reads_the_raw_rows_twice_for_its_facts_and_hours(spark, warehouse, zones, monkeypatch):
+    monkeypatch.setattr(build, "publish_and_validate", lambda *_: None)
+    monkeypatch.setattr(stored_table, "ROWS_PER_FILE", 500)
+    unpaid = [trip("2024-03-05 08:00:00", payment_type=None), trip("2024-03-10 02:30:00", fare_amount=0.0)]
+    load_rows(warehouse.raw_tables[YELLOW], raw_rows(spark, unpaid + [trip(None, month="2024-03")] * 2))
+    assert 2 * TRIPS < rows_read(spark, lambda: build.full_build(warehouse, warehouse, zones)) < 2.1 * TRIPS
+    assert len(data_files(warehouse.fact_table.folder / "pickup_month=2024-01/pickup_day=01")) > 1
+    assert_same_rows(warehouse.hours(), hour_dimension(warehouse.staged()))
+    assert_equals_full_build(warehouse)
+
+
+def test_the_checks_read_the_facts_twice_even_if_ids_are_repeated(spark, warehouse):
+    warehouse.fact_table.append(warehouse.facts().limit(3))
+    checks = fact_checks()
+    assert rows_read(spark, run_checks(warehouse.facts(), checks).collect) == 2 * (TRIPS + 3) + len(checks)
+
+
+def test_checks_that_share_a_scan_count_null_and_repeated_values_each_in_their_own_way(spark):
+    pairs = [("a", 0.0), ("a", -0.0), ("a", None), ("b", float("nan")), (None, float("nan")), (None, None), ("", 1.0)]
+    rows = frame(spark, "id string, amount double", pairs)
+    checks = [unique("id"), not_null("id"), unique("amount"), accepted_values("id", ["b"])]
+    expected = [("accepted_values", "id", 2), ("not_null", "id", 2), ("unique", "amount", 2), ("unique", "id", 1)]
+    assert tuples(run_checks(rows, checks), "check_name", "column_name", "failures") == expected
+    assert tuples(run_checks(rows.limit(0), checks), "failures") == [(0,)] * 4
+
+
+def test_comparing_releases_reads_each_fact_table_twice(spark, built_folder, corrected, as_if_big, monkeypatch):
+    monkeypatch.setattr(releases, "MODEL_KEYS", {"fct_trips": ("trip_id",)})
+    build_fact_table(corrected, corrected, corrected.zones())
+    production, found = Warehouse(spark, built_folder), []
+    assert rows_read(spark, lambda: found.extend(tuples(releases.release_diff(production, corrected)))) < 4.1 * TRIPS
+    assert ("fct_trips", "tip_amount", 0, 0, TRIPS, 40) in found
+
+
+def test_the_size_of_the_files_gives_no_fewer_tasks_than_a_count(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    assert session.tasks_for_stored(spark, warehouse.facts()) >= session.tasks_for(spark, TRIPS)

fact_table_audit: read the raw tables and the facts once

Symptom: The audit scanned the raw tables twice and the fact table twice.
Evidence: On the large input two jobs read 4,835,001 and 4,024,595 rows only to choose numbers of tasks.
Fix: Task counts come from the loads' recorded row counts and the size of the fact files. Every day is split by trip key, so no count has to find the busy ones.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 4086 -> 2691 s, shuffle 4.69 -> 4.95 GB, spill 0.00 -> 0.00 GB, read 8.42 -> 7.57 GB, longest task 131 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 21237 -> 13536 s, shuffle 28.13 -> 31.00 GB, spill 4.47 -> 5.12 GB, read 49.21 -> 43.99 GB, longest task 199 -> 52 s, peak JVM execution memory of a task 906 -> 940 MB; with hot keys, at 1 GB of input CPU 4421 -> 2979 s, shuffle 4.72 -> 4.98 GB, spill 0.00 -> 0.00 GB, read 8.41 -> 7.56 GB, longest task 139 -> 19 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -8,15 +8,17 @@ from flagfall.functions.arithmetic import or_zero
 from flagfall.functions.keys import row_hash
 from flagfall.plans.facts import FACT_COLUMNS
 from flagfall.plans.measures import pickup_month
-from flagfall.session import parallelism, tasks_for
+from flagfall.session import parallelism, tasks_for, tasks_for_stored
+from flagfall.sources.stored_table import Spread
 from flagfall.warehouse.days import facts_by_day
 
 
-def compare_months(stored: DataFrame, expected: DataFrame) -> DataFrame:
+def compare_months(stored: DataFrame, expected: DataFrame, tasks: int | None = None) -> DataFrame:
     """Per pickup month, how many trips are missing, surplus or changed, and whether it ``needs_rebuild``.
 
     Further stored copies of a trip are surplus, and the trip is changed if none of its copies is right.
     Each row is shuffled once, as its amount, 96 bits that stand for its id and 64 for its values.
+    Without a number of ``tasks`` for that, the stored rows are counted first.
     """
 
     def reduced(facts: DataFrame, is_stored: bool) -> DataFrame:
@@ -25,7 +27,7 @@ def compare_months(stored: DataFrame, expected: DataFrame) -> DataFrame:
         return facts.select(*short_id, version, "total_amount", side, pickup_month())
 
     is_stored, amount = F.col("is_stored"), F.col("total_amount")
-    trip, tasks = ("pickup_month", "id_high", "id_low"), tasks_for(stored.sparkSession, stored.count())
+    trip, tasks = ("pickup_month", "id_high", "id_low"), tasks or tasks_for(stored.sparkSession, stored.count())
     rows = reduced(stored, True).union(reduced(expected, False))
     rows = rows.repartition(max(tasks, parallelism(stored.sparkSession)), *trip)
     versions = rows.groupBy(*trip, "version").agg(
@@ -52,4 +54,8 @@ def compare_months(stored: DataFrame, expected: DataFrame) -> DataFrame:
 
 def audit_fact_table(warehouse: Warehouse) -> DataFrame:
     """Compare the fact table with its raw tables and zones, month by month. Nothing is written."""
-    return compare_months(warehouse.facts(), facts_by_day(warehouse.fact_table, warehouse.staged(), warehouse.zones()))
+    spark, stored = warehouse.spark, warehouse.facts()
+    tasks = tasks_for(spark, sum(sum(raw.files().values()) for raw in warehouse.raw_tables.values()))
+    # No files come of these rows, so every day can be split over all tasks, and no count has to find the busy ones.
+    expected = facts_by_day(warehouse.fact_table, warehouse.staged(), warehouse.zones(), Spread(tasks, F.lit(tasks)))
+    return compare_months(stored, expected, tasks_for_stored(spark, stored))

@@ -285,3 +285,23 @@ def test_comparing_releases_reads_each_fact_table_twice(spark, built_folder, cor
 def test_the_size_of_the_files_gives_no_fewer_tasks_than_a_count(spark, warehouse, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
     assert session.tasks_for_stored(spark, warehouse.facts()) >= session.tasks_for(spark, TRIPS)
+
+
+def test_the_audit_reads_the_raw_rows_and_the_facts_once(spark, warehouse):
+    assert rows_read(spark, lambda: audit_fact_table(warehouse).collect()) < 2.1 * TRIPS
+
+
+def test_copies_and_undated_trips_still_meet_in_an_audit_that_splits_every_day(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2000)
+    resent = [{**each, "month": "2024-03"} for each in [*JANUARY[:50], trip(None, vendorid=None)] * 3]
+    load_rows(warehouse.raw_tables[YELLOW], raw_rows(spark, resent))
+    found = tuples(audit_fact_table(warehouse), "pickup_month", "expected_trips", "missing_trips", "changed_trips")
+    assert found == [(None, 1, 1, 0), ("2024-01", TRIPS // 2, 0, 50), ("2024-02", TRIPS // 2, 0, 0)]
+
+
+def test_an_audit_without_raw_rows_finds_whatever_is_stored_surplus(spark, warehouse, zones):
+    bare = Warehouse.create(spark)
+    build_fact_table(bare, bare, bare.publish_zones(zones))
+    assert tuples(audit_fact_table(bare), "pickup_month") == []
+    bare.fact_table.append(warehouse.facts(months=["2024-01"]))
+    assert tuples(audit_fact_table(bare), "expected_trips", "surplus_trips") == [(0, TRIPS // 2)]

fact_table_audit: compute it under the settings its shuffle needs

Symptom: Shuffling the raw trips took four times as much CPU in the audit as in a build.
Evidence: On the large input that stage took 152 CPU seconds for 4.8 million rows, against 38 for 4.2 million. The audit was returned lazily, so it ran without the limit on generated method size.
Fix: The audit runs within that setting and returns its finished result, one row a month.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 4086 -> 2691 s, shuffle 4.69 -> 4.95 GB, spill 0.00 -> 0.00 GB, read 8.42 -> 7.57 GB, longest task 131 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 21237 -> 13536 s, shuffle 28.13 -> 31.00 GB, spill 4.47 -> 5.12 GB, read 49.21 -> 43.99 GB, longest task 199 -> 52 s, peak JVM execution memory of a task 906 -> 940 MB; with hot keys, at 1 GB of input CPU 4421 -> 2979 s, shuffle 4.72 -> 4.98 GB, spill 0.00 -> 0.00 GB, read 8.41 -> 7.56 GB, longest task 139 -> 19 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from flagfall.datasets import Warehouse
 from flagfall.functions.arithmetic import or_zero
 from flagfall.functions.keys import row_hash
+from flagfall.operators.bit_fields import FOR_PACKING
 from flagfall.plans.facts import FACT_COLUMNS
 from flagfall.plans.measures import pickup_month
-from flagfall.session import parallelism, tasks_for, tasks_for_stored
+from flagfall.session import overridden, parallelism, tasks_for, tasks_for_stored
 from flagfall.sources.stored_table import Spread
 from flagfall.warehouse.days import facts_by_day
 
@@ -58,4 +59,7 @@ def audit_fact_table(warehouse: Warehouse) -> DataFrame:
     tasks = tasks_for(spark, sum(sum(raw.files().values()) for raw in warehouse.raw_tables.values()))
     # No files come of these rows, so every day can be split over all tasks, and no count has to find the busy ones.
     expected = facts_by_day(warehouse.fact_table, warehouse.staged(), warehouse.zones(), Spread(tasks, F.lit(tasks)))
-    return compare_months(stored, expected, tasks_for_stored(spark, stored))
+    months = compare_months(stored, expected, tasks_for_stored(spark, stored))
+    # The settings hold only within the block, so the result, one row a month, is computed here.
+    with overridden(spark, FOR_PACKING):
+        return spark.createDataFrame(months.toArrow(), months.schema)

@@ -305,3 +305,8 @@ def test_an_audit_without_raw_rows_finds_whatever_is_stored_surplus(spark, wareh
     assert tuples(audit_fact_table(bare), "pickup_month") == []
     bare.fact_table.append(warehouse.facts(months=["2024-01"]))
     assert tuples(audit_fact_table(bare), "expected_trips", "surplus_trips") == [(0, TRIPS // 2)]
+
+
+def test_looking_at_an_audit_does_not_run_it_again(spark, warehouse):
+    months = audit_fact_table(warehouse)
+    assert rows_read(spark, months.where("needs_rebuild").count) == 0

@@ -6,10 +6,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flagfall.session import overridden
 from flagfall.sources.storage import Folder, WorkFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A task sorts its rows once it has so many files open, which the two values of a flag never reach.
+_FOR_SPLITTING = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 Store = Callable[[DataFrame], DataFrame]
 
 
@@ -50,6 +54,13 @@ def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     return folder.spark.read.schema(rows.schema).parquet(folder / "rows")
 
 
+def materialize_split(rows: DataFrame, flag: str, folder: Folder) -> DataFrame:
+    """Like :func:`materialize`, split by a column that is true or false, so that a filter on it reads no other row."""
+    with overridden(rows.sparkSession, _FOR_SPLITTING):
+        rows.write.partitionBy(flag).parquet(folder / "rows")
+    return folder.spark.read.schema(rows.schema).parquet(folder / "rows")
+
+
 @contextmanager
 def work_tables(spark: SparkSession) -> Iterator[Store]:
     """A function like :func:`materialize` whose tables are removed at the end of the block."""

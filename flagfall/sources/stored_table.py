@@ -134,9 +134,9 @@ class StoredTable:
         """
         return dict(self._placed(rows).groupBy(self.partition()).agg(F.sum(F.lit(weight))).collect())
 
-    def belonging_in(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
-        """Those of the given rows that belong in some innermost partitions."""
-        return self._placed(rows).where(self.partition().isin(list(partitions))).drop(*self.levels)
+    def belonging_in(self, rows: DataFrame, partitions: Collection[str], flag: str) -> DataFrame:
+        """The given rows, with a ``flag`` on those that belong in some innermost partitions."""
+        return self._placed(rows).withColumn(flag, self.partition().isin(list(partitions))).drop(*self.levels)
 
     def partition(self, depth: int | None = None) -> Column:
         """The name of a scanned row's innermost partition, or of that so many levels deep."""

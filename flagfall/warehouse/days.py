@@ -28,10 +28,17 @@ def facts_by_day(table: MonthlyTable, staged: DataFrame, zones: DataFrame, sprea
     return as_facts(trips_by_day(table, staged, spread), zones, *table.places)
 
 
-def reusable_facts(table: MonthlyTable, staged: DataFrame, zones: DataFrame, store: Store) -> DataFrame:
-    """The same rows, cheap to scan again and still grouped by day. No derived column is stored."""
+def reusable_facts(
+    table: MonthlyTable, staged: DataFrame, zones: DataFrame, store: Store, spread: Spread | None = None
+) -> DataFrame:
+    """The same rows, cheap to scan again and still grouped by day. No derived column is stored.
+
+    Any columns that ``store`` adds are kept.
+    """
     with overridden(staged.sparkSession, FOR_PACKING):
-        return as_facts(store(trips_by_day(table, staged).drop(*table.places)), zones)
+        trips = trips_by_day(table, staged, spread).drop(*table.places)
+        stored = store(trips)
+    return as_facts(stored, zones, *stored.drop(*trips.columns).columns)
 
 
 def trips_by_day(table: MonthlyTable, staged: DataFrame, spread: Spread | None = None) -> DataFrame:

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 
 from flagfall.operators.joins import are_few, broadcast_if_few
 from flagfall.operators.sieves import sieve_of, sifted
-from flagfall.plans.facts import RIDE, precedence
+from flagfall.plans.facts import RIDE, earns_revenue, precedence
 from flagfall.sources.monthly_table import MonthlyTable
-from flagfall.sources.scratch import Store, work_tables
+from flagfall.sources.scratch import Store, materialize_split, work_folder, work_tables
 from flagfall.sources.stored_table import in_place
 from flagfall.warehouse.days import facts_by_day, reusable_facts
 
 log = logging.getLogger(__name__)
 
+# Whether a new trip falls on a day that the table has already.
+_IS_LATE = "is_late"
+
 
 def merge_trips(table: MonthlyTable, staged: DataFrame, zones: DataFrame, **notes: Any) -> None:
     """Upsert the fact rows of some staged rows; a stored trip yields only to a copy that would survive it.
@@ -27,15 +30,21 @@ def merge_trips(table: MonthlyTable, staged: DataFrame, zones: DataFrame, **note
         table.overwrite(facts_by_day(table, staged, zones), **notes)
         return
     table.settle()
-    with work_tables(table.spark) as store:
-        incoming = reusable_facts(table, staged, zones, store)
-        arrivals = table.count_by_partition(incoming)
-        log.info("merging %d trips of %d days", sum(arrivals.values()), len(arrivals))
-        # Most new trips open new days, where no stored trip can be their copy.
-        late = {day: count for day, count in arrivals.items() if table.folder.has(day)}
-        contests = store(_contests(table.scan(late), table.belonging_in(incoming, late), sum(late.values()), store))
+    arrivals = table.count_by_partition(staged.where(earns_revenue()))
+    log.info("merging %d paid rows of %d days", sum(arrivals.values()), len(arrivals))
+    # Most new trips open new days, where no stored trip can be their copy. Only the last write reads those.
+    late = {day: count for day, count in arrivals.items() if table.folder.has(day)}
+    with work_folder(table.spark) as work, work_tables(table.spark) as store:
+
+        def store_late_apart(trips: DataFrame) -> DataFrame:
+            return materialize_split(table.belonging_in(trips, late, _IS_LATE), _IS_LATE, work)
+
+        incoming = reusable_facts(table, staged, zones, store_late_apart, table.spread_for(arrivals))
+        late_trips, others = (incoming.where(F.col(_IS_LATE) == is_late).drop(_IS_LATE) for is_late in (True, False))
+        contests = store(_contests(table.scan(late), late_trips, sum(late.values()), store))
         rejected, replaced = contests.where(~F.col("is_replaced")), contests.where("is_replaced")
-        apply_changes(table, _without(incoming, rejected, rejected.count(), store), replaced, **notes)
+        accepted = _without(late_trips, rejected, rejected.count(), store)
+        apply_changes(table, in_place(others).unionByName(accepted), replaced, **notes)
 
 
 def apply_changes(table: MonthlyTable, added: DataFrame, removed: DataFrame, **notes: Any) -> None:

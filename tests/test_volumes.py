@@ -310,3 +310,24 @@ def test_an_audit_without_raw_rows_finds_whatever_is_stored_surplus(spark, wareh
 def test_looking_at_an_audit_does_not_run_it_again(spark, warehouse):
     months = audit_fact_table(warehouse)
     assert rows_read(spark, months.where("needs_rebuild").count) == 0
+
+
+@pytest.mark.parametrize("few", [0, joins.MAX_BROADCAST_ROWS])
+def test_a_merge_reads_the_trips_of_new_days_back_only_to_write_them(spark, warehouse, monkeypatch, few):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", few)
+    table, zones = warehouse.fact_table, warehouse.zones()
+    known = [trip("2024-02-20 08:00:00", vendorid=None), trip(None, month="2024-02")]
+    table.append(trip_facts(staged_rows(spark, known), zones))
+    resent = [{**each, "month": month, "tip_amount": 0.0} for each, month in zip(known, ["2024-01", "2024-03"])]
+    batch = staged_rows(spark, MARCH + resent * 2 + [{**JANUARY[0], "month": "2024-03", "payment_type": None}])
+    assert len(MARCH) < rows_read(spark, lambda: merge_trips(table, batch, zones)) < 1.1 * len(MARCH)
+    everything = warehouse.staged().union(staged_rows(spark, known)).union(batch)
+    assert_same_rows(warehouse.facts(), trip_facts(everything, zones))
+    assert table.read().columns == warehouse.facts().columns
+
+
+@pytest.mark.parametrize("batch", [[], [trip(payment_type=4)], JANUARY[:3] * 2], ids=["empty", "unpaid", "replayed"])
+def test_a_batch_without_a_new_trip_changes_no_file(spark, warehouse, batch):
+    stored = data_files(warehouse.folder.path)
+    merge_trips(warehouse.fact_table, staged_rows(spark, batch), warehouse.zones())
+    assert data_files(warehouse.folder.path) == stored
